@@ -23,7 +23,7 @@ _RECORD_END = r"(?>\r\n|[\r\n]|\z)"
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^;\r\n]*+'
 _RECORD = rf"{_CELL}(?:;{_CELL})*+"
-_BLANK_CELL = rf'(?:"{WHITE_SPACE}*+(?:"|\z))?+{WHITE_SPACE}*+'
+_BLANK_CELL = rf'(?:"{WHITE_SPACE}*+(?:"|\z))?+[{WHITE_SPACE}&&[^\r\n]]*+'
 _BLANK_RECORD = rf"{_BLANK_CELL}(?:;{_BLANK_CELL})*+{_RECORD_END}"
 _NEXT_FILLED_RECORD = rf"\G(?:{_BLANK_RECORD})*+(?!\z)({_RECORD}){_RECORD_END}"
 
