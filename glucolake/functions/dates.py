@@ -18,15 +18,16 @@ BINS_PER_DAY = 48
 SECONDS_PER_DAY = 86_400
 
 # Spark's casts accept far more than these forms, so the shape is checked before the cast.
-_RECORD_TIME = r"\A(?!0000)\d{4}/\d\d?/\d\d? \d\d?:\d\d?:\d\d?\z"
-_HYPHENATED_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
+_RECORD_DATE = r"\A(?!0000)\d{4}+/\d{1,2}+/\d{1,2}+\z"
+_RECORD_TIME = r"\A\d{1,2}+:\d{1,2}+:\d{1,2}+\z"
+_HYPHENATED_DATE = r"\A(?!0000)\d{4}+-\d{1,2}+-\d{1,2}+\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def record_time(date_text: Column, time_text: Column) -> Column:
     """The time named by cells like ``2026/01/05`` and ``7:08:09``; null unless it is a real one."""
-    text = F.concat(date_text, F.lit(" "), time_text)
-    return F.when(text.rlike(_RECORD_TIME), F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
+    text = F.concat(F.replace(date_text, F.lit("/"), F.lit("-")), F.lit(" "), time_text)
+    return F.when(date_text.rlike(_RECORD_DATE) & time_text.rlike(_RECORD_TIME), text.try_cast("timestamp_ntz"))
 
 
 def hyphenated_date(text: Column) -> Column:
@@ -36,8 +37,7 @@ def hyphenated_date(text: Column) -> Column:
 
 def month_key(moment: Column) -> Column:
     """``YYYY-MM`` of a date or time."""
-    year, month = F.year(moment).cast("string"), F.month(moment).cast("string")
-    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))
+    return F.substring(moment.cast("date").cast("string"), 1, 7)
 
 
 def month_or_undated(moment: Column) -> Column:

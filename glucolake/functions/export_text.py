@@ -25,7 +25,8 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^;\r\n]*+'
 _RECORD = rf"{_CELL}(?:;{_CELL})*+"
 _BLANK_CELL = rf'(?:"{WHITE_SPACE}*+(?:"|\z))?+[{WHITE_SPACE}&&[^\r\n]]*+'
 _BLANK_RECORD = rf"{_BLANK_CELL}(?:;{_BLANK_CELL})*+{_RECORD_END}"
-_NEXT_FILLED_RECORD = rf"\G(?:{_BLANK_RECORD})*+(?!\z)({_RECORD}){_RECORD_END}"
+# Most records start with a digit and have no quote; those are matched without looking at their cells.
+_NEXT_FILLED_RECORD = rf'\G(?:(?!\d){_BLANK_RECORD})*+(?!\z)([^"\r\n]*+|{_RECORD}){_RECORD_END}'
 
 
 def has_header(text: Column) -> Column:

@@ -19,13 +19,22 @@ def parse_number(text: Column) -> Column:
     return F.nanvl(value % float("inf"), F.lit(None).cast("double"))
 
 
-def exact(value: Column) -> Column:
-    """A double as the decimal it was written as, to twelve places; null from 1e12 up."""
-    return value.try_cast(_EXACT_VALUE)
+def exact_sum(value: Column) -> Column:
+    """Aggregate: the decimal sum of readings, exact to twelve places for values below 2,000.
+
+    Decimal arithmetic per row would double the cost of a scan. Each value is instead cut into three
+    small integers, whose sums cannot overflow before 7e13 rows, and put together once per group.
+    """
+    trillionths = F.rint(value * 1e12).cast("long")
+    high, middle, low = (
+        F.sum(F.shiftright(trillionths, shift).bitwiseAND(2**17 - 1)).cast("decimal(19,0)") for shift in (34, 17, 0)
+    )
+    # Dividing decimals this wide would drop places; an exponent moves the point without loss.
+    return F.concat((high * 2**17 + middle) * 2**17 + low, F.lit("e-12")).cast(_EXACT_TOTAL)
 
 
 def narrow_total(total: Column) -> Column:
-    """A sum of :func:`exact` values in a type with room to multiply it without losing places."""
+    """A decimal total in a type with room to multiply it without losing places."""
     return total.try_cast(_EXACT_TOTAL)
 
 
@@ -44,7 +53,8 @@ def amount(value: Column) -> Column:
     It is held as an exact decimal where one can hold it and as a double otherwise, so an absurd
     cell like 1e300 neither fails a job nor silently drops out of a total.
     """
-    return F.struct(exact(value).alias("exact"), F.when(exact(value).isNull(), value).alias("oversize"))
+    exact = value.try_cast(_EXACT_VALUE)
+    return F.struct(exact.alias("exact"), F.when(exact.isNull(), value).alias("oversize"))
 
 
 def sum_amounts(amounts: Column, over: WindowSpec | None = None) -> Column:

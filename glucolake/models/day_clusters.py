@@ -7,8 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glucolake.functions.numbers import exact
-from glucolake.operators.relational import number_rows, ordered_list, with_columns_once
+from glucolake.functions.numbers import exact_sum
+from glucolake.operators.numbering import number_by_range
+from glucolake.operators.relational import ordered_list, with_columns_once
 from glucolake.operators.series import SERIES
 from glucolake.storage.scratch import materialize
 from glucolake.storage.versioned import VersionedTable
@@ -28,7 +29,7 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     """The mean of each three-hour block, as ``profile``, for the days with readings in all eight."""
     return (
         readings.groupBy(*DAY, F.floor(F.col("hour") / BLOCK_HOURS).alias("block"))
-        .agg((F.sum(exact(F.col("sg"))).cast("double") / F.count("*")).alias("mean"))
+        .agg((exact_sum(F.col("sg")).cast("double") / F.count("*")).alias("mean"))
         .groupBy(*DAY)
         .agg(ordered_list("block", "mean").alias("profile"))
         .where(F.size("profile") == N_BLOCKS)
@@ -56,7 +57,7 @@ def cluster_days(profiles: DataFrame, location: str, n_clusters: int = 4) -> Dat
 
 def _learn(days: DataFrame, n_clusters: int) -> Centres:
     level = sum(F.col("profile")[block] for block in range(N_BLOCKS))
-    by_level = number_rows(days.withColumn("level", level), [], ["level", *DAY], "place")
+    by_level = number_by_range(days.withColumn("level", level), [], ["level", *DAY], "place")
     group = F.floor(F.col("place") * n_clusters / max(days.count(), 1))
     means, _ = _means(by_level.withColumns({"group": group, "squared": F.lit(0.0)}))
     centres, cost = list(means.values()), math.inf

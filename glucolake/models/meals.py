@@ -23,7 +23,7 @@ STEP_SECONDS = 15 * 60
 
 # The shape of a meal is the glucose at these steps from its start.
 _SHAPE = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2, "after_3": 3, "after_4": 4, "after_6": 6}
-_SHAPE_SECONDS = max(_SHAPE.values()) * STEP_SECONDS
+_SHAPE_SECONDS = (max(_SHAPE.values()) + 1) * STEP_SECONDS
 # A bolus this many steps before or after a meal covers it, and two meals are further apart.
 _NEARBY_STEPS = 4
 _NEARBY_SECONDS = _NEARBY_STEPS * STEP_SECONDS
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def quarter_hours(observations: DataFrame) -> DataFrame:
-    """The quarter hours with an unbroken curve around them, marked ``announced`` and ``covered``."""
+    """The quarter hours with a curve around them, marked ``announced`` and ``covered``."""
     start = (F.floor(epoch_second(F.col("dt")) / STEP_SECONDS) * STEP_SECONDS).alias("second")
     steps = (
         observations.where(F.col("sg").isNotNull() | (F.col("bolus") > 0))
@@ -43,7 +43,7 @@ def quarter_hours(observations: DataFrame) -> DataFrame:
             (F.count_if((F.col("bolus") > 0) & (F.col("carb") > 0)) > 0).alias("announced"),
         )
     )
-    context = {name: F.max("sg").over(_steps(offset, offset)) for name, offset in _SHAPE.items()}
+    context = {name: _glucose_at(offset) for name, offset in (_SHAPE | {"sg": 0}).items()}
     context["covered"] = F.max("dosed").over(_steps(-_NEARBY_STEPS, _NEARBY_STEPS))
     return with_context(steps, _NEARBY_SECONDS, _SHAPE_SECONDS, context).dropna(subset=["sg", *_SHAPE])
 
@@ -83,6 +83,11 @@ def missed_boluses(steps: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
+def _glucose_at(offset: int) -> Column:
+    """Glucose so many steps away. A step that the sensor missed is filled in from those beside it."""
+    return F.coalesce(F.avg("sg").over(_steps(offset, offset)), F.avg("sg").over(_steps(offset - 1, offset + 1)))
+
+
 def _features() -> dict[str, Column]:
     shape = {name: (F.col(name) - F.col("sg")) / 100 for name in _SHAPE}
     return shape | {"level": F.col("sg") / 100} | clock_features(cycles=(1, 2, 3, 4))

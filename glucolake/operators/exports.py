@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from glucolake.functions import export_text
 from glucolake.functions.paths import is_landed_export
-from glucolake.operators.relational import broadcast_if_small, lookup_join, number_rows, with_columns_once
+from glucolake.operators.numbering import number_rows
+from glucolake.operators.relational import broadcast_if_small, lookup_join, with_columns_once
 from glucolake.settings import CELLS, HEADINGS, STANDARD_HEADER
-from glucolake.storage.scratch import materialize
 
 ACCEPTED, IGNORED, NO_HEADER, OTHER_HEADER = "accepted", "ignored", "no_header", "other_header"
 FILE_KEY = ("subject_id", "file_id")
@@ -47,19 +47,23 @@ def named_records(files: DataFrame, names: Sequence[str] = CELLS, keep_empty_fil
     return split.withColumns({name: F.get("cells", f"_at_{name}") for name in names}).drop(*places)
 
 
-def folder_gate(files: DataFrame, stored_headers: DataFrame | None = None) -> DataFrame:
-    """A ``status`` and a place ``file_ord`` for every file, when each landing folder is merged.
+def describe(files: DataFrame) -> DataFrame:
+    """All that a merge needs of each file apart from its records: ``header``, ``preamble`` and ``n_rows``."""
+    text = F.col("file_text")
+    preamble, n_rows = export_text.preamble_lines(text), F.size(export_text.record_texts(text)).cast("long")
+    return with_header(files).withColumns({"preamble": preamble, "n_rows": n_rows}).drop("file_text")
+
+
+def folder_gate(described: DataFrame, stored_headers: DataFrame | None = None) -> DataFrame:
+    """:func:`header_gate` for a merge of each landing folder, with every file's place ``file_ord`` in it.
 
     Files outside the landing folder or not ending in ``.csv`` are ignored and have no place.
     """
-    is_input = F.col("is_input")
-    described = with_header(files).select(
-        *FILE_KEY, "file_path", "header", is_landed_export(F.col("file_path")).alias("is_input")
-    )
-    numbered = number_rows(described, ["subject_id", "is_input"], FOLDER_ORDER, "file_ord")
-    ignored = numbered.where(~is_input).withColumns({"file_ord": F.lit(None), "status": F.lit(IGNORED)})
-    inputs = header_gate(numbered.where(is_input), ["file_ord"], stored_headers)
-    return materialize(inputs.unionByName(ignored.withColumn("leads", F.lit(False))).drop("is_input"))
+    is_input = is_landed_export(F.col("file_path"))
+    gated = header_gate(described.where(is_input), FOLDER_ORDER, stored_headers)
+    inputs = number_rows(gated, FOLDER_ORDER, "file_ord", sizes=described.groupBy("subject_id").count())
+    ignored = described.where(~is_input).withColumns({"status": F.lit(IGNORED), "leads": F.lit(False)})
+    return inputs.unionByName(ignored, allowMissingColumns=True)
 
 
 def header_gate(described: DataFrame, order: Sequence[str], stored_headers: DataFrame | None = None) -> DataFrame:
@@ -92,11 +96,9 @@ def accepted_files(files: DataFrame, gate: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(places), list(FILE_KEY))
 
 
-def leading_files(files: DataFrame, gate: DataFrame) -> DataFrame:
+def leading_files(gate: DataFrame) -> DataFrame:
     """Per subject, the ``header`` and ``preamble`` of the first accepted file, which a merge keeps."""
-    leading = files.join(broadcast_if_small(gate.where("leads").select(*FILE_KEY)), list(FILE_KEY))
-    preamble = export_text.preamble_lines(F.col("file_text"))
-    return with_header(leading).select(*FILE_KEY, "header", preamble.alias("preamble"))
+    return gate.where("leads").select(*FILE_KEY, "header", "preamble")
 
 
 def refused_files(gate: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucolake.functions.dates import month_label
-from glucolake.functions.numbers import exact, narrow_total, rounded_ratio
+from glucolake.functions.numbers import exact_sum, narrow_total, rounded_ratio
 from glucolake.operators.relational import with_pooled
 from glucolake.operators.typed import BANDS, HYPER, HYPO, TARGET
 from glucolake.settings import DEFAULT_RULES, GLOBAL, Rules
@@ -28,7 +28,7 @@ def reading_totals() -> list[Column]:
     """Aggregates: the totals of rows with ``sg`` and ``band``. Rows where these are null don't count."""
     return [
         F.count("sg").alias("n_readings"),
-        F.sum(exact(F.col("sg"))).alias("sum_sg"),
+        exact_sum(F.col("sg")).alias("sum_sg"),
         F.count_if(F.col("band") == HYPO).alias("n_hypo"),
         F.count_if(F.col("band") == HYPER).alias("n_hyper"),
     ]
@@ -55,9 +55,8 @@ def summary_columns() -> list[Column]:
     """The rounded figures of the report, on a row of totals; null without readings."""
     count, total = F.col("n_readings"), F.col("sum_sg")
     # Scaled to whole coefficients, the indicator is a single exact ratio.
-    scaled_gmi = round(GMI_INTERCEPT * _GMI_SCALE) * count.cast("decimal(19,0)") + round(
-        GMI_SLOPE * _GMI_SCALE
-    ) * narrow_total(total)
+    intercept, slope = round(GMI_INTERCEPT * _GMI_SCALE), round(GMI_SLOPE * _GMI_SCALE)
+    scaled_gmi = intercept * count.cast("decimal(16,0)") + slope * narrow_total(total)
     return [
         count,
         _whole_mean(total, count).alias("mean_glucose"),

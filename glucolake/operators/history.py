@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from glucolake.functions.dates import epoch_second, month_key, month_or_undated
 from glucolake.operators import relational
-from glucolake.operators.relational import keep_first, number_rows
+from glucolake.operators.numbering import number_rows
+from glucolake.operators.relational import keep_first
 from glucolake.operators.typed import with_time
 from glucolake.settings import CONTENT, IDENTITY
 
@@ -69,9 +70,9 @@ def rewritten_history(export_rows: DataFrame, history: DataFrame | None, stored_
     rows = lined_up(export_rows, [F.lit(0), *map(F.col, FEED_ORDER)])
     if history is not None:
         rows = rows.unionByName(lined_up(history, stored_order))
-    unique = with_time(keep_first(rows, IDENTITY, line_up))
     origin = F.when(F.col("_turn") == 0, FROM_EXPORT).otherwise(FROM_HISTORY)
-    numbered = number_rows(unique, ["subject_id"], [F.asc_nulls_last("dt"), *line_up], "idx")
+    time_order = [F.asc_nulls_last("dt"), *line_up]
+    numbered = number_rows(rows, time_order, "idx", prepare=lambda some: with_time(keep_first(some, IDENTITY, line_up)))
     return numbered.select("subject_id", "idx", origin.alias("origin"), "dt", *CONTENT)
 
 

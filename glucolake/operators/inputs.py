@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glucolake.functions.paths import is_pattern, literal_prefix, literal_regex, pattern_regex
-from glucolake.operators.relational import lookup_join, number_rows
+from glucolake.operators.numbering import number_rows
+from glucolake.operators.relational import lookup_join
 from glucolake.storage.scratch import materialize
 
 FOUND, MISSING = "found", "missing"
@@ -25,7 +26,8 @@ def resolve_inputs(items: DataFrame, files: DataFrame) -> DataFrame:
     paths = files.select("subject_id", "file_path").distinct()
     target = F.regexp_replace(F.regexp_replace("input_item", r"\A\./", ""), r"/\z", "")
     rules = materialize(_with_rules(items.withColumn("target", target), paths))
-    found = number_rows(_matches(rules, paths), ["subject_id"], ["input_id", "file_path"], "file_ord")
+    n_files = files.groupBy("subject_id").count()
+    found = number_rows(_matches(rules, paths), ["input_id", "file_path"], "file_ord", sizes=n_files)
     missing = rules.where(F.col("prefix").isNull()).select(
         "input_id", F.col("input_item").alias("file_path"), "subject_id", F.lit(MISSING).alias("status")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from glucolake.operators.components import connected_components
 from glucolake.operators.history import blank_nulls
 from glucolake.operators.kernels import needed_exports
-from glucolake.operators.relational import lookup_join, number_rows, tiled
+from glucolake.operators.numbering import number_by_range
+from glucolake.operators.relational import lookup_join, tiled
 from glucolake.operators.typed import with_time
 from glucolake.settings import CONTENT
 from glucolake.storage.scratch import materialize
@@ -119,7 +120,8 @@ def _with_steps(members: DataFrame, max_task_rows: int) -> tuple[DataFrame, int]
     largest_subject = members.groupBy("subject_id").count().agg(F.max("count")).first()[0] or 0
     if largest_subject <= max_task_rows:
         return members.withColumns({"component": F.lit(0), "step": F.lit(0)}), 1
-    numbered = number_rows(_with_component(members, members), ["subject_id", "component"], ["export_id", "group"], "n")
+    placed = _with_component(members, members)
+    numbered = number_by_range(placed, ["subject_id", "component"], ["export_id", "group"], "n")
     steps = materialize(numbered.groupBy(*EXPORT).agg(F.floor(F.min("n") / max_task_rows).alias("step")))
     return numbered.join(steps, EXPORT), steps.agg(F.max("step")).first()[0] + 1
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glucolake.operators import exports, quality
 from glucolake.settings import DEFAULT_RULES, Rules
+from glucolake.storage.scratch import materialize
 from glucolake.storage.versioned import VersionedTable
 
 
@@ -19,7 +20,7 @@ def parse_files(files: DataFrame, quarantine: str) -> DataFrame:
 
 def check_files(files: DataFrame, quarantine: str) -> DataFrame:
     """Decide for every landed file whether it may be merged, and list the refused ones in ``quarantine``."""
-    gate = exports.folder_gate(files)
+    gate = exports.folder_gate(materialize(exports.with_header(files).drop("file_text")))
     VersionedTable(files.sparkSession, quarantine).replace(exports.refused_files(gate))
     return gate
 

@@ -96,7 +96,8 @@ def upsert_summary(export_rows: DataFrame, history: str, location: str, rules: R
     """
     spark = export_rows.sparkSession
     summary, records = MonthlySummary(spark, location, rules), history_table(spark, history)
-    summary.follow(records)
+    if summary.table.head() is None:
+        summary.follow(records)
     before = summary.read().select(*SUBJECT_MONTH, F.col("n_readings").alias("n_before"))
     accumulate_exports(export_rows, history)
     summary.follow(records)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glucolake.errors import NoInputError
@@ -25,6 +27,7 @@ def refresh_and_report(
     report: str,
     subject_id: int | None = None,
     rules: Rules = DEFAULT_RULES,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Bring the history and its report up to date with the exports, and return the monthly summary.
 
@@ -37,5 +40,5 @@ def refresh_and_report(
         raise NoInputError(f"there is no export file in {exports} and no history at {history}")
     append_exports(standard_rows(files), history)
     refused_table(spark, history).replace(refused_files(files))
-    build_report(spark, history, report, rules)
+    build_report(spark, history, report, rules, formats)
     return read_data_set(spark, report, "monthly_summary")

@@ -11,7 +11,7 @@ from glucolake.plans.history import accumulate_exports, append_exports
 from glucolake.queries.inputs import export_rows_in, files_in, history_in, stored_history
 from glucolake.settings import CONTENT
 from glucolake.sources.tables import read_table
-from glucolake.storage.scratch import scratch_path
+from glucolake.storage.scratch import materialize, scratch_path
 
 
 def resolve_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def merge_inputs_keep_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records read and records new per merged file, and unique records per subject."""
     files = files_in(spark, data_dir)
-    accepted = exports.accepted_files(files, exports.folder_gate(files))
-    audit = merging.merge_audit(accepted, merging.unique_records(accepted))
+    gate = materialize(exports.folder_gate(materialize(exports.describe(files).drop("preamble"))))
+    audit = merging.merge_audit(gate, merging.unique_records(merging.lined_up_records(files, gate)))
     return audit.withColumn("file_ord", F.col("file_ord").cast("int"))
 
 

@@ -68,8 +68,8 @@ class Rules:
     month_names: tuple[str, ...] = FRENCH_MONTHS
 
     def __post_init__(self) -> None:
-        if not 0 < self.valid_low <= self.target_low <= self.target_high <= self.valid_high:
-            raise ValueError("the target range must lie inside the positive range of valid readings")
+        if not 0 < self.valid_low <= self.target_low <= self.target_high <= self.valid_high < 2000:
+            raise ValueError("the target range must lie inside the valid range, and that between 0 and 2,000")
         if len(self.month_names) != 12:
             raise ValueError("month_names must hold twelve names")
 

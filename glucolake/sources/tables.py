@@ -43,10 +43,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Share a freshly scanned table of file texts among all cores, if the scan leaves most idle.
+    """Share a freshly scanned table of file texts among all cores, unless the scan has more splits than that.
 
     A megabyte of compressed text holds 100,000 records to parse. A large table already has enough
     splits and is not shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if 2 * files.rdd.getNumPartitions() <= cores else files
+    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() <= cores else files

@@ -11,9 +11,11 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from glucolake.settings import STANDARD_HEADER
 from glucolake.sources.tables import SCHEMAS
+from glucolake.storage.filesystem import Location
 from glucolake.storage.versioned import VersionedFolder
 
 HEADER_LINE = ";".join(STANDARD_HEADER)
@@ -30,10 +32,23 @@ def record(when, glucose=None, bolus=None, subject_id=1, **cells) -> dict:
     return {"subject_id": subject_id, "date_text": date_text, "time_text": time_text} | numbers | source | cells
 
 
+def reading_line(index: int, time: str, glucose: int, note: str = "") -> str:
+    """A sensor record of 5 January 2026 under the standard header."""
+    return f"{index};2026/01/05;{time}:00;D1;{glucose};;;;;{note}"
+
+
 def export_text(*lines: str, header: str = HEADER_LINE, preamble: tuple[str, ...] = ()) -> str:
     return "\ufeff" + "".join(f"{line}\r\n" for line in (*preamble, header, *lines))
 
 
+def write_files(root: Path, contents: dict[str, str | bytes]) -> str:
+    """Write files below ``root`` exactly as given, and return ``root``."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(root)
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table. Identifiers count up, and subject and arrival time have defaults."""
     schema = pa.schema((column.split()[0], _ARROW_TYPES[column.split()[1]]) for column in SCHEMAS[name].split(","))
@@ -106,6 +121,21 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_commit(monkeypatch, folder_name: str):
+    """Expect the block to stop when it has written a version of the named folder but not committed it."""
+    publish = Location.publish_text
+
+    def publish_or_stop(marker: Location, text: str) -> None:
+        if marker.uri.split("/")[-3] == folder_name:
+            raise InterruptedError("stopped for the test")
+        publish(marker, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Location, "publish_text", publish_or_stop)
+        yield
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         return _sort_key(list(value.values()))
