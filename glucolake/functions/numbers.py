@@ -50,27 +50,28 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int = 0) -> Co
 def amount(value: Column) -> Column:
     """A number of any size, ready for :func:`sum_amounts`.
 
-    It is held as an exact decimal where one can hold it and as a double otherwise, so an absurd
-    cell like 1e300 neither fails a job nor silently drops out of a total.
+    It is held as an ``exact`` decimal where one can hold it and as a ``floating`` double otherwise,
+    so an absurd cell like 1e300 or 1e-30 neither fails a job nor silently drops out of a total.
     """
     exact = value.try_cast(_EXACT_VALUE)
-    return F.struct(exact.alias("exact"), F.when(exact.isNull(), value).alias("oversize"))
+    fits = exact.cast("double").eqNullSafe(value)
+    return F.struct(F.when(fits, exact).alias("exact"), F.when(~fits, value).alias("floating"))
 
 
 def sum_amounts(amounts: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate: the total of a group or window of amounts, itself an amount."""
-    sums = {part: F.sum(amounts[part]) for part in ("exact", "oversize")}
+    sums = {part: F.sum(amounts[part]) for part in ("exact", "floating")}
     return F.struct(*((total if over is None else total.over(over)).alias(part) for part, total in sums.items()))
 
 
 def amount_value(total: Column) -> Column:
     """An amount as a double; 0 for a total of nothing."""
-    return F.coalesce(total["exact"].cast("double"), F.lit(0.0)) + F.coalesce(total["oversize"], F.lit(0.0))
+    return F.coalesce(total["exact"].cast("double"), F.lit(0.0)) + F.coalesce(total["floating"], F.lit(0.0))
 
 
 def rounded_amount(total: Column, divisor: Column, digits: int) -> Column:
     """An amount divided by a positive count, rounded like :func:`rounded_ratio`."""
-    in_decimal = F.when(
-        F.coalesce(total["oversize"], F.lit(0.0)) == 0, rounded_ratio(total["exact"], divisor, digits)
-    )
+    is_empty = total["exact"].isNull() & total["floating"].isNull()
+    fits = F.coalesce(total["floating"], F.lit(0.0)) == 0
+    in_decimal = F.when(is_empty, 0.0).when(fits, rounded_ratio(total["exact"], divisor, digits))
     return F.coalesce(in_decimal, F.bround(amount_value(total) / divisor, digits))

@@ -13,7 +13,9 @@ def dose_carb_fit(manual_boluses: DataFrame, min_boluses: int = 10) -> DataFrame
     """
     pair = ("bolus", "carb")
     slope = F.try_divide(F.regr_sxy(*pair), F.regr_sxx(*pair))
-    unexplained = F.greatest(F.regr_syy(*pair) - slope * F.regr_sxy(*pair), F.lit(0.0))
+    left_over = F.regr_syy(*pair) - slope * F.regr_sxy(*pair)
+    # What a perfect fit leaves is float noise of either sign, which the root would magnify.
+    unexplained = F.when(left_over > 1e-13 * F.regr_syy(*pair), left_over).otherwise(0.0)
     return (
         manual_boluses.where((F.col("bolus") > 0) & (F.col("carb") > 0))
         .groupBy("subject_id")

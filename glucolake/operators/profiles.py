@@ -17,7 +17,6 @@ from glucolake.operators.relational import dense_list, ordered_list, with_pooled
 from glucolake.settings import GLOBAL
 
 PERCENTILES = {"p10": 10, "p25": 25, "med": 50, "p75": 75, "p90": 90}
-BIN_HOURS = [bin_no / 2 for bin_no in range(BINS_PER_DAY)]
 
 
 def histogram(readings: DataFrame, keys: Sequence[str]) -> DataFrame:

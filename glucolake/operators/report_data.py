@@ -163,5 +163,14 @@ def cell_text() -> Column:
     return F.coalesce(printed, F.col("value").cast("string"))
 
 
+def table_rows(cells: DataFrame) -> DataFrame:
+    """``table_cells`` as a row per table row: its printed ``numbers`` and all the table's ``headings``."""
+    label_heading = F.element_at(F.lit(list(LABEL_HEADINGS)), F.col("sheet_no"))
+    return cells.groupBy("subject_id", "sheet_no", "row_no", "row_label").agg(
+        F.array_prepend(ordered_list("col_no", "heading"), label_heading).alias("headings"),
+        ordered_list("col_no", cell_text()).alias("numbers"),
+    )
+
+
 def _series(label: Column, values: Column) -> Column:
     return F.struct(label.alias("label"), values.alias("y"))

@@ -2,55 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glucolake.functions.dates import half_hour_bin, month_or_undated, quarter_key
-from glucolake.operators.cohorts import with_cohorts
+from glucolake.operators.cohorts import EVERYONE, with_clinic
 from glucolake.operators.history import blank_nulls
 from glucolake.operators.profiles import PERCENTILES
-from glucolake.operators.relational import with_pooled
+from glucolake.operators.relational import broadcast_if_small, with_pooled
 from glucolake.operators.typed import with_time
 from glucolake.settings import GLOBAL, IDENTITY
 
-# Each setting stays several times inside the promised error: 1% of rank, 5% of a distinct count.
-RANK_ACCURACY = 500
+# Both sizes keep the error several times inside what is promised: 1% of rank, 5% of a distinct count.
 KLL_SIZE = 1024
 HLL_LOG2_BUCKETS = 15
 
-_FRACTIONS = [percent / 100 for percent in PERCENTILES.values()]
-
 
 def approx_cohort_profiles(readings: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Profile percentiles per cohort, month and half hour, off by at most 1/``RANK_ACCURACY`` in rank.
+    """Profile percentiles per cohort, month and half hour.
 
-    Every task sketches its own readings, and only the sketches of a cohort are brought together.
+    Every task sketches its own readings, and only the sketches of a cohort are brought together. A
+    register too large to broadcast is joined by a shuffle, in which Spark splits any huge account.
     """
-    binned = readings.select("subject_id", "month", half_hour_bin(F.col("dt")).alias("bin"), "sg")
-    return (
-        with_cohorts(binned, subjects)
-        .groupBy("clinic", "month", "bin")
-        .agg(F.count("*").alias("n_readings"), F.percentile_approx("sg", _FRACTIONS, RANK_ACCURACY).alias("values"))
-        .select("clinic", "month", "bin", "n_readings", *_named(F.col("values")))
-    )
+    keys = ["clinic", "month", "bin"]
+    register = broadcast_if_small(subjects.select("subject_id", "clinic_id"))
+    by_clinic = _sketched(with_clinic(readings.withColumn("bin", half_hour_bin(F.col("dt"))), register), keys)
+    return _percentiles(with_pooled(by_clinic, "clinic", EVERYONE), keys)
 
 
 def monthly_sketches(readings: DataFrame) -> DataFrame:
     """A quantile sketch of each subject's month, some tens of kilobytes at most."""
-    return readings.groupBy("subject_id", "month").agg(
-        F.count("*").alias("n_readings"), F.kll_sketch_agg_double("sg", KLL_SIZE).alias("sketch")
-    )
+    return _sketched(readings, ["subject_id", "month"])
 
 
 def percentile_rollup(sketches: DataFrame) -> DataFrame:
     """Percentiles per subject and quarter and overall, from :func:`monthly_sketches` alone."""
-    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", KLL_SIZE), F.lit(_FRACTIONS))
-    return (
-        with_pooled(sketches.withColumn("period", quarter_key(F.col("month"))), "period", GLOBAL)
-        .groupBy("subject_id", "period")
-        .agg(F.sum("n_readings").alias("n_readings"), values.alias("values"))
-        .select("subject_id", "period", "n_readings", *_named(F.col("values")))
-    )
+    by_quarter = sketches.withColumn("period", quarter_key(F.col("month")))
+    return _percentiles(with_pooled(by_quarter, "period", GLOBAL), ["subject_id", "period"])
 
 
 def approx_unique_rows(rows: DataFrame) -> DataFrame:
@@ -71,5 +59,13 @@ def approx_unique_rows(rows: DataFrame) -> DataFrame:
     return with_pooled(monthly, "month", GLOBAL).groupBy("month").agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
-def _named(values: Column) -> list[Column]:
-    return [values[place].alias(name) for place, name in enumerate(PERCENTILES)]
+def _sketched(readings: DataFrame, keys: list[str]) -> DataFrame:
+    sketch = F.kll_sketch_agg_double("sg", KLL_SIZE)
+    return readings.groupBy(*keys).agg(F.count("*").alias("n_readings"), sketch.alias("sketch"))
+
+
+def _percentiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    fractions = F.lit([percent / 100 for percent in PERCENTILES.values()])
+    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", KLL_SIZE), fractions)
+    merged = sketches.groupBy(*keys).agg(F.sum("n_readings").alias("n_readings"), values.alias("values"))
+    return merged.select(*keys, "n_readings", *(F.col("values")[at].alias(name) for at, name in enumerate(PERCENTILES)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ class LandingStore:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.landings = VersionedTable(spark, f"{location}/landings")
+        self.landings = VersionedTable(spark, f"{location}/landings", max_live=math.inf)
         self.catalog = VersionedTable(spark, f"{location}/catalog", key=PATH_KEY)
 
     def land(self, files: DataFrame) -> DataFrame:

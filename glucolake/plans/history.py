@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ _FEED_COLUMNS = ("subject_id", *FEED_ORDER)
 
 
 def history_table(spark: SparkSession, location: str) -> VersionedTable:
-    """The history at ``location``, which may not exist yet."""
-    return VersionedTable(spark, location, partition_by=["month"])
+    """The history at ``location``, which may not exist yet. It is only ever rewritten on request."""
+    return VersionedTable(spark, location, partition_by=["month"], max_live=math.inf)
 
 
 def read_history(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucolake.operators import exports, history, inputs, merging, quality
+from glucolake.operators import exports, glucose, history, inputs, merging, quality, typed
 from glucolake.plans import checks, incremental, merge
 from glucolake.plans.history import accumulate_exports, append_exports
 from glucolake.queries.inputs import export_rows_in, files_in, history_in, stored_history
@@ -45,8 +45,8 @@ def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_inputs_keep_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that each subject listed, merged with every record's original Index."""
-    items = read_table(spark, data_dir, "merge_inputs")
-    merged = merge.merge_inputs(files_in(spark, data_dir), items, scratch_path(spark, "merge"), keep_index=True)
+    files, items = files_in(spark, data_dir), read_table(spark, data_dir, "merge_inputs")
+    merged = merge.merge_inputs(files, items, scratch_path(spark, "merge"), keep_index=True, allow_empty=True)
     row_no = F.col("idx").alias("row_no")
     return merged.records.select("subject_id", row_no, "index_text", "cells", "file_id", "record_no")
 
@@ -61,12 +61,18 @@ def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each subject's merged history in export format, also written as a file each."""
-    merged = merge.merge_folders(files_in(spark, data_dir), scratch_path(spark, "merge"))
+    merged = merge.merge_folders(files_in(spark, data_dir), scratch_path(spark, "merge"), allow_empty=True)
     lines = merging.merged_lines(merged.records, merged.headers)
     merge.write_merged_text(lines, scratch_path(spark, "merged_text"))
     return lines.drop("idx")
 
 
+def merged_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary of each subject's merged landing folder, whatever columns their exports have."""
+    merged = merge.merge_folders(files_in(spark, data_dir), scratch_path(spark, "merge"), allow_empty=True)
+    return glucose.monthly_summary(glucose.monthly_totals(typed.readings(merged.standard_rows())))
+
+
 def merge_across_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folders merged by column name, so that files with a changed header are not lost."""
     return merging.merge_by_heading(files_in(spark, data_dir))

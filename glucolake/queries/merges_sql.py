@@ -97,6 +97,9 @@ SELECT subject_id, row_number() OVER (PARTITION BY subject_id ORDER BY block, pl
 FROM (SELECT subject_id, 0 AS block, line_no AS place, line FROM preambles WHERE is_kept
       UNION ALL SELECT subject_id, 1, idx, line FROM table_lines)"""
 
+MERGED_SUMMARY = f"""WITH {GATED_FILES}, {MERGED}, {shared.typed(f"(SELECT subject_id, {_CELLS_BY_HEADING} FROM merged)")}
+{shared.MONTHLY_SUMMARY}"""
+
 MERGED_BY_HEADING = f"""WITH {GATED_FILES},
 named AS (
     SELECT file_id, record_no, subject_id, {_CELLS_BY_HEADING},

@@ -36,6 +36,12 @@ def export_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.write_tables(data, scratch_path(spark, "tables"))
 
 
+def export_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same two tables as one workbook per subject, and list the files."""
+    data = ReportData.of(history_in(spark, data_dir)).materialized(curves=False)
+    return report.write_workbooks(data, scratch_path(spark, "workbooks"))
+
+
 def render_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every subject's report as an interactive page and a PDF, and list the files."""
     data = ReportData.of(history_in(spark, data_dir)).materialized()

@@ -22,9 +22,7 @@ from glucolake.errors import ConcurrentWriteError, JobError, NoInputError, Schem
 from glucolake.storage.filesystem import Location
 
 VERSION = "version"
-
-# A keyed table is rewritten whole once a read would have to reconcile this many versions.
-MAX_LIVE_UPSERTS = 16
+MAX_LIVE_VERSIONS = 32
 
 
 @dataclass(frozen=True)
@@ -100,14 +98,21 @@ class VersionedTable(VersionedFolder):
 
     With a ``key``, adding is an upsert: the added rows take the place of all stored rows with their
     key, and only they are written. A key may cover several rows, such as a subject's 48 profile bins.
+    Once more than ``max_live`` versions make up the table, it is rewritten as one.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        max_live: float = MAX_LIVE_VERSIONS,
     ) -> None:
         super().__init__(spark, root)
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.max_live = max_live
 
     def read(self, after: int = 0, with_version: bool = False) -> DataFrame:
         """The rows as they are now, or only those written since version ``after``."""
@@ -134,7 +139,7 @@ class VersionedTable(VersionedFolder):
         if sorted(rows.columns) != sorted(stored_columns):
             raise SchemaMismatchError(f"{self.root} has columns {stored_columns}, not {rows.columns}")
         added = self._commit(rows.select(*stored_columns), head.live, source_version)
-        if self.key and len(head.live) >= MAX_LIVE_UPSERTS:
+        if len(head.live) >= self.max_live:
             self.replace(self.read(), source_version)
         return added
 

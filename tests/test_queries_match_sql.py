@@ -45,6 +45,7 @@ STATEMENTS = {
     merges.merge_inputs_keep_index: merges_sql.MERGED_INPUTS,
     merges.merge_audit: merges_sql.MERGE_AUDIT,
     merges.write_merged_csv: merges_sql.MERGED_LINES,
+    merges.merged_monthly_summary: merges_sql.MERGED_SUMMARY,
     merges.merge_across_headers: merges_sql.MERGED_BY_HEADING,
     merges.union_dedup: merges_sql.FIRST_COPIES,
     merges.append_history: merges_sql.REWRITTEN_HISTORY,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucolake.errors import ConcurrentWriteError, JobError, NoInputError, SchemaMismatchError
-from glucolake.storage import scratch, versioned
+from glucolake.storage import scratch
 from glucolake.storage.versioned import VersionedFolder, VersionedTable
 from tests.support import tuples
 
@@ -26,9 +26,8 @@ def test_a_failed_write_leaves_the_old_rows_and_a_rerun_succeeds(spark, tmp_path
     assert [path.rsplit("/", 1)[1] for path in table.superseded()] == ["version=1", "version=2"]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_is_compacted_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_LIVE_UPSERTS", 2)
-    table = VersionedTable(spark, str(tmp_path), key=["key"])
+def test_an_upsert_replaces_all_rows_of_its_keys_and_is_compacted_in_time(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), key=["key"], max_live=2)
     table.add(pairs(spark, ("a", 1), ("a", 2), ("b", 3)))
     table.add(pairs(spark, ("a", 4)))
     assert tuples(table.read()) == [("a", 4), ("b", 3)]
