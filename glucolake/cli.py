@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -13,12 +14,23 @@ from pyspark.sql import functions as F
 from glucolake.errors import JobError, NoInputError
 from glucolake.operators.exports import named_records
 from glucolake.operators.merging import merged_lines
-from glucolake.plans import downloads, history, merge, report
+from glucolake.plans import history, merge, report
+from glucolake.plans.downloads import plan_downloads
 from glucolake.plans.refresh import refresh_and_report
+from glucolake.queries import analyses, downloads, learning, merges, reports
 from glucolake.session import build_session
 from glucolake.settings import DEFAULT_RULES, LOOKBACK_DAYS, WINDOW_DAYS, Rules
-from glucolake.sources.folders import read_export_files
+from glucolake.sources.folders import read_export_files, stream_export_folder
 from glucolake.sources.tables import SCHEMAS
+from glucolake.storage.versioned import VersionedTable
+from glucolake.streaming.ingest import ingest_files
+
+_QUERIES = {
+    name: function
+    for module in (downloads, merges, reports, analyses, learning)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,7 +54,7 @@ def _plan(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         request = (0, arguments.subject, None, arguments.start, arguments.end)
         requests = spark.createDataFrame([request], SCHEMAS["fetch_requests"])
         requests = requests.withColumn("requested_at", F.localtimestamp())
-    windows = downloads.plan_downloads(requests, arguments.out, arguments.window_days, arguments.lookback_days)
+    windows = plan_downloads(requests, arguments.out, arguments.window_days, arguments.lookback_days)
     if windows.isEmpty():
         raise NoInputError("no valid period: dates are written like 2026-01-05, and the start must not follow the end")
     return windows
@@ -86,6 +98,16 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return refresh_and_report(spark, *locations, arguments.subject, _rules(arguments), arguments.formats)
 
 
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    files = stream_export_folder(spark, arguments.exports, arguments.subject)
+    ingest_files(files, arguments.history, arguments.every).awaitTermination()
+    return history.growth_by_month(history.read_history(spark, arguments.history))
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return VersionedTable(spark, arguments.out).replace(_QUERIES[arguments.name](spark, arguments.tables))
+
+
 def _rules(arguments: argparse.Namespace) -> Rules:
     low, high = arguments.target
     return Rules(target_low=low, target_high=high)
@@ -139,4 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     command = job("add", _add, [storing], "add unseen export rows to the history")
     command.add_argument("--rows", required=True, help="a table like export_rows")
     command.add_argument("--rewrite", action="store_true", help="also deduplicate, sort and renumber the whole history")
+
+    command = job("ingest", _ingest, [reading, storing], "add the files that are new in a folder, as a stream")
+    command.add_argument("--every", help='keep watching at this interval, like "1 hour", instead of ending')
+
+    command = job("query", _query, [writing], "store the result of one of the library's queries")
+    command.add_argument("name", choices=_QUERIES, metavar="name", help=", ".join(_QUERIES))
+    command.add_argument("--tables", required=True, help="the folder of the input tables")
     return parser

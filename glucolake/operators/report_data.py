@@ -92,7 +92,10 @@ class ReportData:
         label, is_global = self._label(F.col("month")), F.col("month") == GLOBAL
         agp = F.struct("x", *profiles.PERCENTILES).alias("agp")
         shares = F.struct(
-            label, F.col("hypo_pct").alias("hypo"), F.col("target_pct").alias("cible"), F.col("hyper_pct").alias("hyper")
+            label,
+            F.col("hypo_pct").alias("hypo"),
+            F.col("target_pct").alias("cible"),
+            F.col("hyper_pct").alias("hyper"),
         )
         period = F.struct(label, agp, "mean_glucose", shares.alias("shares"))
         periods = (

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from glucolake.functions.dates import epoch_second
 from glucolake.operators import typed
-from glucolake.operators.relational import lookup_join
+from glucolake.operators.relational import lookup_join, with_stored
 from glucolake.operators.typed import HYPO, TARGET
 from glucolake.settings import DEFAULT_RULES, Rules
+from glucolake.storage.scratch import materialize
 
 SERIES = ("subject_id", "device")
 MAX_GAP_MINUTES = 30
@@ -50,11 +51,16 @@ def runs(kinded_points: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> Da
 
     Gives ``start_dt``, ``end_dt``, ``n_points``, ``low_sg`` and ``high_sg`` for each.
     """
-    limit, kind = 60 * max_gap_minutes, F.col("kind")
+    limit = 60 * max_gap_minutes
+    return _joined_across_days(_runs_within_days(kinded_points, limit), limit)
+
+
+def _runs_within_days(kinded_points: DataFrame, limit: int) -> DataFrame:
+    """Runs cut at midnight. ``at_border`` marks each day's first and last piece."""
     in_day = Window.partitionBy(*SERIES, "day").orderBy("dt")
     previous_dt = F.lag("dt").over(in_day)
-    continues = (F.lag(kind).over(in_day) == kind) & (_seconds(previous_dt, F.col("dt")) <= limit)
-    pieces = (
+    continues = (F.lag("kind").over(in_day) == F.col("kind")) & (_seconds(previous_dt, F.col("dt")) <= limit)
+    return (
         kinded_points.withColumn("day", F.col("dt").cast("date"))
         .withColumns(
             {
@@ -63,7 +69,7 @@ def runs(kinded_points: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> Da
             }
         )
         .withColumn("piece_start", F.max("opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*SERIES, "day", "piece_start", kind)
+        .groupBy(*SERIES, "day", "piece_start", "kind")
         .agg(
             F.max("dt").alias("end_dt"),
             F.count("*").alias("n_points"),
@@ -72,18 +78,21 @@ def runs(kinded_points: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> Da
             F.bool_or("at_border").alias("at_border"),
         )
     )
-    # Only a day's first and last piece can cross midnight. The others stay in their day's partition.
+
+
+def _joined_across_days(pieces: DataFrame, limit: int) -> DataFrame:
+    """Join the pieces that midnight divided. Only two per day meet; the others stay with their day."""
     across_days = Window.partitionBy(*SERIES, "inner_day").orderBy("piece_start")
-    joins_previous = (
-        (F.lag(kind).over(across_days) == kind)
+    continues = (
+        (F.lag("kind").over(across_days) == F.col("kind"))
         & (F.lag("day").over(across_days) < F.col("day"))
         & (_seconds(F.lag("end_dt").over(across_days), F.col("piece_start")) <= limit)
     )
     return (
         pieces.withColumn("inner_day", F.when(~F.col("at_border"), F.col("day")))
-        .withColumn("opens", F.when(joins_previous, None).otherwise(F.col("piece_start")))
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("piece_start")))
         .withColumn("start_dt", F.max("opens").over(across_days.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*SERIES, "inner_day", "start_dt", kind)
+        .groupBy(*SERIES, "inner_day", "start_dt", "kind")
         .agg(
             F.max("end_dt").alias("end_dt"),
             F.sum("n_points").alias("n_points"),
@@ -106,11 +115,40 @@ def episodes(
     )
 
 
-def low_sessions(low_readings: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
-    """Low readings grouped into sessions. Unlike an episode, a session outlasts a short recovery."""
-    lows = low_readings.groupBy(*SERIES, "dt").agg(F.min("sg").alias("sg"), F.lit(HYPO).alias("kind"))
-    sessions = runs(lows, max_gap_minutes)
-    return sessions.select(*SERIES, "start_dt", "end_dt", F.col("n_points").alias("n_times"), "low_sg")
+def new_lows(low_readings: DataFrame, known: DataFrame | None) -> DataFrame:
+    """What low readings add to those ``known``: an instant (``n_times`` 1) or a lower value for one (0)."""
+    instant = [*SERIES, "month", "dt"]
+    rows = low_readings.select(*instant, "sg", F.lit(None).cast("double").alias("known_sg"))
+    if known is not None:
+        rows = rows.unionByName(known.select(*instant, F.col("sg").alias("known_sg")), allowMissingColumns=True)
+    is_new_time = F.col("known_sg").isNull()
+    return (
+        rows.groupBy(*instant)
+        .agg(F.min("sg").alias("sg"), F.min("known_sg").alias("known_sg"))
+        .where(is_new_time | (F.col("sg") < F.col("known_sg")))
+        .select(*instant, "sg", is_new_time.cast("long").alias("n_times"))
+    )
+
+
+def low_sessions(lows: DataFrame, stored: DataFrame | None, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """All sessions of the devices that have :func:`new_lows`, which may extend or join ``stored`` ones.
+
+    Lows at most the gap apart share a session, whatever lies between them. Those in one slot of that
+    length therefore always do, and only slots and sessions, some dozens a day, have to be sorted.
+    """
+    limit = 60 * max_gap_minutes
+    extent = [F.min("start_dt"), F.max("end_dt"), F.sum("n_times"), F.min("low_sg")]
+    columns = [*SERIES, "start_dt", "end_dt", "n_times", "low_sg"]
+
+    def merged(pieces: DataFrame, group: Column) -> DataFrame:
+        return pieces.withColumn("group", group).groupBy(*SERIES, "group").agg(*extent).drop("group").toDF(*columns)
+
+    instants = lows.select(*SERIES, "dt", "dt", "n_times", "sg").toDF(*columns)
+    slots = merged(instants, F.floor(epoch_second(F.col("start_dt")) / limit))
+    in_time = Window.partitionBy(*SERIES).orderBy("start_dt")
+    reached = F.max("end_dt").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = with_stored(slots, stored, SERIES).withColumn("opens", _seconds(reached, F.col("start_dt")) > limit)
+    return merged(marked, F.count_if("opens").over(in_time))
 
 
 def bolus_response(
@@ -125,29 +163,60 @@ def bolus_response(
     if not 0 <= before_minutes <= after_minutes:
         raise ValueError("before_minutes must lie between 0 and after_minutes")
     before, span = 60 * before_minutes, 60 * after_minutes
-    timed = boluses.select("row_id", *SERIES, "dt", "bolus", epoch_second(F.col("dt")).alias("given"))
-    given, second, role = F.col("given"), F.col("second"), F.col("role")
+    timed = materialize(boluses.select("row_id", *SERIES, "dt", "bolus", epoch_second(F.col("dt")).alias("given")))
+    given, last_second = F.col("given"), F.col("last_second")
+    responses = (
+        _read_probes(_probes(timed, before, span), readings, span)
+        .groupBy(*SERIES, given)
+        .agg(
+            F.max_by("last_sg", F.when(last_second.between(given - before, given), last_second)).alias("before_sg"),
+            F.coalesce(F.sum("n_after"), F.lit(0)).alias("n_after"),
+            F.max("peak_sg").alias("peak_sg"),
+            F.min("low_sg").alias("low_sg"),
+        )
+    )
+    return (
+        lookup_join(timed, responses, [*SERIES, "given"])
+        .select("row_id", "subject_id", "dt", "bolus", "before_sg", "n_after", "peak_sg", "low_sg")
+        .withColumn("rise", F.col("peak_sg") - F.col("before_sg"))
+    )
+
+
+def _probes(timed_boluses: DataFrame, before: int, span: int) -> DataFrame:
+    """Per bolus time, a probe at the ``start`` and ``end`` of its span, each placed at a ``second``.
+
+    A bolus early in its block gets a third at the close of the block before, to look back from.
+    """
+    given = F.col("given")
+    places = {"start": given, "end": given + span, "look_back": given - F.pmod(given, F.lit(span)) - 1}
+    probes = F.array(*(F.struct(F.lit(role).alias("role"), at.alias("second")) for role, at in places.items()))
+    times = timed_boluses.select(*SERIES, given).distinct()
+    return times.select("*", F.inline(probes)).where(F.col("second") >= given - before)
 
-    probe_times = {"previous_block": given - F.pmod(given, F.lit(span)) - 1, "start": given, "end": given + span}
-    probe_list = F.array(*(F.struct(F.lit(name).alias("role"), at.alias("second")) for name, at in probe_times.items()))
-    probes = timed.select(*SERIES, given).distinct().select("*", F.inline(probe_list)).where(second >= given - before)
+
+def _read_probes(probes: DataFrame, readings: DataFrame, span: int) -> DataFrame:
+    """Give each probe the last reading up to it in its block, and its part of the span's readings."""
     instants = readings.groupBy(*SERIES, epoch_second(F.col("dt")).alias("second")).agg(
-        F.count("*").alias("n"), F.max("sg").alias("peak"), F.min("sg").alias("low"), F.max_by("sg", "row_id").alias("sg")
+        F.count("*").alias("n"),
+        F.max("sg").alias("peak"),
+        F.min("sg").alias("low"),
+        F.max_by("sg", "row_id").alias("sg"),
     )
-
+    second, role = F.col("second"), F.col("role")
     block = Window.partitionBy(*SERIES, "block").rowsBetween(Window.unboundedPreceding, 0)
+    # Readings have no role, so those at a probe's own second count as up to it and not as beyond it.
     up_to = block.orderBy(second, role.asc_nulls_first())
     beyond = block.orderBy(second.desc(), role.desc_nulls_last())
 
     def in_span(aggregate: Column) -> Column:
         return F.when(role == "start", aggregate.over(beyond)).when(role == "end", aggregate.over(up_to))
 
-    probed = (
+    return (
         instants.unionByName(probes, allowMissingColumns=True)
         .withColumn("block", F.floor(second / span))
         .select(
             *SERIES,
-            given,
+            "given",
             role,
             F.max(F.when(role.isNull(), second)).over(up_to).alias("last_second"),
             F.last("sg", ignorenulls=True).over(up_to).alias("last_sg"),
@@ -157,18 +226,6 @@ def bolus_response(
         )
         .where(role.isNotNull())
     )
-    just_before = F.when(F.col("last_second").between(given - before, given), F.col("last_second"))
-    responses = probed.groupBy(*SERIES, given).agg(
-        F.max_by("last_sg", just_before).alias("before_sg"),
-        F.coalesce(F.sum("n_after"), F.lit(0)).alias("n_after"),
-        F.max("peak_sg").alias("peak_sg"),
-        F.min("low_sg").alias("low_sg"),
-    )
-    return (
-        lookup_join(timed, responses, [*SERIES, "given"])
-        .select("row_id", "subject_id", "dt", "bolus", "before_sg", "n_after", "peak_sg", "low_sg")
-        .withColumn("rise", F.col("peak_sg") - F.col("before_sg"))
-    )
 
 
 def _seconds(start: Column, end: Column) -> Column:

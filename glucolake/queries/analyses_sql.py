@@ -6,7 +6,8 @@ from glucolake.settings import MANUAL_SOURCES
 
 
 def _by_clinic(table: str) -> str:
-    return f"(SELECT *, coalesce(clinic_id::VARCHAR, 'NONE') AS clinic FROM {table} LEFT JOIN subjects USING (subject_id))"
+    return f"""(SELECT *, coalesce(clinic_id::VARCHAR, 'NONE') AS clinic
+        FROM {table} LEFT JOIN subjects USING (subject_id))"""
 
 
 def by_cohort(table: str) -> str:
@@ -108,7 +109,8 @@ runs AS (
           FROM points WINDOW series AS (PARTITION BY subject_id, device ORDER BY dt)))
 SELECT subject_id, device, min(dt) AS start_dt, max(dt) AS end_dt, kind, count(*) AS n_points,
     if(kind = 'hypo', min(level), max(level)) AS extreme_sg
-FROM runs WHERE kind <> 'target' GROUP BY subject_id, device, run, kind HAVING end_dt >= start_dt + INTERVAL 15 MINUTE"""
+FROM runs WHERE kind <> 'target' GROUP BY subject_id, device, run, kind
+HAVING end_dt >= start_dt + INTERVAL 15 MINUTE"""
 
 BOLUS_RESPONSES = f"""WITH {HISTORY}
 SELECT b.row_id, b.subject_id, b.dt, b.bolus,

@@ -11,6 +11,7 @@ from glucolake.storage.scratch import scratch_path
 
 
 def history_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the history, as text."""
     return read_table(spark, data_dir, "history_rows")
 
 
@@ -22,24 +23,30 @@ def stored_history(spark: SparkSession, data_dir: str) -> str:
 
 
 def readings_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's usable sensor readings."""
     return typed.readings(history_in(spark, data_dir))
 
 
 def boluses_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's manual boluses."""
     return typed.manual_boluses(history_in(spark, data_dir))
 
 
 def subjects_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of accounts."""
     return read_table(spark, data_dir, "subjects")
 
 
 def export_rows_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of exports that come already split into cells."""
     return read_table(spark, data_dir, "export_rows")
 
 
 def files_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed export files, spread out for parsing."""
     return spread_files(read_table(spark, data_dir, "export_files"))
 
 
 def requests_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download requests."""
     return read_table(spark, data_dir, "fetch_requests")

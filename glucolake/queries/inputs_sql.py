@@ -17,12 +17,14 @@ PERCENTILES = """quantile_cont(sg, 0.1) AS p10, quantile_cont(sg, 0.25) AS p25,
 
 
 def time_of(date_text: str, time_text: str) -> str:
+    """The time that two cells name, or null."""
     return rf"""CASE WHEN regexp_full_match({date_text}, '\d{{4}}/\d\d?/\d\d?') AND {date_text} NOT LIKE '0000%'
         AND regexp_full_match({time_text}, '([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d')
         THEN try_strptime({date_text} || ' ' || {time_text}, '%Y/%m/%d %H:%M:%S') END"""
 
 
 def number_of(text: str) -> str:
+    """The finite number in a cell, or null."""
     value = rf"try_cast(regexp_replace(replace({text}, ',', '.'), '[\s\v]', '', 'g') AS DOUBLE)"
     shape = r"[\s\v]*[+-]?(\d+[.,]?\d*|[.,]\d+)([eE][+-]?\d+)?[\s\v]*"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({value}) THEN {value} END"
@@ -41,10 +43,12 @@ def rounded(numerator: str, denominator: str, digits: int) -> str:
 
 
 def label_of(month: str) -> str:
+    """The label of a month key; GLOBAL stays."""
     return f"coalesce({list(FRENCH_MONTHS)}[try_cast({month}[6:7] AS INT)] || ' ' || {month}[1:4], {month})"
 
 
 def with_global(table: str) -> str:
+    """The rows of a table once under their month and once under GLOBAL."""
     return f"(SELECT * FROM {table} UNION ALL SELECT * REPLACE ('GLOBAL' AS month) FROM {table})"
 
 

@@ -12,7 +12,7 @@ from glucolake.operators import neighbours, typed
 from glucolake.queries.inputs import boluses_in, history_in, readings_in
 from glucolake.storage.scratch import scratch_path
 
-# Models learn from the history before this day and are judged on the history from it on.
+# Models learn from the history before this day and are tested on the history from it on.
 CUTOFF = date(2026, 2, 1)
 
 

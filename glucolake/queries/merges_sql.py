@@ -35,7 +35,8 @@ paths AS (SELECT DISTINCT subject_id, file_path FROM export_files),
 targets AS (SELECT *, regexp_replace(regexp_replace(input_item, '^\./', ''), '/$', '') AS target FROM merge_inputs),
 items AS (
     SELECT *, CASE
-        WHEN EXISTS (FROM paths p WHERE p.subject_id = t.subject_id AND starts_with(file_path, target || '/')) THEN 'folder'
+        WHEN EXISTS (FROM paths p WHERE p.subject_id = t.subject_id AND starts_with(file_path, target || '/'))
+            THEN 'folder'
         WHEN regexp_matches(target, '[*?\[\]]') THEN 'pattern' ELSE 'file' END AS kind,
         regexp_escape(target).replace('\*', '.*').replace('\?', '.').replace('\-', '-')
             .regexp_replace('\\\[(.+?)\\\]', '[\1]', 'g').replace('[\!', '[^') AS pattern
@@ -97,7 +98,8 @@ SELECT subject_id, row_number() OVER (PARTITION BY subject_id ORDER BY block, pl
 FROM (SELECT subject_id, 0 AS block, line_no AS place, line FROM preambles WHERE is_kept
       UNION ALL SELECT subject_id, 1, idx, line FROM table_lines)"""
 
-MERGED_SUMMARY = f"""WITH {GATED_FILES}, {MERGED}, {shared.typed(f"(SELECT subject_id, {_CELLS_BY_HEADING} FROM merged)")}
+MERGED_SUMMARY = f"""WITH {GATED_FILES}, {MERGED},
+{shared.typed(f"(SELECT subject_id, {_CELLS_BY_HEADING} FROM merged)")}
 {shared.MONTHLY_SUMMARY}"""
 
 MERGED_BY_HEADING = f"""WITH {GATED_FILES},
@@ -128,7 +130,8 @@ NEW_ROWS = f"WITH {UNSEEN_ROWS} SELECT export_id, line_no, subject_id, index_tex
 
 UPSERTED_SUMMARY = f"""WITH {UNSEEN_ROWS},
 grown AS (
-    SELECT subject_id, {CELLS}, false AS is_new FROM history_rows UNION ALL SELECT subject_id, {CELLS}, true FROM unseen),
+    SELECT subject_id, {CELLS}, false AS is_new FROM history_rows
+    UNION ALL SELECT subject_id, {CELLS}, true FROM unseen),
 {shared.typed("grown")}
 SELECT subject_id, month, {shared.SUMMARY},
     CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS change

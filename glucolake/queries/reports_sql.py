@@ -19,7 +19,8 @@ profiles AS (
 charts AS (SELECT subject_id, month, list(x ORDER BY bin) AS x, {_ARRAYS} FROM profiles GROUP BY subject_id, month),
 dose_days AS (
     SELECT subject_id, month, greatest(count(DISTINCT day), 1)::INT AS n_days
-    FROM (SELECT subject_id, month, day FROM {with_global("boluses")} UNION SELECT subject_id, 'GLOBAL', NULL FROM every_row)
+    FROM (SELECT subject_id, month, day FROM {with_global("boluses")}
+          UNION SELECT subject_id, 'GLOBAL', NULL FROM every_row)
     GROUP BY subject_id, month),
 doses AS (
     SELECT subject_id, month, hour, printf('%02dh', hour) AS hour_label, n_days,

@@ -59,7 +59,10 @@ def _fixed_parts() -> dict[str, str]:
     """The parts that only say which others there are."""
 
     def relations(kind: str, targets: list[str]) -> str:
-        links = (f'<Relationship Id="r{n}" Type="{_RELATION}/{kind}" Target="{to}"/>' for n, to in enumerate(targets, 1))
+        links = (
+            f'<Relationship Id="r{n}" Type="{_RELATION}/{kind}" Target="{target}"/>'
+            for n, target in enumerate(targets, 1)
+        )
         return f'<Relationships xmlns="{_FORMATS}/package/2006/relationships">{"".join(links)}</Relationships>'
 
     kinds = {"workbook": "sheet.main", "sheet1": "worksheet", "sheet2": "worksheet"}

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 def start(
     stream: DataFrame,
-    location: str,
+    checkpoint: str,
     apply_batch: Callable[[DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``apply_batch`` on each batch, keeping the stream's progress in ``<location>/_checkpoint``.
+    """Run ``apply_batch`` on each batch, keeping the stream's progress in the folder ``checkpoint``.
 
     The query handles what has arrived and ends, or with ``every`` (like ``"5 minutes"``) keeps going.
     """
@@ -23,7 +23,7 @@ def start(
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, _: apply_batch(batch))
-        .option("checkpointLocation", f"{location}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

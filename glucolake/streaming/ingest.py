@@ -14,7 +14,7 @@ from glucolake.streaming.batches import start
 
 def ingest_rows(export_rows: DataFrame, history: str, every: str | None = None) -> StreamingQuery:
     """Add the records of a stream of export rows that the history lacks, however late they come."""
-    return start(export_rows, history, lambda batch: accumulate_exports(batch, history), every)
+    return start(export_rows, f"{history}/_row_stream", lambda batch: accumulate_exports(batch, history), every)
 
 
 def ingest_files(export_files: DataFrame, history: str, every: str | None = None) -> StreamingQuery:
@@ -25,4 +25,4 @@ def ingest_files(export_files: DataFrame, history: str, every: str | None = None
         accumulate_exports(standard_rows(files), history)
         refused_table(batch.sparkSession, history).add(refused_files(files).distinct())
 
-    return start(export_files, history, apply_batch, every)
+    return start(export_files, f"{history}/_file_stream", apply_batch, every)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,7 @@ class LatestReadings:
             .select(*SERIES, "latest.dt", "latest.sg", "latest.export_id")
             .withColumn("band", typed.band(F.col("sg"), self.rules))
         )
-        return start(latest, self.table.root, self.table.add, every, output_mode="update")
+        return start(latest, f"{self.table.root}/_stream", self.table.add, every, output_mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -39,15 +41,15 @@ class LatestReadings:
 class LowSessions:
     """Sessions of low readings per device. A late reading may extend a session or join two.
 
-    The lows themselves are kept. Whenever a device gains one, its sessions are worked out again and
-    replace all its stored ones, so no superseded session is left behind.
+    The lows are kept by month, only to tell new ones from repeats. New ones are merged into their
+    device's sessions, and the result replaces all its stored ones, so none is left superseded.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES, max_gap_minutes: int = MAX_GAP_MINUTES
     ) -> None:
-        self.location = location
-        self.lows = VersionedTable(spark, f"{location}/lows")
+        self.checkpoint = f"{location}/_stream"
+        self.lows = VersionedTable(spark, f"{location}/lows", partition_by=["month"])
         self.table = VersionedTable(spark, f"{location}/sessions", key=SERIES)
         self.rules = rules
         self.max_gap_minutes = max_gap_minutes
@@ -55,26 +57,25 @@ class LowSessions:
     def start(self, export_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of export rows."""
         lows = typed.readings(export_rows, self.rules).where(F.col("band") == typed.HYPO)
-        return start(lows.select(*SERIES, "dt", "sg"), self.location, self._apply_batch, every)
+        return start(lows.select(*SERIES, "month", "dt", "sg"), self.checkpoint, self._apply_batch, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _apply_batch(self, lows: DataFrame) -> None:
-        # Sessions count distinct times, so a low that is stored again after a replay changes nothing.
-        self.lows.add(lows.distinct())
-        self.table.follow(self.lows, self._updated)
-
-    def _updated(self, new_lows: DataFrame, stored: DataFrame | None) -> DataFrame:
-        lows = new_lows if stored is None else touched_by(self.lows.read(), new_lows, SERIES)
-        return series.low_sessions(lows, self.max_gap_minutes)
+        known = None
+        if self.lows.head():
+            months = [row.month for row in lows.select("month").distinct().collect()]
+            known = self.lows.read().where(F.col("month").isin(months))
+        self.lows.add(series.new_lows(lows, known))
+        self.table.follow(self.lows, partial(series.low_sessions, max_gap_minutes=self.max_gap_minutes))
 
 
 class FetchProgress:
     """Per download request, how many of its windows were saved before its session ran out."""
 
     def __init__(self, spark: SparkSession, location: str, session_minutes: int = SESSION_MINUTES) -> None:
-        self.location = location
+        self.checkpoint = f"{location}/_stream"
         self.awaited = VersionedTable(spark, f"{location}/awaited")
         self.landed = VersionedTable(spark, f"{location}/landed")
         self.table = VersionedTable(spark, f"{location}/status", key=["request_id"])
@@ -84,7 +85,7 @@ class FetchProgress:
         """Follow a stream of requests and one of landed files; either may be ahead of the other."""
         awaited = fetching.awaited_slots(fetching.request_windows(requests), self.session_minutes)
         events = awaited.unionByName(files.select(*fetching.PATH_KEY, "landed_at"), allowMissingColumns=True)
-        return start(events, self.location, self._apply_batch, every)
+        return start(events, self.checkpoint, self._apply_batch, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -94,6 +95,9 @@ class FetchProgress:
         is_landing = F.col("landed_at").isNotNull()
         new_awaited = self.awaited.add(events.where(~is_landing).drop("landed_at"))
         new_landed = self.landed.add(fetching.landing_slots(events.where(is_landing), self.session_minutes))
-        awaited, slot_key = self.awaited.read(), [*fetching.PATH_KEY, "slot"]
-        changed = touched_by(awaited, new_landed, slot_key).unionByName(new_awaited)
-        self.table.add(fetching.fetch_progress(touched_by(awaited, changed, ["request_id"]), self.landed.read()))
+        new_slots = new_awaited.select("slot").union(new_landed.select("slot"))
+        # A request spans two neighbouring slots, so files that hold only other slots are not read.
+        nearby = F.col("slot").between(*new_slots.agg(F.min("slot") - 1, F.max("slot") + 1).first())
+        awaited, landed = self.awaited.read().where(nearby), self.landed.read().where(nearby)
+        changed = touched_by(awaited, new_landed, [*fetching.PATH_KEY, "slot"]).unionByName(new_awaited)
+        self.table.add(fetching.fetch_progress(touched_by(awaited, changed, ["request_id"]), landed))

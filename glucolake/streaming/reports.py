@@ -20,4 +20,4 @@ def keep_current(export_rows: DataFrame, table: FollowingTable, seen: str, every
         accumulate_exports(table.relevant(batch).select(*batch.columns), seen)
         table.follow(history_table(export_rows.sparkSession, seen))
 
-    return start(export_rows, seen, apply_batch, every)
+    return start(export_rows, f"{seen}/_stream", apply_batch, every)

@@ -14,6 +14,7 @@ from random import Random
 from glucolake.settings import CELLS, HEADINGS, MANUAL_SOURCES, STANDARD_HEADER
 from tests.support import NOON, deliver
 
+MARK = "\ufeff"
 SUBJECTS = [7, 7, 7, 7, 1, 2, 3, 4, -5, 2**40]
 
 # Stretches across the end of a year, the end of January, and the hour that daylight saving skips.
@@ -23,6 +24,7 @@ BAD_TIMES = [None, "", "24:00:00", "07:08:60", "07:08", "07:08:09 ", "07:08:09.5
 BAD_NUMBERS = ["nan", "inf", "1e999", "1d", "5.0f", "0x1p3", "1.234,5", " ", "HI", "+", ".", "1 2", "\u00a095"]
 EDGE_READINGS = ["39", "40", "69,9", "70", "70,1", "180", "180,5", "400", "400,5", " 95\t", "+120.", "1205e-1"]
 DOSES = ["1,5", "1,500", "0,575", "1,225", "0", "-0", "-1,5", ",5", "1e1", "12,345", "0,005", "2"]
+CARBS = ["45", "20,5", "0", "x"]
 SOURCES = [*MANUAL_SOURCES, *MANUAL_SOURCES, "AUTO_CORRECTION", "bolus_wizard", "BOLUS_WIZARD ", "", None]
 NOTES = ["a;b", 'say "hi"', "two\r\nlines", "one\nIndex;more", "back\\slash", "é", "e\u0301", " ", '"', "\U0001f35e"]
 
@@ -33,9 +35,9 @@ HEADERS = [
     ("Index", *reversed(STANDARD_HEADER[1:])),
     tuple(heading for heading in STANDARD_HEADER if heading != "Time"),
 ]
-PREAMBLES = ["", "\ufeff", "\ufeff\ufeff", '\ufeffNote;"open\r\n\r\n', "\ufeff\ufeff\U0001f35e\rindex;x\n \n\ufeff", "\n"]
+PREAMBLES = ["", "\n", MARK, MARK * 2, f'{MARK}Note;"open\r\n\r\n', f"{MARK * 2}\U0001f35e\rindex;x\n \n{MARK}"]
 STRAY_LINES = ["", ";;;", ' ;"\t";\u00a0', "---;Sensor", '1;a"b;"c"d"e', ";" * 14 + "far", ";".join(STANDARD_HEADER)]
-UNREADABLE = [None, "", "\ufeff", "<html>Index;</html>", "Index,Date,Time\r\n0,2026/01/05,07:00:00\r\n"]
+UNREADABLE = [None, "", MARK, "<html>Index;</html>", "Index,Date,Time\r\n0,2026/01/05,07:00:00\r\n"]
 PATHS = [
     *["exports/export_20251231_20260114.csv", "exports/export_20260130_20260201.csv"] * 3,
     "exports/export_20260115_20260129.csv",
@@ -108,7 +110,7 @@ def _record(random: Random, subject: int, moment: datetime, device: str | None)
         (0.03, {"time_text": BAD_TIMES}),
         (0.05, {"date_text": [f"{moment.year}/{moment.month}/{moment.day}"]}),
         (0.20, {"glucose_text": [*EDGE_READINGS, *EDGE_READINGS, *BAD_NUMBERS, "", None]}),
-        (0.30, {"bolus_text": [*DOSES * 3, *BAD_NUMBERS], "bolus_source": SOURCES, "carb_text": ["45", "20,5", "0", "x"]}),
+        (0.30, {"bolus_text": [*DOSES * 3, *BAD_NUMBERS], "bolus_source": SOURCES, "carb_text": CARBS}),
         (0.10, {"note_text": NOTES, "basal_text": ["0,5", "", None]}),
     ]
     for chance, cells in oddities:
@@ -148,6 +150,6 @@ def _file(random: Random, records: dict[int, list[dict]]) -> dict:
 
 
 def _request(random: Random) -> dict:
-    start_text, end_text = random.choice(PERIODS)
+    period = dict(zip(("start_text", "end_text"), random.choice(PERIODS)))
     requested_at = NOON + timedelta(seconds=random.choice([-3000, 0, 0, 0.5, 3000]))
-    return {"subject_id": random.choice(SUBJECTS), "requested_at": requested_at, "start_text": start_text, "end_text": end_text}
+    return {"subject_id": random.choice(SUBJECTS), "requested_at": requested_at} | period

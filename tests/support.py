@@ -27,7 +27,8 @@ _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
 def record(when, glucose=None, bolus=None, subject_id=1, **cells) -> dict:
     """A record at a time given as a datetime or as ``date time`` text. A bolus is manual unless stated."""
     date_text, time_text = (when if isinstance(when, str) else f"{when:%Y/%m/%d %H:%M:%S}").split(" ", 1)
-    numbers = {name: str(value) for name, value in (("glucose_text", glucose), ("bolus_text", bolus)) if value is not None}
+    given = {"glucose_text": glucose, "bolus_text": bolus}
+    numbers = {name: str(value) for name, value in given.items() if value is not None}
     source = {"bolus_source": "BOLUS_WIZARD"} if bolus is not None else {}
     return {"subject_id": subject_id, "date_text": date_text, "time_text": time_text} | numbers | source | cells
 

@@ -3,6 +3,7 @@
 from glucolake.cli import main
 from glucolake.plans.history import read_history
 from glucolake.plans.report import read_data_set
+from glucolake.storage.versioned import VersionedTable
 from tests.support import NOON, current_folder, deliver, export_text, reading_line, record, tuples, write_files
 
 
@@ -36,6 +37,16 @@ def test_a_history_is_imported_added_to_and_refreshed(spark, tmp_path):
     assert (current_folder(spark, tmp_path / "report" / "tables") / "1" / "monthly_glucose.csv").exists()
 
 
+def test_new_files_are_ingested_and_any_query_is_stored(spark, tmp_path):
+    landed = write_files(tmp_path / "landed", {"1/exports/a.csv": export_text(reading_line(0, "07:00", 120))})
+    assert run("ingest", "--exports", landed, "--history", tmp_path / "history") == 0
+    assert tuples(read_history(spark, str(tmp_path / "history")), "glucose_text") == [("120",)]
+
+    deliver(tmp_path, "history_rows", [record(NOON, 100)])
+    assert run("query", "report_months", "--tables", tmp_path, "--out", tmp_path / "months") == 0
+    assert tuples(VersionedTable(spark, str(tmp_path / "months")).read(), "label") == [("janvier 2026",)]
+
+
 def test_a_period_is_planned_and_a_reversed_one_fails(spark, tmp_path, capsys):
     assert run("plan", "--subject", 1, "--start", "2026-04-01", "--end", "2026-06-07", "--out", tmp_path) == 0
     assert "export_20260531_20260607.csv" in capsys.readouterr().out

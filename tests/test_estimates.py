@@ -14,7 +14,8 @@ from glucolake.queries.inputs_sql import BLANKED_CELLS, CELLS, HISTORY, typed
 from tests.support import NOON, sql_result, table
 
 
-def assert_within_one_percent_of_rank(estimates, keys: list[str], readings: list[dict]) -> None:
+def assert_close_in_rank(estimates, keys: list[str], readings: list[dict]) -> None:
+    """Every group is there with its exact count, and each percentile is within one percent of rank."""
     groups = defaultdict(list)
     for reading in readings:
         groups[tuple(reading[key] for key in keys)].append(reading["sg"])
@@ -36,13 +37,13 @@ def folder(request) -> str:
 
 def test_cohort_profiles(spark, folder):
     readings = sql_result(folder, f"WITH {HISTORY} SELECT clinic, month, bin, sg FROM {by_cohort('readings')}")
-    assert_within_one_percent_of_rank(analyses.approx_agp(spark, folder), ["clinic", "month", "bin"], readings.to_pylist())
+    assert_close_in_rank(analyses.approx_agp(spark, folder), ["clinic", "month", "bin"], readings.to_pylist())
 
 
 def test_percentiles_from_stored_sketches(spark, folder):
     periods = "unnest([strftime(dt, '%Y-Q') || quarter(dt), 'GLOBAL']) AS period"
     readings = sql_result(folder, f"WITH {HISTORY} SELECT subject_id, {periods}, sg FROM readings").to_pylist()
-    assert_within_one_percent_of_rank(analyses.approx_percentile_rollup(spark, folder), ["subject_id", "period"], readings)
+    assert_close_in_rank(analyses.approx_percentile_rollup(spark, folder), ["subject_id", "period"], readings)
 
 
 def test_sketches_of_many_distinct_values_stay_small_and_close(spark):
@@ -54,16 +55,18 @@ def test_sketches_of_many_distinct_values_stay_small_and_close(spark):
     )
     values, monthly = readings.select("sg").toArrow().to_pylist(), sketches.monthly_sketches(readings)
     assert len(monthly.first().sketch) < 40_000
-    assert_within_one_percent_of_rank(sketches.percentile_rollup(monthly).where("period = 'GLOBAL'"), [], values)
+    assert_close_in_rank(sketches.percentile_rollup(monthly).where("period = 'GLOBAL'"), [], values)
     everyone = sketches.approx_cohort_profiles(readings, table(spark, "subjects", [])).where("clinic = 'ALL'")
-    assert_within_one_percent_of_rank(everyone, [], values)
+    assert_close_in_rank(everyone, [], values)
 
 
 def test_distinct_counts(spark, folder):
-    both = " UNION ALL ".join(f"SELECT subject_id, {BLANKED_CELLS} FROM {name}" for name in ("history_rows", "export_rows"))
+    select = f"SELECT subject_id, {BLANKED_CELLS}"
+    both = f"{select} FROM history_rows UNION ALL {select} FROM export_rows"
     exact = f"""WITH {typed(f"({both})")}
         SELECT period, count(*), count(DISTINCT (subject_id, {CELLS})), count(DISTINCT subject_id)
-        FROM (SELECT *, unnest([coalesce(month, 'UNDATED'), 'GLOBAL']) AS period FROM every_row) GROUP BY 1 ORDER BY 1"""
+        FROM (SELECT *, unnest([coalesce(month, 'UNDATED'), 'GLOBAL']) AS period FROM every_row)
+        GROUP BY 1 ORDER BY 1"""
     expected = [tuple(row.values()) for row in sql_result(folder, exact).to_pylist()]
     for estimated, true in zip(sorted(analyses.approx_unique_rows(spark, folder).collect()), expected, strict=True):
         assert estimated[:2] == true[:2]

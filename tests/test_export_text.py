@@ -20,14 +20,15 @@ def parse_line_by_line(text: str):
     for line in stream:
         if line.lstrip("\ufeff")[:6] == "Index;":
             header, *body = csv.reader([line.lstrip("\ufeff"), *stream], delimiter=";")
-            return above, header, [(cells + [""] * len(header))[: len(header)] for cells in body if "".join(cells).strip()]
+            padded = [cells + [""] * len(header) for cells in body if "".join(cells).strip()]
+            return above, header, [cells[: len(header)] for cells in padded]
         above.append(line.rstrip("\r\n"))
     return None, None, []
 
 
 def test_random_texts_are_parsed_like_the_csv_module(spark):
     random = Random(11)
-    pieces = ["a", "1", ";", ";", '"', '"', '""', "\r\n", "\n", "\r", " ", "\\", "\ufeff", "\x85", "\U0001f35e", "\nIndex;"]
+    pieces = [*'a1;;""', '""', "\r\n", "\n", "\r", " ", "\\", "\ufeff", "\x85", "\U0001f35e", "\nIndex;"]
     texts = [
         random.choice(["", "\ufeff", "Index;", "\ufeff\ufeffIndex;a;b\n"]) + "".join(random.choices(pieces, k=length))
         for length in range(50)

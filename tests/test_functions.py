@@ -74,7 +74,10 @@ def test_sums_of_readings_are_exact(spark):
     assert total == [sum(values)]
 
 
-@pytest.mark.parametrize(("values", "expected"), [([0.3, 0.275], 0.58), ([1e300, 2.0], 1e300), ([1e15, -1e15, 1.225], 1.22)])
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [([0.3, 0.275], 0.58), ([1e300, 2.0], 1e300), ([1e15, -1e15, 1.225], 1.22), ([1.2250000000001], 1.23)],
+)
 def test_amounts_of_any_size_count(spark, values, expected):
     total = numbers.sum_amounts(numbers.amount(F.col("bolus")))
     rows = [(value,) for value in values]
@@ -83,7 +86,7 @@ def test_amounts_of_any_size_count(spark, values, expected):
 
 def test_shell_patterns_match_like_the_standard_library(spark):
     random = Random(5)
-    pieces = ["a", "b", ".", "*", "?", "[ab]", "[!a]", "[a-c]", "[c-a]", "[]]", "[!]]", "[^a]", "[a-]", "[", "]", "\\", "("]
+    pieces = [*"ab.*?[]\\(", "[ab]", "[!a]", "[a-c]", "[c-a]", "[]]", "[!]]", "[^a]", "[a-]"]
     patterns = {"".join(random.choices(pieces, k=random.randint(1, 3))) for _ in range(400)}
     names = ["a", "b", "c", "^", "-", "[", "]", "\\", "(", "ab", "a.", "[a", "a]", "b\n", "abc", "a.b"]
     cases = [(pattern, name) for pattern in sorted(patterns) for name in names]

@@ -88,7 +88,8 @@ def test_a_summary_catches_up_after_a_stop_between_the_two_tables(spark, monkeyp
     changes = [("2026-01", 2, "unchanged"), ("2026-02", 1, "inserted"), ("GLOBAL", 3, "updated")]
     assert tuples(updated, "month", "n_readings", "change") == changes
     assert tuples(summary.table.read(after=1), "month") == [("2026-02",), ("GLOBAL",)]
-    assert tuples(incremental.upsert_summary(february, stored, location).drop("change")) == tuples(updated.drop("change"))
+    again = incremental.upsert_summary(february, stored, location)
+    assert tuples(again.drop("change")) == tuples(updated.drop("change"))
 
 
 def test_a_refresh_from_a_folder_finishes_after_a_stop(spark, monkeypatch, tmp_path, stored):

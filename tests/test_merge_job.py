@@ -8,9 +8,10 @@ from glucolake.plans import merge
 from glucolake.sources.folders import read_export_files
 from tests.support import current_folder, export_text, reading_line, table, tuples, write_files
 
+NOTE = '"a;""b""\r\nc"'
 FILES = {
     "1/exports/a.csv": export_text(
-        reading_line(5, "08:00", 100, '"a;""b""\r\nc"'), "---;Sensor", reading_line(6, "07:00", 90), preamble=('Name;"x', "")
+        reading_line(5, "08:00", 100, NOTE), "---;Sensor", reading_line(6, "07:00", 90), preamble=('Name;"x', "")
     ),
     "1/exports/b.csv": export_text(reading_line(0, "07:00", 90), reading_line(1, "07:00", 91), preamble=("other",)),
     "1/exports/c.csv": export_text("0;x", header="Index;Other"),
@@ -25,14 +26,15 @@ def merged(spark, tmp_path_factory):
 
 
 def test_a_merge_accounts_for_every_file(merged):
-    assert tuples(merged.audit, "subject_id", "file_ord", "n_rows", "n_new") == [(1, 0, 3, 3), (1, 1, 2, 1), (2, 0, 0, 0)]
+    audit = tuples(merged.audit, "subject_id", "file_ord", "n_rows", "n_new")
+    assert audit == [(1, 0, 3, 3), (1, 1, 2, 1), (2, 0, 0, 0)]
     assert tuples(merged.refused, "file_path", "reason") == [("exports/c.csv", "other_header")]
     assert {path.split("/")[-2] for path in merged.records.inputFiles()} == {"month=2026-01", "month=UNDATED"}
 
 
 def test_the_merged_text_is_an_export_file(spark, tmp_path, merged):
     merge.write_merged_text(merged_lines(merged.records, merged.headers), str(tmp_path))
-    lines = (reading_line(0, "07:00", 90), reading_line(1, "07:00", 91), reading_line(2, "08:00", 100, '"a;""b""\r\nc"'))
+    lines = (reading_line(0, "07:00", 90), reading_line(1, "07:00", 91), reading_line(2, "08:00", 100, NOTE))
     expected = export_text(*lines, "3;Sensor;;;;;;;;", preamble=('Name;"x', ""))
     folder = current_folder(spark, tmp_path)
     assert (folder / "1" / "history.csv").read_bytes() == expected.encode()
@@ -42,7 +44,8 @@ def test_the_merged_text_is_an_export_file(spark, tmp_path, merged):
 def test_merging_the_written_files_again_changes_nothing_even_when_a_history_is_split(spark, tmp_path, merged):
     lines = merged_lines(merged.records, merged.headers)
     listing = merge.write_merged_text(lines, str(tmp_path / "text"), records_per_file=3)
-    assert tuples(listing, "subject_id", "file_name") == [(1, "history.csv"), (1, "history_00001.csv"), (2, "history.csv")]
+    names = tuples(listing, "subject_id", "file_name")
+    assert names == [(1, "history.csv"), (1, "history_00001.csv"), (2, "history.csv")]
 
     files = read_export_files(spark, str(current_folder(spark, tmp_path / "text")))
     items = table(spark, "merge_inputs", [{"subject_id": subject, "input_item": "*.csv"} for subject in (1, 2)])

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and searches against brute force."""
+"""Models are tested on held-out data, and searches against brute force."""
 
 from datetime import datetime, timedelta
 
@@ -135,7 +135,8 @@ def test_flags_are_the_meals_that_truly_had_no_bolus(spark, tmp_path):
     eaten = [day * 1440 + hour * 60 + int(random.integers(-60, 60)) for day in range(60) for hour in (7, 12, 19)]
     since = np.maximum(minutes[:, None] - np.array(eaten), 0) / 60
     curve = 110 + (random.uniform(50, 90, len(eaten)) * since * np.exp(1 - since)).sum(axis=1)
-    rows = [record(start + timedelta(minutes=int(at)), round(sg + random.normal(0, 5))) for at, sg in zip(minutes, curve)]
+    measured = curve + random.normal(0, 5, len(curve))
+    rows = [record(start + timedelta(minutes=int(at)), round(sg)) for at, sg in zip(minutes, measured)]
     times = [start + timedelta(minutes=at) for at in eaten]
     rows += [record(time, bolus=4, carb_text="50") for n, time in enumerate(times) if n % 5]
 

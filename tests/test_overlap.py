@@ -27,7 +27,8 @@ def prune_one_by_one(rows: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_pruning_whole_tables(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert tuples(analyses.prune_redundant_exports(spark, folder)) == prune_one_by_one(stored_rows(folder, "export_rows"))
+    expected = prune_one_by_one(stored_rows(folder, "export_rows"))
+    assert tuples(analyses.prune_redundant_exports(spark, folder)) == expected
 
 
 @pytest.mark.parametrize("max_task_rows", [25, 10_000])

@@ -71,7 +71,8 @@ def test_components_of_chains_stars_and_random_graphs(spark, max_task_edges):
 
 def test_scans_read_only_the_needed_columns_and_push_filters_down(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        summary, boluses = (final_plan(query(spark, small_dir)) for query in (reports.monthly_summary, reports.manual_boluses))
+        summary = final_plan(reports.monthly_summary(spark, small_dir))
+        boluses = final_plan(reports.manual_boluses(spark, small_dir))
     assert "struct<subject_id:bigint,date_text:string,time_text:string,glucose_text:string>" in summary
     assert "In(bolus_source" in boluses
     assert summary.count("RLIKE(date_text") == summary.count("RLIKE(glucose_text") == 1

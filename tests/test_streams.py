@@ -11,6 +11,7 @@ from glucolake.queries import streams_sql
 from glucolake.settings import IDENTITY
 from glucolake.sources.folders import stream_export_folder
 from glucolake.sources.tables import read_table, stream_table
+from glucolake.streaming import batches
 from glucolake.streaming.ingest import ingest_files, ingest_rows
 from glucolake.streaming.monitors import FetchProgress, LatestReadings, LowSessions
 from glucolake.streaming.reports import keep_current
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     deliver,
     export_text,
+    final_plan,
     reading_line,
     sql_result,
     stopped_before_commit,
@@ -101,6 +103,13 @@ def test_files_are_ingested_and_refused_once(spark, tmp_path, awkward_dir, run_i
     assert len(refused) == len(dict(refused)) and {reason for _, reason in refused} == {"no_header", "other_header"}
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, tmp_path, awkward_dir):
+    plans = []
+    rows = stream_table(spark, awkward_dir, "export_rows", files_per_batch=2)
+    batches.start(rows, str(tmp_path), lambda batch: plans.append(final_plan(batch.distinct()))).awaitTermination()
+    assert len(plans) == 2 and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_a_folder_of_text_files_can_be_the_stream(spark, tmp_path):
     history = str(tmp_path / "history")
     for name, times in (("a", ["07:00", "07:05"]), ("b", ["07:05", "07:10"])):
