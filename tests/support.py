@@ -92,7 +92,8 @@ def assert_same_rows(actual, expected) -> None:
     """Two DataFrames or Arrow tables hold the same columns and rows, up to order and float noise."""
     left, right = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
     assert left.column_names == right.column_names
-    left_rows, right_rows = (sorted(side.to_pylist(), key=_sort_key) for side in (left, right))
+    flat = [(field.name, "ascending") for field in left.schema if not pa.types.is_nested(field.type)]
+    left_rows, right_rows = (side.sort_by(flat).to_pylist() for side in (left, right))
     for left_row, right_row in zip(left_rows, right_rows):
         assert _close(left_row, right_row), f"\n     got {left_row}\nexpected {right_row}"
     assert len(left_rows) == len(right_rows)
@@ -138,8 +139,6 @@ def stopped_before_commit(monkeypatch, folder_name: str):
 
 
 def _sort_key(value):
-    if isinstance(value, dict):
-        return _sort_key(list(value.values()))
     if isinstance(value, list | tuple):
         return True, [_sort_key(item) for item in value]
     return value is not None, value

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, on realistic and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from glucolake.queries import (
@@ -91,10 +93,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, started several at a time: on small tables a query leaves most cores idle."""
+
+    def both(query, folder: str):
+        return query(spark, folder).toArrow(), sql_result(folder, STATEMENTS[query])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["query"], case["tables"]): pool.submit(both, case["query"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_query_matches_its_sql(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    expected = sql_result(folder, STATEMENTS[query])
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_query_matches_its_sql(results, tables, query):
+    actual, expected = results[query, tables].result()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder), expected)
+    assert_same_rows(actual, expected)
