@@ -53,13 +53,16 @@ def literal_regex(text: Column) -> Column:
 
 
 def pattern_regex(pattern: Column) -> Column:
-    """A regular expression for a shell pattern. No wildcard matches a slash."""
-    return joined(F.regexp_extract_all(pattern, F.lit(_PATTERN_TOKEN), 0), _token_regex)
+    """A regular expression for the whole paths that a shell pattern matches. No wildcard matches a slash.
+
+    Every star opens an atomic group that settles on its first fit, so many stars cannot make it slow.
+    """
+    return template(r"\A(?>{}\z)", joined(F.regexp_extract_all(pattern, F.lit(_PATTERN_TOKEN), 0), _token_regex))
 
 
 def _token_regex(token: Column) -> Column:
     return (
-        F.when(token.startswith("*"), "[^/]*")
+        F.when(token.startswith("*"), ")(?>[^/]*?")
         .when(token == "?", "[^/]")
         .when(F.length(token) > 1, _bracket_regex(token))
         .otherwise(literal_regex(token))

@@ -1,8 +1,8 @@
 """Growing a history from export rows in the standard columns.
 
 Two rows of a subject are the same record if their nine content cells are the same text, with null
-equal to empty. Every grouping and join here is on that whole identity, which spreads even a single
-huge account evenly, and copies of one record collapse before they are shuffled.
+equal to empty. Grouping and joining on that whole identity spreads even a single huge account evenly,
+and copies of one record collapse before they are shuffled.
 """
 
 from __future__ import annotations
@@ -62,17 +62,23 @@ def rewritten_history(export_rows: DataFrame, history: DataFrame | None, stored_
     first among rows of the same time. ``stored_order`` is the history's own order, as three numbers
     of which the first is positive.
     """
-    line_up = ["_turn", "_major", "_minor"]
+    # The time follows from the content. In the identity it is not parsed again for stored rows.
+    identity, line_up = ["subject_id", "dt", *CONTENT], ["_turn", "_major", "_minor"]
 
     def lined_up(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-        return blank_nulls(rows).select(*IDENTITY, *(place.alias(name) for place, name in zip(order, line_up)))
+        return with_time(blank_nulls(rows)).select(*identity, *order).toDF(*identity, *line_up)
 
-    rows = lined_up(export_rows, [F.lit(0), *map(F.col, FEED_ORDER)])
+    rows, subjects = lined_up(export_rows, [F.lit(0), *map(F.col, FEED_ORDER)]), export_rows.select("subject_id")
     if history is not None:
-        rows = rows.unionByName(lined_up(history, stored_order))
+        rows, subjects = rows.union(lined_up(history, stored_order)), subjects.union(history.select("subject_id"))
+    numbered = number_rows(
+        rows,
+        [F.asc_nulls_last("dt"), *line_up],
+        "idx",
+        prepare=lambda some: keep_first(some, identity, line_up),
+        sizes=subjects.groupBy("subject_id").count(),
+    )
     origin = F.when(F.col("_turn") == 0, FROM_EXPORT).otherwise(FROM_HISTORY)
-    time_order = [F.asc_nulls_last("dt"), *line_up]
-    numbered = number_rows(rows, time_order, "idx", prepare=lambda some: with_time(keep_first(some, IDENTITY, line_up)))
     return numbered.select("subject_id", "idx", origin.alias("origin"), "dt", *CONTENT)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glucolake.functions.paths import is_pattern, literal_prefix, literal_regex, pattern_regex
+from glucolake.functions.text import template
 from glucolake.operators.numbering import number_rows
 from glucolake.operators.relational import lookup_join
 from glucolake.storage.scratch import materialize
@@ -55,10 +56,8 @@ def _with_rules(items: DataFrame, paths: DataFrame) -> DataFrame:
         .when(is_pattern(target), literal_prefix(target))
         .when(is_folder.isNotNull(), target)
     )
-    regex = F.when(is_folder, F.concat(literal_regex(target), F.lit(r"/[^/]*\.csv"))).otherwise(pattern_regex(target))
-    return lookup_join(items, existing, ["subject_id", "target"]).withColumns(
-        {"prefix": prefix, "regex": F.concat(F.lit(r"\A"), regex, F.lit(r"\z"))}
-    )
+    regex = F.when(is_folder, template(r"\A{}/[^/]*\.csv\z", literal_regex(target))).otherwise(pattern_regex(target))
+    return lookup_join(items, existing, ["subject_id", "target"]).withColumns({"prefix": prefix, "regex": regex})
 
 
 def _matches(rules: DataFrame, paths: DataFrame) -> DataFrame:

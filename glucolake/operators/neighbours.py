@@ -10,7 +10,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from glucolake.functions.dates import BINS_PER_DAY
@@ -23,6 +24,7 @@ from glucolake.storage.scratch import materialize
 MAX_CELLS = 65_536
 TILE_ROWS = 20_000
 DEFAULT_REACH = 0.5
+_PIVOT_PASSES = 2
 
 
 def median_days(readings: DataFrame) -> DataFrame:
@@ -48,35 +50,53 @@ def nearest_profiles(
     # Equal profiles share one search, and only their first few subjects can be anyone's neighbours.
     twin_no = F.row_number().over(Window.partitionBy("profile").orderBy("subject_id"))
     candidates = everyone.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1)
-    pivots = everyone.sparkSession.sparkContext.broadcast(_pivots(everyone))
+    pivots = _pivots(candidates)
+    members = materialize(_with_cell(candidates, pivots))
+    queries = members.where(F.col("twin_no") == 1)
+    # A search finds the subject itself too, so it looks for one more.
+    at_home = materialize(_nearest(_search(queries, members, count + 1, tile_rows), count + 1))
+    radius = at_home.where(F.col("place") == count + 1).select("subject_id", (reach * F.col("distance")).alias("reach"))
+    visits = materialize(_in_other_cells(queries.join(radius, "subject_id", "left"), pivots))
+    found = at_home.drop("place").unionByName(_search(visits, members, count + 1, tile_rows))
+    by_profile = _nearest(found, count + 1).join(queries, "subject_id").select("profile", "neighbour_id", "distance")
+    others = lookup_join(everyone, by_profile, ["profile"], "inner").where(F.col("neighbour_id") != F.col("subject_id"))
+    return _nearest(others, count).select("subject_id", "place", "neighbour_id", "distance")
+
+
+def _pivots(candidates: DataFrame) -> Broadcast:
+    """About the square root of the profiles, picked by hash and then moved to the means of their cells.
+
+    Moving them evens the cells out, which spares the search about a third of its comparisons.
+    """
+    distinct = candidates.where(F.col("twin_no") == 1).select("profile")
+    picked = distinct.orderBy(F.xxhash64("profile")).limit(min(math.isqrt(distinct.count()), MAX_CELLS))
+
+    def shared(pivots: DataFrame) -> Broadcast:
+        return candidates.sparkSession.sparkContext.broadcast(np.array(sorted(row.profile for row in pivots.collect())))
+
+    pivots = shared(picked)
+    mean = F.array(*(F.round(F.avg(F.col("profile")[at]), 3) for at in range(pivots.value.shape[-1])))
+    for _ in range(_PIVOT_PASSES):
+        pivots = shared(_with_cell(distinct, pivots).groupBy("cell").agg(mean.alias("profile")))
+    return pivots
 
+
+def _with_cell(rows: DataFrame, pivots: Broadcast) -> DataFrame:
     @F.pandas_udf("int")
     def own_cell(vectors: pd.Series) -> pd.Series:
         return nearest_pivots(vectors, pivots.value)
 
-    @F.pandas_udf("array<int>")
-    def other_cells(vectors: pd.Series, cells: pd.Series, limits: pd.Series) -> pd.Series:
-        return cells_in_reach(vectors, cells, limits, pivots.value)
+    return rows.withColumn("cell", own_cell("profile"))
 
-    members = materialize(candidates.withColumn("cell", own_cell("profile")))
-    queries = members.where(F.col("twin_no") == 1)
-    at_home = materialize(_nearest(_search(queries, members, count + 1, tile_rows), count + 1))
-    radius = at_home.where(F.col("place") == count + 1).select("subject_id", "distance")
-    limit = F.coalesce(reach * F.col("distance"), F.lit(math.inf))
-    visits = queries.join(radius, "subject_id", "left").select(
-        "subject_id", "profile", F.explode(other_cells("profile", "cell", limit)).alias("cell")
-    )
-    found = at_home.drop("place").unionByName(_search(materialize(visits), members, count + 1, tile_rows))
-    by_profile = _nearest(found, count + 1).join(queries, "subject_id").select("profile", "neighbour_id", "distance")
-    others = lookup_join(everyone, by_profile, ["profile"], "inner").where(F.col("neighbour_id") != F.col("subject_id"))
-    return _nearest(others, count).select("subject_id", "place", "neighbour_id", "distance")
 
+def _in_other_cells(queries: DataFrame, pivots: Broadcast) -> DataFrame:
+    """Each query once for every other cell in its ``reach``; without one, that is all of them."""
+
+    @F.pandas_udf("array<int>")
+    def other_cells(vectors: pd.Series, cells: pd.Series, reach: pd.Series) -> pd.Series:
+        return cells_in_reach(vectors, cells, reach.fillna(math.inf), pivots.value)
 
-def _pivots(subject_profiles: DataFrame) -> np.ndarray:
-    """About the square root of the profiles, picked by hash so that every run picks the same."""
-    n_cells = min(math.isqrt(subject_profiles.count()), MAX_CELLS)
-    picked = subject_profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(n_cells)
-    return np.array([row.profile for row in picked.collect()])
+    return queries.select("subject_id", "profile", F.explode(other_cells("profile", "cell", "reach")).alias("cell"))
 
 
 def _search(queries: DataFrame, members: DataFrame, count: int, tile_rows: int) -> DataFrame:
@@ -89,7 +109,7 @@ def _search(queries: DataFrame, members: DataFrame, count: int, tile_rows: int)
     query_axis, member_axis = ("query_tile", F.col("n_query_tiles")), ("member_tile", F.col("n_member_tiles"))
     tile = ["cell", "query_tile", "member_tile"]
 
-    def by_tile(side: DataFrame, own: tuple, other: tuple):
+    def by_tile(side: DataFrame, own: tuple, other: tuple) -> GroupedData:
         # The grid has a row per cell, so MAX_CELLS bounds the broadcast.
         placed = tiled(side.join(F.broadcast(grid), "cell"), "subject_id", own, other)
         return placed.select(*(F.col(name).alias(name) for name in (*tile, "subject_id", "profile"))).groupBy(*tile)

@@ -16,6 +16,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every filter that mentions it, which would parse a
     cell three or four times. It cannot do so through a generator, and this one yields a single row.
+    The price is that the columns are computed even if nothing goes on to use them.
     """
     return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
 

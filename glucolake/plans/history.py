@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from glucolake.storage.versioned import VERSION, VersionedTable
 
 # A row's place is its idx. Rows added since the last rewrite have none yet, and go by their origin.
 _PLACE_TYPES = {"idx": "bigint", "export_id": "bigint", "line_no": "int"}
-_FEED_COLUMNS = ("subject_id", *FEED_ORDER)
 
 
 def history_table(spark: SparkSession, location: str) -> VersionedTable:
@@ -39,6 +39,7 @@ def read_history(spark: SparkSession, location: str) -> DataFrame:
 
 def import_history(rows: DataFrame, location: str) -> DataFrame:
     """Start a stored history from existing rows as they are, repeats included, in ``row_id`` order."""
+    _check_columns(rows, ["row_id"])
     table = history_table(rows.sparkSession, location)
     if table.head():
         raise JobError(f"{location} already holds a history")
@@ -47,7 +48,7 @@ def import_history(rows: DataFrame, location: str) -> DataFrame:
 
 def append_exports(export_rows: DataFrame, location: str) -> DataFrame:
     """Add exports and rewrite the history without duplicates, in time order and renumbered."""
-    _check_columns(export_rows)
+    _check_columns(export_rows, FEED_ORDER)
     table = history_table(export_rows.sparkSession, location)
     stored = table.read(with_version=True) if table.head() else None
     stored_order = [F.col(VERSION), F.coalesce("idx", "export_id"), F.coalesce("line_no", F.lit(0))]
@@ -60,7 +61,7 @@ def accumulate_exports(export_rows: DataFrame, location: str) -> DataFrame:
 
     This is the cheap daily step: it writes what is new, where :func:`append_exports` rewrites it all.
     """
-    _check_columns(export_rows)
+    _check_columns(export_rows, FEED_ORDER)
     table = history_table(export_rows.sparkSession, location)
     unseen = unseen_rows(export_rows, table.read() if table.head() else None)
     return table.add(_stored(unseen.withColumn("origin", F.lit(FROM_EXPORT))))
@@ -75,14 +76,14 @@ def growth_by_month(history: DataFrame) -> DataFrame:
     )
 
 
-def _check_columns(export_rows: DataFrame) -> None:
-    given, expected = set(export_rows.columns) - {"received_at"}, {*_FEED_COLUMNS, *CELLS}
+def _check_columns(rows: DataFrame, order: Sequence[str]) -> None:
+    """Refuse rows that lack one of the history's cells, or have one that it would drop."""
+    given, expected = set(rows.columns) - {"received_at"}, {"subject_id", *order, *CELLS}
     if given != expected:
         raise SchemaMismatchError(
-            f"the exports' columns differ from the history's: "
-            f"added {sorted(given - expected)}, absent {sorted(expected - given)}"
+            f"the columns differ from a history's: added {sorted(given - expected)}, absent {sorted(expected - given)}"
         )
-    not_text = [name for name, kind in export_rows.dtypes if name in CELLS and kind != "string"]
+    not_text = [name for name, kind in rows.dtypes if name in CELLS and kind != "string"]
     if not_text:
         raise SchemaMismatchError(f"records are compared as text, but these cells are not text: {not_text}")
 

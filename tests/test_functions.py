@@ -90,7 +90,8 @@ def test_shell_patterns_match_like_the_standard_library(spark):
     patterns = {"".join(random.choices(pieces, k=random.randint(1, 3))) for _ in range(400)}
     names = ["a", "b", "c", "^", "-", "[", "]", "\\", "(", "ab", "a.", "[a", "a]", "b\n", "abc", "a.b"]
     cases = [(pattern, name) for pattern in sorted(patterns) for name in names]
-    whole = F.concat(F.lit(r"\A"), paths.pattern_regex(F.col("pattern")), F.lit(r"\z"))
+    cases += [("*a" * 30 + "*b", "a" * 200 + end) for end in "bc"] + [("*a*ab", "aaab"), ("*ab*b", "ab")]
+    whole = paths.pattern_regex(F.col("pattern"))
     across_folders = [(pattern, "a/b") for pattern in ("*", "a?b", "a[!x]b", "a[+-9]b")]
     matched = evaluate(spark, "pattern string, name string", cases + across_folders, F.regexp_like("name", whole))
     assert matched == [fnmatchcase(name, pattern) for pattern, name in cases] + [False] * 4
