@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(arguments.cores)
     try:
         arguments.run(spark, arguments).show(truncate=False)
-    except JobError as error:
+    except (JobError, ValueError) as error:
         print(f"glucolake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from glucolake.operators.relational import broadcast_if_small
 from glucolake.storage.scratch import materialize
 
-# A subject with up to this many rows, copies included, is an ordinary load for one task.
+# One task takes a subject of up to a core's fair share of the rows, copies included, within these bounds.
+MIN_SUBJECT_ROWS = 20_000
 MAX_SUBJECT_ROWS = 1_000_000
 # Larger subjects are named in a filter. If there are more than this, everyone is treated as large.
 MAX_LARGE_SUBJECTS = 10_000
@@ -27,10 +28,10 @@ def number_rows(
 
     Subjects are counted first. Ordinary ones are shuffled once, and the same shuffle serves
     ``prepare``, a step within subjects such as removing duplicates. Large ones are prepared and
-    numbered by all tasks together. ``sizes`` gives each subject's ``count`` if it is already known.
+    numbered by all tasks together. Where counting ``rows`` is costly, pass ``sizes``: any rows whose
+    ``count`` adds up, per subject, to at least as many.
     """
-    sizes = rows.groupBy("subject_id").count() if sizes is None else sizes
-    large = [row.subject_id for row in sizes.where(F.col("count") > MAX_SUBJECT_ROWS).take(MAX_LARGE_SUBJECTS + 1)]
+    large = _large_subjects(rows.groupBy("subject_id").count() if sizes is None else sizes)
     if len(large) > MAX_LARGE_SUBJECTS:
         return number_by_range(prepare(rows), ["subject_id"], order, name)
     is_large = F.col("subject_id").isin(large)
@@ -58,3 +59,12 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     shifts = sizes.select(*keys, "_range", (rows_before - F.col("_first_slot")).alias("_shift"))
     shifted = placed.join(broadcast_if_small(shifts), [*keys, "_range"])
     return shifted.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))
+
+
+def _large_subjects(sizes: DataFrame) -> list[int]:
+    """The subjects too large for one task; the list ends at one more than ``MAX_LARGE_SUBJECTS``."""
+    counts = sizes.rollup("subject_id").agg(F.sum("count").alias("n_rows"))
+    largest = counts.orderBy(F.desc("n_rows")).take(MAX_LARGE_SUBJECTS + 2)
+    fair_share = max((row.n_rows for row in largest), default=0) / sizes.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(fair_share, MIN_SUBJECT_ROWS), MAX_SUBJECT_ROWS)
+    return [row.subject_id for row in largest if row.subject_id is not None and row.n_rows > limit]

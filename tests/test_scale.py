@@ -23,6 +23,15 @@ def test_numbering_is_the_same_however_subjects_are_split(spark, monkeypatch, su
         assert tuples(numbering.number_rows(rows, [F.desc("value")], "n")) == sorted(expected)
 
 
+def test_a_subject_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
+    subject = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("subject_id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = numbering.number_rows(spark.range(90_000).select(subject, "id"), ["id"], "n")
+        hot = tuples(numbered.withColumn("task", F.spark_partition_id()).where("subject_id = -1"), "id", "n", "task")
+    assert [n for _, n, _ in hot] == list(range(30_000))
+    assert len({task for _, _, task in hot}) >= 3
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
