@@ -49,7 +49,7 @@ def named_records(files: DataFrame, names: Sequence[str] = CELLS, keep_empty_fil
 
 def describe(files: DataFrame) -> DataFrame:
     """All that a merge needs of each file apart from its records: ``header``, ``preamble`` and ``n_rows``."""
-    text = F.col("file_text")
+    text = F.coalesce("file_text", F.lit(""))
     preamble, n_rows = export_text.preamble_lines(text), F.size(export_text.record_texts(text)).cast("long")
     return with_header(files).withColumns({"preamble": preamble, "n_rows": n_rows}).drop("file_text")
 
