@@ -1,6 +1,8 @@
 """Transformations from DataFrames to DataFrames.
 
 Any one subject, device, day or record may account for a third of all rows. Operators therefore
-aggregate before they shuffle, and a window or list only ever spans rows whose number is limited by
-the calendar, the clock or the sensor's scale, never by the size of the data.
+aggregate before they shuffle, and a window or list only spans rows that were counted first or whose
+number is limited by the calendar, the clock or the sensor's scale.
+
+Most operators are lazy. Those that count or store an intermediate result run Spark jobs when called.
 """
