@@ -71,33 +71,41 @@ class ChainModel:
 
 
 def fit_chain_model(chains: Chains, labels: np.ndarray, known: np.ndarray, l2: float, max_passes: int) -> ChainModel:
-    """Maximise the penalised likelihood of ``labels`` over the weights of the ``known`` features."""
+    """Maximise the penalised likelihood of ``labels`` over the weights of the ``known`` features.
+
+    Two more parameters give the transitions: a weight for a 1 after a 1, and an unpenalised bias for any 1.
+    A full matrix would add only a preference for how chains end, which carries over badly to new ones.
+    """
     positions, numbers = chains.among(known)
     labels = labels.astype(np.int64)
     previous = np.roll(labels, 1)
     previous[chains.firsts] = 0
     # Parameters are scaled by how often they apply, which evens out the curvature.
-    scale = np.append(np.bincount(numbers, minlength=len(known)) + 1.0, np.full(4, len(chains) + 1.0)) ** -0.25
+    scale = np.append(np.bincount(numbers, minlength=len(known)) + 1.0, np.full(2, len(chains) + 1.0)) ** -0.25
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, transitions = np.split(point * scale, [-4])
-        emissions = np.bincount(positions, weights[numbers], len(chains))
-        steps = _step_scores(emissions, transitions.reshape(2, 2), chains.firsts)
+        parameters = point * scale
+        emissions = np.bincount(positions, parameters[numbers], len(chains))
+        steps = _step_scores(emissions, _transitions(*parameters[-2:]), chains.firsts)
         forward, backward = _forward_backward(steps)
         ahead = steps + backward
         next_label = ahead - _log_add(ahead[:, 0], ahead[:, 1])[:, None]
-        here = np.exp(forward + backward - _log_add(*(forward + backward)))
-        before = np.roll(here, 1, axis=1)
-        before[:, chains.firsts] = [[1.0], [0.0]]
-        pairs = (before[:, None] * np.exp(next_label)).sum(axis=2).ravel()
-        by_feature = np.bincount(numbers, (here[1] - labels)[positions], len(known)) + l2 * weights
-        by_pair = pairs - np.bincount(2 * previous + labels, minlength=4)
-        loss = l2 / 2 * weights @ weights - next_label[previous, labels, np.arange(len(labels))].sum()
-        return loss, np.append(by_feature, by_pair) * scale
+        here = np.exp(forward[1] + backward[1] - _log_add(*(forward + backward)))
+        before = np.roll(here, 1)
+        before[chains.firsts] = 0
+        by_feature = np.bincount(numbers, (here - labels)[positions], len(known))
+        by_transition = [before @ np.exp(next_label[1, 1]) - previous @ labels, (here - labels).sum()]
+        penalised = np.append(parameters[:-1], 0)
+        loss = l2 / 2 * penalised @ penalised - next_label[previous, labels, np.arange(len(labels))].sum()
+        return loss, (np.append(by_feature, by_transition) + l2 * penalised) * scale
 
     point, converged = _minimize(loss_and_gradient, np.zeros(len(scale)), max_passes)
-    weights, transitions = np.split(point * scale, [-4])
-    return ChainModel(known, weights, transitions.reshape(2, 2), converged)
+    weights, (staying, bias) = np.split(point * scale, [-2])
+    return ChainModel(known, weights, _transitions(staying, bias), converged)
+
+
+def _transitions(staying: float, bias: float) -> np.ndarray:
+    return np.array([[0, bias], [0, bias + staying]])
 
 
 def _step_scores(emissions: np.ndarray, transitions: np.ndarray, firsts: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from glucolake.storage.scratch import materialize
 # A fingerprint is a SHA-256 digest followed by its witnesses, the text's length and an unrelated hash.
 # Records merge only when the witnesses verify the match.
 _DIGEST_BYTES = 32
-_RECORD = np.dtype([("fingerprint", "S48"), ("identifier", "<i8"), ("size", "<i8")])
+RECORD = np.dtype([("fingerprint", "S48"), ("identifier", "<i8"), ("size", "<i8")])
 _NO_IDENTIFIER = np.iinfo(np.int64).max
 _RUNS = "node bigint, run binary"
 
@@ -102,8 +102,8 @@ def _tree_merge(entries: DataFrame, fan_in: int) -> DataFrame:
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, node = [], 0
         for batch in filter(len, batches):
-            records = np.ones(len(batch), _RECORD)
-            records["fingerprint"] = bytes_of(batch["group"])[0].view(_RECORD["fingerprint"])
+            records = np.ones(len(batch), RECORD)
+            records["fingerprint"] = bytes_of(batch["group"])[0].view(RECORD["fingerprint"])
             records["identifier"] = batch["identifier"].to_numpy()
             runs.append(merge_runs([records]))
             node = batch["node"][0].as_py()
@@ -111,7 +111,7 @@ def _tree_merge(entries: DataFrame, fan_in: int) -> DataFrame:
             yield from dealt(merge_runs(runs), node, 1).to_batches()
 
     def received(table: pa.Table) -> np.ndarray:
-        return merge_runs(np.frombuffer(run.as_buffer(), _RECORD) for run in table["run"])
+        return merge_runs(np.frombuffer(run.as_buffer(), RECORD) for run in table["run"])
 
     def exchanged(runs: DataFrame, place: int) -> DataFrame:
         return runs.groupBy("node").applyInArrow(lambda own: dealt(received(own), own["node"][0].as_py(), place), _RUNS)
@@ -119,7 +119,7 @@ def _tree_merge(entries: DataFrame, fan_in: int) -> DataFrame:
     def finish(table: pa.Table) -> pa.Table:
         run = received(table)
         run = run[run["size"] > 1]
-        fingerprints = pa.array(run["fingerprint"].copy(), pa.binary(_RECORD["fingerprint"].itemsize))
+        fingerprints = pa.array(run["fingerprint"].copy(), pa.binary(RECORD["fingerprint"].itemsize))
         return pa.table({"group": fingerprints.cast(pa.binary()), "identifier": run["identifier"], "size": run["size"]})
 
     runs = entries.withColumn("node", F.spark_partition_id() % radix**n_rounds).mapInArrow(start, _RUNS)
