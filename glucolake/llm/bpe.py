@@ -8,7 +8,7 @@ chunks' own tokens. The ids are exactly those of encoding each whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,19 +39,32 @@ def encode_documents(
     changes the result. Null and repeated ids are carried along, one result per row.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    table = shared_chunks(texts, vocabulary, chunk_bytes, max_shared_bytes).toArrow()
-    ids = table["ids"].combine_chunks()
-    id_runs = np.split(ids.flatten().to_numpy().view(np.uint32), bounds_of(ids.value_lengths().to_numpy())[1:-1])
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(table["chunk"].to_pylist(), id_runs)))
+    ids_of = _encoder(texts, vocabulary, chunk_bytes, max_shared_bytes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            ids = _encode(batch["text"], vocabulary, shared.value, chunk_bytes)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        return (pa.record_batch({"doc_id": batch["doc_id"], "ids": ids_of(batch["text"])}) for batch in sliced(batches))
 
     return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 512, max_shared_bytes: int = MAX_SHARED_BYTES
+) -> DataFrame:
+    """Like :func:`encode_documents`, with the ids ``packed`` for a training shard and ``decoded`` again.
+
+    Packed ids are little-endian unsigned 32-bit integers. One step does it all, a small slice at a time.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    ids_of = _encoder(texts, vocabulary, chunk_bytes, max_shared_bytes)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            ids = ids_of(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "packed": _packed(ids), "decoded": vocabulary.decode(ids)})
+
+    return texts.mapInArrow(there_and_back, "doc_id bigint, packed binary, decoded string")
+
+
 def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of token ids, added tokens included. A null list gives an empty text."""
 
@@ -63,18 +76,6 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode(ids)
 
 
-def packed(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, as training shards store them; null gives none."""
-
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        offsets = 4 * bounds_of(id_lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        values = id_lists.flatten().to_numpy().astype("<i4", copy=False)
-        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-    return pack(ids)
-
-
 def shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, max_bytes: int) -> DataFrame:
     """The most frequent of the recurring chunks, up to ``max_bytes`` in all: each ``chunk`` and its ``ids``."""
     texts = docs.select(whole_text().alias("text"))
@@ -109,6 +110,22 @@ def shared_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, max
     return holders.mapInArrow(fetch, "chunk binary").distinct().mapInArrow(encode, "chunk binary, ids array<int>")
 
 
+def _encoder(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int, max_shared_bytes: int
+) -> Callable[[pa.Array], pa.ListArray]:
+    """A function for tasks that encodes texts with the help of the corpus's shared chunks."""
+    table = shared_chunks(docs, vocabulary, chunk_bytes, max_shared_bytes).toArrow()
+    ids = table["ids"].combine_chunks()
+    id_runs = np.split(ids.flatten().to_numpy().view(np.uint32), bounds_of(ids.value_lengths().to_numpy())[1:-1])
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(table["chunk"].to_pylist(), id_runs)))
+    return lambda texts: _encode(texts, vocabulary, shared.value, chunk_bytes)
+
+
+def _packed(ids: pa.ListArray) -> pa.Array:
+    buffers = map(pa.py_buffer, (4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, *buffers])
+
+
 def _chunks(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int) -> list[bytes]:
     """Cut at the texts' bounds, and before a character where the polynomial hash of 16 bytes is small."""
     rolling, width = data.astype(np.uint32) * np.uint32(_HASH_BASE), 1

@@ -105,12 +105,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = default_vocabulary(spark)
-    return bpe.encode_documents(read(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), default_vocabulary(spark)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+        (F.length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
