@@ -60,7 +60,8 @@ def round_trip(
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             ids = ids_of(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "packed": _packed(ids), "decoded": vocabulary.decode(ids)})
+            results = {"packed": _packed(ids), "decoded": vocabulary.decode(ids)}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **results})
 
     return texts.mapInArrow(there_and_back, "doc_id bigint, packed binary, decoded string")
 

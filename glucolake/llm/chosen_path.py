@@ -96,8 +96,9 @@ def _follow(entries: DataFrame, sketches: DataFrame, search: PathSearch, max_dep
     while True:
         sizes = entries.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
         counted = materialize(lookup_join(entries, sizes.where("size > 1"), ["node"], "inner"))
-        fitting.append(counted.where(F.col("size") <= search.task_sets).select("node", "id", F.lit(depth).alias("depth")))
-        large = counted.where(F.col("size") > search.task_sets)
+        fits = F.col("size") <= search.task_sets
+        fitting.append(counted.where(fits).select("node", "id", F.lit(depth).alias("depth")))
+        large = counted.where(~fits)
         if large.isEmpty():
             break
         large = materialize(lookup_join(large, _densities(large, sketches), ["node"], "inner").join(sketches, "id"))

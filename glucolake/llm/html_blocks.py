@@ -80,7 +80,7 @@ def parse_page(html: str) -> Page:
     """Read any text as a browser would, roughly: unclosed and stray tags are tolerated, at any depth."""
     parser = _BlockParser()
     # The ending closes a comment or tag that was cut off, which would otherwise be taken for text.
-    parser.feed(html.removeprefix("﻿") + "<!--'\"-->")
+    parser.feed(html.removeprefix("\ufeff") + "<!--'\"-->")
     parser.close()
     parser.end_block()
     _inherit(parser.page)

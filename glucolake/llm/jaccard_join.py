@@ -75,7 +75,8 @@ def _classes(docs: DataFrame, search: PathSearch, shingle_words: int, block_sets
             (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
     )
-    named = lookup_join(shared.drop("doc_id"), shared.groupBy("group").agg(F.min("doc_id").alias("class_id")), ["group"])
+    names = shared.groupBy("group").agg(F.min("doc_id").alias("class_id"))
+    named = lookup_join(shared.drop("doc_id"), names, ["group"])
     return lookup_join(rows.select("row", "digest"), named, ["digest"]).select(
         "row",
         "group",

@@ -80,17 +80,18 @@ def labelled_by_markup(pages: DataFrame, max_pages: int = 500, seed: int = 0) ->
     """
 
     def declared(htmls: pa.Array) -> pa.Array:
-        articles = (
-            (block.text for block in page.blocks if block.box.tags & {"article", "main"} and block.box.inherited == {CONTENT})
-            for page in map(parse_page, htmls.to_pylist())
-        )
-        return pa.array(map(_SEPARATOR.join, articles), pa.string())
+        return pa.array(map(_declared_article, htmls.to_pylist()), pa.string())
 
     sample = bounded_sample(pages.select("page_id", whole_text("html").alias("html")), max_pages, seed, "page_id")
     labelled = sample.select("html", per_text(declared, "string", "html").alias("main_text"))
     return materialize(labelled).where(F.col("main_text") != "")
 
 
+def _declared_article(html: str) -> str:
+    inside = (block for block in parse_page(html).blocks if block.box.tags & {"article", "main"})
+    return _SEPARATOR.join(block.text for block in inside if block.box.inherited == {CONTENT})
+
+
 def _features(pages: list[Page]) -> pa.ListArray:
     """For each block of the pages, the hashes of its features in ascending order."""
     blocks = list(chain.from_iterable(map(block_features, pages)))

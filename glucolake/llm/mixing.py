@@ -31,7 +31,8 @@ def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the values of ``cycle`` in turn, by code point, the null source last."""
     sources = materialize(sizes.select("source", F.lit(0).alias("corpus")).distinct())
     numbered = number_by_range(sources, ["corpus"], [F.col("source").asc_nulls_last()], "place")
-    return numbered.select("source", F.get(F.lit(list(cycle)), (F.col("place") % len(cycle)).cast("int")).alias("weight"))
+    turn = (F.col("place") % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
 def plan_mix(
@@ -63,7 +64,8 @@ def plan_mix(
 
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of :func:`measure` with its ``source_size``, ``target`` and the ``copies`` that the mix takes."""
-    return _with_copies(sizes.select("doc_id", "source", "size"), plan).select("row.*", "source_size", "target", "copies")
+    counted = _with_copies(sizes.select("doc_id", "source", "size"), plan)
+    return counted.select("row.*", "source_size", "target", "copies")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     Cells are laid end to end and cut into shards of equal size, so a crowded cell spreads over many tasks.
     Each task holds one shard at a time and streams the queries that visit it.
     """
-    spark, codebooks, n_probes, dimension = queries.sparkSession, index.codebooks, index.n_probes, index.codebooks.dimension
+    spark, codebooks, n_probes = queries.sparkSession, index.codebooks, index.n_probes
+    dimension = codebooks.dimension
     n_entries, n_tasks = int(index.cell_sizes.sum()), int(spark.conf.get("spark.sql.shuffle.partitions"))
     shard_size = min(max(n_entries // n_tasks + 1, _MIN_SHARD_ENTRIES), _MAX_NUMBERS // dimension + 1)
     layout = spark.sparkContext.broadcast(bounds_of(index.cell_sizes))

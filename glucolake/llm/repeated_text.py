@@ -69,7 +69,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     schema = "digest bigint, salt int, rank double, doc_id bigint, text_hash int, start int, n_words int"
     order = [F.col(name).asc_nulls_last() for name in ("rank", *_DOCUMENT, "start")]
     earliest = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*order)) == 1
-    repeats = texts.mapInArrow(list_units, schema).withColumn("stays", earliest & (F.col("salt") == 0)).where("NOT stays")
+    judged = texts.mapInArrow(list_units, schema).withColumn("stays", earliest & (F.col("salt") == 0))
+    repeats = judged.where(~F.col("stays"))
     key = F.struct(*_DOCUMENT).alias("document")
     per_document = repeats.groupBy(key).agg(F.collect_set(F.struct("start", "n_words")).alias("repeats"))
     joined = lookup_join(texts.select(key, "text"), per_document, ["document"])
@@ -122,7 +123,8 @@ def _without_repeats(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     # One unused place after each text keeps the stretches of neighbouring texts apart.
     starts = words.bounds[owner] + owner + repeats.field("start").to_numpy()
     n_places = len(words.starts) + len(batch)
-    opened, closed = (np.bincount(at, minlength=n_places) for at in (starts, starts + repeats.field("n_words").to_numpy()))
+    ends = starts + repeats.field("n_words").to_numpy()
+    opened, closed = (np.bincount(at, minlength=n_places) for at in (starts, ends))
     edges = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2)
     edges = edges[edges[:, 1] - edges[:, 0] >= min_words]
     text = (words.bounds + np.arange(len(words.bounds))).searchsorted(edges[:, 0], "right") - 1

@@ -75,7 +75,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
         "white_space": (bytes_of_class(SPACE) - 1) * per_byte,
         "short_words": share_of_words(words.ends - words.starts <= 3),
         "words_starting_without_letter": share_of_words(words.classes[words.starts] < LETTER),
-        "words_ending_in_two_marks": share_of_words((last <= SYMBOL) & (last_but_one <= SYMBOL) & (last_but_one > SPACE)),
+        "words_ending_in_two_marks": share_of_words((last <= SYMBOL) & np.isin(last_but_one, (PUNCTUATION, SYMBOL))),
         "sentence_ends": share_of_words(ends_sentence),
         "lines_without_sentence_end": np.bincount(line_text, ~ends_sentence[lines[1:] - 1], n_texts) * per_line,
         "commonest_word": commonest * per_word,

@@ -111,7 +111,8 @@ def fit_tagger(
     known = features[counts > 1]
     if not len(known):
         return ChainModel(known, np.zeros(0), np.array([[0.0, -30.0], [0.0, -30.0]]), converged=True)
-    return fit_chain_model(*labelled_chains(pa.concat_tables([offending, sample(marked, known)])), known, l2, max_passes)
+    chains, toxic = labelled_chains(pa.concat_tables([offending, sample(marked, known)]))
+    return fit_chain_model(chains, toxic, known, l2, max_passes)
 
 
 def spans_from_labels(examples: DataFrame) -> DataFrame:
@@ -157,7 +158,8 @@ def _candidate_cues(examples: DataFrame) -> np.ndarray:
     toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
     expected = _EXPECTED_CUE_PRECISION
     evidence = toxic * math.log(expected / chance) + clean * math.log((1 - expected) / (1 - chance))
-    likely = counts.where((toxic >= _MIN_CUE_DOCUMENTS) & (toxic >= _MIN_CUE_PRECISION * F.col("seen")) & (evidence > 0))
+    is_frequent, is_precise = toxic >= _MIN_CUE_DOCUMENTS, toxic >= _MIN_CUE_PRECISION * F.col("seen")
+    likely = counts.where(is_frequent & is_precise & (evidence > 0))
     ranked = likely.select("word", evidence.alias("evidence")).toArrow()
     return ranked.sort_by([("evidence", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64)
 
@@ -199,7 +201,8 @@ def _passages(batch: pa.RecordBatch, resembling: np.ndarray | None) -> pa.Record
     toxic = np.zeros(len(text), bool)
     for first, last, spans in zip(words.bounds, words.bounds[1:], batch["spans"].to_pylist()):
         for span in spans:
-            low, high = ends[first:last].searchsorted(span["start"], "right"), starts[first:last].searchsorted(span["end"])
+            low = ends[first:last].searchsorted(span["start"], "right")
+            high = starts[first:last].searchsorted(span["end"])
             toxic[first + low : first + high] = True
     bounds = run_bounds(text, place // _PASSAGE_WORDS)
     wanted = sum_runs(toxic, bounds) > 0

@@ -55,8 +55,10 @@ def judge_urls(
     else:
         spelled = parts.select("host", "path").distinct().withColumn("candidate", F.explode(candidates))
         fitting = lookup_join(spelled.withColumn("key", F.col("candidate.key")), keys, ["key"], "left_semi")
-        judged = lookup_join(parts, fitting.groupBy("host", "path").agg(F.max("candidate").alias("best")), ["host", "path"])
-    return judged.select("page", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        winners = fitting.groupBy("host", "path").agg(F.max("candidate").alias("best"))
+        judged = lookup_join(parts, winners, ["host", "path"])
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return judged.select("page", "host", "path", "best.rule", verdict)
 
 
 def allowed_pages(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:

@@ -65,7 +65,8 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     ordinary = (entry for entry in definition["model"]["vocab"].items() if entry[0] not in added)
     ranks = {token.translate(to_latin_1).encode("latin-1"): number for token, number in ordinary}
     quick = tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    by_id = {number: token for token, number in ranks.items()} | {number: text.encode() for text, number in added.items()}
+    by_id = {number: token for token, number in ranks.items()}
+    by_id |= {number: text.encode() for text, number in added.items()}
     spellings = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.binary())
     return Vocabulary(*map(spark.sparkContext.broadcast, (quick, general, spellings)), frozenset(added))
 
@@ -77,11 +78,12 @@ def _is_plain_byte_level(definition: dict, tokenizer: Tokenizer) -> bool:
     options = [definition["normalizer"], splitter["add_prefix_space"]]
     options += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     for token in definition["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"], token["content"].split() != [token["content"]]]
+        options += [token["single_word"], token["lstrip"], token["rstrip"], *map(str.isspace, token["content"])]
     merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
     # Merging by the id of the result equals merging by the list if ids follow the list and no token falls apart.
-    in_order = ids == sorted(set(ids)) and len(ids) + 256 + len(definition["added_tokens"]) == tokenizer.get_vocab_size()
+    n_unmerged = 256 + len(definition["added_tokens"])
+    in_order = ids == sorted(set(ids)) and len(ids) + n_unmerged == tokenizer.get_vocab_size()
     return not any(options) and in_order and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged)
 
 

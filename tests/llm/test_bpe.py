@@ -15,7 +15,7 @@ from tests.llm.support import by_id, documents, prose, rows, with_clashes
 from tests.support import tuples
 
 # Pieces whose splitting depends on their context: contractions, kinds of white space and the added token.
-TRICKY = ["'s", "'ll", "'", " ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\x85", "\x1c", "﻿", "\0"]
+TRICKY = ["'s", "'ll", "'", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\u3000", "\x85", "\x1c", "\ufeff", "\0"]
 TRICKY += ["<|endoftext|>", "<|", "the", "A", "é", "é", "語", "😀", "123", "٣", "...", "aaaaaaaa"]
 
 

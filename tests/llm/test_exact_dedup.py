@@ -41,7 +41,8 @@ def test_odd_rows(spark):
     pairs += [(8, "x"), (8, "x"), (8, "X"), (8, "y"), (None, "z"), (None, "z")]
     docs, options = with_clashes(documents(spark, pairs)), {"ignore_case": True, "keep_largest": True}
     groups = rows(exact_dedup.exact_groups(docs, **options))
-    empty = {(row["doc_id"], row["keep_id"], row["group_size"]) for row in groups if row["digest"] == hashlib.sha256().digest()}
+    of_nothing = [row for row in groups if row["digest"] == hashlib.sha256().digest()]
+    empty = {(row["doc_id"], row["keep_id"], row["group_size"]) for row in of_nothing}
     assert len(groups) == len(pairs) and empty == {(1, 2, 3), (2, 2, 3), (None, 2, 3)}
     kept = exact_dedup.drop_exact_copies(docs, **options)
     assert kept.columns == docs.columns

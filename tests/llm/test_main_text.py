@@ -40,7 +40,8 @@ def unnamed_page(seed: int) -> tuple[str, str]:
 
 
 def test_text_features_find_the_article_of_held_out_pages_without_names(spark):
-    labelled = spark.createDataFrame([(n, *unnamed_page(n)) for n in range(120)], "n int, html string, main_text string")
+    pages = [(n, *unnamed_page(n)) for n in range(120)]
+    labelled = spark.createDataFrame(pages, "n int, html string, main_text string")
     model = main_text.fit_extractor(labelled.where("n < 80"), max_chains=60)
     found = rows(labelled.where("n >= 80").withColumn("text", main_text.main_text_of(model)))
     assert model.converged and all(row["text"] == row["main_text"] for row in found)

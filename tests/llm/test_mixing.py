@@ -22,9 +22,9 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    sources = [None, "é", "b", "Z", "", "😀", "￮"]
+    sources = [None, "é", "b", "Z", "", "😀", "\uffee"]
     cycled = mixing.cycled_weights(mixing.measure(documents(spark, ["w"] * 7, sources)), (1.0, 2.0, 3.0))
-    assert dict(tuples(cycled)) == {"": 1, "Z": 2, "b": 3, "é": 1, "￮": 2, "😀": 3, None: 1}
+    assert dict(tuples(cycled)) == {"": 1, "Z": 2, "b": 3, "é": 1, "\uffee": 2, "😀": 3, None: 1}
 
 
 def test_every_source_ends_within_half_a_document_of_its_target_on_any_plan(spark):

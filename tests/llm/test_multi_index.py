@@ -21,7 +21,8 @@ def brute_force(vectors: np.ndarray, asked) -> list[tuple]:
     for query in asked:
         scores = (vectors * vectors[query]).sum(axis=1) / (norms * norms[query])
         nearest = [other for other in np.argsort(-scores, kind="stable")[:6] if other != query][:5]
-        found += [(query, rank, other, pytest.approx(scores[other], abs=1e-14)) for rank, other in enumerate(nearest, 1)]
+        for rank, other in enumerate(nearest, start=1):
+            found.append((query, rank, other, pytest.approx(scores[other], abs=1e-14)))
     return found
 
 
@@ -31,7 +32,8 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
 
 
 def test_recall_on_the_sample_vectors(spark, large_dir):
-    vectors = np.array([vector for _, vector in tuples(queries.read(spark, large_dir, "embeddings"), "vec_id", "embedding")])
+    stored = tuples(queries.read(spark, large_dir, "embeddings"), "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in stored])
     found = tuples(queries.nearest_embeddings(spark, large_dir))
     assert recall(found, brute_force(vectors, range(0, len(vectors), 50))) >= 0.9
 

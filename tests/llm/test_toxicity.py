@@ -3,6 +3,7 @@
 import pytest
 
 from glucolake.llm import queries, toxicity
+from glucolake.llm.model_files import load_model, save_model
 from tests.llm.support import documents, prose, rows, with_clashes
 
 # The insults are made up for the test.
@@ -52,6 +53,12 @@ def test_filtering_keeps_odd_rows_and_all_columns(spark, model):
     assert kept.columns == docs.columns and [row["text"] for row in rows(kept)] == [None, "ba", "ba"]
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    loaded, texts = load_model(spark, toxicity.ToxicityModel, str(tmp_path)), ["ba grumpkin", "de"]
+    assert assessed(spark, loaded, texts) == assessed(spark, model, texts)
+
+
 def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     marked = [(f"wet sock {prose(9, n)} wet {prose(3, -n)} sock", [(0, 8)]) for n in range(40)]
     marked += [(f"ba wet sock {prose(5, n)}", [(3, 11)]) for n in range(40)] + [("wet ba", None), (None, [])]

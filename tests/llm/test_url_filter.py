@@ -47,7 +47,8 @@ def test_odd_urls(spark):
         f"://{deep}example.com/de/": (f"{deep}example.com", "/de/", "example.com/de/", "block"),
     }
     judged = judge_urls(pages(spark, expected), rules(spark, queries.URL_RULES))
-    assert {url: tuple(rest) for url, *rest in tuples(judged, "page.url", "host", "path", "rule", "verdict")} == expected
+    found = tuples(judged, "page.url", "host", "path", "rule", "verdict")
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 @pytest.mark.parametrize("max_cascade_rules", [0, 1000], ids=["joined", "cascade"])
@@ -55,14 +56,16 @@ def test_the_longest_of_many_rules_wins(spark, max_cascade_rules):
     random = Random(3)
 
     def place():
-        return ".".join(random.choices("abc", k=random.randint(1, 4))), "/".join(["", *random.sample("xyz", k=random.randint(0, 2))])
+        labels, folders = random.choices("abc", k=random.randint(1, 4)), random.sample("xyz", k=random.randint(0, 2))
+        return ".".join(labels), "/".join(["", *folders])
 
     listed = [(*place(), random.choice(["allow", "block"])) for _ in range(80)]
     places = [place() for _ in range(400)]
     expected = []
     for number, (host, path) in enumerate(places):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in listed if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        expected.append((number, *max(fitting, default=(0, 0, "block", None))[2:]))
+        fitting = [rule for rule in listed if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        ranked = [(len(suffix + prefix), len(suffix), verdict, suffix + prefix) for suffix, prefix, verdict in fitting]
+        expected.append((number, *max(ranked, default=(0, 0, "block", None))[2:]))
     unusable = [(None, "/", "allow"), ("a", "x", "allow"), ("b", None, None), ("", "", "allow")]
     urls = pages(spark, [f"https://{host}{path}" for host, path in places])
     judged = judge_urls(urls, rules(spark, listed + unusable), "block", max_cascade_rules)
