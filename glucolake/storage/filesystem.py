@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
+# Hadoop URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class Location:
     """A path, reached with the session's own Hadoop settings and credentials."""
@@ -18,6 +23,16 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The same for Arrow's file systems, through which tasks open single files."""
+        scheme, address = self.uri.split(":", 1)
+        return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(address, safe='/:@')}"
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

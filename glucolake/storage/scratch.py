@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from glucolake.errors import JobError
 from glucolake.storage.filesystem import Location
 
+# The session setting that names a folder for the models, documents and quarantines that queries write.
+OUTPUT_SETTING = "spark.glucolake.output.dir"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -36,6 +39,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[application, shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a query keeps one of its outputs: below ``OUTPUT_SETTING``, or without it in scratch space."""
+    folder = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{folder}/{name}" if folder else scratch_path(spark, name)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)

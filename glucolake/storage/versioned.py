@@ -12,27 +12,41 @@ import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glucolake.errors import ConcurrentWriteError, JobError, NoInputError, SchemaMismatchError
+from glucolake.operators.relational import broadcast_if_small
 from glucolake.storage.filesystem import Location
 
 VERSION = "version"
 MAX_LIVE_VERSIONS = 32
+# A new table gets one bucket for so many of the session's shuffle partitions, which tell the scale of its data.
+PARTITIONS_PER_BUCKET = 128
+# Up to so many owners are named in a filter, which reaches the Parquet statistics.
+_MAX_NAMED_OWNERS = 50
+_BUCKET, _WRITTEN, _REPLACES = "_bucket", "_written", "_replaces"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """What a ``_COMMITTED`` file says."""
+    """What a ``_COMMITTED`` file says.
+
+    ``live`` lists the versions that make up a table, with their ``sizes`` in bytes. Those in ``overlays``
+    hide rows of older ones. ``rewritten`` is the last version that did more than append or upsert.
+    """
 
     version: int
     live: list[int]
     schema: dict | None = None
     source_version: int = 0
+    sizes: list[int] = field(default_factory=list)
+    overlays: list[int] = field(default_factory=list)
+    rewritten: int = 0
+    n_buckets: int = 1
 
 
 class VersionedFolder:
@@ -70,11 +84,14 @@ class VersionedFolder:
         base = self.head()
         if base is None and self.holds_other_data():
             raise JobError(f"{self.root} already holds other data; choose a new or empty folder")
-        version = max(self._started_versions(), default=0) + 1
+        version = self._next_version()
         yield self._folder(version)
         if self.head() != base:
             raise ConcurrentWriteError(f"{self.root} changed while version {version} was written")
-        self._marker(version).publish_text(json.dumps(asdict(Commit(version, [*keep, version], **facts))))
+        known = dict(zip(base.live, base.sizes)) if base else {}
+        live = [*keep, version]
+        sizes = [known.get(kept) or Location(self.spark, self._folder(kept)).size() for kept in live] if keep else []
+        self._marker(version).publish_text(json.dumps(asdict(Commit(version, live, sizes=sizes, **facts))))
 
     def _required_head(self) -> Commit:
         head = self.head()
@@ -86,6 +103,9 @@ class VersionedFolder:
         matches = (re.fullmatch(rf"{VERSION}=(\d+)", name) for name in Location(self.spark, self.root).names())
         return [int(match[1]) for match in matches if match]
 
+    def _next_version(self) -> int:
+        return max(self._started_versions(), default=0) + 1
+
     def _folder(self, version: int) -> str:
         return f"{self.root}/{VERSION}={version}"
 
@@ -94,11 +114,13 @@ class VersionedFolder:
 
 
 class VersionedTable(VersionedFolder):
-    """A Parquet table that is replaced or added to atomically.
+    """A Parquet table that is replaced or added to atomically, at a cost that follows the change.
 
     With a ``key``, adding is an upsert: the added rows take the place of all stored rows with their
     key, and only they are written. A key may cover several rows, such as a subject's 48 profile bins.
-    Once more than ``max_live`` versions make up the table, it is rewritten as one.
+    Rows are bucketed and sorted by their ``owner``, by default the key's first column, so that an update
+    can read just the owners that it touches. Once more than ``max_live`` versions make up the table, the
+    small recent ones are merged; a large one is rewritten only when as much has been added after it.
     """
 
     def __init__(
@@ -107,58 +129,124 @@ class VersionedTable(VersionedFolder):
         root: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        max_live: float = MAX_LIVE_VERSIONS,
+        max_live: int | None = None,
+        owner: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, root)
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.max_live = max_live
+        self.max_live = max_live or MAX_LIVE_VERSIONS
+        self.owner = owner or next(iter(key), None)
+        self.sort_by = list(sort_by)
 
-    def read(self, after: int = 0, with_version: bool = False) -> DataFrame:
-        """The rows as they are now, or only those written since version ``after``."""
+    def read(self, after: int = 0, with_version: bool = False, touching: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now: all, or those written since version ``after``, or of the owners in ``touching``."""
         head = self._required_head()
+        rows = self._scan(head, [version for version in head.live if version > after] or head.live[-1:])
+        if after:
+            rows = rows.where(F.col(_WRITTEN) > after)
+        if touching is not None:
+            rows = self._of_owners(rows, touching.select(self.owner).distinct(), head.n_buckets)
         columns = StructType.fromJson(head.schema).names
-        folders = [self._folder(version) for version in head.live if version > after]
-        reader = self.spark.read.schema(StructType.fromJson(head.schema).add(VERSION, "integer"))
-        rows = reader.option("basePath", self.root).parquet(*folders)
-        if self.key and len(folders) > 1:
-            newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION)))
-            rows = rows.withColumn("_newest", newest).where(F.col("_newest") == 1)
-        return rows.select(*columns, VERSION) if with_version else rows.select(*columns)
+        rows = self._visible(rows, head, [version for version in head.live if version > after])
+        return rows.select(*columns, F.col(_WRITTEN).alias(VERSION)) if with_version else rows.select(*columns)
 
     def replace(self, rows: DataFrame, source_version: int = 0) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._commit(rows, [], source_version)
+        return self._write(rows, None, source_version, rewrites=True)
 
     def add(self, rows: DataFrame, source_version: int = 0) -> DataFrame:
         """Append or upsert ``rows``, creating the table if need be, and return them as stored."""
-        head = self.head()
-        if head is None:
-            return self.replace(rows, source_version)
-        stored_columns = StructType.fromJson(head.schema).names
-        if sorted(rows.columns) != sorted(stored_columns):
-            raise SchemaMismatchError(f"{self.root} has columns {stored_columns}, not {rows.columns}")
-        added = self._commit(rows.select(*stored_columns), head.live, source_version)
-        if len(head.live) >= self.max_live:
-            self.replace(self.read(), source_version)
-        return added
+        return self._write(rows, self.head(), source_version, rewrites=False)
+
+    def revise(self, rows: DataFrame) -> DataFrame:
+        """In a table without a key, let ``rows`` take the place of all stored rows of their owners."""
+        return self._write(rows, self.head(), 0, rewrites=True)
 
     def follow(self, source: VersionedTable, update: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
         """Catch up with the table that this one is derived from.
 
-        ``update`` gets the source rows not seen yet and the stored rows, and returns the rows to add.
-        The first time, and after the source was rewritten, it gets the whole source and ``None``.
-        The source version is committed together with the result, so however often a job is stopped
-        and rerun, every source row is applied exactly once.
+        ``update`` gets the source rows not seen yet and the stored rows of the same owners, and returns
+        the rows to add. The first time, and after the source was rewritten, it gets the whole source and
+        ``None``; merging versions is no rewrite. The source version is committed together with the result,
+        so however often a job is stopped and rerun, every source row is applied exactly once.
         """
         source_head, head = source._required_head(), self.head()
-        seen = head.source_version if head else 0
-        if source_head.live[0] > seen:
+        if head is None or source_head.rewritten > head.source_version:
             self.replace(update(source.read(), None), source_head.version)
-        elif source_head.version > seen:
-            self.add(update(source.read(after=seen), self.read()), source_head.version)
-
-    def _commit(self, rows: DataFrame, keep: list[int], source_version: int) -> DataFrame:
-        with self.new_version(keep, schema=rows.schema.jsonValue(), source_version=source_version) as folder:
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
-        return self.read(after=max(keep, default=0))
+        elif source_head.version > head.source_version:
+            unseen = source.read(after=head.source_version)
+            self.add(update(unseen, self.read(touching=unseen if self.owner else None)), source_head.version)
+
+    def _scan(self, head: Commit, versions: list[int]) -> DataFrame:
+        schema = StructType.fromJson(head.schema).add(_WRITTEN, "integer").add(_REPLACES, "boolean")
+        reader = self.spark.read.schema(schema.add(_BUCKET, "integer").add(VERSION, "integer"))
+        rows = reader.option("basePath", self.root).parquet(*map(self._folder, versions))
+        # Only rows of merged versions carry their own marks; all others have those of their folder.
+        marks = {_WRITTEN: F.col(VERSION), _REPLACES: F.col(VERSION).isin(head.overlays)}
+        return rows.withColumns({name: F.coalesce(name, default) for name, default in marks.items()})
+
+    def _of_owners(self, rows: DataFrame, owners: DataFrame, n_buckets: int) -> DataFrame:
+        if n_buckets > 1:
+            buckets = owners.agg(F.collect_set(self._bucket(n_buckets))).first()[0]
+            rows = rows.where(F.col(_BUCKET).isin(buckets))
+        named = [row[0] for row in owners.take(_MAX_NAMED_OWNERS + 1)]
+        if len(named) <= _MAX_NAMED_OWNERS:
+            return rows.where(F.col(self.owner).isin(named))
+        return rows.join(broadcast_if_small(owners), self.owner, "left_semi")
+
+    def _visible(self, rows: DataFrame, head: Commit, versions: list[int]) -> DataFrame:
+        """Leave out replaced rows. Only the keys of the overlays are grouped, never the rows beneath them."""
+        overlays = [version for version in versions[1:] if version in head.overlays]
+        if not overlays:
+            return rows
+        keyed = rows.withColumn("_key", F.struct(*self.key or [self.owner]))
+        replacing = keyed.where(F.col(VERSION).isin(overlays) & F.col(_REPLACES))
+        newest = replacing.groupBy("_key").agg(F.max(_WRITTEN).alias("_newest"))
+        joined = keyed.join(broadcast_if_small(newest), "_key", "left")
+        return joined.where(F.col(_WRITTEN) >= F.coalesce("_newest", F.lit(0))).select(*rows.columns)
+
+    def _write(self, rows: DataFrame, base: Commit | None, source_version: int, rewrites: bool) -> DataFrame:
+        if base is None:
+            n_buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET, 1)
+            base = Commit(0, [], rows.schema.jsonValue(), n_buckets=n_buckets if self.owner else 1)
+        columns = StructType.fromJson(base.schema).names
+        if sorted(rows.columns) != sorted(columns):
+            raise SchemaMismatchError(f"{self.root} has columns {columns}, not {rows.columns}")
+        version = self._next_version()
+        hides = [version] if base.live and (self.key or rewrites) else []
+        facts = {"source_version": source_version, "rewritten": version if rewrites else base.rewritten}
+        self._commit(rows.select(*columns), base, base.live, base.overlays + hides, **facts)
+        written = self._scan(self._required_head(), [version]).select(*columns)
+        if len(base.live) >= self.max_live:
+            self._merge_recent_versions()
+        return written
+
+    def _merge_recent_versions(self) -> None:
+        head = self._required_head()
+        outgrown = (at for at, size in enumerate(head.sizes[:-1]) if size <= sum(head.sizes[at + 1 :]))
+        first = next(outgrown, len(head.live) - 2)
+        kept, merged = head.live[:first], head.live[first:]
+        overlays = [version for version in kept if version in head.overlays]
+        if kept and set(merged) & set(head.overlays):
+            overlays.append(self._next_version())
+        rows = self._visible(self._scan(head, merged), head, merged).drop(VERSION, _BUCKET)
+        facts = {"source_version": head.source_version, "rewritten": head.rewritten}
+        self._commit(rows, head, kept, overlays, regroup=True, **facts)
+
+    def _commit(
+        self, rows: DataFrame, base: Commit, keep: list[int], overlays: list[int], regroup: bool = False, **facts
+    ) -> None:
+        folders = self.partition_by
+        if base.n_buckets > 1:
+            rows, folders = rows.withColumn(_BUCKET, self._bucket(base.n_buckets)), [_BUCKET, *folders]
+        if regroup or base.n_buckets > 1:
+            rows = rows.hint("rebalance", *folders)
+        if self.owner:
+            rows = rows.sortWithinPartitions(*folders, self.owner, *self.sort_by)
+        with self.new_version(keep, schema=base.schema, overlays=overlays, n_buckets=base.n_buckets, **facts) as folder:
+            rows.write.partitionBy(*folders).parquet(folder)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.owner).cast("string")), F.lit(n_buckets)).cast("int")

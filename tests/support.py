@@ -110,6 +110,22 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(frame, name: str) -> list[int]:
+    """Run a DataFrame and return one metric of every step that has it."""
+    frame.collect()
+    steps, values = [frame._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains(name):
+            values.append(step.metrics().apply(name).value())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return values
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""

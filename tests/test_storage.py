@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucolake.errors import ConcurrentWriteError, JobError, NoInputError, SchemaMismatchError
-from glucolake.storage import scratch
+from glucolake.storage import scratch, versioned
 from glucolake.storage.versioned import VersionedFolder, VersionedTable
-from tests.support import tuples
+from tests.support import final_plan, plan_metrics, tuples
 
 
 def pairs(spark, *rows):
@@ -79,3 +79,45 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_many_batches_keep_few_versions_and_never_restart_a_follower_or_rewrite_the_bulk(spark, tmp_path):
+    source = VersionedTable(spark, str(tmp_path / "source"), max_live=3)
+    follower, n_seen = VersionedTable(spark, str(tmp_path / "sums"), key=["key"], max_live=3), []
+
+    def update(rows, stored):
+        n_seen.append(rows.count())
+        return (rows if stored is None else rows.union(stored)).groupBy("key").agg(F.sum("value").alias("value"))
+
+    source.add(spark.range(20_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")))
+    for batch in range(8):
+        if batch % 2 == 0:
+            follower.follow(source, update)
+        source.add(pairs(spark, ("7", 1)))
+        assert source.head().live[0] == 1 and len(source.head().live) <= 3
+    follower.follow(source, update)
+    assert n_seen == [20_000, 2, 2, 2, 2] and follower.head().live[0] == 1 and len(follower.head().live) <= 3
+    assert tuples(follower.read().where("key in ('7', '8')")) == [("7", 15), ("8", 8)]
+
+
+def test_a_revision_hides_older_rows_of_its_owners_also_after_merging(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), owner="key", max_live=3)
+    table.add(spark.range(20_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")))
+    table.add(pairs(spark, ("1", 10), ("2", 20)))
+    table.revise(pairs(spark, ("1", 11)))
+    table.add(pairs(spark, ("1", 12)))
+    assert len(table.head().live) == 2
+    assert tuples(table.read().where("key in ('1', '2')")) == [("1", 11), ("1", 12), ("2", 2), ("2", 20)]
+
+
+@pytest.mark.parametrize("n_owners", [1, 60])
+def test_an_update_reads_its_own_buckets_and_shuffles_no_other_stored_rows(spark, tmp_path, monkeypatch, n_owners):
+    monkeypatch.setattr(versioned, "PARTITIONS_PER_BUCKET", 1)
+    table = VersionedTable(spark, str(tmp_path), key=["id"])
+    table.add(spark.range(5000).withColumn("value", F.lit(0)))
+    table.add(spark.range(2500).withColumn("value", F.lit(1)))
+    touched = table.read(touching=spark.range(n_owners))
+    assert tuples(touched) == [(owner, 1) for owner in range(n_owners)]
+    assert max(plan_metrics(touched, "shuffleRecordsWritten")) == n_owners
+    assert table.head().n_buckets == 4
+    assert "_bucket" in final_plan(touched).split("PartitionFilters: [")[1].split("]")[0]
