@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucolake.errors import JobError, NoInputError
-from glucolake.operators.exports import named_records
+from glucolake.models import forecast, hypo_risk, meals
+from glucolake.models.linear import LinearModel
+from glucolake.operators import typed
 from glucolake.operators.merging import merged_lines
-from glucolake.plans import history, merge, report
+from glucolake.plans import history, merge, merged_text, report
 from glucolake.plans.downloads import plan_downloads
-from glucolake.plans.refresh import refresh_and_report
+from glucolake.plans.refresh import merge_and_report, refresh_and_report
 from glucolake.queries import analyses, downloads, learning, merges, reports
 from glucolake.session import build_session
 from glucolake.settings import DEFAULT_RULES, LOOKBACK_DAYS, WINDOW_DAYS, Rules
-from glucolake.sources.folders import read_export_files, stream_export_folder
+from glucolake.sources.folders import read_export_files
 from glucolake.sources.tables import SCHEMAS
+from glucolake.storage.scratch import OUTPUT_SETTING, scratch_path
 from glucolake.storage.versioned import VersionedTable
-from glucolake.streaming.ingest import ingest_files
+from glucolake.streaming.ingest import ingest_folder
 
 _QUERIES = {
     name: function
@@ -62,17 +65,18 @@ def _plan(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     files = read_export_files(spark, arguments.exports, arguments.subject)
-    options = {"location": arguments.out, "keep_index": arguments.keep_index, "append": arguments.append}
-    if arguments.items:
-        listed = F.posexplode(F.lit(arguments.items)).alias("input_id", "input_item")
-        merged = merge.merge_inputs(files, files.select("subject_id").distinct().select("*", listed), **options)
-    else:
-        merged = merge.merge_folders(files, **options)
+    merged = merge.merge_files(
+        files, arguments.out, arguments.items, keep_index=arguments.keep_index, append=arguments.append
+    )
     if arguments.text:
-        merge.write_merged_text(merged_lines(merged.records, merged.headers), arguments.text)
+        merged_text.write_merged_text(merged_lines(merged.records, merged.headers), arguments.text)
     return merged.audit
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return merged_text.load_merged_text(spark, arguments.text, arguments.out, arguments.subject).audit
+
+
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     rows = history.read_history(spark, arguments.rows)
     return history.growth_by_month(history.import_history(rows, arguments.history))
@@ -89,7 +93,7 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     elif arguments.merge:
         rows = merge.read_merge(spark, arguments.merge).standard_rows()
     else:
-        rows = named_records(read_export_files(spark, arguments.file, subject_id=0))
+        rows = merged_text.load_merged_text(spark, arguments.file, scratch_path(spark, "merge"), 0).standard_rows()
     return report.write_report(rows, arguments.out, _rules(arguments), arguments.formats)
 
 
@@ -98,14 +102,32 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return refresh_and_report(spark, *locations, arguments.subject, _rules(arguments), arguments.formats)
 
 
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    locations = (arguments.exports, arguments.merge, arguments.out)
+    return merge_and_report(spark, *locations, arguments.subject, _rules(arguments), arguments.formats, arguments.items)
+
+
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    files = stream_export_folder(spark, arguments.exports, arguments.subject)
-    ingest_files(files, arguments.history, arguments.every).awaitTermination()
+    ingest_folder(spark, arguments.exports, arguments.history, arguments.subject, arguments.every).awaitTermination()
     return history.growth_by_month(history.read_history(spark, arguments.history))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return VersionedTable(spark, arguments.out).replace(_QUERIES[arguments.name](spark, arguments.tables))
+    spark.conf.set(OUTPUT_SETTING, arguments.out)
+    try:
+        rows = _QUERIES[arguments.name](spark, arguments.tables)
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    return VersionedTable(spark, f"{arguments.out}/result").replace(rows)
+
+
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    rows, model = history.read_history(spark, arguments.history), LinearModel.load(spark, arguments.model)
+    if arguments.kind == "meals":
+        scored = meals.missed_boluses(meals.quarter_hours(typed.observations(rows)), model)
+    else:
+        scored = {"forecast": forecast.forecast, "risk": hypo_risk.risk}[arguments.kind](typed.readings(rows), model)
+    return VersionedTable(spark, arguments.out).replace(scored)
 
 
 def _rules(arguments: argparse.Namespace) -> Rules:
@@ -118,10 +140,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of the submitted cluster")
     jobs = parser.add_subparsers(title="jobs", required=True)
 
-    writing, reading, storing, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    writing, reading, listing, storing, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     writing.add_argument("--out", required=True, help="where the result goes")
     reading.add_argument("--exports", required=True, help="a folder with a subfolder per subject, or a .parquet table")
     reading.add_argument("--subject", type=int, help="take --exports as the own folder of this one subject")
+    listing.add_argument("items", nargs="*", help="folders, patterns or files in a subject's folder (default: exports)")
     storing.add_argument("--history", required=True, help="the stored history; it is created if need be")
     reporting.add_argument("--formats", nargs="*", choices=report.FORMATS, default=list(report.FORMATS))
     target = (DEFAULT_RULES.target_low, DEFAULT_RULES.target_high)
@@ -134,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job("refresh", _refresh, [reading, storing, writing, reporting], "add landed files to the history, then report")
 
+    command = job("update", _update, [reading, listing, writing, reporting], "append files to a merge, then report")
+    command.add_argument("--merge", required=True, help="the stored merge, under any header; it is created if need be")
+
     command = job("plan", _plan, [writing], "cut periods into download windows")
     whose = command.add_mutually_exclusive_group(required=True)
     whose.add_argument("--requests", help="a table of download requests")
@@ -143,17 +169,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--window-days", type=int, default=WINDOW_DAYS)
     command.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
-    command = job("merge", _merge, [reading, writing], "merge export files, whatever their columns")
-    command.add_argument("items", nargs="*", help="folders, patterns or files in a subject's folder (default: exports)")
+    command = job("merge", _merge, [reading, listing, writing], "merge export files, whatever their columns")
     command.add_argument("--append", action="store_true", help="take the merge already at --out as one more input")
     command.add_argument("--keep-index", action="store_true", help="keep the original Index instead of renumbering")
     command.add_argument("--text", help="also write each subject's history here, as an export file")
 
+    command = job("load", _load, [writing], "store history files of any size as a merge")
+    command.add_argument("--text", required=True, help="a folder with one export file in each subject's subfolder")
+    command.add_argument("--subject", type=int, help="take --text as the file of this one subject")
+
     command = job("report", _report, [writing, reporting], "write the report of every subject")
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--history", help="a stored history, or a Parquet table in the standard columns")
     source.add_argument("--merge", help="the output of the merge job")
-    source.add_argument("--file", help="one export file, reported as subject 0")
+    source.add_argument("--file", help="one export file of any size, reported as subject 0")
 
     command = job("import", _import, [storing], "start a stored history from an existing table")
     command.add_argument("--rows", required=True, help="a table like history_rows")
@@ -165,7 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     command = job("ingest", _ingest, [reading, storing], "add the files that are new in a folder, as a stream")
     command.add_argument("--every", help='keep watching at this interval, like "1 hour", instead of ending')
 
-    command = job("query", _query, [writing], "store the result of one of the library's queries")
+    command = job("query", _query, [writing], "store a query's result, and the models and documents that it writes")
     command.add_argument("name", choices=_QUERIES, metavar="name", help=", ".join(_QUERIES))
     command.add_argument("--tables", required=True, help="the folder of the input tables")
+
+    command = job("score", _score, [writing], "apply a model that a query saved to a history")
+    command.add_argument("kind", choices=("forecast", "risk", "meals"))
+    command.add_argument("--model", required=True, help="the saved forecast_model, risk_model or meal_model")
+    command.add_argument("--history", required=True, help="a stored history, or a table in the standard columns")
     return parser

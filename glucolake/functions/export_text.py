@@ -49,7 +49,11 @@ def preamble_lines(text: Column) -> Column:
 
 def record_texts(text: Column) -> Column:
     """The records below the header as raw text, without those whose cells are all blank."""
-    body = F.regexp_extract(text, rf"{_HEADER_START}{_RECORD}{_RECORD_END}((?s:.*+))", 1)
+    return body_records(F.regexp_extract(text, rf"{_HEADER_START}{_RECORD}{_RECORD_END}((?s:.*+))", 1))
+
+
+def body_records(body: Column) -> Column:
+    """The same for any stretch of whole records."""
     return F.regexp_extract_all(body, F.lit(_NEXT_FILLED_RECORD), 1)
 
 

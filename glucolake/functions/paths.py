@@ -11,6 +11,7 @@ from glucolake.functions.text import joined, template
 LANDING_FOLDER = "exports"
 
 _WINDOW_NAME = r"(?:\A|/)export_(\d{8})_(\d{8})\.csv\z"
+_NO_LEADING_DOT = r"(?!(?<![^/])\.)"
 _PATTERN_TOKEN = r"(?s)\*+|\[!?+\]?+[^\]]*+\]|."
 
 
@@ -55,16 +56,17 @@ def literal_regex(text: Column) -> Column:
 def pattern_regex(pattern: Column) -> Column:
     """A regular expression for the whole paths that a shell pattern matches. No wildcard matches a slash.
 
-    Every star opens an atomic group that settles on its first fit, so many stars cannot make it slow.
+    A name that starts with a dot is matched only by a part of the pattern that does. Every star opens
+    an atomic group that settles on its first fit, so many stars cannot make it slow.
     """
     return template(r"\A(?>{}\z)", joined(F.regexp_extract_all(pattern, F.lit(_PATTERN_TOKEN), 0), _token_regex))
 
 
 def _token_regex(token: Column) -> Column:
     return (
-        F.when(token.startswith("*"), ")(?>[^/]*?")
-        .when(token == "?", "[^/]")
-        .when(F.length(token) > 1, _bracket_regex(token))
+        F.when(token.startswith("*"), f"){_NO_LEADING_DOT}(?>[^/]*?")
+        .when(token == "?", f"{_NO_LEADING_DOT}[^/]")
+        .when(F.length(token) > 1, F.concat(F.lit(_NO_LEADING_DOT), _bracket_regex(token)))
         .otherwise(literal_regex(token))
     )
 

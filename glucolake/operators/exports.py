@@ -16,16 +16,31 @@ from glucolake.functions.paths import is_landed_export
 from glucolake.operators.numbering import number_rows
 from glucolake.operators.relational import broadcast_if_small, lookup_join, with_columns_once
 from glucolake.settings import CELLS, HEADINGS, STANDARD_HEADER
+from glucolake.storage.scratch import materialize
 
 ACCEPTED, IGNORED, NO_HEADER, OTHER_HEADER = "accepted", "ignored", "no_header", "other_header"
+UNREADABLE = "unreadable"
 FILE_KEY = ("subject_id", "file_id")
 FOLDER_ORDER = ("file_path", "file_id")
+RECORD_TEXTS = "record_texts"
+
+
+def is_input() -> Column:
+    """Whether a file is a ``.csv`` file directly in some subject's landing folder."""
+    return F.col("subject_id").isNotNull() & is_landed_export(F.col("file_path"))
+
+
+def needs_verdict() -> Column:
+    """Whether a file must be either taken or refused: an input, or a file that belongs to no subject."""
+    return F.col("subject_id").isNull() | is_input()
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add ``header``, the file's headings; null if it has none."""
+    """Add ``header``, the file's headings or null, and ``fault``, the reason if the file has no text."""
     if "header" in files.columns:
         return files
+    unreadable = F.when(F.col("file_text").isNull(), UNREADABLE)
+    files = files.withColumn("fault", F.coalesce("fault", unreadable) if "fault" in files.columns else unreadable)
     return with_columns_once(files, header=export_text.header_cells(F.col("file_text")))
 
 
@@ -36,6 +51,11 @@ def records(files: DataFrame) -> DataFrame:
     return _split(sized).withColumn("cells", cells).drop("_width")
 
 
+def unfitted_records(files: DataFrame) -> DataFrame:
+    """The same with as many ``cells`` as each record happens to have."""
+    return _split(files)
+
+
 def named_records(files: DataFrame, names: Sequence[str] = CELLS, keep_empty_files: bool = False) -> DataFrame:
     """A row per record, with the standard cells found by their headings, wherever the file has them.
 
@@ -47,11 +67,16 @@ def named_records(files: DataFrame, names: Sequence[str] = CELLS, keep_empty_fil
     return split.withColumns({name: F.get("cells", f"_at_{name}") for name in names}).drop(*places)
 
 
-def describe(files: DataFrame) -> DataFrame:
-    """All that a merge needs of each file apart from its records: ``header``, ``preamble`` and ``n_rows``."""
+def split_files(files: DataFrame) -> DataFrame:
+    """A stored table in which each file's text has become ``header``, ``preamble``, raw records and ``n_rows``.
+
+    Jobs that look at their files more than once start here, so each text is fetched and split only once.
+    Whatever takes files with their texts to read records takes this table too.
+    """
     text = F.coalesce("file_text", F.lit(""))
-    preamble, n_rows = export_text.preamble_lines(text), F.size(export_text.record_texts(text)).cast("long")
-    return with_header(files).withColumns({"preamble": preamble, "n_rows": n_rows}).drop("file_text")
+    split = with_columns_once(with_header(files), **{RECORD_TEXTS: export_text.record_texts(text)})
+    parts = {"preamble": export_text.preamble_lines(text), "n_rows": F.size(RECORD_TEXTS).cast("long")}
+    return materialize(split.withColumns(parts).drop("file_text"))
 
 
 def folder_gate(described: DataFrame, stored_headers: DataFrame | None = None) -> DataFrame:
@@ -59,10 +84,9 @@ def folder_gate(described: DataFrame, stored_headers: DataFrame | None = None) -
 
     Files outside the landing folder or not ending in ``.csv`` are ignored and have no place.
     """
-    is_input = is_landed_export(F.col("file_path"))
-    gated = header_gate(described.where(is_input), FOLDER_ORDER, stored_headers)
+    gated = header_gate(described.where(is_input()), FOLDER_ORDER, stored_headers)
     inputs = number_rows(gated, FOLDER_ORDER, "file_ord", sizes=described.groupBy("subject_id").count())
-    ignored = described.where(~is_input).withColumns({"status": F.lit(IGNORED), "leads": F.lit(False)})
+    ignored = described.where(~is_input()).withColumns({"status": F.lit(IGNORED), "leads": F.lit(False)})
     return inputs.unionByName(ignored, allowMissingColumns=True)
 
 
@@ -91,7 +115,7 @@ def header_gate(described: DataFrame, order: Sequence[str], stored_headers: Data
 
 
 def accepted_files(files: DataFrame, gate: DataFrame) -> DataFrame:
-    """The texts of the files that a gate accepts, with their ``file_ord``."""
+    """The files that a gate accepts, with their ``file_ord``."""
     places = gate.where(F.col("status") == ACCEPTED).select(*FILE_KEY, "file_ord")
     return files.join(broadcast_if_small(places), list(FILE_KEY))
 
@@ -102,17 +126,16 @@ def leading_files(gate: DataFrame) -> DataFrame:
 
 
 def refused_files(gate: DataFrame) -> DataFrame:
-    """The input files that a gate turned down, with the ``reason``."""
-    refused = gate.where(F.col("status").isin(NO_HEADER, OTHER_HEADER))
-    return refused.select(*FILE_KEY, "file_path", "header", F.col("status").alias("reason"))
+    """The input files that a gate turned down and the files without a subject, with the ``reason``."""
+    refused = gate.where(F.col("status").isin(NO_HEADER, OTHER_HEADER) | F.col("subject_id").isNull())
+    return refused.select(*FILE_KEY, "file_path", "header", F.coalesce("fault", "status").alias("reason"))
 
 
 def standard_gate(files: DataFrame) -> DataFrame:
     """The files of the landing folders with a ``status`` that accepts only the standard header."""
     header = F.col("header")
     status = F.when(header.isNull(), NO_HEADER).when(header == F.lit(list(STANDARD_HEADER)), ACCEPTED)
-    inputs = files.where(is_landed_export(F.col("file_path")))
-    return with_header(inputs).withColumn("status", status.otherwise(OTHER_HEADER))
+    return with_header(files.where(needs_verdict())).withColumn("status", status.otherwise(OTHER_HEADER))
 
 
 def standard_rows(gated_files: DataFrame) -> DataFrame:
@@ -125,6 +148,14 @@ def standard_rows(gated_files: DataFrame) -> DataFrame:
     )
 
 
+def split_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The input files that landed before each subject's last day of landings, and those of that day."""
+    inputs, day = files.where(is_input()), F.col("landed_at").cast("date")
+    last_days = materialize(inputs.groupBy("subject_id").agg(F.max(day).alias("last_day")))
+    dated, is_new = inputs.join(broadcast_if_small(last_days), "subject_id"), day == F.col("last_day")
+    return dated.where(~is_new).select(*files.columns), dated.where(is_new).select(*files.columns)
+
+
 def preambles(files: DataFrame) -> DataFrame:
     """A row per line above a header. ``is_kept`` marks those that the subject's merged file opens with."""
     described = files.where(export_text.has_header(F.col("file_text"))).select(
@@ -144,5 +175,6 @@ def preambles(files: DataFrame) -> DataFrame:
 
 def _split(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    texts = files.select("*", explode(export_text.record_texts(F.col("file_text"))).alias("record_no", "_record"))
-    return texts.withColumn("cells", export_text.record_cells(F.col("_record"))).drop("file_text", "_record")
+    split = F.col(RECORD_TEXTS) if RECORD_TEXTS in files.columns else export_text.record_texts(F.col("file_text"))
+    texts = files.select("*", explode(split).alias("record_no", "_record")).drop("file_text", RECORD_TEXTS)
+    return texts.withColumn("cells", export_text.record_cells(F.col("_record"))).drop("_record")

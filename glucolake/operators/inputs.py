@@ -21,8 +21,8 @@ FOUND, MISSING = "found", "missing"
 def resolve_inputs(items: DataFrame, files: DataFrame) -> DataFrame:
     """A row per subject and path found, numbered ``file_ord`` in list order, and a row per missing item.
 
-    A folder yields the ``.csv`` files directly in it, and a pattern its matches, possibly none. A path
-    that is found again keeps its first place.
+    A folder, or ``.`` for the subject's own, yields the ``.csv`` files directly in it, and a pattern its
+    matches, possibly none. A path that is found again keeps its first place.
     """
     paths = files.select("subject_id", "file_path").distinct()
     target = F.regexp_replace(F.regexp_replace("input_item", r"\A\./", ""), r"/\z", "")
@@ -50,13 +50,15 @@ def _with_rules(items: DataFrame, paths: DataFrame) -> DataFrame:
         .groupBy("subject_id", "target")
         .agg(F.bool_or(F.col("target") != F.col("file_path")).alias("is_folder"))
     )
-    target, is_folder = F.col("target"), F.col("is_folder")
+    target, is_folder, is_top = F.col("target"), F.col("is_folder"), F.col("input_item").isin(".", "./")
     prefix = (
-        F.when(is_folder, F.concat(target, F.lit("/")))
+        F.when(is_top, "")
+        .when(is_folder, F.concat(target, F.lit("/")))
         .when(is_pattern(target), literal_prefix(target))
         .when(is_folder.isNotNull(), target)
     )
-    regex = F.when(is_folder, template(r"\A{}/[^/]*\.csv\z", literal_regex(target))).otherwise(pattern_regex(target))
+    directly_inside = template(r"\A{}[^/]*\.csv\z", literal_regex(prefix))
+    regex = F.when(is_top | is_folder, directly_inside).otherwise(pattern_regex(target))
     return lookup_join(items, existing, ["subject_id", "target"]).withColumns({"prefix": prefix, "regex": regex})
 
 

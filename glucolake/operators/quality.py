@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glucolake.functions.export_text import record_line
 from glucolake.functions.paths import named_window
 from glucolake.operators import exports, glucose, typed
 from glucolake.operators.history import blank_nulls
@@ -64,13 +65,12 @@ def header_drift(files: DataFrame) -> DataFrame:
     return (
         exports.with_header(files)
         .where(header.isNotNull())
-        .groupBy(F.array_join(header, ";").alias("header_text"))
+        .groupBy(record_line(header).alias("header_text"), header)
         .agg(
             F.count("*").alias("n_files"),
             F.count_distinct("subject_id").alias("n_subjects"),
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
-            F.min(header).alias("header"),
         )
         .withColumns(
             {

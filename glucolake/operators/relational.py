@@ -26,14 +26,15 @@ def with_pooled(rows: DataFrame, column: str, label: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(F.col(column), F.lit(label))))
 
 
-def keep_first(rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of the rows equal in ``identity``, the first by ``order``.
+def keep_first(rows: DataFrame, identity: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
+    """Of the rows equal in ``identity``, the first by ``order``, with any ``extras`` aggregated over them all.
 
     This is an aggregate and not a window, so copies collapse before the shuffle.
     """
     carried = [name for name in rows.columns if name not in (*identity, *order)]
-    firsts = rows.groupBy(*identity).agg(F.min(F.struct(*order, *carried)).alias("_first"))
-    return firsts.select(*identity, "_first.*")
+    aggregates = {"_first": F.min(F.struct(*order, *carried))} | extras
+    firsts = rows.groupBy(*identity).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return firsts.select(*identity, "_first.*", *extras)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

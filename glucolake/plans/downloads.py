@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +34,13 @@ class LandingStore:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.landings = VersionedTable(spark, f"{location}/landings", max_live=math.inf)
+        self.landings = VersionedTable(spark, f"{location}/landings", owner="subject_id")
         self.catalog = VersionedTable(spark, f"{location}/catalog", key=PATH_KEY)
 
     def land(self, files: DataFrame) -> DataFrame:
         """Apply landings, in any order and any number of times, and return the catalog."""
         if self.landings.head():
-            files = files.join(self.landings.read().select(*FILE_KEY), list(FILE_KEY), "left_anti")
+            files = files.join(self.landings.read(touching=files).select(*FILE_KEY), list(FILE_KEY), "left_anti")
         n_bytes = F.coalesce(F.octet_length("file_text"), F.lit(0)).cast("long")
         self.landings.add(files.select("file_id", *PATH_KEY, "landed_at", n_bytes.alias("n_bytes"), "file_text"))
         self.catalog.follow(self.landings, _updated_catalog)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +20,19 @@ _PLACE_TYPES = {"idx": "bigint", "export_id": "bigint", "line_no": "int"}
 
 
 def history_table(spark: SparkSession, location: str) -> VersionedTable:
-    """The history at ``location``, which may not exist yet. It is only ever rewritten on request."""
-    return VersionedTable(spark, location, partition_by=["month"], max_live=math.inf)
+    """The history at ``location``, which may not exist yet."""
+    return VersionedTable(spark, location, partition_by=["month"], owner="subject_id", sort_by=["idx", "dt"])
 
 
 def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a stored history, or of any Parquet table of records in the standard columns."""
+    """The rows of a stored history, or of any Parquet table of records in the standard columns.
+
+    Columns called ``dt`` or ``month`` in a foreign table could mean anything, and are left out.
+    """
     if not Location(spark, location).exists():
         raise NoInputError(f"no history at {location}")
     table = history_table(spark, location)
-    rows = spark.read.parquet(table.root) if table.holds_other_data() else table.read()
+    rows = spark.read.parquet(table.root).drop("dt", "month") if table.holds_other_data() else table.read()
     missing = [name for name in ("subject_id", "date_text", "time_text") if name not in rows.columns]
     if missing:
         raise SchemaMismatchError(f"the history at {location} lacks {', '.join(missing)}")
@@ -43,27 +45,40 @@ def import_history(rows: DataFrame, location: str) -> DataFrame:
     table = history_table(rows.sparkSession, location)
     if table.head():
         raise JobError(f"{location} already holds a history")
-    return table.replace(_stored(rows.withColumns({"idx": F.col("row_id"), "origin": F.lit(FROM_HISTORY)})))
+    return table.add(_stored(rows.withColumns({"idx": F.col("row_id"), "origin": F.lit(FROM_HISTORY)})))
 
 
 def append_exports(export_rows: DataFrame, location: str) -> DataFrame:
-    """Add exports and rewrite the history without duplicates, in time order and renumbered."""
+    """Add exports and return the history without duplicates, in time order and renumbered.
+
+    Only the subjects with exports, or with rows that were imported or added since the last rewrite, are
+    read and written again. If there are none, nothing is written.
+    """
     _check_columns(export_rows, FEED_ORDER)
     table = history_table(export_rows.sparkSession, location)
-    stored = table.read(with_version=True) if table.head() else None
-    stored_order = [F.col(VERSION), F.coalesce("idx", "export_id"), F.coalesce("line_no", F.lit(0))]
-    rewritten = rewritten_history(export_rows, stored, stored_order)
-    return table.replace(_stored(rewritten.withColumn("index_text", F.col("idx").cast("string"))))
+    head = table.head()
+
+    def rewritten(stored: DataFrame | None) -> DataFrame:
+        stored_order = [F.col(VERSION), F.coalesce("idx", "export_id"), F.coalesce("line_no", F.lit(0))]
+        rows = rewritten_history(export_rows, stored, stored_order)
+        return _stored(rows.withColumn("index_text", F.col("idx").cast("string")))
+
+    if head is None or not head.rewritten:
+        return table.replace(rewritten(head and table.read(with_version=True)))
+    changed = export_rows.select("subject_id").union(table.read(after=head.rewritten).select("subject_id"))
+    if not changed.isEmpty():
+        table.revise(rewritten(table.read(with_version=True, touching=changed)))
+    return table.read()
 
 
 def accumulate_exports(export_rows: DataFrame, location: str) -> DataFrame:
     """Add only the records that the history lacks, and return them. Stored rows are not touched.
 
-    This is the cheap daily step: it writes what is new, where :func:`append_exports` rewrites it all.
+    This is the cheap daily step: it writes what is new, where :func:`append_exports` rewrites whole subjects.
     """
     _check_columns(export_rows, FEED_ORDER)
     table = history_table(export_rows.sparkSession, location)
-    unseen = unseen_rows(export_rows, table.read() if table.head() else None)
+    unseen = unseen_rows(export_rows, table.read(touching=export_rows) if table.head() else None)
     return table.add(_stored(unseen.withColumn("origin", F.lit(FROM_EXPORT))))
 
 
@@ -94,5 +109,4 @@ def _stored(rows: DataFrame) -> DataFrame:
         for name, kind in _PLACE_TYPES.items()
     ]
     month = month_or_undated(F.col("dt")).alias("month")
-    stored = with_time(rows).select("subject_id", *place, "origin", "dt", *CELLS, month)
-    return stored.sortWithinPartitions("month", "subject_id", "idx", "dt")
+    return with_time(rows).select("subject_id", *place, "origin", "dt", *CELLS, month)

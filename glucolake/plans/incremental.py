@@ -16,6 +16,7 @@ from glucolake.settings import DEFAULT_RULES, Rules
 from glucolake.storage.versioned import VersionedTable
 
 SUBJECT = ["subject_id"]
+SUBJECT_BIN = ["subject_id", "bin"]
 SUBJECT_MONTH = ["subject_id", "month"]
 
 
@@ -42,10 +43,10 @@ class MonthlySummary:
 
 
 class DailyProfile:
-    """The daily glucose profile over the whole history, upserted by subject."""
+    """The daily glucose profile over the whole history. Only the half hours with new readings are redone."""
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
-        self.histograms = VersionedTable(spark, f"{location}/histograms", key=SUBJECT)
+        self.histograms = VersionedTable(spark, f"{location}/histograms", key=SUBJECT_BIN)
         self.table = VersionedTable(spark, f"{location}/profile", key=SUBJECT)
         self.rules = rules
 
@@ -54,14 +55,21 @@ class DailyProfile:
 
     def follow(self, history: VersionedTable) -> None:
         self.histograms.follow(history, self._updated)
-        self.table.follow(self.histograms, lambda changed, _: profiles.profile(changed, SUBJECT).drop("x"))
+        self.table.follow(self.histograms, self._redrawn)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _updated(self, new_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
         gained = profiles.histogram(self.relevant(new_rows), SUBJECT)
-        return profiles.pooled_histogram(with_stored(gained, stored, SUBJECT), SUBJECT)
+        return profiles.pooled_histogram(with_stored(gained, stored, SUBJECT_BIN), SUBJECT)
+
+    @staticmethod
+    def _redrawn(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
+        bins = profiles.bin_percentiles(changed, SUBJECT)
+        if stored is not None:
+            bins = bins.unionByName(stored.join(bins, SUBJECT_BIN, "left_anti"))
+        return profiles.profile_rows(profiles.curves(bins, SUBJECT), SUBJECT).drop("x")
 
 
 class HourlyDoses:

@@ -1,23 +1,26 @@
-"""The whole routine in one call: add the landed files to the history, then report on it."""
+"""The everyday routine in one call: add the landed files to what is stored, then report on it.
+
+:func:`refresh_and_report` keeps one history in the standard columns. :func:`merge_and_report` keeps each
+subject's records under their own header, whatever its columns.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glucolake.errors import NoInputError
-from glucolake.operators.exports import FILE_KEY, refused_files, standard_gate, standard_rows
+from glucolake.operators import exports as export_files
+from glucolake.operators import glucose
+from glucolake.operators.report_data import ReportData
 from glucolake.plans.history import append_exports, history_table
-from glucolake.plans.report import build_report, read_data_set
-from glucolake.settings import DEFAULT_RULES, Rules
+from glucolake.plans.landings import apply_new_files
+from glucolake.plans.merge import Merge, merge_files
+from glucolake.plans.report import build_report, publish, read_data_set
+from glucolake.settings import DEFAULT_RULES, GLOBAL, Rules
 from glucolake.sources.folders import read_export_files
-from glucolake.storage.versioned import VersionedTable
-
-
-def refused_table(spark: SparkSession, history: str) -> VersionedTable:
-    """The files that were kept out of the history at ``history``, with the reason."""
-    return VersionedTable(spark, f"{history}/_refused", key=FILE_KEY)
 
 
 def refresh_and_report(
@@ -32,13 +35,61 @@ def refresh_and_report(
     """Bring the history and its report up to date with the exports, and return the monthly summary.
 
     ``exports`` is a table or folder of export files. Only files with the standard header enter the
-    history; the others are set aside. History and report are each committed in one step and adding a
-    file twice changes nothing, so after a stop at any point the same call finishes the work.
+    history; the others are set aside. Only new landings are parsed, and only the subjects that gained
+    rows are rewritten. After a stop at any point the same call finishes the work.
     """
-    files = standard_gate(read_export_files(spark, exports, subject_id))
-    if history_table(spark, history).head() is None and files.isEmpty():
+    files = read_export_files(spark, exports, subject_id)
+    if history_table(spark, history).head() is None and files.where(export_files.is_input()).isEmpty():
         raise NoInputError(f"there is no export file in {exports} and no history at {history}")
-    append_exports(standard_rows(files), history)
-    refused_table(spark, history).replace(refused_files(files))
+    apply_new_files(files, history, append_exports)
     build_report(spark, history, report, rules, formats)
     return read_data_set(spark, report, "monthly_summary")
+
+
+def merge_and_report(
+    spark: SparkSession,
+    exports: str,
+    merge: str,
+    report: str,
+    subject_id: int | None = None,
+    rules: Rules = DEFAULT_RULES,
+    formats: Sequence[str] = ("tables", "documents"),
+    items: Sequence[str] = (),
+) -> DataFrame:
+    """Append the exports to the merge stored at ``merge``, report on the result, and sum it up per subject.
+
+    ``items`` names folders, patterns or files in a subject's folder to take in place of the landing
+    folder. The stored header leads, so a file with another one is set aside and no record is ever lost.
+    """
+    merged = merge_files(read_export_files(spark, exports, subject_id), merge, items, append=True)
+    data = ReportData.of(merged.standard_rows(), rules).materialized()
+    publish(data, report, formats)
+    return _overview(merged, data)
+
+
+def _overview(merged: Merge, data: ReportData) -> DataFrame:
+    refused = merged.refused.where(F.col("subject_id").isNotNull())
+    parts = [
+        refused.groupBy("subject_id").agg(F.count("file_id").alias("n_refused")),
+        merged.records.groupBy("subject_id").agg(
+            F.count("*").alias("n_records"), F.count_if("is_new").alias("n_added")
+        ),
+        data.period_summary(),
+        glucose.monthly_summary(data.monthly_totals()).where(F.col("month") == GLOBAL).drop("month", "n_readings"),
+        data.dose_curves().where(F.col("month") == GLOBAL).select("subject_id", F.col("doses").alias("global_dose")),
+    ]
+    subjects = merged.headers.select("subject_id", "header")
+    for part in parts:
+        subjects = subjects.join(part, "subject_id", "full")
+    status = F.when(F.col("header").isNull(), export_files.NO_HEADER).when(F.col("n_readings") == 0, "no_readings")
+    counts = ["n_records", "n_added", "n_refused"]
+    return subjects.fillna(0, [*counts, "n_boluses", "n_readings"]).select(
+        "subject_id",
+        status.otherwise("ok").alias("status"),
+        *counts,
+        "first_date",
+        "last_date",
+        "n_boluses",
+        *glucose.SUMMARY,
+        "global_dose",
+    )

@@ -1,6 +1,7 @@
 """Every job and analysis as one call of ``(spark, data_dir)`` on a folder of the input tables.
 
-A query that writes does all its steps in a fresh scratch folder, which is removed when the
-application ends. To keep the output, call the job in ``plans`` or ``streaming`` with a location.
+Models, documents, merges and quarantines go below the folder in ``spark.glucolake.output.dir``. Without
+that setting they go to scratch space, which is removed when the application ends, as do the working
+copies of histories; to keep one of those, call the job in ``plans`` or ``streaming`` with a location.
 The ``*_sql`` modules state the same results in DuckDB SQL, and the tests hold the two together.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glucolake.operators import accounts, cohorts, diary, glucose, overlap, profiles, series, sketches, typed
 from glucolake.queries.inputs import boluses_in, export_rows_in, history_in, readings_in, subjects_in
 from glucolake.settings import IDENTITY
-from glucolake.storage.scratch import scratch_path
+from glucolake.storage.scratch import output_path
 from glucolake.storage.versioned import VersionedTable
 
 
@@ -83,7 +83,7 @@ def approx_agp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_percentile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly and overall percentiles, answered from stored monthly sketches alone."""
-    table = VersionedTable(spark, scratch_path(spark, "sketches"))
+    table = VersionedTable(spark, output_path(spark, "sketches"))
     return sketches.percentile_rollup(table.replace(sketches.monthly_sketches(readings_in(spark, data_dir))))
 
 

@@ -8,7 +8,7 @@ from glucolake.operators import fetching, merging
 from glucolake.plans.downloads import LandingStore, plan_downloads
 from glucolake.queries.inputs import files_in, history_in, requests_in
 from glucolake.sources.tables import read_table
-from glucolake.storage.scratch import scratch_path
+from glucolake.storage.scratch import output_path
 
 
 def check_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,12 @@ def check_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_export_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request cut into windows of at most 15 days, with the name of each window's file."""
-    return plan_downloads(requests_in(spark, data_dir), scratch_path(spark, "download_plan"))
+    return plan_downloads(requests_in(spark, data_dir), output_path(spark, "download_plan"))
 
 
 def land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every path, after all files were put into a landing store."""
-    return LandingStore(spark, scratch_path(spark, "landing")).land(read_table(spark, data_dir, "export_files"))
+    return LandingStore(spark, output_path(spark, "landing")).land(read_table(spark, data_dir, "export_files"))
 
 
 def window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

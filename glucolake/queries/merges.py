@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucolake.operators import exports, glucose, history, inputs, merging, quality, typed
-from glucolake.plans import checks, incremental, merge
+from glucolake.plans import checks, incremental, merge, merged_text
 from glucolake.plans.history import accumulate_exports, append_exports
 from glucolake.queries.inputs import export_rows_in, files_in, history_in, stored_history
 from glucolake.settings import CONTENT
 from glucolake.sources.tables import read_table
-from glucolake.storage.scratch import materialize, scratch_path
+from glucolake.storage.scratch import materialize, output_path, scratch_path
 
 
 def resolve_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def resolve_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All export files split into records as wide as their header; files without one are set aside."""
-    records = checks.parse_files(files_in(spark, data_dir), scratch_path(spark, "quarantine"))
+    records = checks.parse_files(files_in(spark, data_dir), output_path(spark, "quarantine"))
     return records.select("file_id", "record_no", "subject_id", "cells")
 
 
@@ -33,44 +33,52 @@ def export_preambles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file may enter its subject's merge; refused ones go to a quarantine."""
-    gate = checks.check_files(read_table(spark, data_dir, "export_files"), scratch_path(spark, "quarantine"))
+    gate = checks.check_files(read_table(spark, data_dir, "export_files"), output_path(spark, "quarantine"))
     return gate.select("file_id", "subject_id", F.col("file_ord").cast("int"), "header", "status")
 
 
 def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's landing folder merged into one history: no duplicates, in time order, renumbered."""
-    merged = merge.merge_folders(files_in(spark, data_dir), scratch_path(spark, "merge"))
+    merged = merge.merge_folders(files_in(spark, data_dir), output_path(spark, "merge"))
     return merged.records.select("subject_id", "idx", "dt", "cells", "file_id", "record_no")
 
 
+def merge_exports_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's latest files appended to the stored merge of their earlier ones, whose header leads."""
+    (earlier, new), location = exports.split_deliveries(files_in(spark, data_dir)), output_path(spark, "merge")
+    merge.merge_folders(earlier, location, allow_empty=True)
+    merged = merge.merge_folders(new, location, append=True, allow_empty=True)
+    return merged.records.select("subject_id", "idx", "dt", "cells", "is_new")
+
+
 def merge_inputs_keep_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that each subject listed, merged with every record's original Index."""
     files, items = files_in(spark, data_dir), read_table(spark, data_dir, "merge_inputs")
-    merged = merge.merge_inputs(files, items, scratch_path(spark, "merge"), keep_index=True, allow_empty=True)
+    merged = merge.merge_inputs(files, items, output_path(spark, "merge"), keep_index=True, allow_empty=True)
     row_no = F.col("idx").alias("row_no")
     return merged.records.select("subject_id", row_no, "index_text", "cells", "file_id", "record_no")
 
 
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records read and records new per merged file, and unique records per subject."""
-    files = files_in(spark, data_dir)
-    gate = materialize(exports.folder_gate(materialize(exports.describe(files).drop("preamble"))))
+    files = exports.split_files(files_in(spark, data_dir).where(exports.is_input()))
+    gate = materialize(exports.folder_gate(files.drop("preamble", exports.RECORD_TEXTS)))
     audit = merging.merge_audit(gate, merging.unique_records(merging.lined_up_records(files, gate)))
     return audit.withColumn("file_ord", F.col("file_ord").cast("int"))
 
 
 def write_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each subject's merged history in export format, also written as a file each."""
-    merged = merge.merge_folders(files_in(spark, data_dir), scratch_path(spark, "merge"), allow_empty=True)
+    merged = merge.merge_folders(files_in(spark, data_dir), output_path(spark, "merge"), allow_empty=True)
     lines = merging.merged_lines(merged.records, merged.headers)
-    merge.write_merged_text(lines, scratch_path(spark, "merged_text"))
-    return lines.drop("idx")
+    merged_text.write_merged_text(lines, output_path(spark, "merged_text"))
+    return lines
 
 
 def merged_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary of each subject's merged landing folder, whatever columns their exports have."""
-    merged = merge.merge_folders(files_in(spark, data_dir), scratch_path(spark, "merge"), allow_empty=True)
-    return glucose.monthly_summary(glucose.monthly_totals(typed.readings(merged.standard_rows())))
+    rows = merging.standard_view(*merging.distinct_records(files_in(spark, data_dir)))
+    return glucose.monthly_summary(glucose.monthly_totals(typed.readings(rows)))
 
 
 def merge_across_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +116,7 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject, how many stored rows the report cannot use; those go to a quarantine."""
-    return checks.check_history(history_in(spark, data_dir), scratch_path(spark, "quarantine"))
+    return checks.check_history(history_in(spark, data_dir), output_path(spark, "quarantine"))
 
 
 def respelled_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,11 @@ from glucolake.queries.inputs_sql import (
     STANDARD,
     UNSEEN_ROWS,
 )
+from glucolake.queries.reports_sql import REPORT_TABLES
 from glucolake.settings import CONTENT, HEADINGS, MANUAL_SOURCES
 
+_QUOTED_CELL = r"""CASE WHEN regexp_matches(cell, '[;"\r\n]') THEN '"' || replace(cell, '"', '""') || '"'
+    ELSE cell END"""
 _TIME = shared.time_of("date_text", "time_text")
 _CELLS_BY_HEADING = ", ".join(
     f"coalesce(cells[list_position(header, '{HEADINGS[name]}')], '') AS {name}" for name in CONTENT
@@ -35,6 +38,7 @@ paths AS (SELECT DISTINCT subject_id, file_path FROM export_files),
 targets AS (SELECT *, regexp_replace(regexp_replace(input_item, '^\./', ''), '/$', '') AS target FROM merge_inputs),
 items AS (
     SELECT *, CASE
+        WHEN input_item IN ('.', './') THEN 'top'
         WHEN EXISTS (FROM paths p WHERE p.subject_id = t.subject_id AND starts_with(file_path, target || '/'))
             THEN 'folder'
         WHEN regexp_matches(target, '[*?\[\]]') THEN 'pattern' ELSE 'file' END AS kind,
@@ -44,10 +48,13 @@ items AS (
 yielded AS (
     SELECT input_id, file_path, subject_id FROM items JOIN paths USING (subject_id)
     WHERE CASE kind
+        WHEN 'top' THEN regexp_full_match(file_path, '[^/]*\.csv')
         WHEN 'folder' THEN starts_with(file_path, target || '/')
             AND regexp_full_match(file_path[length(target) + 2:], '[^/]*\.csv')
         WHEN 'pattern' THEN regexp_full_match(file_path, pattern, 's')
             AND len(split(file_path, '/')) = len(split(target, '/'))
+            AND NOT list_bool_or([pair[1] LIKE '.%' AND pair[2] NOT LIKE '.%'
+                                  FOR pair IN list_zip(split(file_path, '/'), split(target, '/'))])
         ELSE file_path = target END),
 resolved AS (
     SELECT *, 'found' AS status,
@@ -68,6 +75,41 @@ FILE_GATE = f"WITH {GATED_FILES} SELECT * FROM gate"
 MERGED_FOLDERS = f"""WITH {GATED_FILES}, {MERGED}
 SELECT subject_id, idx, dt, cells[2:] AS cells, file_id, record_no FROM merged"""
 
+# The tables ``delivered``, of the input files with the header that leads for them, and ``appended``.
+_APPENDED = f"""{PARSED_FILES},
+delivered AS (
+    SELECT *, first_value(header IGNORE NULLS) OVER (PARTITION BY subject_id ORDER BY is_late, file_path, file_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS leader
+    FROM (SELECT *, landed_at::DATE = max(landed_at::DATE) OVER (PARTITION BY subject_id) AS is_late
+          FROM files WHERE is_input)),
+appended AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY subject_id ORDER BY dt NULLS LAST, NOT is_late, file_path, file_id, record_no) - 1 AS idx
+    FROM (SELECT r.*, is_late, file_path, bool_and(is_late) OVER (PARTITION BY r.subject_id, cells[2:]) AS is_new
+          FROM records r JOIN delivered USING (file_id) WHERE r.header = leader
+          QUALIFY row_number() OVER (
+              PARTITION BY r.subject_id, cells[2:] ORDER BY NOT is_late, file_path, file_id, record_no) = 1))"""
+
+APPENDED_MERGE = f"WITH {_APPENDED} SELECT subject_id, idx, dt, cells[2:] AS cells, is_new FROM appended"
+
+APPENDED_OVERVIEW = f"""WITH {_APPENDED},
+{shared.typed(f"(SELECT subject_id, is_new, {_CELLS_BY_HEADING} FROM appended)")}, {REPORT_TABLES}
+SELECT subject_id,
+    CASE WHEN NOT has_header THEN 'no_header' WHEN n_readings IS NULL THEN 'no_readings' ELSE 'ok' END AS status,
+    coalesce(n_records, 0) AS n_records, coalesce(n_added, 0) AS n_added, n_refused, first_date, last_date,
+    coalesce(b.n, 0) AS n_boluses, coalesce(n_readings, 0) AS n_readings,
+    mean_glucose, gmi, hypo_pct, target_pct, hyper_pct, if(n_readings > 0, by_hour, NULL) AS global_dose
+FROM (SELECT subject_id, count(header) > 0 AS has_header,
+          count(*) FILTER (is_late AND (header IS NULL OR header <> leader)) AS n_refused
+      FROM delivered GROUP BY ALL)
+LEFT JOIN (SELECT subject_id, count(*) AS n_records, count(*) FILTER (is_new) AS n_added,
+               min(day) AS first_date, max(day) AS last_date
+           FROM every_row GROUP BY ALL) USING (subject_id)
+LEFT JOIN (SELECT subject_id, count(*) AS n FROM boluses GROUP BY ALL) b USING (subject_id)
+LEFT JOIN (FROM summary WHERE month = 'GLOBAL') USING (subject_id)
+LEFT JOIN (SELECT subject_id, list(dose ORDER BY hour) AS by_hour FROM doses WHERE month = 'GLOBAL' GROUP BY ALL)
+    USING (subject_id)"""
+
 MERGED_INPUTS = f"""WITH {PARSED_FILES}, {_RESOLVED},
 current_files AS (
     SELECT * FROM files
@@ -87,11 +129,9 @@ SELECT file_id, subject_id, file_ord,
     (SELECT count(*) FROM merged m WHERE m.subject_id = g.subject_id) AS n_total_unique
 FROM gate g WHERE status = 'accepted'"""
 
-MERGED_LINES = rf"""WITH {GATED_FILES}, {MERGED}, {_PREAMBLES},
+MERGED_LINES = f"""WITH {GATED_FILES}, {MERGED}, {_PREAMBLES},
 table_lines AS (
-    SELECT subject_id, idx, array_to_string([
-        CASE WHEN regexp_matches(cell, '[;"\r\n]') THEN '"' || replace(cell, '"', '""') || '"' ELSE cell END
-        FOR cell IN cells], ';') AS line
+    SELECT subject_id, idx, array_to_string([{_QUOTED_CELL} FOR cell IN cells], ';') AS line
     FROM (SELECT subject_id, -1 AS idx, header AS cells FROM first_files
           UNION ALL SELECT subject_id, idx, list_prepend(idx::VARCHAR, cells[2:]) FROM merged))
 SELECT subject_id, row_number() OVER (PARTITION BY subject_id ORDER BY block, place) - 1 AS line_no, line
@@ -165,7 +205,7 @@ HEADER_LAYOUTS = f"""WITH {PARSED_FILES}
 SELECT * EXCLUDE (header),
     list_sort(list_distinct([h FOR h IN header IF NOT list_contains({STANDARD}, h)])) AS added,
     list_sort([h FOR h IN {STANDARD} IF NOT list_contains(header, h)]) AS absent, header = {STANDARD} AS is_standard
-FROM (SELECT array_to_string(header, ';') AS header_text, count(*) AS n_files,
+FROM (SELECT array_to_string([{_QUOTED_CELL} FOR cell IN header], ';') AS header_text, count(*) AS n_files,
           count(DISTINCT subject_id) AS n_subjects, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
           min(header) AS header
       FROM files WHERE header IS NOT NULL GROUP BY 1)"""

@@ -4,48 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glucolake.operators import doses, glucose, profiles, typed
+from glucolake.operators import doses, exports, glucose, profiles, typed
 from glucolake.operators.report_data import ReportData
-from glucolake.plans import refresh, report
-from glucolake.queries.inputs import boluses_in, history_in, readings_in, stored_history
+from glucolake.plans import merge, refresh, report
+from glucolake.queries.inputs import boluses_in, files_in, history_in, readings_in, stored_history
 from glucolake.sources.tables import table_path
-from glucolake.storage.scratch import materialize, scratch_path
+from glucolake.storage.scratch import materialize, output_path, scratch_path
 from glucolake.storage.versioned import VersionedTable
 
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landed files to a stored copy of the history, report on it, and return the monthly summary."""
-    exports, history = table_path(data_dir, "export_files"), stored_history(spark, data_dir)
-    return refresh.refresh_and_report(spark, exports, history, scratch_path(spark, "report"))
+    landed, history = table_path(data_dir, "export_files"), stored_history(spark, data_dir)
+    return refresh.refresh_and_report(spark, landed, history, output_path(spark, "report"))
+
+
+def merge_append_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each subject's latest files to the merge of their earlier ones, report on it, and sum it up."""
+    earlier, new = exports.split_deliveries(files_in(spark, data_dir))
+    stored, landed = output_path(spark, "merge"), table_path(scratch_path(spark, "delivery"), "export_files")
+    merge.merge_folders(earlier, stored, allow_empty=True)
+    new.write.parquet(landed)
+    return refresh.merge_and_report(spark, landed, stored, output_path(spark, "report"))
 
 
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every subject's report data sets and list what was written."""
-    return report.build_report(spark, table_path(data_dir, "history_rows"), scratch_path(spark, "report"))
+    return report.build_report(spark, table_path(data_dir, "history_rows"), output_path(spark, "report"))
 
 
 def report_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one document per subject that feeds all charts, also written as JSON."""
     data = ReportData.of(history_in(spark, data_dir)).materialized()
-    return report.write_payloads(data, scratch_path(spark, "payloads"))
+    return report.write_payloads(data, output_path(spark, "payloads"))
 
 
 def export_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the monthly glucose and hourly dose tables, also written for spreadsheets."""
     data = ReportData.of(history_in(spark, data_dir)).materialized(curves=False)
-    return report.write_tables(data, scratch_path(spark, "tables"))
+    return report.write_tables(data, output_path(spark, "tables"))
 
 
 def export_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the same two tables as one workbook per subject, and list the files."""
     data = ReportData.of(history_in(spark, data_dir)).materialized(curves=False)
-    return report.write_workbooks(data, scratch_path(spark, "workbooks"))
+    return report.write_workbooks(data, output_path(spark, "workbooks"))
 
 
 def render_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every subject's report as an interactive page and a PDF, and list the files."""
     data = ReportData.of(history_in(spark, data_dir)).materialized()
-    return report.write_documents(data, scratch_path(spark, "documents"))
+    return report.write_documents(data, output_path(spark, "documents"))
 
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +126,7 @@ def hourly_dose(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_dose_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly doses as hours by months; the form with one column per month is written as well."""
     curves = materialize(_dose_curves(spark, data_dir))
-    VersionedTable(spark, scratch_path(spark, "dose_columns")).replace(doses.hourly_dose_columns(curves))
+    VersionedTable(spark, output_path(spark, "dose_columns")).replace(doses.hourly_dose_columns(curves))
     return doses.hourly_dose_wide(curves)
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from glucolake.operators.exports import refused_files, standard_gate, standard_rows
 from glucolake.plans.history import accumulate_exports
-from glucolake.plans.refresh import refused_table
+from glucolake.plans.landings import apply_files, apply_new_files
+from glucolake.sources.folders import read_export_files
 from glucolake.sources.tables import spread_files
+from glucolake.storage.scratch import scratch_path
 from glucolake.streaming.batches import start
 
 
@@ -21,8 +22,22 @@ def ingest_files(export_files: DataFrame, history: str, every: str | None = None
     """Do the same for a stream of landed files. Those without the standard header are set aside."""
 
     def apply_batch(batch: DataFrame) -> None:
-        files = standard_gate(spread_files(batch))
-        accumulate_exports(standard_rows(files), history)
-        refused_table(batch.sparkSession, history).add(refused_files(files).distinct())
+        apply_files(spread_files(batch), history, accumulate_exports)
 
     return start(export_files, f"{history}/_file_stream", apply_batch, every)
+
+
+def ingest_folder(
+    spark: SparkSession, exports: str, history: str, subject_id: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Do the same for a folder of text files, where a retried download lands under the same name again.
+
+    Spark's file stream reads each path only once. Here the stream is just a clock: at every tick the
+    folder is listed and compared with the history's ledger by path, modification time and length.
+    """
+
+    def look(_: DataFrame) -> None:
+        apply_new_files(read_export_files(spark, exports, subject_id), history, accumulate_exports)
+
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(clock, scratch_path(spark, "clock"), look, every)

@@ -49,7 +49,7 @@ class LowSessions:
         self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES, max_gap_minutes: int = MAX_GAP_MINUTES
     ) -> None:
         self.checkpoint = f"{location}/_stream"
-        self.lows = VersionedTable(spark, f"{location}/lows", partition_by=["month"])
+        self.lows = VersionedTable(spark, f"{location}/lows", partition_by=["month"], owner="subject_id")
         self.table = VersionedTable(spark, f"{location}/sessions", key=SERIES)
         self.rules = rules
         self.max_gap_minutes = max_gap_minutes
@@ -66,7 +66,7 @@ class LowSessions:
         known = None
         if self.lows.head():
             months = [row.month for row in lows.select("month").distinct().collect()]
-            known = self.lows.read().where(F.col("month").isin(months))
+            known = self.lows.read(touching=lows).where(F.col("month").isin(months))
         self.lows.add(series.new_lows(lows, known))
         self.table.follow(self.lows, partial(series.low_sessions, max_gap_minutes=self.max_gap_minutes))
 

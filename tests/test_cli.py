@@ -2,6 +2,7 @@
 
 from glucolake.cli import main
 from glucolake.plans.history import read_history
+from glucolake.plans.merge import read_merge
 from glucolake.plans.report import read_data_set
 from glucolake.storage.versioned import VersionedTable
 from tests.support import NOON, current_folder, deliver, export_text, reading_line, record, tuples, write_files
@@ -44,7 +45,7 @@ def test_new_files_are_ingested_and_any_query_is_stored(spark, tmp_path):
 
     deliver(tmp_path, "history_rows", [record(NOON, 100)])
     assert run("query", "report_months", "--tables", tmp_path, "--out", tmp_path / "months") == 0
-    assert tuples(VersionedTable(spark, str(tmp_path / "months")).read(), "label") == [("janvier 2026",)]
+    assert tuples(VersionedTable(spark, str(tmp_path / "months" / "result")).read(), "label") == [("janvier 2026",)]
 
 
 def test_a_period_is_planned_and_a_reversed_one_fails(spark, tmp_path, capsys):
@@ -52,3 +53,31 @@ def test_a_period_is_planned_and_a_reversed_one_fails(spark, tmp_path, capsys):
     assert "export_20260531_20260607.csv" in capsys.readouterr().out
     assert run("plan", "--subject", 1, "--start", "2026-04-02", "--end", "2026-04-01", "--out", tmp_path) == 1
     assert "no valid period" in capsys.readouterr().err
+
+
+def test_two_deliveries_under_a_wide_header_end_as_one_merge_and_a_changed_header_loses_nothing(spark, tmp_path):
+    header = "Index;Alarm;Time;Date;Sensor Glucose (mg/dL);" + ";".join(f"Extra {n}" for n in range(40))
+    lines = [f"0;;0{hour}:00:00;2026/01/05;1{hour}0;x" for hour in (7, 8, 9)]
+    first = {"a.csv": export_text(*lines[:2], header=header)}
+    second = {"b.csv": export_text(*lines[1:], header=header)}
+    second["_changed.csv"] = export_text(reading_line(0, "06:00", 90))
+    for name, files in (("first", first), ("second", second)):
+        source = ("--exports", write_files(tmp_path / name, files), "--subject", 0)
+        assert run("update", *source, ".", "--merge", tmp_path / "merge", "--out", tmp_path, "--formats", "tables") == 0
+
+    merged = read_merge(spark, str(tmp_path / "merge"))
+    cells = [line.split(";")[1:] + [""] * 39 for line in lines]
+    assert tuples(merged.records, "idx", "cells", "is_new") == [(n, cells[n], n == 2) for n in range(3)]
+    assert tuples(merged.audit, "n_rows", "n_new", "n_total_unique") == [(2, 1, 3)]
+    assert tuples(merged.refused, "file_path", "reason") == [("_changed.csv", "other_header")]
+    summary = read_data_set(spark, str(tmp_path), "monthly_summary")
+    assert set(tuples(summary, "n_readings", "mean_glucose")) == {(3, 180)}
+
+
+def test_a_query_keeps_its_model_for_later_scoring(spark, tmp_path, small_dir):
+    assert run("query", "glucose_forecast", "--tables", small_dir, "--out", tmp_path / "learned") == 0
+    deliver(tmp_path, "history_rows", [record(NOON, 300)])
+    saved = ("--model", tmp_path / "learned" / "forecast_model", "--history", tmp_path / "history_rows.parquet")
+    assert run("score", "forecast", *saved, "--out", tmp_path / "scored") == 0
+    [(predicted,)] = tuples(VersionedTable(spark, str(tmp_path / "scored")).read(), "predicted_sg")
+    assert 200 < predicted < 400 and predicted != 300

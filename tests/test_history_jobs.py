@@ -7,7 +7,8 @@ import pytest
 from glucolake.errors import JobError, NoInputError, SchemaMismatchError
 from glucolake.plans import checks, history, incremental
 from glucolake.plans.downloads import LandingStore, plan_downloads
-from glucolake.plans.refresh import refresh_and_report, refused_table
+from glucolake.plans.landings import refused_table
+from glucolake.plans.refresh import refresh_and_report
 from glucolake.storage.versioned import VersionedTable
 from tests.support import (
     NOON,
@@ -112,7 +113,7 @@ def test_a_refresh_from_a_folder_finishes_after_a_stop(spark, monkeypatch, tmp_p
     assert rows == [(1, 0, "90"), (1, 1, "100"), (1, 2, "101"), (2, 0, "200")]
     assert tuples(refused_table(spark, stored).read(), "file_path", "reason") == [
         ("exports/a.csv", "other_header"),
-        ("exports/binary.csv", "no_header"),
+        ("exports/binary.csv", "unreadable"),
         ("exports/page.csv", "no_header"),
     ]
 
@@ -155,6 +156,6 @@ def test_unusable_rows_and_files_are_quarantined_with_the_reason(spark, tmp_path
     texts = [None, export_text(), export_text(header="Index;Other")]
     files = table(spark, "export_files", [{"file_path": "exports/a.csv", "file_text": text} for text in texts])
     checks.check_files(files, quarantine.root)
-    assert tuples(quarantine.read(), "file_id", "reason") == [(0, "no_header"), (2, "other_header")]
+    assert tuples(quarantine.read(), "file_id", "reason") == [(0, "unreadable"), (2, "other_header")]
     checks.parse_files(files, quarantine.root)
-    assert tuples(quarantine.read(), "file_id", "reason") == [(0, "no_header")]
+    assert tuples(quarantine.read(), "file_id", "reason") == [(0, "unreadable")]

@@ -3,8 +3,10 @@
 import pytest
 
 from glucolake.errors import NoInputError
+from glucolake.operators.inputs import resolve_inputs
 from glucolake.operators.merging import merged_lines
 from glucolake.plans import merge
+from glucolake.plans.merged_text import write_merged_text
 from glucolake.sources.folders import read_export_files
 from tests.support import current_folder, export_text, reading_line, table, tuples, write_files
 
@@ -32,20 +34,20 @@ def test_a_merge_accounts_for_every_file(merged):
     assert {path.split("/")[-2] for path in merged.records.inputFiles()} == {"month=2026-01", "month=UNDATED"}
 
 
-def test_the_merged_text_is_an_export_file(spark, tmp_path, merged):
-    merge.write_merged_text(merged_lines(merged.records, merged.headers), str(tmp_path))
+@pytest.mark.parametrize("lines_per_part", [1, 1000])
+def test_the_merged_text_is_one_export_file_however_many_tasks_write_it(spark, tmp_path, merged, lines_per_part):
+    write_merged_text(merged_lines(merged.records, merged.headers), str(tmp_path), lines_per_part)
     lines = (reading_line(0, "07:00", 90), reading_line(1, "07:00", 91), reading_line(2, "08:00", 100, NOTE))
     expected = export_text(*lines, "3;Sensor;;;;;;;;", preamble=('Name;"x', ""))
     folder = current_folder(spark, tmp_path)
-    assert (folder / "1" / "history.csv").read_bytes() == expected.encode()
+    assert {path.name: path.read_bytes() for path in (folder / "1").iterdir()} == {"history.csv": expected.encode()}
     assert (folder / "2" / "history.csv").read_bytes() == FILES["2/exports/a.csv"].encode()
 
 
-def test_merging_the_written_files_again_changes_nothing_even_when_a_history_is_split(spark, tmp_path, merged):
+def test_merging_the_written_files_again_changes_nothing(spark, tmp_path, merged):
     lines = merged_lines(merged.records, merged.headers)
-    listing = merge.write_merged_text(lines, str(tmp_path / "text"), records_per_file=3)
-    names = tuples(listing, "subject_id", "file_name")
-    assert names == [(1, "history.csv"), (1, "history_00001.csv"), (2, "history.csv")]
+    listing = write_merged_text(lines, str(tmp_path / "text"), lines_per_part=3)
+    assert tuples(listing, "subject_id", "file_name") == [(1, "history.csv"), (2, "history.csv")]
 
     files = read_export_files(spark, str(current_folder(spark, tmp_path / "text")))
     items = table(spark, "merge_inputs", [{"subject_id": subject, "input_item": "*.csv"} for subject in (1, 2)])
@@ -78,3 +80,20 @@ def test_a_merge_without_input_files_fails(spark, tmp_path):
     files = table(spark, "export_files", [{"file_path": "inbox/a.csv", "file_text": export_text()}])
     with pytest.raises(NoInputError):
         merge.merge_folders(files, str(tmp_path))
+
+
+def test_a_dot_is_the_own_folder_and_no_wildcard_matches_a_leading_dot(spark):
+    paths = [".a.csv", "b.csv", ".old/c.csv", "new/.d.csv", "new/e.csv"]
+    yielded = {
+        ".": [".a.csv", "b.csv"],
+        "./": [".a.csv", "b.csv"],
+        "new": ["new/.d.csv", "new/e.csv"],
+        "*.csv": ["b.csv"],
+        ".*": [".a.csv"],
+        "*/*": ["new/e.csv"],
+        ".*/?.csv": [".old/c.csv"],
+    } | dict.fromkeys(["*.a.csv", "?a.csv", "[.]a.csv"], [])
+    files = table(spark, "export_files", [{"subject_id": n, "file_path": path} for n in range(10) for path in paths])
+    items = table(spark, "merge_inputs", [{"subject_id": n, "input_item": item} for n, item in enumerate(yielded)])
+    expected = [(n, path, "found") for n, found in enumerate(yielded.values()) for path in found]
+    assert tuples(resolve_inputs(items, files), "subject_id", "file_path", "status") == expected

@@ -44,6 +44,8 @@ STATEMENTS = {
     merges.export_preambles: merges_sql.EXPORT_PREAMBLES,
     merges.schema_gate: merges_sql.FILE_GATE,
     merges.merge_exports: merges_sql.MERGED_FOLDERS,
+    merges.merge_exports_append: merges_sql.APPENDED_MERGE,
+    reports.merge_append_report: merges_sql.APPENDED_OVERVIEW,
     merges.merge_inputs_keep_index: merges_sql.MERGED_INPUTS,
     merges.merge_audit: merges_sql.MERGE_AUDIT,
     merges.write_merged_csv: merges_sql.MERGED_LINES,

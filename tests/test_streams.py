@@ -6,10 +6,9 @@ import pytest
 
 from glucolake.plans.history import growth_by_month, import_history, read_history
 from glucolake.plans.incremental import DailyProfile, HourlyDoses, MonthlySummary
-from glucolake.plans.refresh import refused_table
+from glucolake.plans.landings import refused_table
 from glucolake.queries import streams_sql
 from glucolake.settings import IDENTITY
-from glucolake.sources.folders import stream_export_folder
 from glucolake.sources.tables import read_table, stream_table
 from glucolake.streaming import batches
 from glucolake.streaming.ingest import ingest_files, ingest_rows
@@ -18,14 +17,11 @@ from glucolake.streaming.reports import keep_current
 from tests.support import (
     assert_same_rows,
     deliver,
-    export_text,
     final_plan,
-    reading_line,
     sql_result,
     stopped_before_commit,
     stored_rows,
     tuples,
-    write_files,
 )
 
 
@@ -100,7 +96,8 @@ def test_files_are_ingested_and_refused_once(spark, tmp_path, awkward_dir, run_i
     ingested = read_history(spark, history).select(*IDENTITY, "dt")
     assert_same_rows(ingested, sql_result(awkward_dir, streams_sql.INGESTED_RECORDS))
     refused = tuples(refused_table(spark, history).read(), "file_id", "reason")
-    assert len(refused) == len(dict(refused)) and {reason for _, reason in refused} == {"no_header", "other_header"}
+    assert len(refused) == len(dict(refused))
+    assert {reason for _, reason in refused} == {"no_header", "other_header", "unreadable"}
 
 
 def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, tmp_path, awkward_dir):
@@ -108,13 +105,3 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, tmp
     rows = stream_table(spark, awkward_dir, "export_rows", files_per_batch=2)
     batches.start(rows, str(tmp_path), lambda batch: plans.append(final_plan(batch.distinct()))).awaitTermination()
     assert len(plans) == 2 and all("AdaptiveSparkPlan" in plan for plan in plans)
-
-
-def test_a_folder_of_text_files_can_be_the_stream(spark, tmp_path):
-    history = str(tmp_path / "history")
-    for name, times in (("a", ["07:00", "07:05"]), ("b", ["07:05", "07:10"])):
-        text = export_text(*(reading_line(0, time, 100) for time in times))
-        folder = write_files(tmp_path / "landed", {f"4/exports/{name}.csv": text})
-        ingest_files(stream_export_folder(spark, folder), history).awaitTermination()
-    stored = tuples(read_history(spark, history), "subject_id", "time_text")
-    assert stored == [(4, "07:00:00"), (4, "07:05:00"), (4, "07:10:00")]
