@@ -20,7 +20,7 @@ DAY = (*SERIES, "day")
 
 # Learning ends when a pass lowers the sum of squared distances by less than this share.
 _TOLERANCE = 1e-3
-_MAX_PASSES = 30
+MAX_PASSES = 30
 
 Centres = list[list[float]]
 
@@ -36,32 +36,33 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_days(profiles: DataFrame, location: str, n_clusters: int = 4) -> DataFrame:
+def cluster_days(profiles: DataFrame, location: str, n_clusters: int = 4, max_passes: int = MAX_PASSES) -> DataFrame:
     """Give each day its ``cluster``, numbered from low to high glucose, and its ``distance`` to the mean.
 
     Learning starts from the days cut into equal groups by their average. Every pass can only improve
-    on that, and no random start makes two runs differ. The means are saved at ``location``.
+    on that, and no random start makes two runs differ. The means are saved at ``location``, with
+    whether learning ``converged`` within ``max_passes``.
     """
     days = materialize(profiles)
-    centres = _learn(days, n_clusters)
+    centres, converged = _learn(days, n_clusters, max_passes)
     assigned = _assigned(days, centres)
     means, _ = _means(assigned)
     ranked = sorted(means, key=lambda group: (sum(means[group]), means[group]))
     final = _literal([means[group] for group in ranked])
     saved = days.sparkSession.range(1, numPartitions=1).select(F.posexplode(final).alias("cluster", "mean_profile"))
-    VersionedTable(days.sparkSession, location).replace(saved)
+    VersionedTable(days.sparkSession, location).replace(saved.withColumn("converged", F.lit(converged)))
     cluster = (F.array_position(F.lit(ranked).cast("array<int>"), F.col("group")) - 1).cast("int")
     distance = F.sqrt(_squared_distance(final[cluster]))
     return assigned.select(*DAY, "profile", cluster.alias("cluster"), distance.alias("distance"))
 
 
-def _learn(days: DataFrame, n_clusters: int) -> Centres:
+def _learn(days: DataFrame, n_clusters: int, max_passes: int) -> tuple[Centres, bool]:
     level = sum(F.col("profile")[block] for block in range(N_BLOCKS))
     by_level = number_by_range(days.withColumn("level", level), [], ["level", *DAY], "place")
     group = F.floor(F.col("place") * n_clusters / max(days.count(), 1))
     means, _ = _means(by_level.withColumns({"group": group, "squared": F.lit(0.0)}))
     centres, cost = list(means.values()), math.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         assigned, previous_cost = _assigned(days, centres), cost
         means, cost = _means(assigned)
         centres = list(means.values())
@@ -69,8 +70,8 @@ def _learn(days: DataFrame, n_clusters: int) -> Centres:
             # A cluster fell empty; the day that fits worst starts a new one.
             centres.append(assigned.orderBy(F.desc("squared"), *DAY).first().profile)
         elif cost >= previous_cost * (1 - _TOLERANCE):
-            break
-    return centres
+            return centres, True
+    return centres, False
 
 
 def _assigned(days: DataFrame, centres: Centres) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -17,16 +18,20 @@ from glucolake.storage.versioned import VersionedTable
 
 # Just enough ridge penalty to keep collinear or constant features from upsetting a fit.
 _PENALTY = 1e-5
-_MAX_PASSES = 30
+_TOLERANCE = 1e-4
+MAX_PASSES = 100
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights by feature name, and the ``metrics`` measured on the examples that were held out."""
+    """Weights by feature name, the ``metrics`` on held-out examples, and whether the fit ``converged``."""
 
     intercept: float
     weights: Mapping[str, float] = field(default_factory=dict)
     metrics: Mapping[str, float | None] = field(default_factory=dict)
+    converged: bool = True
 
     def score(self, features: Mapping[str, Column]) -> Column:
         return sum((weight * features[name] for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
@@ -36,6 +41,7 @@ class LinearModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         row = [F.lit(self.intercept).alias("intercept"), _map(self.weights, "weights"), _map(self.metrics, "metrics")]
+        row.append(F.lit(self.converged).alias("converged"))
         VersionedTable(spark, location).replace(spark.range(1, numPartitions=1).select(*row))
 
     @classmethod
@@ -51,20 +57,27 @@ def fit_least_squares(examples: DataFrame, features: Mapping[str, Column], targe
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
-def fit_logistic(examples: DataFrame, features: Mapping[str, Column], outcome: Column) -> LinearModel:
+def fit_logistic(
+    examples: DataFrame, features: Mapping[str, Column], outcome: Column, max_passes: int = MAX_PASSES
+) -> LinearModel:
     """A logistic regression. Unless both outcomes occur, it gives everyone the smoothed base rate."""
     n_true, n_false = _outcome_counts(examples, outcome)
     if not (n_true and n_false):
         return LinearModel(math.log((n_true + 1) / (n_false + 1)))
-    fitted = LogisticRegression(maxIter=_MAX_PASSES, regParam=_PENALTY).fit(_assembled(examples, features, outcome))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    regression = LogisticRegression(maxIter=max_passes, regParam=_PENALTY, tol=_TOLERANCE)
+    fitted = regression.fit(_assembled(examples, features, outcome))
+    converged = fitted.summary.totalIterations < max_passes
+    if not converged:
+        log.warning("the logistic regression had not converged after %d passes", max_passes)
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+    return LinearModel(fitted.intercept, weights, converged=converged)
 
 
 def area_under_roc(scored: DataFrame, score: Column, outcome: Column) -> float | None:
     """The area under the ROC curve; none unless both outcomes occur."""
     if not all(_outcome_counts(scored, outcome)):
         return None
-    return BinaryClassificationEvaluator().evaluate(
+    return BinaryClassificationEvaluator(numBins=0).evaluate(
         scored.select(score.alias("rawPrediction"), outcome.cast("double").alias("label"))
     )
 

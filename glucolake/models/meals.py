@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from glucolake.functions.dates import epoch_second, from_epoch_second
+from glucolake.errors import NoInputError
+from glucolake.functions.dates import SECONDS_PER_DAY, epoch_second, from_epoch_second
 from glucolake.models.features import clock_features, in_block, split_at, with_context
 from glucolake.models.linear import LinearModel, area_under_roc, fit_logistic
 from glucolake.operators.series import SERIES
@@ -32,7 +33,7 @@ log = logging.getLogger(__name__)
 
 
 def quarter_hours(observations: DataFrame) -> DataFrame:
-    """The quarter hours with a curve around them, marked ``announced`` and ``covered``."""
+    """The quarter hours with a reading or a bolus, marked ``announced``, ``covered`` and ``has_curve``."""
     start = (F.floor(epoch_second(F.col("dt")) / STEP_SECONDS) * STEP_SECONDS).alias("second")
     steps = (
         observations.where(F.col("sg").isNotNull() | (F.col("bolus") > 0))
@@ -45,23 +46,31 @@ def quarter_hours(observations: DataFrame) -> DataFrame:
     )
     context = {name: _glucose_at(offset) for name, offset in (_SHAPE | {"sg": 0}).items()}
     context["covered"] = F.max("dosed").over(_steps(-_NEARBY_STEPS, _NEARBY_STEPS))
-    return with_context(steps, _NEARBY_SECONDS, _SHAPE_SECONDS, context).dropna(subset=["sg", *_SHAPE])
+    has_curve = sum(map(F.col, ["sg", *_SHAPE])).isNotNull()
+    return with_context(steps, _NEARBY_SECONDS, _SHAPE_SECONDS, context).withColumn("has_curve", has_curve)
 
 
-def train_and_flag(observations: DataFrame, cutoff: date, location: str, sensitivity: float = 0.7) -> DataFrame:
+def train_and_flag(observations: DataFrame, cutoff: date | None, location: str, sensitivity: float = 0.7) -> DataFrame:
     """Learn meals from the history before ``cutoff`` and flag the missed boluses in all of it.
 
-    The threshold is the score that a share ``sensitivity`` of the announced meals reaches. The model is
-    saved at ``location`` with it, and with how well it picks out the announced meals after the cutoff.
+    Without a cutoff, it is set so that two thirds of the announced meals come before it. The threshold
+    is the score that a share ``sensitivity`` of those reaches. The model is saved at ``location`` with it,
+    with how well it picks out the later announced meals, and with the number of quarter hours that
+    have too few readings around them to be judged. The job fails if there is no meal to learn from.
     """
-    steps, announced = materialize(quarter_hours(observations)), F.col("announced")
+    every_step, announced = materialize(quarter_hours(observations)), F.col("announced")
+    steps = every_step.where("has_curve")
+    cutoff = cutoff or _cutoff_among(steps.where(announced))
     # Steps close to a bolus are neither clearly the start of a meal nor clearly not.
     earlier, later = split_at(steps.where(announced | ~F.col("covered")), cutoff, _SHAPE_SECONDS)
+    if earlier.where(announced).isEmpty():
+        raise NoInputError("no bolus with carbohydrates has a glucose curve around it, so meals cannot be learned")
     model = fit_logistic(earlier, _features(), announced)
     score = model.probability(_features())
     metrics = {
         "threshold": earlier.where(announced).agg(F.percentile_approx(F.round(score, 3), 1 - sensitivity)).first()[0],
         "area_under_roc": area_under_roc(later, score, announced),
+        "n_without_curve": every_step.where(~F.col("has_curve")).count(),
     }
     log.info("meal detection: %s", metrics)
     model = replace(model, metrics=metrics)
@@ -72,7 +81,7 @@ def train_and_flag(observations: DataFrame, cutoff: date, location: str, sensiti
 def missed_boluses(steps: DataFrame, model: LinearModel) -> DataFrame:
     """One row per likely meal among :func:`quarter_hours` with no manual bolus within an hour of it."""
     peak = F.greatest(*(name for name, offset in _SHAPE.items() if offset > 0))
-    scored = steps.withColumns({"meal_score": model.probability(_features()), "peak_sg": peak})
+    scored = steps.where("has_curve").withColumns({"meal_score": model.probability(_features()), "peak_sg": peak})
     likely = scored.where((F.col("meal_score") >= F.lit(model.metrics["threshold"])) & (peak > F.col("sg")))
     best = F.max_by("second", F.struct("meal_score", -F.col("second"))).over(_steps(-_NEARBY_STEPS, _NEARBY_STEPS))
     return (
@@ -83,6 +92,11 @@ def missed_boluses(steps: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
+def _cutoff_among(meals: DataFrame) -> date:
+    last_day = F.floor((F.col("second") + _SHAPE_SECONDS) / SECONDS_PER_DAY)
+    return date(1970, 1, 2) + timedelta(days=meals.agg(F.floor(F.percentile(last_day, 2 / 3))).first()[0] or 0)
+
+
 def _glucose_at(offset: int) -> Column:
     """Glucose so many steps away. A step that the sensor missed is filled in from those beside it."""
     return F.coalesce(F.avg("sg").over(_steps(offset, offset)), F.avg("sg").over(_steps(offset - 1, offset + 1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distance matrices are built this many rows at a time.
 _STRIP_ROWS = 256
+_HYPERPLANES = 62
 
 
 def label_components(edges: pd.DataFrame) -> pd.DataFrame:
@@ -39,21 +41,23 @@ def needed_exports(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"subject_id": members["subject_id"].iloc[0], "export_id": np.array(kept, dtype=np.int64)})
 
 
-def nearest_pivots(vectors: pd.Series, pivots: np.ndarray) -> pd.Series:
-    """For each vector, the number of its nearest pivot: its cell."""
-    return pd.Series(np.concatenate([_squared(strip, pivots).argmin(axis=1) for strip in _strips(np.stack(vectors))]))
+def hyperplane_codes(vectors: np.ndarray, sample: np.ndarray, seed: int) -> np.ndarray:
+    """For each vector, one bit per hyperplane. Each halves the sample across the line between two of its rows."""
+    pairs = np.random.default_rng(seed).integers(len(sample), size=(2, _HYPERPLANES))
+    normals = (sample[pairs[0]] - sample[pairs[1]]).T
+    return (vectors @ normals > np.median(sample @ normals, axis=0)) @ (1 << np.arange(_HYPERPLANES))
 
 
-def cells_in_reach(vectors: pd.Series, cells: pd.Series, reach: pd.Series, pivots: np.ndarray) -> pd.Series:
-    """For each vector, the other cells whose border with its own cell is within ``reach`` of it."""
-    found = []
-    for strip, own, limit in zip(_strips(np.stack(vectors)), _strips(cells.to_numpy()), _strips(reach.to_numpy())):
-        rows, to_pivots = np.arange(len(strip)), _squared(strip, pivots)
-        apart = np.sqrt(np.maximum(_squared(pivots[own], pivots), 1e-12))
-        near = to_pivots - to_pivots[rows, own][:, None] <= 2 * apart * limit[:, None] + 1e-6
-        near[rows, own] = False
-        found.extend(np.flatnonzero(row) for row in near)
-    return pd.Series(found)
+def leaves(vectors: np.ndarray, leaf_rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The row numbers of each leaf, after halving again and again across the line between two random rows."""
+    nodes = [np.arange(len(vectors))]
+    while nodes:
+        rows = nodes.pop()
+        if len(rows) <= leaf_rows:
+            yield rows
+        else:
+            a, b = vectors[random.choice(rows, 2, replace=False)]
+            nodes += np.array_split(rows[np.argsort(vectors[rows] @ (a - b), kind="stable")], 2)
 
 
 def nearest_in_block(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:

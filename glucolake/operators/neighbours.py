@@ -1,36 +1,48 @@
-"""Subjects with a similar median day, found without comparing everyone with everyone.
+"""Subjects with a similar median day, found by a forest of random projection trees.
 
-Profiles are sorted into cells around pivot profiles. A subject first searches their own cell, which
-tells how far away their neighbours can be at most, and then only the cells whose border is in reach.
+A tree sorts all profiles by the sides of some hyperplanes on which they lie, which cuts them into even
+stretches at any scale. Each task halves its stretches further, down to small leaves, and compares only
+within a leaf. A tree therefore costs the same per subject however many there are, and trees are added
+until a sample of subjects, checked by brute force, has enough of its true neighbours.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucolake.functions.dates import BINS_PER_DAY
 from glucolake.operators import profiles
-from glucolake.operators.kernels import cells_in_reach, nearest_in_block, nearest_pivots
-from glucolake.operators.relational import lookup_join, ordered_list, tiled
+from glucolake.operators.kernels import hyperplane_codes, leaves, nearest_in_block
+from glucolake.operators.relational import lookup_join, ordered_list
 from glucolake.storage.scratch import materialize
 
-# The pivots are broadcast; this many take 25 MB. Beyond it cells grow, and are searched in tiles.
-MAX_CELLS = 65_536
-TILE_ROWS = 20_000
-DEFAULT_REACH = 0.5
-_PIVOT_PASSES = 2
+LEAF_ROWS = 512
+TREES_PER_PASS = 6
+_TRIAL_SUBJECTS = 256
+_TASK_ROWS = 50_000
+_PAIRS = "subject_id bigint, neighbour_id bigint, distance double"
+
+
+@dataclass(frozen=True)
+class Search:
+    """The ``neighbours`` found, the ``recall`` on the trial subjects, and the trees that it took."""
+
+    neighbours: DataFrame
+    recall: float
+    n_trees: int
 
 
 def median_days(readings: DataFrame) -> DataFrame:
     """The 48 half-hour medians, as ``profile``, of each subject who has readings in every half hour."""
     return (
-        profiles.bin_percentiles(profiles.histogram(readings, ["subject_id"]), ["subject_id"])
+        profiles.reading_percentiles(readings, ["subject_id"])
         .groupBy("subject_id")
         .agg(ordered_list("bin", "med").alias("profile"))
         .where(F.size("profile") == BINS_PER_DAY)
@@ -38,87 +50,62 @@ def median_days(readings: DataFrame) -> DataFrame:
 
 
 def nearest_profiles(
-    subject_profiles: DataFrame, count: int = 5, reach: float = DEFAULT_REACH, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """For each subject, ``count`` others by ascending Euclidean distance between their profiles.
+    subject_profiles: DataFrame, count: int = 5, target_recall: float = 0.95, leaf_rows: int = LEAF_ROWS
+) -> Search:
+    """For each subject, ``count`` others by ascending Euclidean distance, ties to the lower id.
 
-    A cell is searched if its border is within ``reach`` times the distance of the last neighbour
-    found so far. With 1 the result is exact. A neighbour hardly ever lies straight across a border,
-    so the default skips most cells and misses very few.
+    Distances are exact. Recall is the share of them that do not exceed that of the true last neighbour.
     """
     everyone = materialize(subject_profiles)
     # Equal profiles share one search, and only their first few subjects can be anyone's neighbours.
     twin_no = F.row_number().over(Window.partitionBy("profile").orderBy("subject_id"))
-    candidates = everyone.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1)
-    pivots = _pivots(candidates)
-    members = materialize(_with_cell(candidates, pivots))
-    queries = members.where(F.col("twin_no") == 1)
+    members = materialize(everyone.withColumn("twin_no", twin_no).where(F.col("twin_no") <= count + 1))
+    n_members = members.count()
+    drawn = members.where(F.pmod(F.xxhash64("subject_id"), F.lit(n_members + 1)) <= 2 * _TRIAL_SUBJECTS)
+    trials = drawn.orderBy(F.xxhash64("subject_id")).limit(max(_TRIAL_SUBJECTS, count + 1)).toArrow().to_pandas()
+
     # A search finds the subject itself too, so it looks for one more.
-    at_home = materialize(_nearest(_search(queries, members, count + 1, tile_rows), count + 1))
-    radius = at_home.where(F.col("place") == count + 1).select("subject_id", (reach * F.col("distance")).alias("reach"))
-    visits = materialize(_in_other_cells(queries.join(radius, "subject_id", "left"), pivots))
-    found = at_home.drop("place").unionByName(_search(visits, members, count + 1, tile_rows))
-    by_profile = _nearest(found, count + 1).join(queries, "subject_id").select("profile", "neighbour_id", "distance")
+    def brute_force(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (nearest_in_block(trials, batch, count + 1) for batch in batches)
+
+    truth = _nearest(members.mapInPandas(brute_force, _PAIRS), count + 1)
+    radii = materialize(truth.groupBy("subject_id").agg(F.max("distance").alias("radius")))
+    found, n_trees, recall = members.sparkSession.createDataFrame([], _PAIRS), 0, -1.0
+    while recall < min(target_recall, 1.0):
+        trees = range(n_trees, n_trees + (TREES_PER_PASS // 3 if n_trees else TREES_PER_PASS))
+        pairs = _search_trees(members, n_members, trials, trees, count + 1, leaf_rows)
+        found, n_trees = materialize(_nearest(found.union(pairs).distinct(), count + 1).drop("place")), trees.stop
+        judged = found.where(F.col("neighbour_id") != F.col("subject_id")).join(F.broadcast(radii), "subject_id")
+        is_true = (F.col("distance") <= F.col("radius")).cast("int")
+        recall = judged.agg(F.coalesce(F.avg(is_true), F.lit(1.0))).first()[0]
+
+    by_profile = found.join(members.where("twin_no = 1"), "subject_id").select("profile", "neighbour_id", "distance")
     others = lookup_join(everyone, by_profile, ["profile"], "inner").where(F.col("neighbour_id") != F.col("subject_id"))
-    return _nearest(others, count).select("subject_id", "place", "neighbour_id", "distance")
-
-
-def _pivots(candidates: DataFrame) -> Broadcast:
-    """About the square root of the profiles, picked by hash and then moved to the means of their cells.
-
-    Moving them evens the cells out, which spares the search about a third of its comparisons.
-    """
-    distinct = candidates.where(F.col("twin_no") == 1).select("profile")
-    picked = distinct.orderBy(F.xxhash64("profile")).limit(min(math.isqrt(distinct.count()), MAX_CELLS))
-
-    def shared(pivots: DataFrame) -> Broadcast:
-        return candidates.sparkSession.sparkContext.broadcast(np.array(sorted(row.profile for row in pivots.collect())))
-
-    pivots = shared(picked)
-    mean = F.array(*(F.round(F.avg(F.col("profile")[at]), 3) for at in range(pivots.value.shape[-1])))
-    for _ in range(_PIVOT_PASSES):
-        pivots = shared(_with_cell(distinct, pivots).groupBy("cell").agg(mean.alias("profile")))
-    return pivots
-
+    return Search(_nearest(others, count).select("subject_id", "place", "neighbour_id", "distance"), recall, n_trees)
 
-def _with_cell(rows: DataFrame, pivots: Broadcast) -> DataFrame:
-    @F.pandas_udf("int")
-    def own_cell(vectors: pd.Series) -> pd.Series:
-        return nearest_pivots(vectors, pivots.value)
 
-    return rows.withColumn("cell", own_cell("profile"))
-
-
-def _in_other_cells(queries: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Each query once for every other cell in its ``reach``; without one, that is all of them."""
-
-    @F.pandas_udf("array<int>")
-    def other_cells(vectors: pd.Series, cells: pd.Series, reach: pd.Series) -> pd.Series:
-        return cells_in_reach(vectors, cells, reach.fillna(math.inf), pivots.value)
-
-    return queries.select("subject_id", "profile", F.explode(other_cells("profile", "cell", "reach")).alias("cell"))
-
-
-def _search(queries: DataFrame, members: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    """For each query and tile of its ``cell``, the nearest members."""
-    grid = (
-        queries.groupBy("cell")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("n_query_tiles"))
-        .join(members.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("n_member_tiles")), "cell")
-    )
-    query_axis, member_axis = ("query_tile", F.col("n_query_tiles")), ("member_tile", F.col("n_member_tiles"))
-    tile = ["cell", "query_tile", "member_tile"]
-
-    def by_tile(side: DataFrame, own: tuple, other: tuple) -> GroupedData:
-        # The grid has a row per cell, so MAX_CELLS bounds the broadcast.
-        placed = tiled(side.join(F.broadcast(grid), "cell"), "subject_id", own, other)
-        return placed.select(*(F.col(name).alias(name) for name in (*tile, "subject_id", "profile"))).groupBy(*tile)
-
-    def search_tile(tile_queries: pd.DataFrame, tile_members: pd.DataFrame) -> pd.DataFrame:
-        return nearest_in_block(tile_queries, tile_members, count)
-
-    tiles = by_tile(queries, query_axis, member_axis).cogroup(by_tile(members, member_axis, query_axis))
-    return tiles.applyInPandas(search_tile, "subject_id bigint, neighbour_id bigint, distance double")
+def _search_trees(
+    members: DataFrame, n_members: int, trials: pd.DataFrame, trees: range, count: int, leaf_rows: int
+) -> DataFrame:
+    """For each member and tree, the nearest members of its leaf."""
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            vectors, sample = np.stack(batch["profile"]), np.stack(trials["profile"])
+            yield from (batch.assign(tree=tree, code=hyperplane_codes(vectors, sample, tree)) for tree in trees)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tree, stretch in (group for batch in batches for group in batch.groupby("tree")):
+            for rows in leaves(np.stack(stretch["profile"]), leaf_rows, np.random.default_rng([tree, 1])):
+                leaf = stretch.iloc[rows]
+                # A leaf that is too small is topped up, so that everyone gets their full number of neighbours.
+                others = leaf if len(leaf) >= count else pd.concat([leaf, trials]).drop_duplicates("subject_id")
+                yield nearest_in_block(leaf, others, count)
+
+    schema, order = "subject_id bigint, profile array<double>, tree int, code bigint", ("tree", "code", "subject_id")
+    coded = members.select("subject_id", "profile").mapInPandas(code, schema)
+    n_tasks = math.ceil((n_members * len(trees) + 1) / _TASK_ROWS)
+    return coded.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).mapInPandas(compare, _PAIRS)
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:

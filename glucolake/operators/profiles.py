@@ -44,6 +44,15 @@ def bin_percentiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def reading_percentiles(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same straight from readings. A task sends one row per key and bin, which holds its counts per value."""
+    fractions = [percent / 100 for percent in PERCENTILES.values()]
+    # Sorting undoes a last-digit slip of the interpolation between two percentiles that are equal.
+    totals = F.count("*").alias("n_readings"), F.sort_array(F.percentile("sg", fractions)).alias("values")
+    bins = readings.groupBy(*keys, half_hour_bin(F.col("dt")).alias("bin")).agg(*totals)
+    return bins.withColumns({name: F.col("values")[at] for at, name in enumerate(PERCENTILES)}).drop("values")
+
+
 def curves(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column of ``bins`` as an array of 48."""
     measures = [name for name in bins.columns if name not in (*keys, "bin")]

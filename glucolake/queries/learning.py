@@ -10,37 +10,37 @@ from glucolake.models import day_clusters, dose_fit, forecast, meals
 from glucolake.models import hypo_risk as low_risk
 from glucolake.operators import neighbours, typed
 from glucolake.queries.inputs import boluses_in, history_in, readings_in
-from glucolake.storage.scratch import scratch_path
+from glucolake.storage.scratch import output_path
 
-# Models learn from the history before this day and are tested on the history from it on.
+# Forecast and risk models learn from the history before this day and are tested on the history from it on.
 CUTOFF = date(2026, 2, 1)
 
 
 def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subject, five others with a similar median day."""
-    return neighbours.nearest_profiles(neighbours.median_days(readings_in(spark, data_dir)))
+    return neighbours.nearest_profiles(neighbours.median_days(readings_in(spark, data_dir))).neighbours
 
 
 def day_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete day with the nearest of four typical shapes, which are learned and saved."""
     days = day_clusters.day_profiles(readings_in(spark, data_dir))
-    return day_clusters.cluster_days(days, scratch_path(spark, "typical_days"))
+    return day_clusters.cluster_days(days, output_path(spark, "typical_days"))
 
 
 def glucose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of glucose 30 minutes ahead for the later history, beside what happened."""
-    return forecast.train_and_score(readings_in(spark, data_dir), CUTOFF, scratch_path(spark, "forecast_model"))
+    return forecast.train_and_score(readings_in(spark, data_dir), CUTOFF, output_path(spark, "forecast_model"))
 
 
 def hypo_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a low within the hour for the later history, beside what happened."""
-    return low_risk.train_and_score(readings_in(spark, data_dir), CUTOFF, scratch_path(spark, "risk_model"))
+    return low_risk.train_and_score(readings_in(spark, data_dir), CUTOFF, output_path(spark, "risk_model"))
 
 
 def missed_bolus_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely meals that had no manual bolus."""
     observations = typed.observations(history_in(spark, data_dir))
-    return meals.train_and_flag(observations, CUTOFF, scratch_path(spark, "meal_model"))
+    return meals.train_and_flag(observations, None, output_path(spark, "meal_model"))
 
 
 def dose_carb_fit(spark: SparkSession, data_dir: str) -> DataFrame:

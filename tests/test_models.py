@@ -3,9 +3,11 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from glucolake.errors import NoInputError
 from glucolake.models import day_clusters, forecast, hypo_risk, meals
 from glucolake.models.linear import LinearModel
 from glucolake.operators import neighbours, typed
@@ -28,12 +30,35 @@ def true_neighbours(profiles: dict[int, list[float]], count: int = 5) -> list[tu
 
 
 @pytest.mark.parametrize("n_subjects", [0, 3, 150])
-def test_with_full_reach_the_search_is_exact_despite_twins_and_ties(spark, n_subjects):
+def test_within_one_leaf_the_search_is_exact_despite_twins_and_ties(spark, n_subjects):
     vectors = np.random.default_rng(1).integers(0, 5, size=(n_subjects, 4)).astype(float)
     vectors[::3] = 2.0
     profiles = {2**60 + n: vector for n, vector in enumerate(vectors.tolist())}
     frame = spark.createDataFrame(list(profiles.items()), "subject_id bigint, profile array<double>")
-    assert tuples(neighbours.nearest_profiles(frame, reach=1.0, tile_rows=8)) == true_neighbours(profiles)
+    assert tuples(neighbours.nearest_profiles(frame).neighbours) == true_neighbours(profiles)
+
+
+def test_tiny_leaves_still_give_everyone_five_neighbours(spark):
+    profiles = dict(enumerate(np.random.default_rng(1).random((20, 3)).tolist()))
+    frame = spark.createDataFrame(list(profiles.items()), "subject_id bigint, profile array<double>")
+    found = neighbours.nearest_profiles(frame, leaf_rows=3).neighbours
+    assert tuples(found.drop("distance")) == [row[:3] for row in true_neighbours(profiles)]
+
+
+def test_ten_times_the_subjects_need_about_the_same_comparisons_each(spark):
+    # The profiles are made up for the test: a level and three daily waves, with some noise.
+    random, angles = np.random.default_rng(3), np.linspace(0, 2 * np.pi, 48)
+    shapes = np.array([30 + 0 * angles, *(12 / n * wave(n * angles) for n in (1, 2, 3) for wave in (np.sin, np.cos))])
+    n_trees = []
+    for n_subjects in (3_000, 30_000):
+        vectors = 140 + random.normal(size=(n_subjects, 7)) @ shapes + random.normal(size=(n_subjects, 48))
+        frame = spark.createDataFrame(pa.table({"subject_id": np.arange(n_subjects), "profile": list(vectors)}))
+        search = neighbours.nearest_profiles(frame)
+        found = tuples(search.neighbours.where("subject_id < 100"), "subject_id", "distance")
+        fifth = [np.sort(np.linalg.norm(vectors - own, axis=1))[5] for own in vectors[:100]]
+        assert len(found) == 500 and np.mean([distance <= fifth[n] + 1e-9 for n, distance in found]) >= 0.9
+        n_trees.append(search.n_trees)
+    assert n_trees[1] <= 1.5 * n_trees[0]
 
 
 def test_the_default_search_finds_nearly_all_true_neighbours(spark, sample_dir):
@@ -54,7 +79,8 @@ def test_clusters_beat_cutting_days_by_their_average(spark, sample_dir, tmp_path
     means = np.array([profiles[found["cluster"] == cluster].mean(axis=0) for cluster in range(4)])
     assert list(means.mean(axis=1)) == sorted(means.mean(axis=1))
     assert np.allclose(found["distance"], np.linalg.norm(profiles - means[found["cluster"]], axis=1))
-    assert np.allclose([profile for _, profile in tuples(VersionedTable(spark, str(tmp_path)).read())], means)
+    _, saved_means, converged = zip(*tuples(VersionedTable(spark, str(tmp_path)).read()))
+    assert np.allclose(saved_means, means) and all(converged)
     quarters = np.array_split(profiles[np.argsort(profiles.mean(axis=1))], 4)
     assert (found["distance"] ** 2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in quarters)
 
@@ -89,7 +115,7 @@ def test_risk_separates_coming_lows(spark, sample_dir, tmp_path):
     lows = found["goes_low"]
     area = (found["risk"].rank()[lows].mean() - (lows.sum() + 1) / 2) / (~lows).sum()
     assert area >= 0.85 and found["risk"].between(0, 1).all()
-    assert model.metrics["area_under_roc"] == pytest.approx(area, abs=0.002)
+    assert model.metrics["area_under_roc"] == pytest.approx(area, abs=1e-9) and model.converged
 
     known = F.col("dt") <= F.lit(str(found["dt"].median())).cast("timestamp_ntz")
     again = hypo_risk.risk(readings.where(known), model).join(scored, ["subject_id", "device", "dt"], "left_semi")
@@ -108,7 +134,8 @@ def test_nothing_is_learned_from_outcomes_after_the_cutoff(spark, tmp_path):
     forecasts = forecast.train_and_score(typed.readings(rows), CUTOFF, str(tmp_path)).collect()
     assert forecasts and all(row.predicted_sg == row.sg for row in forecasts)
     assert set(tuples(hypo_risk.train_and_score(typed.readings(rows), CUTOFF, str(tmp_path)), "risk")) == {(0.5,)}
-    assert meals.train_and_flag(typed.observations(rows), CUTOFF, str(tmp_path)).isEmpty()
+    with pytest.raises(NoInputError, match="cannot be learned"):
+        meals.train_and_flag(typed.observations(rows), CUTOFF, str(tmp_path))
 
 
 def share_near(events: list[tuple], others: list[tuple]) -> float:
@@ -127,11 +154,23 @@ def test_meals_are_found_again_when_their_boluses_are_hidden(spark, sample_dir,
     # A quarter of the sample's meals have too few readings around them to be seen at all.
     assert share_near(tuples(observations.where(later).where("bolus > 0 and carb > 0"), *EVENT), flags) >= 0.55
     assert share_near(flags, tuples(hidden.where("bolus > 0"), *EVENT)) == 0
+    assert LinearModel.load(spark, str(tmp_path)).metrics["n_without_curve"] > 0
+
+
+@pytest.mark.parametrize(("sensitivity", "precision"), [(0.7, 0.6), (0.6, 0.7)])
+def test_flags_on_diary_days_are_mostly_noted_meals(spark, sample_dir, tmp_path, sensitivity, precision):
+    diary = spark.read.parquet(f"{sample_dir}/meal_diary.parquet").dropna()
+    eaten = tuples(diary, "subject_id", "device_serial", "eaten_at")
+    days = {(subject, device, time.date()) for subject, device, time in eaten}
+    observations = typed.observations(history_in(spark, sample_dir))
+    flags = tuples(meals.train_and_flag(observations, None, str(tmp_path), sensitivity), *EVENT)
+    on_diary_days = [flag for flag in flags if (*flag[:2], flag[2].date()) in days]
+    assert len(on_diary_days) >= 50 and share_near(on_diary_days, eaten) >= precision
 
 
 def test_flags_are_the_meals_that_truly_had_no_bolus(spark, tmp_path):
     # The curves are made up for the test: three meals a day on noise, every fifth without a bolus.
-    random, start, minutes = np.random.default_rng(2), datetime(2026, 1, 2), np.arange(0, 60 * 1440, 15)
+    random, start, minutes = np.random.default_rng(2), datetime(2027, 5, 2), np.arange(0, 60 * 1440, 15)
     eaten = [day * 1440 + hour * 60 + int(random.integers(-60, 60)) for day in range(60) for hour in (7, 12, 19)]
     since = np.maximum(minutes[:, None] - np.array(eaten), 0) / 60
     curve = 110 + (random.uniform(50, 90, len(eaten)) * since * np.exp(1 - since)).sum(axis=1)
@@ -140,7 +179,7 @@ def test_flags_are_the_meals_that_truly_had_no_bolus(spark, tmp_path):
     times = [start + timedelta(minutes=at) for at in eaten]
     rows += [record(time, bolus=4, carb_text="50") for n, time in enumerate(times) if n % 5]
 
-    flagged = meals.train_and_flag(typed.observations(table(spark, "history_rows", rows)), CUTOFF, str(tmp_path))
+    flagged = meals.train_and_flag(typed.observations(table(spark, "history_rows", rows)), None, str(tmp_path))
     flags, missed = tuples(flagged, *EVENT), [(1, "", time) for time in times[::5]]
     assert share_near(flags, missed) >= 0.9 and share_near(missed, flags) >= 0.55
     assert LinearModel.load(spark, str(tmp_path)).metrics["area_under_roc"] >= 0.9
