@@ -17,10 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glucolake.functions.dates import BINS_PER_DAY
 from glucolake.operators import profiles
 from glucolake.operators.kernels import hyperplane_codes, leaves, nearest_in_block
-from glucolake.operators.relational import lookup_join, ordered_list
+from glucolake.operators.relational import lookup_join
 from glucolake.storage.scratch import materialize
 
 LEAF_ROWS = 512
@@ -39,14 +38,10 @@ class Search:
     n_trees: int
 
 
-def median_days(readings: DataFrame) -> DataFrame:
+def median_days(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The 48 half-hour medians, as ``profile``, of each subject who has readings in every half hour."""
-    return (
-        profiles.reading_percentiles(readings, ["subject_id"])
-        .groupBy("subject_id")
-        .agg(ordered_list("bin", "med").alias("profile"))
-        .where(F.size("profile") == BINS_PER_DAY)
-    )
+    medians = profiles.global_curves(readings, history).select("subject_id", F.col("med").alias("profile"))
+    return medians.where(F.forall("profile", F.isnotnull))
 
 
 def nearest_profiles(

@@ -16,12 +16,14 @@ MAX_SUBJECT_ROWS = 1_000_000
 # Larger subjects are named in a filter. If there are more than this, everyone is treated as large.
 MAX_LARGE_SUBJECTS = 10_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def number_rows(
     rows: DataFrame,
     order: Sequence[str | Column],
     name: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    prepare: Step = lambda rows: rows,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number each subject's rows from 0 by ``order``, which must have no ties.
@@ -31,15 +33,24 @@ def number_rows(
     numbered by all tasks together. Where counting ``rows`` is costly, pass ``sizes``: any rows whose
     ``count`` adds up, per subject, to at least as many.
     """
-    large = _large_subjects(rows.groupBy("subject_id").count() if sizes is None else sizes)
-    if len(large) > MAX_LARGE_SUBJECTS:
-        return number_by_range(prepare(rows), ["subject_id"], order, name)
-    is_large = F.col("subject_id").isin(large)
     place = F.row_number().over(Window.partitionBy("subject_id").orderBy(*order)).cast("long") - 1
-    ordinary = prepare(rows.where(~is_large).repartition("subject_id")).withColumn(name, place)
-    if not large:
-        return ordinary
-    return ordinary.unionByName(number_by_range(prepare(rows.where(is_large)), ["subject_id"], order, name))
+    return by_subject_size(
+        rows,
+        ordinary=lambda some: prepare(some.repartition("subject_id")).withColumn(name, place),
+        large=lambda some: number_by_range(prepare(some), ["subject_id"], order, name),
+        sizes=sizes,
+    )
+
+
+def by_subject_size(rows: DataFrame, ordinary: Step, large: Step, sizes: DataFrame | None = None) -> DataFrame:
+    """Apply one of two steps with equal results: ``ordinary`` to subjects that fit a task, ``large`` to the rest."""
+    named = _large_subjects(rows.groupBy("subject_id").count() if sizes is None else sizes)
+    if len(named) > MAX_LARGE_SUBJECTS:
+        return large(rows)
+    if not named:
+        return ordinary(rows)
+    is_large = F.col("subject_id").isin(named)
+    return ordinary(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
 
 
 def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The ambulatory glucose profile (AGP): five exact percentiles for each half hour of the day.
 
-Readings are first counted by value. Such a *histogram* has a few hundred rows per bin whether it
-stands for one person or a whole population, and histograms add up. Percentiles are then read off the
-running counts. A *curve* row holds a profile's 48 bins as arrays, with nulls where a bin is empty.
+An ordinary subject's readings travel as one short list per month and bin, and percentiles are read off
+the sorted lists. Large subjects and whole populations are counted by value instead. Such a *histogram*
+has a few hundred rows per bin however many readings it stands for, and histograms add up. A *curve* row
+holds a profile's 48 bins as arrays, with nulls where a bin is empty.
+
+Functions that take ``history`` count it to find the large subjects, which is cheaper than counting readings.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucolake.functions.dates import BINS_PER_DAY, half_hour_bin
+from glucolake.operators.numbering import by_subject_size
 from glucolake.operators.relational import dense_list, ordered_list, with_pooled
 from glucolake.settings import GLOBAL
 
@@ -44,15 +48,6 @@ def bin_percentiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def reading_percentiles(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same straight from readings. A task sends one row per key and bin, which holds its counts per value."""
-    fractions = [percent / 100 for percent in PERCENTILES.values()]
-    # Sorting undoes a last-digit slip of the interpolation between two percentiles that are equal.
-    totals = F.count("*").alias("n_readings"), F.sort_array(F.percentile("sg", fractions)).alias("values")
-    bins = readings.groupBy(*keys, half_hour_bin(F.col("dt")).alias("bin")).agg(*totals)
-    return bins.withColumns({name: F.col("values")[at] for at, name in enumerate(PERCENTILES)}).drop("values")
-
-
 def curves(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column of ``bins`` as an array of 48."""
     measures = [name for name in bins.columns if name not in (*keys, "bin")]
@@ -70,31 +65,30 @@ def profile_rows(profile_curves: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def profile(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The 48 profile rows for each key of a histogram."""
-    return profile_rows(curves(bin_percentiles(counts, keys), keys), keys)
+def global_curves(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """A curve per subject, over their whole history."""
+    return _subject_curves(readings, ["subject_id"], history)
 
 
-def global_profile(readings: DataFrame) -> DataFrame:
-    """Each subject's profile over their whole history."""
-    return profile(histogram(readings, ["subject_id"]), ["subject_id"])
+def monthly_curves(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """A curve per subject and month."""
+    return _subject_curves(readings, ["subject_id", "month"], history)
 
 
-def monthly_profile(readings: DataFrame, month: str | None = None) -> DataFrame:
-    """Each subject's profile for every month, or only for ``month`` (``YYYY-MM``)."""
-    keys = ["subject_id", "month"]
-    return profile(histogram(readings if month is None else readings.where(F.col("month") == month), keys), keys)
+def report_curves(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """A curve per subject and month, and a GLOBAL one that is merged from the months' partial results."""
+    return _subject_curves(readings, ["subject_id", "month"], history, with_global=True)
 
 
-def monthly_curves(readings: DataFrame) -> DataFrame:
-    """A curve per subject and month."""
-    keys = ["subject_id", "month"]
-    return curves(bin_percentiles(histogram(readings, keys), keys), keys)
+def global_profile(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Each subject's profile over their whole history."""
+    return profile_rows(global_curves(readings, history), ["subject_id"])
 
 
-def report_curves(readings: DataFrame) -> DataFrame:
-    """A curve per subject and month and a GLOBAL one, from a single scan."""
-    return monthly_curves(with_pooled(readings, "month", GLOBAL))
+def monthly_profile(readings: DataFrame, month: str | None = None, history: DataFrame | None = None) -> DataFrame:
+    """Each subject's profile for every month, or only for ``month`` (``YYYY-MM``)."""
+    chosen = readings if month is None else readings.where(F.col("month") == month)
+    return profile_rows(monthly_curves(chosen, history), ["subject_id", "month"])
 
 
 def median_comparison(month_curves: DataFrame) -> DataFrame:
@@ -135,6 +129,33 @@ def unusual_days(readings: DataFrame) -> DataFrame:
     return days.withColumn("place", F.row_number().over(ranking))
 
 
+def _subject_curves(
+    readings: DataFrame, keys: Sequence[str], history: DataFrame | None, with_global: bool = False
+) -> DataFrame:
+    def from_lists(some: DataFrame) -> DataFrame:
+        lists = some.groupBy(*keys, half_hour_bin(F.col("dt")).alias("bin")).agg(F.collect_list("sg").alias("values"))
+        if with_global:
+            pooled = with_pooled(lists.repartition("subject_id"), "month", GLOBAL)
+            lists = pooled.groupBy(*keys, "bin").agg(F.flatten(F.collect_list("values")).alias("values"))
+        percentiles = (_listed_percentile(percent).alias(name) for name, percent in PERCENTILES.items())
+        in_order = lists.withColumn("values", F.sort_array("values"))
+        return in_order.select(*keys, "bin", F.size("values").cast("long").alias("n_readings"), *percentiles)
+
+    def from_counts(some: DataFrame) -> DataFrame:
+        counts = histogram(some, keys)
+        return bin_percentiles(with_pooled(counts, "month", GLOBAL) if with_global else counts, keys)
+
+    sizes = (readings if history is None else history).groupBy("subject_id").count()
+    return curves(by_subject_size(readings, from_lists, from_counts, sizes), keys)
+
+
+def _listed_percentile(percent: int) -> Column:
+    """:func:`_percentile` of the sorted list ``values``."""
+    position = percent * (F.size("values") - 1)
+    below, above = (F.get("values", rounded(position / 100).cast("int")) for rounded in (F.floor, F.ceil))
+    return below + (above - below) * (position % 100) / 100
+
+
 def _percentile(percent: int) -> Column:
     """Aggregate: linear interpolation at position ``percent / 100 * (total - 1)`` of the sorted values.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,9 +36,10 @@ class ReportData:
     ``curves`` holds one glucose profile per subject and month, and a GLOBAL one.
     """
 
+    history: DataFrame
     activity: DataFrame
-    curves: DataFrame
     rules: Rules = DEFAULT_RULES
+    stored_curves: DataFrame | None = None
 
     @classmethod
     def of(cls, history: DataFrame, rules: Rules = DEFAULT_RULES) -> ReportData:
@@ -48,14 +50,20 @@ class ReportData:
             .groupBy("subject_id", "month", bolus_hour)
             .agg(*glucose.reading_totals(), *glucose.period_totals(), *doses.dose_totals())
         )
-        return cls(activity, profiles.report_curves(typed.readings(history, rules)), rules)
+        return cls(history, activity, rules)
+
+    @cached_property
+    def curves(self) -> DataFrame:
+        if self.stored_curves is not None:
+            return self.stored_curves
+        return profiles.report_curves(typed.readings(self.history, self.rules), self.history)
 
     def materialized(self, curves: bool = True) -> ReportData:
         """Compute the digests now, so that no data set scans the history again."""
         if not curves:
             return replace(self, activity=materialize(self.activity))
-        activity, stored_curves = run_together(materialize, [self.activity, self.curves])
-        return replace(self, activity=activity, curves=stored_curves)
+        activity, stored_curves = run_together(lambda name: materialize(getattr(self, name)), ["activity", "curves"])
+        return replace(self, activity=activity, stored_curves=stored_curves)
 
     def monthly_totals(self) -> DataFrame:
         with_readings = self.activity.where(F.col("n_readings") > 0)

@@ -18,7 +18,8 @@ CUTOFF = date(2026, 2, 1)
 
 def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subject, five others with a similar median day."""
-    return neighbours.nearest_profiles(neighbours.median_days(readings_in(spark, data_dir))).neighbours
+    days = neighbours.median_days(readings_in(spark, data_dir), history_in(spark, data_dir))
+    return neighbours.nearest_profiles(days).neighbours
 
 
 def day_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,22 +100,23 @@ def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agp_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's daily glucose profile over their whole history."""
-    return profiles.global_profile(readings_in(spark, data_dir))
+    return profiles.global_profile(readings_in(spark, data_dir), history_in(spark, data_dir))
 
 
 def agp_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's daily glucose profile for every month."""
-    return profiles.monthly_profile(readings_in(spark, data_dir))
+    return profiles.monthly_profile(readings_in(spark, data_dir), history=history_in(spark, data_dir))
 
 
 def median_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's monthly median curves side by side."""
-    return profiles.median_comparison(profiles.monthly_curves(readings_in(spark, data_dir)))
+    month_curves = profiles.monthly_curves(readings_in(spark, data_dir), history_in(spark, data_dir))
+    return profiles.median_comparison(month_curves)
 
 
 def agp_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile as rounded arrays for charting."""
-    return profiles.chart_curves(profiles.report_curves(readings_in(spark, data_dir)))
+    return profiles.chart_curves(profiles.report_curves(readings_in(spark, data_dir), history_in(spark, data_dir)))
 
 
 def hourly_dose(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +10,8 @@ from glucolake.operators import numbering, profiles, relational, typed
 from glucolake.operators.components import connected_components
 from glucolake.operators.history import unseen_rows
 from glucolake.plans.history import import_history
-from glucolake.queries import analyses, merges, merges_sql, reports
-from tests.support import assert_same_rows, final_plan, record, settings, sql_result, table, tuples
+from glucolake.queries import analyses, merges, merges_sql, reports, reports_sql
+from tests.support import assert_same_rows, final_plan, plan_metrics, record, settings, sql_result, table, tuples
 
 
 @pytest.mark.parametrize(("subject_rows", "large_subjects"), [(10_000, 5), (100, 5), (10, 1)])
@@ -38,8 +39,10 @@ def test_a_subject_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
         (merges.merge_exports, merges_sql.MERGED_FOLDERS),
         (merges.append_history, merges_sql.REWRITTEN_HISTORY),
         (merges.accumulate_new, merges_sql.NEW_ROWS),
+        (merges.merge_exports_append, merges_sql.APPENDED_MERGE),
+        (reports.agp_payload, reports_sql.PROFILE_CHARTS),
     ],
-    ids=["merge", "rewrite", "accumulate"],
+    ids=["merge", "rewrite", "accumulate", "append", "profiles"],
 )
 def test_jobs_give_the_same_with_large_subjects_and_nothing_to_broadcast(spark, monkeypatch, awkward_dir, query, sql):
     monkeypatch.setattr(numbering, "MAX_SUBJECT_ROWS", 20)
@@ -105,3 +108,17 @@ def test_a_stored_history_is_read_only_for_the_months_in_question(spark, tmp_pat
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         for frame in (profiles.monthly_profile(typed.readings(stored), "2026-02"), unseen_rows(exported, stored)):
             assert "2026-02" in final_plan(frame).split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_report_profiles_shuffle_rows_per_bin_and_not_per_reading(spark, sample_dir):
+    shuffled = plan_metrics(reports.agp_payload(spark, sample_dir), "shuffleRecordsWritten")
+    assert len(shuffled) == 2 and max(shuffled) < reports.valid_readings(spark, sample_dir).count() / 5
+
+
+def test_a_bin_with_very_many_distinct_values_is_exact_and_never_held_as_a_list(spark):
+    columns = {"subject_id": F.lit(1), "month": F.lit("2026-01"), "dt": F.lit("2026-01-05").cast("timestamp_ntz")}
+    found = profiles.report_curves(spark.range(200_000).withColumns(columns | {"sg": 40 + F.sqrt("id") / 2}))
+    expected = np.percentile(40 + np.sqrt(np.arange(200_000)) / 2, list(profiles.PERCENTILES.values()))
+    first_bins = [[curve[0] for curve in row] for row in tuples(found, *profiles.PERCENTILES)]
+    assert first_bins == [pytest.approx(list(expected))] * 2
+    assert "collect_list(sg" not in final_plan(found)
