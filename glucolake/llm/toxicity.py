@@ -31,7 +31,7 @@ _BACKGROUND = 0.05
 
 # A cue is a word that is seen in enough toxic documents and few others, and that is among the best
 # explanations of at least one of them.
-_MIN_CUE_DOCUMENTS = 3
+_MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_PRECISION = 0.8
 _EXPECTED_CUE_PRECISION = 0.95
 _CUES_PER_DOCUMENT = 2
