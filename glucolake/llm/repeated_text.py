@@ -7,8 +7,9 @@ line's digest, so long windows of words, at places chosen by their content, are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ from glucolake.llm.words import Words, split_words
 from glucolake.operators.relational import lookup_join
 
 _LINE_FEEDS = {"line": 1, "paragraph": 2}
+# A task settles the repeats within this many slices of text, some 30 MB, before anything is shuffled.
+_STRETCH_SLICES = 64
 _DOCUMENT = ["doc_id", "text_hash"]
 _RESULT = "doc_id bigint, text string, removed array<struct<start: bigint, end: bigint>>, n_removed_words bigint"
 
@@ -61,7 +64,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     )
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_occurrences(batch, units) for batch in filter(len, batches))
+        parts = sliced(batches)
+        for first in parts:
+            yield _occurrences(chain([first], islice(parts, _STRETCH_SLICES - 1)), units)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_without_repeats(batch, units.min_words) for batch in sliced(batches))
@@ -77,20 +82,21 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     return joined.select("document.doc_id", "text", "repeats").mapInArrow(cut, _RESULT)
 
 
-def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """A batch's units. Those that already lose within the batch get a ``salt`` that spreads them out.
+def _occurrences(stretch: Iterable[pa.RecordBatch], units: Units) -> pa.RecordBatch:
+    """The units of a stretch of texts. Those that already lose within it get a ``salt`` that spreads them out.
 
-    A unit that every document has therefore reaches its task once per batch, not once per document.
+    A unit that every document has therefore reaches its task once per stretch, not once per document.
     """
-    parts, n_rows = [], 0
-    for part in sliced([batch]):
+    found, owners, n_rows = [], [], 0
+    for part in stretch:
         words = split_words(part["text"])
         digest, start, n_words = _units_of(words, units)
         row = words.bounds.searchsorted(start, "right") - 1
-        parts.append([digest.view(np.int64), row + n_rows, start - words.bounds[row], n_words])
+        owners.append(part.select(["rank", *_DOCUMENT]))
+        found.append([digest.view(np.int64), row + n_rows, start - words.bounds[row], n_words])
         n_rows += len(part)
-    digest, row, start, n_words = np.concatenate(parts, axis=1)
-    documents = batch.select(["rank", *_DOCUMENT])
+    digest, row, start, n_words = np.concatenate(found, axis=1)
+    documents = pa.concat_batches(owners)
     keys = documents.to_pandas(types_mapper=pd.ArrowDtype)
     standing = keys.groupby(list(keys), dropna=False).ngroup().to_numpy()
     order = np.flatnonzero(~keys.duplicated().to_numpy()[row])
