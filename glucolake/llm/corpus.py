@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucolake.llm.arrays import run_bounds
@@ -16,6 +16,16 @@ from glucolake.storage.scratch import materialize
 
 # Tasks work on about this much text at a time, which keeps their temporary arrays small and in the cache.
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 4 * SLICE_BYTES
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have this session hand texts to Python a few slices at a time. No result depends on it.
+
+    Spark's default batch holds tens of megabytes of text, in several copies on each side, and neither the
+    executor nor its workers give that memory back.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def whole_text(column: str = "text") -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from glucolake.llm import bpe, mixing, multi_index, quality, toxicity
 from glucolake.llm.chain_crf import ChainModel
+from glucolake.llm.corpus import use_small_batches
 from glucolake.llm.exact_dedup import exact_groups
 from glucolake.llm.jaccard_join import jaccard_classes
 from glucolake.llm.main_text import main_text_of
@@ -34,7 +35,8 @@ QUERY_SPACING = 50
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables, with all the columns that it has."""
+    """One of the corpus tables, with all the columns that it has. This also readies the session for texts."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
