@@ -79,10 +79,10 @@ def build_index(
     A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite component
     or lacks the commonest length. Of rows with one id, that with the least vector counts.
     """
-    vectors = usable_vectors(embeddings)
+    vectors = materialize(usable_vectors(embeddings))
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimension, count = lengths or (2, 0)
-    vectors = materialize(vectors.where(F.size("vector") == dimension))
+    vectors = vectors.where(F.size("vector") == dimension)
     limit = min(max_training_rows, _MAX_NUMBERS // dimension + 1)
     drawn = bounded_sample(vectors, limit, seed, "vec_id").toArrow()
     sample = Vectors.of(drawn.take(mix(drawn["vec_id"].to_numpy()).argsort()), dimension)
@@ -93,7 +93,7 @@ def build_index(
         for batch in batches:
             yield batch.append_column("cell", pa.array(codebooks.cells(Vectors.of(batch, dimension).units)))
 
-    entries = materialize(vectors.mapInArrow(assign, "vec_id bigint, vector array<double>, cell bigint"))
+    entries = materialize(vectors.mapInArrow(assign, _with_columns(vectors, "cell bigint")))
     cell, size = (column.to_numpy() for column in entries.groupBy("cell").count().toArrow().columns)
     cell_sizes = np.bincount(cell, size, len(codebooks.first) * len(codebooks.second)).astype(np.int64)
     needed = _probes_needed(codebooks, entries, sample[:max_trial_queries], k)
@@ -132,8 +132,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int = 5) -> DataFrame:
         return _search_shards(batches, dimension, k)
 
     asking = usable_vectors(queries).where(F.size("vector") == dimension)
-    visits = asking.mapInArrow(route, "vec_id bigint, vector array<double>, shard bigint, cells array<int>")
-    placed = index.entries.mapInArrow(place, "vec_id bigint, vector array<double>, cell bigint, shard bigint")
+    visits = asking.mapInArrow(route, _with_columns(asking, "shard bigint, cells array<int>"))
+    placed = index.entries.mapInArrow(place, _with_columns(index.entries, "shard bigint"))
     both = placed.unionByName(visits, allowMissingColumns=True)
     dealt = both.repartitionById(min(n_entries // shard_size + 1, n_tasks), (F.col("shard") % n_tasks).cast("int"))
     hits = dealt.sortWithinPartitions("shard", F.col("cell").asc_nulls_last(), "vec_id").mapInArrow(rerank, _HITS)
@@ -220,6 +220,10 @@ def _search_shards(batches: Iterator[pa.RecordBatch], dimension: int, k: int) ->
                 yield nearest_entries(Vectors.of(rows, dimension), entries, meetings, k)
 
 
+def _with_columns(rows: DataFrame, added: str) -> str:
+    return ", ".join([*map(" ".join, rows.dtypes), added])
+
+
 def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -42,8 +42,12 @@ class Vectors:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One ``vector`` per ``vec_id``, the least of its finite, non-zero values of ``embedding``."""
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    """One ``vector`` per ``vec_id``, the least of its finite, non-zero values of ``embedding``.
+
+    Single precision stays as it is until it is in a task, which halves what is stored and shuffled.
+    """
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     return rows.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
