@@ -44,6 +44,8 @@ _PURPOSE_WORDS = {
 _PURPOSE_OF = {word: purpose for purpose, words in _PURPOSE_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# Eight digits are already beyond Unicode, and Python refuses to read a number of some thousand.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,7 +82,7 @@ def parse_page(html: str) -> Page:
     """Read any text as a browser would, roughly: unclosed and stray tags are tolerated, at any depth."""
     parser = _BlockParser()
     # The ending closes a comment or tag that was cut off, which would otherwise be taken for text.
-    parser.feed(html.removeprefix("\ufeff") + "<!--'\"-->")
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")) + "<!--'\"-->")
     parser.close()
     parser.end_block()
     _inherit(parser.page)
@@ -174,7 +176,7 @@ class _BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
-        elif tag not in _UNSHOWN_TAGS and self._open and self._open[-1][0] in _BLOCK_TAGS and self._box.tag != "p":
+        elif tag not in _UNSHOWN_TAGS and self._open and self._open[-1][0] in _BLOCK_TAGS:
             return
         closed = None
         while self._n_open[tag] and closed != tag:

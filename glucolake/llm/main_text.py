@@ -51,7 +51,7 @@ def fit_extractor(
 ) -> ChainModel:
     """Learn from a sample of at most ``max_chains`` labelled pages, or stretches of 128 blocks of long ones.
 
-    Pages are parsed on the executors; only the features of the sample reach the driver. A null
+    Pages are parsed on the executors; only the features of the sample are collected. A null
     ``main_text`` says that the page has no article. Without any example the model extracts nothing.
     """
 

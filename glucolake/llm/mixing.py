@@ -2,7 +2,7 @@
 
 Water-filling shares a budget of words by weight: a source whose share exceeds ``max_epochs`` passes
 over its text is clamped there, and the excess is shared among the others until none is above. Each
-source then gives its whole passes and a seeded part of one more. Only sums reach the driver, so there
+source then gives its whole passes and a seeded part of one more. Only sums are collected, so there
 may be any number of sources.
 """
 

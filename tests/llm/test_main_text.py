@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from glucolake.llm import main_text, queries
-from glucolake.llm.html_blocks import parse_page
+from glucolake.llm.html_blocks import block_features, parse_page
 from tests.llm.support import by_id, prose, rows, with_clashes
 
 
@@ -22,14 +22,25 @@ from tests.llm.support import by_id, prose, rows, with_clashes
         ("<![bogus[x]]><?php y ?><P>1 < 2</P>", ["1 < 2"]),
         ('<p>a<a href="cut', ["a"]),
         ("<p>a<!-- cut", ["a"]),
+        ("<b><p>a</b>b</p>", ["ab"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_blocks(page, blocks):
     assert [block.text for block in parse_page(page).blocks] == blocks
 
 
+def test_any_tag_soup_gives_features_for_each_of_its_blocks():
+    random, tags = Random(1), "a b p li td tr div h1 main article nav form title script html body br hr svg".split()
+    pieces = [shape.format(tag) for tag in tags for shape in ("<{}>", "</{}>", "<{}/>", "<{} class='ad' hidden")]
+    pieces += ["text "] * 20 + ["<", ">", "&", "&#", "&#x", "<!", "<![", "<?", "<!--", "-->", '"', "\0"]
+    for _ in range(3000):
+        page = parse_page("".join(random.choices(pieces, k=random.randrange(40))))
+        assert len(block_features(page)) == len(page.blocks)
+
+
 def unnamed_page(seed: int) -> tuple[str, str]:
     """A page whose markup names nothing, with its main text."""
     random = Random(seed)
