@@ -33,8 +33,8 @@ def apply_files(files: DataFrame, history: str, add_rows: AddRows) -> DataFrame:
     return split
 
 
-def apply_new_files(files: DataFrame, history: str, add_rows: AddRows) -> None:
-    """:func:`apply_files` for the landings that the ledger lacks. The texts of the others are not parsed."""
+def apply_new_files(files: DataFrame, history: str, add_rows: AddRows) -> bool:
+    """:func:`apply_files` for the landings that the ledger lacks; false, and nothing is written, if there are none."""
     ledger = VersionedTable(files.sparkSession, f"{history}/_landings")
     landing = F.struct(*FILE_KEY, F.xxhash64("file_path").alias("path_hash"), "landed_at").alias("landing")
     if ledger.head():
@@ -42,6 +42,9 @@ def apply_new_files(files: DataFrame, history: str, add_rows: AddRows) -> None:
         new = materialize(landed.join(ledger.read(), "landing", "left_anti"))
         # A table of files that grows over time is read only from its first new landing on.
         since = new.agg(F.min("landing.landed_at").cast("string")).first()[0]
+        if since is None:
+            return False
         recent = files.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
         files = recent.select("*", landing).join(broadcast_if_small(new), "landing", "left_semi").drop("landing")
     ledger.add(apply_files(files, history, add_rows).select(landing))
+    return True

@@ -21,6 +21,7 @@ from glucolake.plans.merge import Merge, merge_files
 from glucolake.plans.report import build_report, publish, read_data_set
 from glucolake.settings import DEFAULT_RULES, GLOBAL, Rules
 from glucolake.sources.folders import read_export_files
+from glucolake.sources.tables import SCHEMAS
 
 
 def refresh_and_report(
@@ -41,7 +42,9 @@ def refresh_and_report(
     files = read_export_files(spark, exports, subject_id)
     if history_table(spark, history).head() is None and files.where(export_files.is_input()).isEmpty():
         raise NoInputError(f"there is no export file in {exports} and no history at {history}")
-    apply_new_files(files, history, append_exports)
+    if not apply_new_files(files, history, append_exports):
+        # Rows that other jobs have added since the last refresh still need their places.
+        append_exports(spark.createDataFrame([], SCHEMAS["export_rows"]), history)
     build_report(spark, history, report, rules, formats)
     return read_data_set(spark, report, "monthly_summary")
 

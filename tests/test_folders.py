@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from glucolake.errors import JobError, NoInputError
 from glucolake.operators import exports
 from glucolake.plans import merge
-from glucolake.plans.history import history_table, read_history
+from glucolake.plans.history import accumulate_exports, history_table, read_history
 from glucolake.plans.landings import refused_table
 from glucolake.plans.merged_text import load_merged_text
 from glucolake.plans.refresh import refresh_and_report
 from glucolake.sources import folders
 from glucolake.sources.large_exports import read_large_exports
 from glucolake.streaming.ingest import ingest_folder
-from tests.support import export_text, reading_line, stored_rows, table, tuples, write_files
+from tests.support import export_text, reading_line, record, stored_rows, table, tuples, write_files
 
 # The error page, the cut-off download and the bytes that are not UTF-8 are made up for the test.
 ERROR_PAGE = "<html>try again</html>"
@@ -79,11 +79,16 @@ def test_a_refresh_reads_only_new_files_and_rewrites_only_their_subjects(spark,
 
     write_files(tmp_path / "landed", {"2/exports/b.csv": one_reading("07:00")})
     summary = refresh_and_report(*arguments).where("month = 'GLOBAL'")
-    assert n_split == [2, 0, 1] and tuples(summary, "subject_id", "n_readings") == [(1, 1), (2, 2)]
+    assert n_split == [2, 1] and tuples(summary, "subject_id", "n_readings") == [(1, 1), (2, 2)]
     rows = [(1, 0, "08:00:00"), (2, 0, "07:00:00"), (2, 1, "08:00:00")]
     assert tuples(stored.read(), "subject_id", "idx", "time_text") == rows
     assert tuples(stored.read(after=first.version), "subject_id", "idx", "time_text") == rows[1:]
 
+    accumulate_exports(table(spark, "export_rows", [record("2026/01/05 06:00:00", 100)]), arguments[2])
+    refresh_and_report(*arguments)
+    renumbered = [(1, 0, "06:00:00"), (1, 1, "08:00:00"), *rows[1:]]
+    assert tuples(stored.read(), "subject_id", "idx", "time_text") == renumbered
+
 
 @pytest.mark.parametrize("block_bytes", [7, 200, 1 << 20])
 def test_a_file_cut_into_blocks_has_the_records_of_the_whole(spark, tmp_path, awkward_dir, block_bytes):
