@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glucolake.llm.arrays import bytes_of, lowest_connected, mix, ragged, run_bounds, sum_runs, whole_groups
+from glucolake.llm.corpus import fair_share
 from glucolake.llm.shingles import Shingles
 from glucolake.operators.relational import lookup_join
 from glucolake.storage.scratch import materialize
@@ -37,13 +38,14 @@ class PathSearch:
     """A pair with a similarity of ``threshold`` is found with at least the probability ``target_recall``.
 
     That is the worst case, in which everything the pair shares is common to many other sets. A pair
-    with text of its own is missed only if all of some seventeen runs fail at their first token.
+    with text of its own is missed only if all of some seventeen runs fail at their first token. One task
+    takes a bucket of up to its fair share of all entries, within the bounds of ``task_sets``.
     """
 
     threshold: float = 0.8
     target_recall: float = 0.99
     brute_force_sets: int = 64
-    task_sets: int = 2048
+    task_sets: tuple[int, int] = (512, 50_000)
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -92,11 +94,12 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
 
 def _follow(entries: DataFrame, sketches: DataFrame, search: PathSearch, max_depth: int) -> DataFrame:
     """The groups below the buckets (``node``, ``id``). Sets that need deeper paths get a null ``leader``."""
-    found, fitting, depth = [], [], 1
+    found, fitting, depth, task_sets = [], [], 1, None
     while True:
         sizes = entries.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
         counted = materialize(lookup_join(entries, sizes.where("size > 1"), ["node"], "inner"))
-        fits = F.col("size") <= search.task_sets
+        task_sets = task_sets or fair_share(counted, *search.task_sets)
+        fits = F.col("size") <= task_sets
         fitting.append(counted.where(fits).select("node", "id", F.lit(depth).alias("depth")))
         large = counted.where(~fits)
         if large.isEmpty():

@@ -64,6 +64,12 @@ def per_text(work: Callable[[pa.Array], pa.Array], result_type: str, column: str
     return on_texts(whole_text(column))
 
 
+def fair_share(rows: DataFrame, least: int, most: int) -> int:
+    """The rows that one task gets when they are shuffled evenly, held within two bounds."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(rows.count() // n_tasks, least), most)
+
+
 def bounded_sample(rows: DataFrame, limit: int, seed: int, *keys: Column | str) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of ``keys``; all rows if there are no more than that.
 

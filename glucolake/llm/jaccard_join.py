@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 
 from glucolake.llm.arrays import lowest_connected, rows_of, run_bounds, whole_groups
 from glucolake.llm.chosen_path import PathSearch, candidate_groups
-from glucolake.llm.corpus import keep_one_per_group, row_key, sliced, whole_text
+from glucolake.llm.corpus import fair_share, keep_one_per_group, row_key, sliced, whole_text
 from glucolake.llm.shingles import shingles_of
 from glucolake.operators.components import connected_components
 from glucolake.operators.relational import broadcast_if_small, keep_first, lookup_join
 from glucolake.storage.scratch import materialize
 
-# A block holds about this many sets. Long texts count as one set per SHINGLES_PER_SET shingles.
-BLOCK_SETS = 256
+# A block holds about a task's fair share of the grouped sets, within these bounds.
+BLOCK_SETS = (100, 500)
+# Towards that, a long text counts as one set per so many shingles.
 SHINGLES_PER_SET = 2000
 
 
-def jaccard_classes(
-    docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = 5, block_sets: int = BLOCK_SETS
-) -> DataFrame:
+def jaccard_classes(docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = 5) -> DataFrame:
     """For every row: ``doc_id``, ``class_id`` and ``n_links``.
 
     Two rows are linked if their sets of shingles (words in lower case, split at white space) have an
@@ -41,16 +40,16 @@ def jaccard_classes(
     has a null ``class_id``. Counting the links of n different texts that are all alike takes n²
     comparisons, spread over tiles; any number of exact copies costs nothing extra.
     """
-    return _classes(docs, search, shingle_words, block_sets).select("row.doc_id", "class_id", "n_links")
+    return _classes(docs, search, shingle_words).select("row.doc_id", "class_id", "n_links")
 
 
 def drop_near_copies(docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = 5) -> DataFrame:
     """One row of each class of :func:`jaccard_classes`, that with the smallest id, with all its columns."""
-    linked = _classes(docs, search, shingle_words, BLOCK_SETS).where("n_links > 0")
+    linked = _classes(docs, search, shingle_words).where("n_links > 0")
     return keep_one_per_group(docs, linked.withColumn("kept", F.col("row.doc_id").eqNullSafe(F.col("class_id"))))
 
 
-def _classes(docs: DataFrame, search: PathSearch, shingle_words: int, block_sets: int) -> DataFrame:
+def _classes(docs: DataFrame, search: PathSearch, shingle_words: int) -> DataFrame:
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
     rows = materialize(_sketched(texts, search, shingle_words))
     carried = F.struct(F.col("row.doc_id").isNull(), "row", "n_shingles", "roots", "sketch")
@@ -59,7 +58,7 @@ def _classes(docs: DataFrame, search: PathSearch, shingle_words: int, block_sets
     sets = materialize(folded.select(F.monotonically_increasing_id().alias("id"), *columns))
 
     groups = materialize(candidate_groups(sets, search))
-    tiles = _tiles(texts, groups, materialize(_blocks(sets, groups, block_sets)))
+    tiles = _tiles(texts, groups, materialize(_blocks(sets, groups)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole_tiles in whole_groups(sliced(batches), "low", "high"):
@@ -104,20 +103,23 @@ def _sketched(texts: DataFrame, search: PathSearch, shingle_words: int) -> DataF
     return texts.mapInArrow(sketch, f"{row}, digest binary, n_shingles bigint, roots array<bigint>, sketch binary")
 
 
-def _blocks(sets: DataFrame, groups: DataFrame, block_sets: int) -> DataFrame:
-    """Each grouped set's one ``block``: sets with the same lowest leader, dealt out evenly if they are many."""
+def _blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each grouped set's ``home``, its lowest leader, and the ``block`` that it gets among the home's ``n_blocks``."""
     homes = groups.groupBy("id").agg(F.min("leader").alias("home")).join(sets, "id")
     load = F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1)))
-    shares = homes.groupBy("home").agg(F.ceil(load / block_sets).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
-    return lookup_join(homes, shares, ["home"], "inner").select("id", "row", "copies", block.alias("block"))
+    shares = homes.groupBy("home").agg(F.ceil(load / fair_share(groups, *BLOCK_SETS)).alias("n_blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
+    return lookup_join(homes, shares, ["home"], "inner").select("id", "row", "copies", "home", "n_blocks", block)
 
 
 def _tiles(texts: DataFrame, groups: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Send each text to the tile (``low``, ``high``) of its own block and each block in which it has a mate."""
-    reached = groups.join(blocks, "id").select("leader", F.col("block").alias("other")).distinct()
-    visits = lookup_join(groups, reached, ["leader"], "inner").select("id", "other").distinct()
-    wanted = keep_first(texts.join(broadcast_if_small(blocks), "row").drop("row"), ["id"], ["block"])
+    """Send each text to the tiles (``low``, ``high``) that pair its own block with those of its mates' homes."""
+    reached = groups.join(blocks, "id").select("leader", "home", "n_blocks").distinct()
+    homes = lookup_join(groups, reached, ["leader"], "inner").select("id", "home", "n_blocks").distinct()
+    numbered = homes.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    visits = numbered.select("id", F.xxhash64("home", "number").alias("other"))
+    fetched = texts.join(broadcast_if_small(blocks.select("id", "row", "copies", "block")), "row")
+    wanted = keep_first(fetched.drop("row"), ["id"], ["block"])
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     visiting = wanted.join(visits, "id").select(*tile, "id", "block", "copies", "text")
     return visiting.repartition("low", "high").sortWithinPartitions("low", "high", "id")

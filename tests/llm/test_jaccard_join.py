@@ -43,12 +43,13 @@ def test_the_sample_corpus(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("search", "block_sets"),
-    [(PathSearch(), 256), (PathSearch(brute_force_sets=6, task_sets=20), 16)],
+    [(PathSearch(), (500, 500)), (PathSearch(brute_force_sets=6, task_sets=(20, 20)), (16, 16))],
     ids=["in tasks", "by shuffles and tiles"],
 )
-def test_dense_groups_boilerplate_chains_and_borderline_pairs(spark, search, block_sets):
+def test_dense_groups_boilerplate_chains_and_borderline_pairs(spark, monkeypatch, search, block_sets):
+    monkeypatch.setattr("glucolake.llm.jaccard_join.BLOCK_SETS", block_sets)
     texts = hard_corpus()
-    found = jaccard_classes(documents(spark, texts), search, block_sets=block_sets)
+    found = jaccard_classes(documents(spark, texts), search)
     assert tuples(found) == all_pairs(dict(enumerate(texts)))
 
 
