@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
             yield label_components(pd.concat(frames))
 
     n_tasks = math.ceil(n_edges / max_task_edges) if n_edges else 1
-    labels = graph.repartition(n_tasks, "scope").mapInPandas(finish, "scope bigint, node bigint, component bigint")
+    by_scope = graph.repartition(n_tasks, "scope") if n_tasks > 1 else graph.coalesce(1)
+    labels = by_scope.mapInPandas(finish, "scope bigint, node bigint, component bigint")
     for merge in reversed(merges):
         labels = _renamed(merge, "component", labels)
     return materialize(labels)
