@@ -77,7 +77,7 @@ class PathSearch:
 def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
     """Groups (``leader``, ``id``) such that similar sets share one, from rows of ``id``, ``roots`` and ``sketch``.
 
-    A group lists its members, the leader included, and never its pairs.
+    A group lists its members, the leader included, and never its pairs. Rows may repeat.
     """
     groups, n_done = [], 0
     for depth in _DEPTHS:
@@ -89,7 +89,7 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
         if unfinished.isEmpty():
             break
         sets, n_done = materialize(sets.join(unfinished, "id", "left_semi")), n_runs
-    return reduce(DataFrame.union, groups).distinct()
+    return reduce(DataFrame.union, groups)
 
 
 def _follow(entries: DataFrame, sketches: DataFrame, search: PathSearch, max_depth: int) -> DataFrame:
@@ -104,14 +104,18 @@ def _follow(entries: DataFrame, sketches: DataFrame, search: PathSearch, max_dep
         large = counted.where(~fits)
         if large.isEmpty():
             break
-        large = materialize(lookup_join(large, _densities(large, sketches), ["node"], "inner").join(sketches, "id"))
-        dense = F.col("density") >= search.least_agreement
+        densities = materialize(_densities(large, sketches))
+        is_whole = (F.col("density") >= search.least_agreement) | F.lit(depth == _DEPTHS[-1])
+        whole, divisible = densities.where(is_whole), densities.where(~is_whole)
+        found.append(lookup_join(large, whole, ["node"], "left_semi").select("leader", "id"))
+        if divisible.isEmpty():
+            break
+        going_on = lookup_join(large, divisible, ["node"], "left_semi")
         if depth == max_depth:
-            found.append(large.select(F.when(dense | F.lit(depth == _DEPTHS[-1]), F.col("leader")), "id"))
+            found.append(going_on.select(F.lit(None).alias("leader"), "id"))
             break
-        found.append(large.where(dense).select("leader", "id"))
         n_splits = min(_SPLITS_PER_SHUFFLE, max_depth - depth)
-        entries, depth = _descend(large.where(~dense), search, n_splits), depth + n_splits
+        entries, depth = _descend(going_on.join(sketches, "id"), search, n_splits), depth + n_splits
 
     def recurse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_recurse(table, search, max_depth) for table in whole_groups(batches, "node"))

@@ -23,7 +23,7 @@ from glucolake.operators.relational import broadcast_if_small, keep_first, looku
 from glucolake.storage.scratch import materialize
 
 # A block holds about a task's fair share of the grouped sets, within these bounds.
-BLOCK_SETS = (100, 500)
+BLOCK_SETS = (128, 512)
 # Towards that, a long text counts as one set per so many shingles.
 SHINGLES_PER_SET = 2000
 
@@ -57,8 +57,7 @@ def _classes(docs: DataFrame, search: PathSearch, shingle_words: int) -> DataFra
     columns = "digest", "copies", "first.row", "first.n_shingles", "first.roots", "first.sketch"
     sets = materialize(folded.select(F.monotonically_increasing_id().alias("id"), *columns))
 
-    groups = materialize(candidate_groups(sets, search))
-    tiles = _tiles(texts, groups, materialize(_blocks(sets, groups)))
+    tiles = _tiles(texts, materialize(_blocks(sets, candidate_groups(sets, search))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole_tiles in whole_groups(sliced(batches), "low", "high"):
@@ -104,17 +103,20 @@ def _sketched(texts: DataFrame, search: PathSearch, shingle_words: int) -> DataF
 
 
 def _blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each grouped set's ``home``, its lowest leader, and the ``block`` that it gets among the home's ``n_blocks``."""
-    homes = groups.groupBy("id").agg(F.min("leader").alias("home")).join(sets, "id")
+    """Each grouped set's ``leaders``, one per path at most. The lowest is its ``home``, where it gets one ``block``."""
+    leaders = groups.groupBy("id").agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("home"))
+    homes = leaders.join(sets.select("id", "row", "copies", "n_shingles"), "id")
+    block_sets = fair_share(leaders, *BLOCK_SETS)
     load = F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1)))
-    shares = homes.groupBy("home").agg(F.ceil(load / fair_share(groups, *BLOCK_SETS)).alias("n_blocks"))
+    shares = homes.groupBy("home").agg(F.ceil(load / block_sets).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
-    return lookup_join(homes, shares, ["home"], "inner").select("id", "row", "copies", "home", "n_blocks", block)
+    return lookup_join(homes, shares, ["home"], "inner").select("*", block)
 
 
-def _tiles(texts: DataFrame, groups: DataFrame, blocks: DataFrame) -> DataFrame:
+def _tiles(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Send each text to the tiles (``low``, ``high``) that pair its own block with those of its mates' homes."""
-    reached = groups.join(blocks, "id").select("leader", "home", "n_blocks").distinct()
+    leader = F.explode("leaders").alias("leader")
+    groups, reached = blocks.select(leader, "id"), blocks.select(leader, "home", "n_blocks").distinct()
     homes = lookup_join(groups, reached, ["leader"], "inner").select("id", "home", "n_blocks").distinct()
     numbered = homes.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     visits = numbered.select("id", F.xxhash64("home", "number").alias("other"))
