@@ -2,7 +2,8 @@
 
 Operators read ``doc_id`` and ``text`` (or the columns that they name) and ignore all others. Those that
 remove or repeat rows return every input column unchanged, whatever it is called. A null text counts as
-empty. Intermediate results are tables below ``spark.checkpoint.dir``, so a job survives lost executors.
+empty, a text of any length is read whole, and an empty table gives an empty result. Intermediate results
+are tables below ``spark.checkpoint.dir``, so a job survives lost executors.
 """
 
 import sys

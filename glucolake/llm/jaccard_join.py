@@ -3,6 +3,7 @@
 Copies are folded into one set first. The chosen-path search then proposes groups of sets, and only
 their texts are read again and compared exactly. That happens in tiles of two bounded blocks each. A
 pair meets in one tile at most, so a tile reports counts and components, and links are never listed.
+The close variants of one much-copied text are proven to be all linked, and never meet each other.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucolake.llm.arrays import lowest_connected, rows_of, run_bounds, whole_groups
@@ -26,6 +27,8 @@ from glucolake.storage.scratch import materialize
 BLOCK_SETS = (128, 512)
 # Towards that, a long text counts as one set per so many shingles.
 SHINGLES_PER_SET = 2000
+# Up to so many blocks, comparing a home's sets is cheaper than looking for a clique among them first.
+_FEW_BLOCKS = 4
 
 
 def jaccard_classes(docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = 5) -> DataFrame:
@@ -37,8 +40,8 @@ def jaccard_classes(docs: DataFrame, search: PathSearch = PathSearch(), shingle_
 
     A text shorter than a shingle is one shingle, so it is linked only to its copies; null and blank texts
     are copies of the empty one. Rows that repeat an id are separate documents. A class without any id
-    has a null ``class_id``. Counting the links of n different texts that are all alike takes n²
-    comparisons, spread over tiles; any number of exact copies costs nothing extra.
+    has a null ``class_id``. Exact copies and close variants of one text cost linear work, however many
+    there are. Only n texts that are all near the threshold of each other need n² comparisons, in tiles.
     """
     return _classes(docs, search, shingle_words).select("row.doc_id", "class_id", "n_links")
 
@@ -57,13 +60,22 @@ def _classes(docs: DataFrame, search: PathSearch, shingle_words: int) -> DataFra
     columns = "digest", "copies", "first.row", "first.n_shingles", "first.roots", "first.sketch"
     sets = materialize(folded.select(F.monotonically_increasing_id().alias("id"), *columns))
 
-    tiles = _tiles(texts, materialize(_blocks(sets, candidate_groups(sets, search))))
+    grouped = candidate_groups(sets, search).groupBy("id").agg(F.collect_set("leader").alias("leaders"))
+    members = grouped.join(sets.select("id", "row", "copies", "n_shingles"), "id")
+    block_sets = fair_share(grouped, *BLOCK_SETS)
+    blocks = _blocks(members.withColumn("home", F.array_min("leaders")), block_sets)
+    if not (crowded := blocks.where(F.col("n_blocks") > _FEW_BLOCKS)).isEmpty():
+        cliques = _cliques(_with_texts(crowded, texts), search.threshold, shingle_words)
+        home = F.coalesce("clique", "home").alias("home")
+        blocks = _blocks(blocks.join(cliques, "id", "left").select(*members.columns, home), block_sets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole_tiles in whole_groups(sliced(batches), "low", "high"):
             yield _compare(whole_tiles, search.threshold, shingle_words)
 
-    linked = _components(tiles.mapInArrow(compare, "id bigint, root bigint, n_links bigint"))
+    compared = _tiles(texts, blocks).mapInArrow(compare, "id bigint, root bigint, n_links bigint")
+    proven = blocks.where(_is_clique()).select("id", "home_root", F.col("home_copies") - F.col("copies"))
+    linked = _components(compared.union(proven))
     shared = sets.join(linked, "id", "left").where((F.col("copies") > 1) | F.col("group").isNotNull())
     shared = materialize(
         shared.select(
@@ -102,28 +114,50 @@ def _sketched(texts: DataFrame, search: PathSearch, shingle_words: int) -> DataF
     return texts.mapInArrow(sketch, f"{row}, digest binary, n_shingles bigint, roots array<bigint>, sketch binary")
 
 
-def _blocks(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each grouped set's ``leaders``, one per path at most. The lowest is its ``home``, where it gets one ``block``."""
-    leaders = groups.groupBy("id").agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("home"))
-    homes = leaders.join(sets.select("id", "row", "copies", "n_shingles"), "id")
-    block_sets = fair_share(leaders, *BLOCK_SETS)
+def _blocks(members: DataFrame, block_sets: int) -> DataFrame:
+    """Deal the sets of each ``home`` into ``n_blocks``. A set's home is the lowest of its leaders, or its clique."""
     load = F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1)))
-    shares = homes.groupBy("home").agg(F.ceil(load / block_sets).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
-    return lookup_join(homes, shares, ["home"], "inner").select("*", block)
+    totals = F.sum("copies").alias("home_copies"), F.min("id").alias("home_root")
+    homes = members.groupBy("home").agg(F.ceil(load / block_sets).alias("n_blocks"), *totals)
+    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
+    return materialize(lookup_join(members, homes, ["home"], "inner").withColumn("block", block))
+
+
+def _cliques(crowded: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The sets within half the allowed distance of their block's majority set, which names their ``clique``.
+
+    Jaccard distance obeys the triangle inequality, so any two sets that close to one centre are linked.
+    The blocks of a home are random samples of it, and so they nearly always arrive at the same centre.
+    """
+
+    def close_to_centre(block: pa.Table) -> pa.Table:
+        centre, similarity = shingles_of(block["text"], shingle_words).around_majority()
+        ids = block["id"].filter(similarity > (1 + threshold) / 2 + 1e-9)
+        return pa.table({"id": ids, "clique": np.full(len(ids), ~(centre >> 1), np.int64)})
+
+    return materialize(crowded.groupBy("block").applyInArrow(close_to_centre, "id bigint, clique bigint"))
+
+
+def _is_clique() -> Column:
+    """Cliques have negative names, which no leader has."""
+    return F.col("home") < 0
+
+
+def _with_texts(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    fetched = texts.join(broadcast_if_small(blocks.select("id", "row", "copies", "block")), "row")
+    return keep_first(fetched.drop("row"), ["id"], ["block"])
 
 
 def _tiles(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Send each text to the tiles (``low``, ``high``) that pair its own block with those of its mates' homes."""
-    leader = F.explode("leaders").alias("leader")
-    groups, reached = blocks.select(leader, "id"), blocks.select(leader, "home", "n_blocks").distinct()
-    homes = lookup_join(groups, reached, ["leader"], "inner").select("id", "home", "n_blocks").distinct()
+    groups = blocks.withColumn("leader", F.explode("leaders"))
+    reached = groups.select("leader", "home", "n_blocks").distinct()
+    mates = lookup_join(groups.select("leader", "id", F.col("home").alias("own")), reached, ["leader"], "inner")
+    homes = mates.where(~_is_clique() | (F.col("home") != F.col("own"))).select("id", "home", "n_blocks").distinct()
     numbered = homes.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     visits = numbered.select("id", F.xxhash64("home", "number").alias("other"))
-    fetched = texts.join(broadcast_if_small(blocks.select("id", "row", "copies", "block")), "row")
-    wanted = keep_first(fetched.drop("row"), ["id"], ["block"])
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    visiting = wanted.join(visits, "id").select(*tile, "id", "block", "copies", "text")
+    visiting = _with_texts(blocks, texts).join(visits, "id").select(*tile, "id", "block", "copies", "text")
     return visiting.repartition("low", "high").sortWithinPartitions("low", "high", "id")
 
 

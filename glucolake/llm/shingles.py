@@ -33,11 +33,7 @@ class Shingles:
 
     def overlaps(self, first: int, beyond: int) -> np.ndarray:
         """How many distinct shingles each two texts of a range share; the diagonal has the sizes of the sets."""
-        count, hashes = beyond - first, self.hashes[self.bounds[first] : self.bounds[beyond]]
-        order = hashes.argsort()
-        holder = ragged(np.diff(self.bounds[first : beyond + 1]))[0][order]
-        holdings = np.sort(ragged(np.diff(run_bounds(hashes[order])))[0] * count + holder)
-        shingle, holder = np.divmod(holdings[run_bounds(holdings)[:-1]], count)
+        count, (_, shingle, holder) = beyond - first, self._holdings(first, beyond)
         n_holders = np.bincount(shingle)
         common = n_holders[shingle] > _FEW_HOLDERS
 
@@ -58,6 +54,21 @@ class Shingles:
         np.fill_diagonal(shared, np.bincount(holder))
         return shared
 
+    def around_majority(self) -> tuple[int, np.ndarray]:
+        """A digest of the set of shingles that most texts have, and each text's Jaccard similarity to that set."""
+        count = len(self.bounds) - 1
+        distinct, shingle, holder = self._holdings(0, count)
+        usual = 2 * np.bincount(shingle) > count
+        shared = np.bincount(holder, usual[shingle])
+        return int(distinct[usual].sum()), shared / (np.bincount(holder) + usual.sum() - shared)
+
+    def _holdings(self, first: int, beyond: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingles of a range of texts, and the sorted pairs of shingle number and text number."""
+        count, hashes = beyond - first, self.hashes[self.bounds[first] : self.bounds[beyond]]
+        distinct, shingle = np.unique(hashes, return_inverse=True)
+        holdings = np.sort(shingle * count + ragged(np.diff(self.bounds[first : beyond + 1]))[0])
+        return distinct, *np.divmod(holdings[run_bounds(holdings)[:-1]], count)
+
 
 def shingles_of(texts: pa.Array | pa.ChunkedArray, width: int) -> Shingles:
     """Every ``width`` consecutive words, in lower case. A shorter text, even an empty one, is one shingle."""

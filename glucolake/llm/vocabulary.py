@@ -18,8 +18,9 @@ from glucolake.llm.arrays import bounds_of, list_array
 
 # How the byte-level pre-tokenizer splits a text before any merge.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# tiktoken is several times faster than tokenizers and gives the same ids, but not in linear time on one long word.
-_MAX_QUICK_BYTES = 8192
+# tiktoken is several times faster than tokenizers and gives the same ids, but its pattern matcher runs out of
+# stack on a million blanks in a row.
+_MAX_QUICK_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,9 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from glucolake.llm import queries
+from glucolake.llm import jaccard_join, queries
 from glucolake.llm.chosen_path import PathSearch
 from glucolake.llm.jaccard_join import drop_near_copies, jaccard_classes
 from tests.llm.support import documents, prose, rows, with_clashes, words
@@ -47,12 +48,25 @@ def test_the_sample_corpus(spark, sample_dir):
     ids=["in tasks", "by shuffles and tiles"],
 )
 def test_dense_groups_boilerplate_chains_and_borderline_pairs(spark, monkeypatch, search, block_sets):
-    monkeypatch.setattr("glucolake.llm.jaccard_join.BLOCK_SETS", block_sets)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
     texts = hard_corpus()
     found = jaccard_classes(documents(spark, texts), search)
     assert tuples(found) == all_pairs(dict(enumerate(texts)))
 
 
+def test_thirty_thousand_close_variants_are_counted_without_meeting(spark, monkeypatch):
+    tiles, n_sent = jaccard_join._tiles, []
+
+    def counted_tiles(texts, blocks):
+        n_sent.append(tiles(texts, blocks).count())
+        return tiles(texts, blocks)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    text = F.concat_ws(" ", F.lit(prose(70, 1)), "id", F.lit(prose(70, 2))).alias("text")
+    found = jaccard_classes(spark.range(30_000).select(F.col("id").alias("doc_id"), text))
+    assert tuples(found.groupBy("class_id", "n_links").count()) == [(0, 29_999, 30_000)] and n_sent == [0]
+
+
 def test_more_runs_are_made_for_deeper_paths_and_higher_recall():
     search = PathSearch()
     assert 0.2 ** search.runs_for(1) <= 0.005 < 0.2 ** (search.runs_for(1) - 1)
