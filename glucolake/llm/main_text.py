@@ -83,7 +83,7 @@ def labelled_by_markup(pages: DataFrame, max_pages: int = 500, seed: int = 0) ->
         return pa.array(map(_declared_article, htmls.to_pylist()), pa.string())
 
     sample = bounded_sample(pages.select("page_id", whole_text("html").alias("html")), max_pages, seed, "page_id")
-    labelled = sample.select("html", per_text(declared, "string", "html").alias("main_text"))
+    labelled = materialize(sample).select("html", per_text(declared, "string", "html").alias("main_text"))
     return materialize(labelled).where(F.col("main_text") != "")
 
 
