@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -69,3 +71,13 @@ class Location:
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporarily(self) -> Iterator[str]:
+        """Create this folder, which must be new, and remove it again after the block."""
+        self.create_temporary()
+        try:
+            yield self.uri
+        finally:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ OUTPUT_SETTING = "spark.glucolake.output.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,4 +61,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache the copy survives lost executors, and unlike a checkpoint it is columnar and of
     known size, so later steps read only the columns they need and are planned on true statistics.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+    folder = _step_folder.get()
+    return write_and_read(rows, f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread materializes in the block when it ends, for a step that stores its own result."""
+    with Location(spark, scratch_path(spark, "step")).temporarily() as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from glucolake.storage.scratch import short_lived_tables
+
 
 def start(
     stream: DataFrame,
@@ -18,11 +20,17 @@ def start(
     """Run ``apply_batch`` on each batch, keeping the stream's progress in the folder ``checkpoint``.
 
     The query handles what has arrived and ends, or with ``every`` (like ``"5 minutes"``) keeps going.
+    A batch's intermediate tables go with it, so scratch space does not grow over time.
     """
+
+    def apply_and_free(batch: DataFrame, _: int) -> None:
+        with short_lived_tables(batch.sparkSession):
+            apply_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(apply_and_free)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -37,7 +37,7 @@ def test_random_texts_are_parsed_like_the_csv_module(spark):
     files = table(spark, "export_files", [{"file_path": "a.csv", "file_text": text} for text in texts])
     expected = [parse_line_by_line(text) for text in texts]
 
-    described = tuples(exports.describe(files), "file_id", "preamble", "header", "n_rows")
+    described = tuples(exports.split_files(files), "file_id", "preamble", "header", "n_rows")
     assert described == [(n, above, header, len(rows)) for n, (above, header, rows) in enumerate(expected)]
     records = tuples(exports.records(files), "file_id", "record_no", "cells")
     assert records == [(n, place, cells) for n, (_, _, rows) in enumerate(expected) for place, cells in enumerate(rows)]

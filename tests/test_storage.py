@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glucolake.errors import ConcurrentWriteError, JobError, NoInputError, SchemaMismatchError
 from glucolake.storage import scratch, versioned
+from glucolake.storage.filesystem import Location
 from glucolake.storage.versioned import VersionedFolder, VersionedTable
 from tests.support import final_plan, plan_metrics, tuples
 
@@ -121,3 +122,11 @@ def test_an_update_reads_its_own_buckets_and_shuffles_no_other_stored_rows(spark
     assert max(plan_metrics(touched, "shuffleRecordsWritten")) == n_owners
     assert table.head().n_buckets == 4
     assert "_bucket" in final_plan(touched).split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_step_frees_its_own_tables_and_no_others(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.short_lived_tables(spark):
+        within = scratch.materialize(before)
+    after = scratch.materialize(before)
+    assert [Location(spark, rows.inputFiles()[0]).exists() for rows in (before, within, after)] == [True, False, True]
