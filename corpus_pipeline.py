@@ -15,7 +15,7 @@ from glucolake.llm.bpe import encode_documents
 from glucolake.llm.exact_dedup import drop_exact_copies
 from glucolake.llm.jaccard_join import drop_near_copies
 from glucolake.llm.toxicity import drop_toxic
-from glucolake.storage.scratch import materialize
+from glucolake.storage.scratch import scratch_path, short_lived_tables, write_and_read
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with short_lived_tables(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
