@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from random import Random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +43,3 @@ def rows(frame: DataFrame) -> list[dict]:
 
 def by_id(frame: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows(frame)}
-
-
-def sql_over(table: str, path: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{path}/{table}.parquet").create_view(table)
-        return pa.table(connection.sql(sql))

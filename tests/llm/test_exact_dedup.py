@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 
 from glucolake.llm import exact_dedup, queries, queries_sql
-from tests.llm.support import documents, prose, rows, sql_over, with_clashes
-from tests.support import assert_same_rows, settings, tuples
+from tests.llm.support import documents, prose, rows, with_clashes
+from tests.support import assert_same_rows, settings, sql_result, tuples
 
 
 def test_groups_match_their_sql(spark, sample_dir):
-    expected = sql_over("documents", sample_dir, queries_sql.EXACT_DUPLICATES)
+    expected = sql_result(sample_dir, queries_sql.EXACT_DUPLICATES)
     assert_same_rows(queries.exact_duplicates(spark, sample_dir), expected)
 
 

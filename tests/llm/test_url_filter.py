@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from glucolake.llm import bloom_cascade, queries, queries_sql
 from glucolake.llm.url_filter import allowed_pages, judge_urls
-from tests.llm.support import rows, sql_over, with_clashes
-from tests.support import assert_same_rows, final_plan, tuples
+from tests.llm.support import rows, with_clashes
+from tests.support import assert_same_rows, final_plan, sql_result, tuples
 
 
 def pages(spark, urls):
@@ -29,7 +29,7 @@ def test_false_positives_of_each_level_are_undone_by_the_next(spark, monkeypatch
 
 def test_verdicts_match_their_sql_without_a_join_or_python(spark, sample_dir):
     verdicts = queries.url_verdicts(spark, sample_dir)
-    assert_same_rows(verdicts, sql_over("pages", sample_dir, queries_sql.URL_VERDICTS))
+    assert_same_rows(verdicts, sql_result(sample_dir, queries_sql.URL_VERDICTS))
     assert not any(step in final_plan(verdicts) for step in ("Join", "Exchange", "Python", "Arrow"))
 
 
