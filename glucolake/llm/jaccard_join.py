@@ -55,19 +55,8 @@ def drop_near_copies(docs: DataFrame, search: PathSearch = PathSearch(), shingle
 def _classes(docs: DataFrame, search: PathSearch, shingle_words: int) -> DataFrame:
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
     rows = materialize(_sketched(texts, search, shingle_words))
-    carried = F.struct(F.col("row.doc_id").isNull(), "row", "n_shingles", "roots", "sketch")
-    folded = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(carried).alias("first"))
-    columns = "digest", "copies", "first.row", "first.n_shingles", "first.roots", "first.sketch"
-    sets = materialize(folded.select(F.monotonically_increasing_id().alias("id"), *columns))
-
-    grouped = candidate_groups(sets, search).groupBy("id").agg(F.collect_set("leader").alias("leaders"))
-    members = grouped.join(sets.select("id", "row", "copies", "n_shingles"), "id")
-    block_sets = fair_share(grouped, *BLOCK_SETS)
-    blocks = _blocks(members.withColumn("home", F.array_min("leaders")), block_sets)
-    if not (crowded := blocks.where(F.col("n_blocks") > _FEW_BLOCKS)).isEmpty():
-        cliques = _cliques(_with_texts(crowded, texts), search.threshold, shingle_words)
-        home = F.coalesce("clique", "home").alias("home")
-        blocks = _blocks(blocks.join(cliques, "id", "left").select(*members.columns, home), block_sets)
+    sets = _distinct_sets(rows)
+    blocks = _planned_blocks(texts, sets, search, shingle_words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole_tiles in whole_groups(sliced(batches), "low", "high"):
@@ -75,24 +64,7 @@ def _classes(docs: DataFrame, search: PathSearch, shingle_words: int) -> DataFra
 
     compared = _tiles(texts, blocks).mapInArrow(compare, "id bigint, root bigint, n_links bigint")
     proven = blocks.where(_is_clique()).select("id", "home_root", F.col("home_copies") - F.col("copies"))
-    linked = _components(compared.union(proven))
-    shared = sets.join(linked, "id", "left").where((F.col("copies") > 1) | F.col("group").isNotNull())
-    shared = materialize(
-        shared.select(
-            "digest",
-            "row.doc_id",
-            F.coalesce("group", "id").alias("group"),
-            (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
-        )
-    )
-    names = shared.groupBy("group").agg(F.min("doc_id").alias("class_id"))
-    named = lookup_join(shared.drop("doc_id"), names, ["group"])
-    return lookup_join(rows.select("row", "digest"), named, ["digest"]).select(
-        "row",
-        "group",
-        F.coalesce("class_id", "row.doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    return _back_to_rows(rows, sets, _components(compared.union(proven)))
 
 
 def _sketched(texts: DataFrame, search: PathSearch, shingle_words: int) -> DataFrame:
@@ -114,6 +86,28 @@ def _sketched(texts: DataFrame, search: PathSearch, shingle_words: int) -> DataF
     return texts.mapInArrow(sketch, f"{row}, digest binary, n_shingles bigint, roots array<bigint>, sketch binary")
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """A stored table with an ``id`` per digest, its number of ``copies``, and the first of those by ``doc_id``."""
+    carried = F.struct(F.col("row.doc_id").isNull(), "row", "n_shingles", "roots", "sketch")
+    folded = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(carried).alias("first"))
+    columns = "digest", "copies", "first.row", "first.n_shingles", "first.roots", "first.sketch"
+    return materialize(folded.select(F.monotonically_increasing_id().alias("id"), *columns))
+
+
+def _planned_blocks(texts: DataFrame, sets: DataFrame, search: PathSearch, shingle_words: int) -> DataFrame:
+    """The sets that the search grouped, each with its block and the ``leaders`` of its groups, one per path at most."""
+    grouped = candidate_groups(sets, search).groupBy("id").agg(F.collect_set("leader").alias("leaders"))
+    members = grouped.join(sets.select("id", "row", "copies", "n_shingles"), "id")
+    block_sets = fair_share(grouped, *BLOCK_SETS)
+    blocks = _blocks(members.withColumn("home", F.array_min("leaders")), block_sets)
+    crowded = blocks.where(F.col("n_blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        return blocks
+    cliques = _cliques(_with_texts(crowded, texts), search.threshold, shingle_words)
+    home = F.coalesce("clique", "home").alias("home")
+    return _blocks(blocks.join(cliques, "id", "left").select(*members.columns, home), block_sets)
+
+
 def _blocks(members: DataFrame, block_sets: int) -> DataFrame:
     """Deal the sets of each ``home`` into ``n_blocks``. A set's home is the lowest of its leaders, or its clique."""
     load = F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1)))
@@ -184,3 +178,18 @@ def _components(reports: DataFrame) -> DataFrame:
     joined = connected_components(linked.select(F.lit(0).cast("long").alias("scope"), *ends))
     group = F.coalesce("component", "node").alias("group")
     return lookup_join(linked, joined.select("node", "component"), ["node"]).select("id", "n_links", group)
+
+
+def _back_to_rows(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Give each row its set's class and links. Only sets with a link or a copy take part in the lookup."""
+    shared = sets.join(linked, "id", "left").where((F.col("copies") > 1) | F.col("group").isNotNull())
+    n_links = (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")
+    shared = materialize(shared.select("digest", "row.doc_id", F.coalesce("group", "id").alias("group"), n_links))
+    names = shared.groupBy("group").agg(F.min("doc_id").alias("class_id"))
+    named = lookup_join(shared.drop("doc_id"), names, ["group"])
+    return lookup_join(rows.select("row", "digest"), named, ["digest"]).select(
+        "row",
+        "group",
+        F.coalesce("class_id", "row.doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
