@@ -6,11 +6,15 @@ to the stored ones and never reads old records again, however old the month that
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucolake.concurrency import run_together
 from glucolake.operators import doses, glucose, profiles, typed
 from glucolake.operators.relational import with_stored
+from glucolake.operators.report_data import ReportData
 from glucolake.plans.history import accumulate_exports, history_table
 from glucolake.settings import DEFAULT_RULES, Rules
 from glucolake.storage.versioned import VersionedTable
@@ -112,3 +116,20 @@ def upsert_summary(export_rows: DataFrame, history: str, location: str, rules: R
     change = F.when(F.col("n_before").isNull(), "inserted").when(F.col("n_before") < F.col("n_readings"), "updated")
     after = summary.read().join(before, SUBJECT_MONTH, "left")
     return after.withColumn("change", change.otherwise("unchanged")).drop("n_before")
+
+
+def current_digests(spark: SparkSession, history: str, rules: Rules = DEFAULT_RULES) -> ReportData:
+    """The report's digests of a stored history. They are kept beside it, and only changed subjects are read again."""
+    records = history_table(spark, history)
+    folder = f"{history}/_digests/{hashlib.sha256(repr(rules).encode()).hexdigest()[:16]}"
+
+    def caught_up(name: str) -> DataFrame:
+        def redone(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
+            return getattr(ReportData.of(changed if stored is None else records.read(touching=changed), rules), name)
+
+        table = VersionedTable(spark, f"{folder}/{name}", key=SUBJECT)
+        table.follow(records, redone, redoes_owners=True)
+        return table.read()
+
+    activity, curves = run_together(caught_up, ["activity", "curves"])
+    return ReportData(records.read(), activity, rules, curves)

@@ -16,9 +16,10 @@ from glucolake.operators import exports as export_files
 from glucolake.operators import glucose
 from glucolake.operators.report_data import ReportData
 from glucolake.plans.history import append_exports, history_table
+from glucolake.plans.incremental import current_digests
 from glucolake.plans.landings import apply_new_files
 from glucolake.plans.merge import Merge, merge_files
-from glucolake.plans.report import build_report, publish, read_data_set
+from glucolake.plans.report import publish, read_data_set
 from glucolake.settings import DEFAULT_RULES, GLOBAL, Rules
 from glucolake.sources.folders import read_export_files
 from glucolake.sources.tables import SCHEMAS
@@ -37,7 +38,7 @@ def refresh_and_report(
 
     ``exports`` is a table or folder of export files. Only files with the standard header enter the
     history; the others are set aside. Only new landings are parsed, and only the subjects that gained
-    rows are rewritten. After a stop at any point the same call finishes the work.
+    rows are rewritten and read for the report. After a stop at any point the same call finishes the work.
     """
     files = read_export_files(spark, exports, subject_id)
     if history_table(spark, history).head() is None and files.where(export_files.is_input()).isEmpty():
@@ -45,7 +46,7 @@ def refresh_and_report(
     if not apply_new_files(files, history, append_exports):
         # Rows that other jobs have added since the last refresh still need their places.
         append_exports(spark.createDataFrame([], SCHEMAS["export_rows"]), history)
-    build_report(spark, history, report, rules, formats)
+    publish(current_digests(spark, history, rules), report, formats)
     return read_data_set(spark, report, "monthly_summary")
 
 

@@ -30,6 +30,8 @@ PARTITIONS_PER_BUCKET = 128
 _MAX_NAMED_OWNERS = 50
 _BUCKET, _WRITTEN, _REPLACES = "_bucket", "_written", "_replaces"
 
+Update = Callable[[DataFrame, DataFrame | None], DataFrame]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -164,16 +166,17 @@ class VersionedTable(VersionedFolder):
         """In a table without a key, let ``rows`` take the place of all stored rows of their owners."""
         return self._write(rows, self.head(), 0, rewrites=True)
 
-    def follow(self, source: VersionedTable, update: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
+    def follow(self, source: VersionedTable, update: Update, redoes_owners: bool = False) -> None:
         """Catch up with the table that this one is derived from.
 
         ``update`` gets the source rows not seen yet and the stored rows of the same owners, and returns
         the rows to add. The first time, and after the source was rewritten, it gets the whole source and
-        ``None``; merging versions is no rewrite. The source version is committed together with the result,
-        so however often a job is stopped and rerun, every source row is applied exactly once.
+        ``None``; merging versions is no rewrite. An update that ``redoes_owners`` from all their rows need not
+        start over, as long as the source never loses an owner. The source version is committed together
+        with the result, so however often a job is stopped and rerun, every source row is applied exactly once.
         """
         source_head, head = source._required_head(), self.head()
-        if head is None or source_head.rewritten > head.source_version:
+        if head is None or source_head.rewritten > head.source_version and not redoes_owners:
             self.replace(update(source.read(), None), source_head.version)
         elif source_head.version > head.source_version:
             unseen = source.read(after=head.source_version)

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucolake.plans.report import build_report, read_data_set
-from glucolake.queries import analyses, learning, merges, streams
-from tests.support import NOON, deliver, export_text, record, table, tuples
+from glucolake.queries import analyses, downloads, learning, merges, streams
+from tests.support import NOON, deliver, export_text, reading_line, record, table, tuples
+
+CLINICS = [{"subject_id": 1, "clinic_id": 7}, {"subject_id": 2, "clinic_id": 7}]
+POOLED = [record(NOON, sg, 2, subject_id=subject) for subject, sg in ((1, 100), (1, 100), (1, 100), (2, 200), (3, 50))]
 
 
 def after(**span):
@@ -111,6 +114,69 @@ def test_a_quoted_semicolon_makes_another_header(run):
     assert found == [('Index;"a;b"', 1, ["a;b"]), ("Index;a;b", 2, ["a", "b"])]
 
 
+def test_a_cohort_weighs_every_reading_the_same(run):
+    tables = {"history_rows": POOLED, "subjects": CLINICS}
+    found = run(analyses.cohort_monthly_summary, "clinic", "n_subjects", "mean_glucose", **tables)
+    assert set(found) == {("7", 2, 125), ("NONE", 1, 50), ("ALL", 3, 110)}
+    at_noon = [row for row in run(analyses.cohort_agp, "clinic", "bin", "p10", "p75") if row[2] is not None]
+    assert at_noon == [("7", 23, 100, 125), ("ALL", 23, 70, 100), ("NONE", 23, 50, 50)]
+    dosed = [row for row in run(analyses.cohort_hourly_dose, "clinic", "hour", "n_subject_days", "dose") if row[3]]
+    assert dosed == [("7", 12, 2, 4), ("ALL", 12, 3, pytest.approx(10 / 3)), ("NONE", 12, 1, 2)]
+
+
+def test_a_day_ends_at_midnight_and_may_have_only_a_bolus(run):
+    rows = [record("2026/01/05 23:59:59", sg) for sg in (39, 40, 70, 180, 400)] + [record("2026/01/06 0:0:0", bolus=2)]
+    found = run(analyses.daily_summary, "n_readings", "mean_sg", "target_pct", "units", history_rows=rows)
+    assert found == [(0, None, None, 2), (4, 172.5, 50, 0)]
+
+
+def test_doses_that_cancel_exactly_have_no_shares(run):
+    rows = [record(NOON, bolus="0,1"), record(NOON, bolus="0,2"), record(NOON, bolus="-0,3", bolus_source=None)]
+    found = run(analyses.bolus_source_mix, "source", "is_manual", "units_pct", history_rows=rows)
+    assert found == [("", False, None), ("BOLUS_WIZARD", True, None)]
+
+
+def test_a_reading_on_the_tenth_or_ninetieth_percentile_is_usual(run):
+    rows = [record(after(days=day), 100 + day) for day in range(11)]
+    found = run(analyses.unusual_days, "place", "n_below", "n_above", history_rows=rows)
+    assert found == [(1, 1, 0), (2, 0, 1), *((place, 0, 0) for place in range(3, 12))]
+
+
+def test_lows_thirty_minutes_apart_are_one_session(run):
+    rows = [record(after(seconds=seconds), sg) for seconds, sg in ((0, 69), (900, 70), (1800, 40), (3601, 50))]
+    assert run(streams.stream_hypo_sessions, "n_times", "low_sg", export_rows=rows) == [(1, 50), (2, 40)]
+
+
+def test_null_equals_empty_but_a_blank_does_not(run):
+    rows = [record(NOON, 100, export_id=n, note_text=note) for n, note in ((3, None), (2, ""), (2, None), (1, " "))]
+    assert run(merges.union_dedup, "export_id", "line_no", "n_exports", export_rows=rows) == [(1, 3, 1), (2, 1, 2)]
+
+
+def test_columns_are_found_by_their_first_heading(run):
+    header = "Index;Sensor Glucose (mg/dL);Time;Date;Device Serial;Sensor Glucose (mg/dL);Alarm"
+    moved = export_text(*(f"9;100;07:00:00;2026/01/05;D1;300;{alarm}" for alarm in ("", "low")), header=header)
+    texts = export_text(reading_line(0, "07:00", 100)), moved
+    files = [{"file_path": "exports/a.csv", "file_text": text} for text in texts]
+    assert run(merges.merge_across_headers, "file_id", "extras", export_files=files) == [(0, []), (1, ["Alarm=low"])]
+    assert run(merges.report_from_file, "n_readings", "mean_glucose", "gmi") == [(1, 100, 5.7), (2, 100, 5.7)]
+
+
+def test_a_window_needs_an_export_to_be_done_and_records_to_be_covered(run):
+    texts = {"20260101_20260115": export_text("0;2026/01/16;0:0:0"), "20260116_20260116": "no export"}
+    files = [{"file_path": f"exports/export_{days}.csv", "file_text": text} for days, text in texts.items()]
+    tables = {"fetch_requests": [{"start_text": "2026-01-01", "end_text": "2026-01-16"}], "export_files": files}
+    coverage = run(downloads.window_coverage, "w_end", "n_files", "missing", **tables)
+    assert coverage == [(date(2026, 1, 15), 1, True), (date(2026, 1, 16), 1, False)]
+    assert run(downloads.resume_fetch_plan, "w_start") == [(date(2026, 1, 16),)]
+
+
+def test_a_backfill_cuts_each_run_of_missing_days_from_its_start(run):
+    rows = [record(f"2026/{day} 12:00:00") for day in ("01/29", "02/15", "03/01", "03/31")]
+    found = run(downloads.plan_backfill_windows, "w_start", "w_end", history_rows=rows)
+    windows = [f"{start:%m%d}-{end:%m%d}" for start, end in found]
+    assert windows == ["0130-0213", "0214-0214", "0216-0228", "0302-0316", "0317-0330"]
+
+
 def test_a_foreign_table_is_dated_by_its_cells_and_not_by_its_own_columns(spark, tmp_path):
     rows = table(spark, "history_rows", [record("2026/01/05 07:00:00", 100), record("2026/02/30 07:00:00", 200)])
     rows.withColumns({"dt": F.lit("2026-04-20"), "month": F.lit(4)}).write.partitionBy("dt").parquet(f"{tmp_path}/rows")

@@ -14,6 +14,7 @@ from glucolake.plans.merged_text import load_merged_text
 from glucolake.plans.refresh import refresh_and_report
 from glucolake.sources import folders
 from glucolake.sources.large_exports import read_large_exports
+from glucolake.storage.versioned import VersionedTable
 from glucolake.streaming.ingest import ingest_folder
 from tests.support import export_text, reading_line, record, stored_rows, table, tuples, write_files
 
@@ -83,6 +84,8 @@ def test_a_refresh_reads_only_new_files_and_rewrites_only_their_subjects(spark,
     rows = [(1, 0, "08:00:00"), (2, 0, "07:00:00"), (2, 1, "08:00:00")]
     assert tuples(stored.read(), "subject_id", "idx", "time_text") == rows
     assert tuples(stored.read(after=first.version), "subject_id", "idx", "time_text") == rows[1:]
+    digests = [VersionedTable(spark, str(folder)) for folder in tmp_path.glob("history/_digests/*/*")]
+    assert [set(tuples(digest.read(after=1), "subject_id")) for digest in digests] == [{(2,)}] * 2
 
     accumulate_exports(table(spark, "export_rows", [record("2026/01/05 06:00:00", 100)]), arguments[2])
     refresh_and_report(*arguments)
