@@ -35,7 +35,7 @@ class Units:
 
     ``kind`` is line or paragraph. A stretch of repeated text goes if it has ``min_words`` words; with 1,
     every repeated unit goes, however short. Any repeat of ``passage_words`` words is found wherever it
-    starts, and less than a fifth of that number stays at each of its ends; None compares whole units only.
+    starts, and at most a fifth of that number stays at each of its ends; None compares whole units only.
     """
 
     kind: str = "line"

@@ -17,7 +17,7 @@ from glucolake.storage.scratch import materialize
 
 VERDICTS = ("allow", "block")
 # The cascade travels in the plan, at up to six bytes per rule. Longer lists are joined, with the same result.
-MAX_CASCADE_RULES = 2_000_000
+MAX_CASCADE_RULES = 500_000
 
 
 def judge_urls(
