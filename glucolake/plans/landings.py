@@ -7,10 +7,13 @@ file twice changes nothing, so after a stop the same call finishes the work.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucolake.concurrency import run_together
 from glucolake.operators import exports
 from glucolake.operators.exports import FILE_KEY
 from glucolake.operators.relational import broadcast_if_small
@@ -28,8 +31,11 @@ def refused_table(spark: SparkSession, history: str) -> VersionedTable:
 def apply_files(files: DataFrame, history: str, add_rows: AddRows) -> DataFrame:
     """Add the files with the standard header by ``add_rows``, set the others aside, and return them all."""
     split = exports.split_files(exports.standard_gate(files))
-    add_rows(exports.standard_rows(split), history)
-    refused_table(files.sparkSession, history).add(exports.refused_files(split).distinct())
+    writes = [
+        partial(add_rows, exports.standard_rows(split), history),
+        partial(refused_table(files.sparkSession, history).add, exports.refused_files(split).distinct()),
+    ]
+    run_together(call, writes)
     return split
 
 
