@@ -30,11 +30,12 @@ _PASSAGE_WORDS = 32
 _BACKGROUND = 0.05
 
 # A cue is a word that is seen in enough toxic documents and few others, and that is among the best
-# explanations of at least one of them.
+# explanations of at least one of them, with evidence not far below that of the very best.
 _MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_PRECISION = 0.8
 _EXPECTED_CUE_PRECISION = 0.95
 _CUES_PER_DOCUMENT = 2
+_MIN_EVIDENCE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -122,13 +123,15 @@ def spans_from_labels(examples: DataFrame) -> DataFrame:
     happen to stand in a few toxic documents, or in the many copies of one.
     """
     toxic, clean = examples.where("label = 1").select("text"), examples.where("label = 0").select("text")
-    candidates = _candidate_cues(examples)
+    candidates, evidence = _candidate_cues(examples)
 
     def best_explanations(texts: pa.Array) -> pa.Array:
         words = split_words(texts, DIGIT)
         ranks = pd.Index(candidates).get_indexer(words.hashes())
         text, rank = np.unique([ragged(words.counts)[0][ranks >= 0], ranks[ranks >= 0]], axis=1)
-        best = ragged(np.diff(run_bounds(text)))[1] < _CUES_PER_DOCUMENT
+        _, place = ragged(np.diff(run_bounds(text)))
+        strongest = evidence[rank[np.arange(len(rank)) - place]]
+        best = (place < _CUES_PER_DOCUMENT) & (evidence[rank] >= _MIN_EVIDENCE_SHARE * strongest)
         return list_array(text[best].searchsorted(np.arange(len(texts) + 1)), rank[best])
 
     used = toxic.select(F.explode(per_text(best_explanations, "array<bigint>"))).distinct()
@@ -142,8 +145,8 @@ def spans_from_labels(examples: DataFrame) -> DataFrame:
     return marked.unionByName(clean, allowMissingColumns=True)
 
 
-def _candidate_cues(examples: DataFrame) -> np.ndarray:
-    """The hashes of the words that go with the label, by falling likelihood ratio against chance."""
+def _candidate_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words that go with the label, and their falling log-likelihood ratios against chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -161,7 +164,8 @@ def _candidate_cues(examples: DataFrame) -> np.ndarray:
     is_frequent, is_precise = toxic >= _MIN_CUE_DOCUMENTS, toxic >= _MIN_CUE_PRECISION * F.col("seen")
     likely = counts.where(is_frequent & is_precise & (evidence > 0))
     ranked = likely.select("word", evidence.alias("evidence")).toArrow()
-    return ranked.sort_by([("evidence", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64)
+    ranked = ranked.sort_by([("evidence", "descending"), ("word", "ascending")])
+    return ranked["word"].to_numpy().view(np.uint64), ranked["evidence"].to_numpy()
 
 
 def _mentions(batch: pa.RecordBatch) -> pa.RecordBatch:
