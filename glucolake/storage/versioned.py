@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,12 @@ PARTITIONS_PER_BUCKET = 128
 _MAX_NAMED_OWNERS = 50
 _BUCKET, _WRITTEN, _REPLACES = "_bucket", "_written", "_replaces"
 
+# Spark's readers pass over a folder with such a name when they scan the version around it.
+_ANNEX = "_annex"
+
 Update = Callable[[DataFrame, DataFrame | None], DataFrame]
+# Fills a folder with tables that describe a write, given the rows as they were stored.
+Annex = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,8 @@ class Commit:
     """What a ``_COMMITTED`` file says.
 
     ``live`` lists the versions that make up a table, with their ``sizes`` in bytes. Those in ``overlays``
-    hide rows of older ones. ``rewritten`` is the last version that did more than append or upsert.
+    hide rows of older ones. ``rewritten`` is the last version that did more than append or upsert,
+    ``replaced`` the last that started the table afresh, and ``annexed`` the last that has an annex.
     """
 
     version: int
@@ -49,6 +55,8 @@ class Commit:
     overlays: list[int] = field(default_factory=list)
     rewritten: int = 0
     n_buckets: int = 1
+    replaced: int = 0
+    annexed: int = 0
 
 
 class VersionedFolder:
@@ -74,7 +82,7 @@ class VersionedFolder:
         """Paths of replaced or abandoned versions, which new readers never open."""
         head = self._required_head()
         older = {version for version in self._started_versions() if version < head.version}
-        return [self._folder(version) for version in sorted(older - set(head.live))]
+        return [self._folder(version) for version in sorted(older - {*head.live, head.annexed})]
 
     def holds_other_data(self) -> bool:
         """Whether the location is a file, or a folder with files that are not versions."""
@@ -123,6 +131,7 @@ class VersionedTable(VersionedFolder):
     Rows are bucketed and sorted by their ``owner``, by default the key's first column, so that an update
     can read just the owners that it touches. Once more than ``max_live`` versions make up the table, the
     small recent ones are merged; a large one is rewritten only when as much has been added after it.
+    A write may bring an ``annex`` of small tables, which are committed in the same step as its rows.
     """
 
     def __init__(
@@ -154,29 +163,37 @@ class VersionedTable(VersionedFolder):
         rows = self._visible(rows, head, [version for version in head.live if version > after])
         return rows.select(*columns, F.col(_WRITTEN).alias(VERSION)) if with_version else rows.select(*columns)
 
-    def replace(self, rows: DataFrame, source_version: int = 0) -> DataFrame:
+    def annex_folder(self) -> str:
+        """The folder that the last committed write with an annex has filled."""
+        annexed = self._required_head().annexed
+        if not annexed:
+            raise SchemaMismatchError(f"{self.root} was written by another kind of job")
+        return f"{self._folder(annexed)}/{_ANNEX}"
+
+    def replace(self, rows: DataFrame, source_version: int = 0, annex: Annex | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, None, source_version, rewrites=True)
+        return self._write(rows, None, source_version, rewrites=True, annex=annex)
 
     def add(self, rows: DataFrame, source_version: int = 0) -> DataFrame:
         """Append or upsert ``rows``, creating the table if need be, and return them as stored."""
         return self._write(rows, self.head(), source_version, rewrites=False)
 
-    def revise(self, rows: DataFrame) -> DataFrame:
+    def revise(self, rows: DataFrame, annex: Annex | None = None) -> DataFrame:
         """In a table without a key, let ``rows`` take the place of all stored rows of their owners."""
-        return self._write(rows, self.head(), 0, rewrites=True)
+        return self._write(rows, self.head(), 0, rewrites=True, annex=annex)
 
     def follow(self, source: VersionedTable, update: Update, redoes_owners: bool = False) -> None:
         """Catch up with the table that this one is derived from.
 
         ``update`` gets the source rows not seen yet and the stored rows of the same owners, and returns
         the rows to add. The first time, and after the source was rewritten, it gets the whole source and
-        ``None``; merging versions is no rewrite. An update that ``redoes_owners`` from all their rows need not
-        start over, as long as the source never loses an owner. The source version is committed together
-        with the result, so however often a job is stopped and rerun, every source row is applied exactly once.
+        ``None``; merging versions is no rewrite. An update that ``redoes_owners`` from all their rows starts
+        over only after the source was replaced. The source version is committed together with the result,
+        so however often a job is stopped and rerun, every source row is applied exactly once.
         """
         source_head, head = source._required_head(), self.head()
-        if head is None or source_head.rewritten > head.source_version and not redoes_owners:
+        restart = source_head.replaced if redoes_owners else source_head.rewritten
+        if head is None or restart > head.source_version:
             self.replace(update(source.read(), None), source_head.version)
         elif source_head.version > head.source_version:
             unseen = source.read(after=head.source_version)
@@ -210,7 +227,9 @@ class VersionedTable(VersionedFolder):
         joined = keyed.join(broadcast_if_small(newest), "_key", "left")
         return joined.where(F.col(_WRITTEN) >= F.coalesce("_newest", F.lit(0))).select(*rows.columns)
 
-    def _write(self, rows: DataFrame, base: Commit | None, source_version: int, rewrites: bool) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, base: Commit | None, source_version: int, rewrites: bool, annex: Annex | None = None
+    ) -> DataFrame:
         if base is None:
             n_buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET, 1)
             base = Commit(0, [], rows.schema.jsonValue(), n_buckets=n_buckets if self.owner else 1)
@@ -219,9 +238,19 @@ class VersionedTable(VersionedFolder):
             raise SchemaMismatchError(f"{self.root} has columns {columns}, not {rows.columns}")
         version = self._next_version()
         hides = [version] if base.live and (self.key or rewrites) else []
-        facts = {"source_version": source_version, "rewritten": version if rewrites else base.rewritten}
-        self._commit(rows.select(*columns), base, base.live, base.overlays + hides, **facts)
-        written = self._scan(self._required_head(), [version]).select(*columns)
+        planned = replace(
+            base,
+            source_version=source_version,
+            overlays=base.overlays + hides,
+            rewritten=version if rewrites else base.rewritten,
+            replaced=base.replaced if base.live else version,
+            annexed=version if annex else base.annexed,
+        )
+        with self._version_on(planned) as folder:
+            self._store(rows.select(*columns), folder, base.n_buckets)
+            written = self._scan(planned, [version]).select(*columns)
+            if annex:
+                annex(written, f"{folder}/{_ANNEX}")
         if len(base.live) >= self.max_live:
             self._merge_recent_versions()
         return written
@@ -235,21 +264,23 @@ class VersionedTable(VersionedFolder):
         if kept and set(merged) & set(head.overlays):
             overlays.append(self._next_version())
         rows = self._visible(self._scan(head, merged), head, merged).drop(VERSION, _BUCKET)
-        facts = {"source_version": head.source_version, "rewritten": head.rewritten}
-        self._commit(rows, head, kept, overlays, regroup=True, **facts)
+        with self._version_on(replace(head, live=kept, overlays=overlays)) as folder:
+            self._store(rows, folder, head.n_buckets, regroup=True)
 
-    def _commit(
-        self, rows: DataFrame, base: Commit, keep: list[int], overlays: list[int], regroup: bool = False, **facts
-    ) -> None:
+    def _version_on(self, planned: Commit) -> AbstractContextManager[str]:
+        """A new version beside the live ones of ``planned``, with all its other facts."""
+        facts = {name: value for name, value in asdict(planned).items() if name not in ("version", "live", "sizes")}
+        return self.new_version(planned.live, **facts)
+
+    def _store(self, rows: DataFrame, folder: str, n_buckets: int, regroup: bool = False) -> None:
         folders = self.partition_by
-        if base.n_buckets > 1:
-            rows, folders = rows.withColumn(_BUCKET, self._bucket(base.n_buckets)), [_BUCKET, *folders]
-        if regroup or base.n_buckets > 1:
+        if n_buckets > 1:
+            rows, folders = rows.withColumn(_BUCKET, self._bucket(n_buckets)), [_BUCKET, *folders]
+        if regroup or n_buckets > 1:
             rows = rows.hint("rebalance", *folders)
         if self.owner:
             rows = rows.sortWithinPartitions(*folders, self.owner, *self.sort_by)
-        with self.new_version(keep, schema=base.schema, overlays=overlays, n_buckets=base.n_buckets, **facts) as folder:
-            rows.write.partitionBy(*folders).parquet(folder)
+        rows.write.partitionBy(*folders).parquet(folder)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(F.col(self.owner).cast("string")), F.lit(n_buckets)).cast("int")
