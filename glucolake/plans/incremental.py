@@ -7,6 +7,8 @@ to the stored ones and never reads old records again, however old the month that
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from glucolake.operators import doses, glucose, profiles, typed
 from glucolake.operators.relational import with_stored
 from glucolake.operators.report_data import ReportData
 from glucolake.plans.history import accumulate_exports, history_table
+from glucolake.plans.merge import merge_table, read_merge
 from glucolake.settings import DEFAULT_RULES, Rules
 from glucolake.storage.versioned import VersionedTable
 
@@ -120,16 +123,26 @@ def upsert_summary(export_rows: DataFrame, history: str, location: str, rules: R
 
 def current_digests(spark: SparkSession, history: str, rules: Rules = DEFAULT_RULES) -> ReportData:
     """The report's digests of a stored history. They are kept beside it, and only changed subjects are read again."""
-    records = history_table(spark, history)
-    folder = f"{history}/_digests/{hashlib.sha256(repr(rules).encode()).hexdigest()[:16]}"
+    return _digests_beside(history_table(spark, history), lambda rows: rows, rules)
+
+
+def current_merge_digests(spark: SparkSession, merge: str, rules: Rules = DEFAULT_RULES) -> ReportData:
+    """The same for a stored merge, whose cells are found by each subject's own header."""
+    merged = read_merge(spark, merge)
+    return _digests_beside(merge_table(spark, merge), lambda rows: replace(merged, records=rows).standard_rows(), rules)
+
+
+def _digests_beside(records: VersionedTable, standard: Callable[[DataFrame], DataFrame], rules: Rules) -> ReportData:
+    folder = f"{records.root}/_digests/{hashlib.sha256(repr(rules).encode()).hexdigest()[:16]}"
 
     def caught_up(name: str) -> DataFrame:
         def redone(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
-            return getattr(ReportData.of(changed if stored is None else records.read(touching=changed), rules), name)
+            rows = changed if stored is None else records.read(touching=changed)
+            return getattr(ReportData.of(standard(rows), rules), name)
 
-        table = VersionedTable(spark, f"{folder}/{name}", key=SUBJECT)
+        table = VersionedTable(records.spark, f"{folder}/{name}", key=SUBJECT)
         table.follow(records, redone, redoes_owners=True)
         return table.read()
 
     activity, curves = run_together(caught_up, ["activity", "curves"])
-    return ReportData(records.read(), activity, rules, curves)
+    return ReportData(standard(records.read()), activity, rules, curves)

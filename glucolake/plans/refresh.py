@@ -16,9 +16,9 @@ from glucolake.operators import exports as export_files
 from glucolake.operators import glucose
 from glucolake.operators.report_data import ReportData
 from glucolake.plans.history import append_exports, history_table
-from glucolake.plans.incremental import current_digests
+from glucolake.plans.incremental import current_digests, current_merge_digests
 from glucolake.plans.landings import apply_new_files
-from glucolake.plans.merge import Merge, merge_files
+from glucolake.plans.merge import Merge, append_landings
 from glucolake.plans.report import publish, read_data_set
 from glucolake.settings import DEFAULT_RULES, GLOBAL, Rules
 from glucolake.sources.folders import read_export_files
@@ -64,9 +64,10 @@ def merge_and_report(
 
     ``items`` names folders, patterns or files in a subject's folder to take in place of the landing
     folder. The stored header leads, so a file with another one is set aside and no record is ever lost.
+    Only the subjects whose landings have changed are parsed, rewritten and read for the report.
     """
-    merged = merge_files(read_export_files(spark, exports, subject_id), merge, items, append=True)
-    data = ReportData.of(merged.standard_rows(), rules).materialized()
+    merged = append_landings(read_export_files(spark, exports, subject_id), merge, items)
+    data = current_merge_digests(spark, merge, rules)
     publish(data, report, formats)
     return _overview(merged, data)
 
