@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ def encode_documents(
 ) -> DataFrame:
     """For every row, ``doc_id`` and the token ``ids`` of its whole text; none for a null or empty text.
 
+    The ids are decoded again while the text is at hand, and ``lossless`` says whether that gave the text.
     ``chunk_bytes`` is the mean size of a chunk. Chunks beyond ``max_shared_bytes`` are encoded where they
     occur, since shuffling texts to their tokens would cost more than that saves; neither parameter
     changes the result. Null and repeated ids are carried along, one result per row.
@@ -42,9 +44,12 @@ def encode_documents(
     ids_of = _encoder(texts, vocabulary, chunk_bytes, max_shared_bytes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"doc_id": batch["doc_id"], "ids": ids_of(batch["text"])}) for batch in sliced(batches))
+        for batch in sliced(batches):
+            ids = ids_of(batch["text"])
+            lossless = pc.equal(vocabulary.decode(ids), batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "lossless": lossless})
 
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>, lossless boolean")
 
 
 def round_trip(

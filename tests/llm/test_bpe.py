@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,7 +41,15 @@ def test_any_cut_is_repaired(spark, vocabulary, tokenizer, chunk_bytes, max_shar
     found = by_id(encoded.withColumn("again", bpe.decoded("ids", vocabulary)))
     for doc_id, text in enumerate(texts):
         assert found[doc_id]["ids"] == tokenizer.encode(text, add_special_tokens=False).ids
-        assert found[doc_id]["again"] == text
+        assert found[doc_id]["again"] == text and found[doc_id]["lossless"]
+
+
+def test_ids_that_do_not_spell_the_text_are_marked(spark, vocabulary):
+    # The vocabulary is damaged on purpose for the test.
+    spellings = pc.replace_substring(vocabulary.spellings.value, b"x", b"y")
+    damaged = replace(vocabulary, spellings=spark.sparkContext.broadcast(spellings))
+    encoded = bpe.encode_documents(documents(spark, ["ba de", "ba xi", "", None]), damaged)
+    assert tuples(encoded, "doc_id", "lossless") == [(0, True), (1, False), (2, True), (3, True)]
 
 
 def test_both_encoders_class_every_character_alike(vocabulary, tokenizer):
@@ -69,7 +79,8 @@ def test_digests_of_the_sample(spark, small_dir, tokenizer):
 
 def test_odd_rows_and_ids(spark, vocabulary, tokenizer):
     docs = with_clashes(documents(spark, [(None, "a"), (1, None), (2, ""), (3, "a"), (3, "a")]))
-    assert tuples(bpe.encode_documents(docs, vocabulary)) == [(None, [64]), (1, []), (2, []), (3, [64]), (3, [64])]
+    expected = [(None, [64], True), (1, [], True), (2, [], True), (3, [64], True), (3, [64], True)]
+    assert tuples(bpe.encode_documents(docs, vocabulary)) == expected
     assert bpe.encode_documents(documents(spark, []), vocabulary).isEmpty()
 
     cut_short = [*tokenizer.encode("😀").ids[:1], 64, 99_999]
