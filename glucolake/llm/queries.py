@@ -11,16 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucolake.errors import NoInputError
 from glucolake.llm import bpe, mixing, multi_index, quality, toxicity
 from glucolake.llm.chain_crf import ChainModel
 from glucolake.llm.corpus import use_small_batches
 from glucolake.llm.exact_dedup import exact_groups
 from glucolake.llm.jaccard_join import jaccard_classes
-from glucolake.llm.main_text import main_text_of
+from glucolake.llm.main_text import fit_extractor, labelled_by_markup, main_text_of
 from glucolake.llm.repeated_text import remove_repeats
 from glucolake.llm.url_filter import judge_urls
 from glucolake.llm.vocabulary import Vocabulary, load_vocabulary
 from glucolake.sources.tables import table_path
+from glucolake.storage.filesystem import Location
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3.0
@@ -105,6 +107,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_index.search(multi_index.build_index(embeddings, k=5), queries, k=5)
 
 
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and whether they decode to its text."""
+    return bpe.encode_documents(read(spark, data_dir, "documents"), default_vocabulary(spark))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     return bpe.round_trip(read(spark, data_dir, "documents"), default_vocabulary(spark)).select(
@@ -115,6 +122,20 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text.
+
+    The model learns from the folder's ``labelled_pages`` (html, main_text) or, without that table, from
+    the pages that mark their own article. If there is nothing to learn from, the job fails.
+    """
+    pages = read(spark, data_dir, "pages")
+    has_labels = Location(spark, f"{data_dir}/labelled_pages.parquet").exists()
+    model = fit_extractor(read(spark, data_dir, "labelled_pages") if has_labels else labelled_by_markup(pages))
+    if not len(model.weights) and not pages.isEmpty():
+        raise NoInputError(f"no page in {data_dir} is labelled or marks its article; add labelled_pages.parquet")
+    return page_texts(pages, model)
+
+
 def page_texts(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Each page's main text and its length in code points."""
     texts = pages.select("page_id", "url", main_text_of(model).alias("text"))
