@@ -3,19 +3,27 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
 All but the last return documents with the columns that they were given, whatever those are called. Null
 texts count as empty, rows with null or repeated ids are documents like any other, and no rows give no rows.
+
+As a script, this keeps every stage's result below ``--out`` and can resume a run that stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucolake.llm import mixing, queries
 from glucolake.llm.bpe import encode_documents
+from glucolake.llm.cli import location_options
 from glucolake.llm.exact_dedup import drop_exact_copies
 from glucolake.llm.jaccard_join import drop_near_copies
+from glucolake.llm.stages import run_stages
 from glucolake.llm.toxicity import drop_toxic
-from glucolake.storage.scratch import scratch_path, short_lived_tables, write_and_read
+from glucolake.session import build_session
+from glucolake.storage.scratch import output_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +47,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row of the mix: ``doc_id``, its token ``ids`` and ``n_tokens``."""
+    """One row per row of the mix: ``doc_id``, its token ``ids``, whether they decode ``lossless``, and ``n_tokens``."""
     encoded = encode_documents(docs, queries.default_vocabulary(spark))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -56,7 +64,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with short_lived_tables(spark):
-            docs = write_and_read(stage(spark, docs, sf_dir), scratch_path(spark, name))
-    return docs
+    *_, tokens = run_stages(STAGES, docs, sf_dir, output_path(spark, "pipeline")).values()
+    return tokens
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages into a folder, and print how many rows each one left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0], parents=[location_options()])
+    parser.add_argument("--resume", action="store_true", help="skip the stages that a run on the same tables finished")
+    arguments = parser.parse_args(argv)
+    docs = queries.read(build_session(arguments.cores), arguments.tables, "documents")
+    results = run_stages(STAGES, docs, arguments.tables, arguments.out, arguments.resume)
+    for name, rows in {"documents": docs, **results}.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
