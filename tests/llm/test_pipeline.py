@@ -7,12 +7,14 @@ from glucolake.llm import queries
 from glucolake.storage.scratch import materialize
 from tests.llm.support import documents, prose, rows, with_clashes
 
+TOKEN_COLUMNS = ["doc_id", "ids", "lossless", "n_tokens"]
+
 
 def ids_after_each_stage(spark, docs, data_dir):
     found = []
     for _, stage in corpus_pipeline.STAGES:
         columns, docs = docs.columns, materialize(stage(spark, docs, data_dir))
-        assert docs.columns == (["doc_id", "ids", "n_tokens"] if stage is corpus_pipeline.tokenized else columns)
+        assert docs.columns == (TOKEN_COLUMNS if stage is corpus_pipeline.tokenized else columns)
         found.append(sorted(row["doc_id"] or 0 for row in rows(docs.select("doc_id"))))
     return found
 
@@ -36,6 +38,7 @@ def test_no_documents(spark, small_dir):
 
 
 def test_the_whole_run_repeats_documents_and_leaves_others_out(spark, small_dir):
-    copies = corpus_pipeline.run(spark, small_dir).groupBy("doc_id", "ids").count().toPandas()
+    copies = corpus_pipeline.run(spark, small_dir).groupBy("doc_id", "ids", "lossless").count().toPandas()
+    assert copies["lossless"].all()
     assert copies["doc_id"].is_unique and set(copies["count"]) <= {1, 2, 3}
     assert len(copies) < copies["count"].sum() == pytest.approx(180, abs=50)
