@@ -39,7 +39,7 @@ class Units:
     """
 
     kind: str = "line"
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
     def __post_init__(self) -> None:

@@ -18,8 +18,9 @@ def cut_out(text: str, spans: list[dict]) -> str:
     return text
 
 
+@pytest.mark.parametrize("options", [{}, {"min_words": 1, "passage_words": None}], ids=["defaults", "whole units"])
 @pytest.mark.parametrize(("kind", "separator"), [("line", "\n"), ("paragraph", "\n \n")])
-def test_whole_units_equal_a_walk_through_the_corpus(spark, kind, separator):
+def test_whole_units_equal_a_walk_through_the_corpus(spark, kind, separator, options):
     random, seen, texts, expected = Random(1), set(), [], []
     for _ in range(150):
         units = [prose(3, int(random.expovariate(0.01))) for _ in range(random.randint(1, 6))]
@@ -30,7 +31,7 @@ def test_whole_units_equal_a_walk_through_the_corpus(spark, kind, separator):
         expected.append(separator.join(unit for at, unit in enumerate(units) if keys[at] not in {*seen, *keys[:at]}))
         seen.update(keys)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        found = by_id(remove_repeats(documents(spark, texts).repartition(3), Units(kind, 1, None)))
+        found = by_id(remove_repeats(documents(spark, texts).repartition(3), Units(kind, **options)))
     assert [found[n]["text"] for n in range(150)] == expected
     assert [cut_out(text, found[n]["removed"]) for n, text in enumerate(texts)] == expected
 
@@ -39,11 +40,13 @@ def test_passages_of_fifty_words_are_found_in_the_middle_of_lines(spark):
     passages = [prose(50, seed) for seed in range(40)]
     texts = [f"{prose(30, 100 + n)} {passages[n % 40]} {prose(30, 200 + n)}\nRead more" for n in range(80)]
     found = by_id(remove_repeats(documents(spark, texts)))
-    assert all(found[n]["text"] == texts[n] and not found[n]["removed"] for n in range(40))
+    assert found[0]["text"] == texts[0] and not found[0]["removed"]
+    assert all(found[n]["text"] == texts[n].removesuffix("\nRead more") for n in range(1, 40))
     for n in range(40, 80):
-        [span] = found[n]["removed"]
-        assert texts[n][span["start"] : span["end"]].strip() in texts[n - 40] and found[n]["n_removed_words"] >= 40
-        assert found[n]["text"] == cut_out(texts[n], [span])
+        span, footer = found[n]["removed"]
+        assert texts[n][span["start"] : span["end"]].strip() in texts[n - 40] and found[n]["n_removed_words"] >= 42
+        assert texts[n][footer["start"] : footer["end"]] == "\nRead more"
+        assert found[n]["text"] == cut_out(texts[n], [span, footer])
 
 
 def test_rank_comes_before_id_and_nulls_come_last(spark):
