@@ -27,7 +27,7 @@ from glucolake.operators.relational import lookup_join
 from glucolake.storage.scratch import materialize
 
 SKETCH_TOKENS = 128
-# All sets get the runs that paths of the first depth need; those that go deeper, the runs for the second.
+# All sets get the runs that paths of the first depth need; those that go deeper, all runs for the second.
 _DEPTHS = (12, 24)
 _SPLITS_PER_SHUFFLE = 3
 _DENSITY_SAMPLE = 64
@@ -79,16 +79,16 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
 
     A group lists its members, the leader included, and never its pairs. Rows may repeat.
     """
-    groups, n_done = [], 0
+    groups = []
     for depth in _DEPTHS:
-        n_runs = search.runs_for(depth)
-        roots = F.explode(F.slice("roots", n_done + 1, n_runs - n_done)).alias("node")
+        # The earlier runs are made again, since their unfinished buckets have not been compared yet.
+        roots = F.explode(F.slice("roots", 1, search.runs_for(depth))).alias("node")
         found = materialize(_follow(sets.select(roots, "id"), sets.select("id", "sketch"), search, depth))
         groups.append(found.where(F.col("leader").isNotNull()))
         unfinished = found.where(F.col("leader").isNull())
         if unfinished.isEmpty():
             break
-        sets, n_done = materialize(sets.join(unfinished, "id", "left_semi")), n_runs
+        sets = materialize(sets.join(unfinished, "id", "left_semi"))
     return reduce(DataFrame.union, groups)
 
 

@@ -4,11 +4,13 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from glucolake.llm import jaccard_join, queries
-from glucolake.llm.chosen_path import PathSearch
+from glucolake.llm.chosen_path import SKETCH_TOKENS, PathSearch, candidate_groups
 from glucolake.llm.jaccard_join import drop_near_copies, jaccard_classes
 from tests.llm.support import documents, prose, rows, with_clashes, words
 from tests.support import tuples
@@ -75,6 +77,26 @@ def test_more_runs_are_made_for_deeper_paths_and_higher_recall():
         PathSearch(target_recall=1)
 
 
+@pytest.mark.parametrize("search", [PathSearch(), PathSearch(task_sets=(100, 100))], ids=["in tasks", "by shuffles"])
+def test_every_run_finds_its_pair_in_a_crowd_that_outlasts_the_first_depth(spark, search):
+    random, n_crowd, n_runs = np.random.default_rng(1), 4000, search.runs_for(24)
+    pairs = n_crowd + np.arange(2 * n_runs).reshape(-1, 2)
+    ids = np.arange(n_crowd + pairs.size)
+    # With three quarters of a template each, the crowd's buckets are neither small nor dense at depth 12.
+    sketches = np.tile(random.integers(256, size=SKETCH_TOKENS, dtype=np.uint8), (len(ids), 1))
+    own = random.random((n_crowd, SKETCH_TOKENS)) < 0.25
+    sketches[:n_crowd][own] = random.integers(256, size=own.sum())
+    # Each pair has the whole template, and starts with the crowd in the one run in which it is together.
+    roots = random.integers(1 << 62, size=(len(ids), n_runs))
+    roots[:n_crowd] = roots[pairs.T, np.arange(n_runs)] = roots[0].copy()
+    # The members of the later runs' pairs meet the crowd in an early run too, each in another one.
+    roots[pairs[search.runs_for(12) :], [0, 1]] = roots[0, :2]
+    sets = pa.table({"id": ids, "roots": roots.tolist(), "sketch": [sketch.tobytes() for sketch in sketches]})
+    groups = candidate_groups(spark.createDataFrame(sets), search).where(F.col("id") >= n_crowd)
+    leaders = dict(groups.groupBy("id").agg(F.collect_set("leader")).collect())
+    assert sum(not set(leaders.get(a, [])).isdisjoint(leaders.get(b, [])) for a, b in pairs) == n_runs
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long, text = prose(200_000, 1), prose(100, 2)
     pairs = [(2, None), (1, ""), (3, " \n"), (4, "a b"), (5, "A  b"), (6, "a b c"), (7, long), (8, f"{long} more")]
