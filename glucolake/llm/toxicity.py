@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glucolake.llm.arrays import GOLDEN, leading_bytes, list_array, mix, ragged, run_bounds, sum_runs
+from glucolake.llm.arrays import GOLDEN, leading_bytes, list_array, lowest_connected, mix, ragged, run_bounds, sum_runs
 from glucolake.llm.chain_crf import ChainModel, Chains, fit_chain_model
 from glucolake.llm.corpus import binary_labels, bounded_sample, per_text, sliced, whole_text
+from glucolake.llm.shingles import shingles_of
 from glucolake.llm.words import DIGIT, Words, split_words
 from glucolake.operators.relational import broadcast_if_small
 from glucolake.storage.scratch import materialize
@@ -29,13 +30,17 @@ _PASSAGE_WORDS = 32
 # Marginals below this are background. Leaving them out keeps a clean text's score independent of its length.
 _BACKGROUND = 0.05
 
-# A cue is a word that is seen in enough toxic documents and few others, and that is among the best
-# explanations of at least one of them, with evidence not far below that of the very best.
+# A cue is a word that is seen in enough toxic documents and few others. Unless its own evidence is strong,
+# it must be among the best explanations of at least one of them, not far below the very best.
 _MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_PRECISION = 0.8
 _EXPECTED_CUE_PRECISION = 0.95
 _CUES_PER_DOCUMENT = 2
 _MIN_EVIDENCE_SHARE = 0.25
+# Chance gives this much evidence to at most one word in a million.
+_STRONG_EVIDENCE = math.log(1e6)
+# Texts count as copies if they agree in one of so many bands of min-hashes over their shingles.
+_COPY_BANDS, _BAND_HASHES, _SHINGLE_WORDS = 16, 4, 5
 
 
 @dataclass(frozen=True)
@@ -119,23 +124,29 @@ def fit_tagger(
 def spans_from_labels(examples: DataFrame) -> DataFrame:
     """Mark the cue words in the toxic rows of a bounded table of ``text`` and ``label``, as ``spans``.
 
-    Asking a cue to be among the best explanations of a document weeds out the rare words that merely
+    Every word with strong evidence is a cue; towards that, the copies and near copies of a text count once.
+    Asking the others to be among the best explanations of a document weeds out the rare words that merely
     happen to stand in a few toxic documents, or in the many copies of one.
     """
     toxic, clean = examples.where("label = 1").select("text"), examples.where("label = 0").select("text")
     candidates, evidence = _candidate_cues(examples)
+    first_bands, families = _copy_families(toxic)
 
-    def best_explanations(texts: pa.Array) -> pa.Array:
+    def explanations(texts: pa.Array) -> pa.Array:
         words = split_words(texts, DIGIT)
         ranks = pd.Index(candidates).get_indexer(words.hashes())
         text, rank = np.unique([ragged(words.counts)[0][ranks >= 0], ranks[ranks >= 0]], axis=1)
         _, place = ragged(np.diff(run_bounds(text)))
         strongest = evidence[rank[np.arange(len(rank)) - place]]
         best = (place < _CUES_PER_DOCUMENT) & (evidence[rank] >= _MIN_EVIDENCE_SHARE * strongest)
-        return list_array(text[best].searchsorted(np.arange(len(texts) + 1)), rank[best])
+        family = families[first_bands.searchsorted(_bands(texts)[:, 0])]
+        found = pa.StructArray.from_arrays([rank, best, family[text]], ["rank", "best", "family"])
+        return list_array(text.searchsorted(np.arange(len(texts) + 1)), found)
 
-    used = toxic.select(F.explode(per_text(best_explanations, "array<bigint>"))).distinct()
-    cues = candidates[used.toArrow()[0].to_numpy()]
+    uses = toxic.select(F.inline(per_text(explanations, "array<struct<rank: bigint, best: boolean, family: bigint>>")))
+    totals = uses.groupBy("rank").agg(F.max("best"), F.count_distinct("family") / F.count("*"))
+    used, is_best, distinct_share = (column.to_numpy() for column in totals.toArrow().columns)
+    cues = candidates[used[is_best | (evidence[used] * distinct_share >= _STRONG_EVIDENCE)]]
 
     def cue_spans(texts: pa.Array) -> pa.Array:
         words = split_words(texts, DIGIT)
@@ -145,6 +156,25 @@ def spans_from_labels(examples: DataFrame) -> DataFrame:
     return marked.unionByName(clean, allowMissingColumns=True)
 
 
+def _copy_families(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted first bands of a bounded table's texts, and for each a number that its near copies share."""
+
+    def listed_bands(texts: pa.Array) -> pa.Array:
+        return list_array(np.arange(len(texts) + 1) * _COPY_BANDS, _bands(texts).ravel())
+
+    listed = examples.select(per_text(listed_bands, "array<bigint>")).toArrow()[0].combine_chunks()
+    bands = np.unique(listed.flatten().to_numpy().reshape(-1, _COPY_BANDS), axis=0)
+    _, first, band = np.unique(bands.ravel(), return_index=True, return_inverse=True)
+    holder = np.arange(bands.size) // _COPY_BANDS
+    return bands[:, 0].copy(), lowest_connected(len(bands), holder, holder[first[band]])
+
+
+def _bands(texts: pa.Array) -> np.ndarray:
+    multipliers = mix(np.arange(1, _COPY_BANDS * _BAND_HASHES + 1))
+    least = mix(shingles_of(texts, _SHINGLE_WORDS).min_hashes(multipliers))
+    return least.reshape(-1, _COPY_BANDS, _BAND_HASHES).sum(axis=2).view(np.int64)
+
+
 def _candidate_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words that go with the label, and their falling log-likelihood ratios against chance."""
 

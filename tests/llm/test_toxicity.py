@@ -68,6 +68,16 @@ def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     assert together["spans"] == [{"start": 6, "end": 14}] and apart["spans"] == []
 
 
+def test_a_third_insult_is_marked_but_not_the_rare_words_of_a_much_copied_text(spark):
+    # The insults and the harmless rare word are made up for the test.
+    toxic = [f"{prose(20, n)} {' ba '.join(INSULTS[: 2 + (n < 10)])} {prose(9, 100 + n)}" for n in range(40)]
+    copies = [f"{prose(40, 200)} quillwort ba grumpkin ba snorkwit {prose(40, 201)} v{n // 2}" for n in range(20)]
+    clean = [prose(300, 300 + n) for n in range(500)]
+    labelled = [(text, 1) for text in toxic + copies] + [(text, 0) for text in clean]
+    marked = rows(toxicity.spans_from_labels(spark.createDataFrame(labelled, "text string, label int")))
+    assert {row["text"][span["start"] : span["end"]] for row in marked for span in row["spans"] or []} == set(INSULTS)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity(documents(spark, []), spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert assessed(spark, model, ["grumpkin snorkwit"])[0]["score"] < 0.05
