@@ -2,12 +2,13 @@
 
 Units are compared as their words in lower case, so case and white space do not matter. Of the units
 with one digest the earliest stays. A passage that was pasted into the middle of a line changes that
-line's digest, so long windows of words, at places chosen by their content, are units as well.
+line's digest, so long windows of words, at places chosen by their content, are units as well. The
+windows at the ends of a repeated stretch are then grown word by word, for as long as they are repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
 
@@ -17,17 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glucolake.llm.arrays import hash_runs, hash_windows, list_array, ragged
+from glucolake.llm.arrays import GOLDEN, hash_runs, hash_windows, list_array, mix, ragged
 from glucolake.llm.corpus import sliced, whole_text
 from glucolake.llm.words import Words, split_words
-from glucolake.operators.relational import lookup_join
+from glucolake.operators.relational import broadcast_if_small, lookup_join
+from glucolake.storage.scratch import materialize
 
 _LINE_FEEDS = {"line": 1, "paragraph": 2}
 # A task settles the repeats within this many slices of text, some 30 MB, before anything is shuffled.
 _STRETCH_SLICES = 64
+# With this many units a stretch ends early, and the next one takes over its remaining slices.
+_STRETCH_UNITS = 1_000_000
 _DOCUMENT = ["doc_id", "text_hash"]
 _RESULT = "doc_id bigint, text string, removed array<struct<start: bigint, end: bigint>>, n_removed_words bigint"
 
+_UnitLister = Callable[[Words, pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Units:
@@ -35,7 +41,7 @@ class Units:
 
     ``kind`` is line or paragraph. A stretch of repeated text goes if it has ``min_words`` words; with 1,
     every repeated unit goes, however short. Any repeat of ``passage_words`` words is found wherever it
-    starts, and at most a fifth of that number stays at each of its ends; None compares whole units only.
+    starts, and goes from its first word to its last; None compares whole units only.
     """
 
     kind: str = "line"
@@ -46,6 +52,15 @@ class Units:
         if self.kind not in _LINE_FEEDS or self.passage_words is not None and self.passage_words < 1:
             raise ValueError(f"kind must be one of {list(_LINE_FEEDS)}, and passage_words positive or None")
 
+    @property
+    def margin(self) -> int:
+        """How many words a passage can reach beyond the window that stands for it."""
+        return self.passage_words // 5
+
+    @property
+    def window_words(self) -> int:
+        return self.passage_words - self.margin
+
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, the ``removed`` spans and ``n_removed_words``.
@@ -63,38 +78,105 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
         whole_text().alias("text"),
     )
 
-    def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = sliced(batches)
-        for first in parts:
-            yield _occurrences(chain([first], islice(parts, _STRETCH_SLICES - 1)), units)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_without_repeats(batch, units.min_words) for batch in sliced(batches))
 
-    schema = "digest bigint, salt int, rank double, doc_id bigint, text_hash int, start int, n_words int"
-    order = [F.col(name).asc_nulls_last() for name in ("rank", *_DOCUMENT, "start")]
-    earliest = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*order)) == 1
-    judged = texts.mapInArrow(list_units, schema).withColumn("stays", earliest & (F.col("salt") == 0))
+    judged = _judged(texts, lambda words, _: _units_of(words, units))
+    if units.passage_words and units.margin:
+        matched = materialize(_with_sides(judged.where("matched"), units))
+        anchored = _with_anchors(texts, matched.where(F.col("n_words") == units.window_words))
+        grown = _judged(anchored, lambda words, part: _grown_windows(words, part["anchors"], units))
+        judged = matched.select(*grown.columns).union(grown)
     repeats = judged.where(~F.col("stays"))
-    key = F.struct(*_DOCUMENT).alias("document")
-    per_document = repeats.groupBy(key).agg(F.collect_set(F.struct("start", "n_words")).alias("repeats"))
-    joined = lookup_join(texts.select(key, "text"), per_document, ["document"])
+    per_document = repeats.groupBy(_document()).agg(F.collect_set(F.struct("start", "n_words")).alias("repeats"))
+    joined = lookup_join(texts.select(_document(), "text"), per_document.hint("merge"), ["document"])
     return joined.select("document.doc_id", "text", "repeats").mapInArrow(cut, _RESULT)
 
 
-def _occurrences(stretch: Iterable[pa.RecordBatch], units: Units) -> pa.RecordBatch:
+def _document() -> Column:
+    return F.struct(*_DOCUMENT).alias("document")
+
+
+def _judged(texts: DataFrame, units_of: _UnitLister) -> DataFrame:
+    """Every unit of the texts, with whether it ``stays`` and whether it is ``matched`` by any other."""
+
+    def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = sliced(batches)
+        for first in parts:
+            yield _occurrences(chain([first], islice(parts, _STRETCH_SLICES - 1)), units_of)
+
+    schema = "digest bigint, salt int, rank double, doc_id bigint, text_hash int, start int, n_words int, twin boolean"
+    order = [F.col(name).asc_nulls_last() for name in ("rank", *_DOCUMENT, "start")]
+    equals = Window.partitionBy("digest", "salt").orderBy(*order)
+    stays = (F.rank().over(equals) == 1) & (F.col("salt") == 0)
+    matched = ~stays | F.col("twin") | F.lead("start").over(equals).isNotNull()
+    return texts.mapInArrow(list_units, schema).withColumns({"stays": stays, "matched": matched}).drop("salt", "twin")
+
+
+def _with_sides(matched: DataFrame, units: Units) -> DataFrame:
+    """Describe the margins ``before`` and ``after`` each window.
+
+    A margin is ``open`` if it reaches out of the window's repeated stretch. Its ``context`` names another
+    matched window that covers it, if there is one; equal windows with one context have the same words there.
+    """
+    start, end, goes = F.col("start"), F.col("start") + F.col("n_words"), ~F.col("stays")
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    window = F.when(F.col("n_words") == units.window_words, F.struct("start", "digest"))
+    placed = matched.withColumns(
+        {
+            "reach": F.max(F.when(goes, end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            "before": F.first(window, True).over(in_order.rangeBetween(-2 * units.margin, -units.margin)),
+            "after": F.first(window, True).over(in_order.rangeBetween(units.margin, 2 * units.margin)),
+        }
+    ).withColumn("stretch", F.count_if(goes & (start > F.col("reach"))).over(in_order))
+    stretch = Window.partitionBy(*_DOCUMENT, "stretch")
+    low, high = F.min(F.when(goes, start)).over(stretch), F.max(F.when(goes, end)).over(stretch)
+
+    def side(name: str, reaches_out: Column) -> Column:
+        cover, forward = F.col(name), F.lit(name == "after").alias("forward")
+        context = F.when(cover.isNotNull(), F.xxhash64(cover["digest"], cover["start"] - start))
+        return F.struct(forward, (goes & reaches_out).alias("open"), context.alias("context")).alias(name)
+
+    before = side("before", F.greatest(start - units.margin, F.lit(0)) < low)
+    return placed.select(*matched.columns, before, side("after", end + units.margin > high))
+
+
+def _with_anchors(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The texts that have ``anchors``: the ``start`` of a window to grow, and whether it grows ``forward``.
+
+    A window with an open margin is grown in its other occurrences too, since the one that agrees furthest
+    need not be the earliest. Of those with one context, the earliest stands for all.
+    """
+    sides = windows.select("digest", "rank", *_DOCUMENT, "start", F.inline(F.array("before", "after")))
+    asked = materialize(sides.where("open").select("digest", "forward").distinct())
+    sides = lookup_join(sides, broadcast_if_small(asked), asked.columns, "left_semi")
+    place = F.struct(F.col("rank").isNull(), "rank", F.col("doc_id").isNull(), *_DOCUMENT, "start")
+    covered, columns = F.col("context").isNotNull(), ["forward", *_DOCUMENT, "start"]
+    earliest = sides.where(covered).groupBy("digest", "forward", "context").agg(F.min(place).alias("place"))
+    grown = sides.where(F.col("open") | ~covered).select(*columns)
+    grown = grown.union(earliest.select("forward", "place.*").select(*columns))
+    anchors = materialize(grown.groupBy(_document()).agg(F.collect_set(F.struct("start", "forward")).alias("anchors")))
+    keyed = texts.select("*", _document())
+    wanted = keyed.join(broadcast_if_small(anchors.select("document")), "document", "left_semi")
+    return wanted.join(anchors.hint("merge"), "document").drop("document")
+
+
+def _occurrences(stretch: Iterable[pa.RecordBatch], units_of: _UnitLister) -> pa.RecordBatch:
     """The units of a stretch of texts. Those that already lose within it get a ``salt`` that spreads them out.
 
     A unit that every document has therefore reaches its task once per stretch, not once per document.
+    ``twin`` marks the units that have an equal within the stretch.
     """
     found, owners, n_rows = [], [], 0
     for part in stretch:
         words = split_words(part["text"])
-        digest, start, n_words = _units_of(words, units)
+        digest, start, n_words = units_of(words, part)
         row = words.bounds.searchsorted(start, "right") - 1
         owners.append(part.select(["rank", *_DOCUMENT]))
         found.append([digest.view(np.int64), row + n_rows, start - words.bounds[row], n_words])
         n_rows += len(part)
+        if sum(len(columns[0]) for columns in found) >= _STRETCH_UNITS:
+            break
     digest, row, start, n_words = np.concatenate(found, axis=1)
     documents = pa.concat_batches(owners)
     keys = documents.to_pandas(types_mapper=pd.ArrowDtype)
@@ -103,8 +185,9 @@ def _occurrences(stretch: Iterable[pa.RecordBatch], units: Units) -> pa.RecordBa
     order = order[np.argsort(standing[row[order]] << 32 | start[order])]
     salt = np.where(pd.Index(digest[order]).duplicated(), np.arange(1, len(order) + 1), 0)
     places = (values.astype(np.int32) for values in (start[order], n_words[order]))
-    columns = [digest[order], salt.astype(np.int32), *documents.take(row[order]).columns, *places]
-    return pa.record_batch(columns, ["digest", "salt", *documents.column_names, "start", "n_words"])
+    twin = pd.Index(digest[order]).duplicated(keep=False)
+    columns = [digest[order], salt.astype(np.int32), *documents.take(row[order]).columns, *places, twin]
+    return pa.record_batch(columns, ["digest", "salt", *documents.column_names, "start", "n_words", "twin"])
 
 
 def _units_of(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,8 +196,7 @@ def _units_of(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray, np.nd
     found = [(hash_runs(hashes, bounds), bounds[:-1], np.diff(bounds))]
     if units.passage_words and len(hashes) >= units.passage_words:
         # Winnowing: of all windows within a passage, the one with the least hash stands for it.
-        choices = units.passage_words // 5 + 1
-        width = units.passage_words - choices + 1
+        choices, width = units.margin + 1, units.window_words
         windows, (text, _) = hash_windows(hashes, width), ragged(words.counts)
         passages = np.arange(len(hashes) - units.passage_words + 1)
         least = passages + np.lib.stride_tricks.sliding_window_view(windows, choices).argmin(axis=1)
@@ -123,6 +205,20 @@ def _units_of(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray, np.nd
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _grown_windows(words: Words, anchors: pa.ListArray, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As units, each anchor's window with one more word at a time, up to the margin or the end of its text."""
+    hashes, width, text = words.hashes(), units.window_words, anchors.value_parent_indices().to_numpy()
+    start = words.bounds[text] + anchors.flatten().field("start").to_numpy()
+    forward = anchors.flatten().field("forward").to_numpy(zero_copy_only=False)
+    digest, found = mix(hash_windows(hashes, width)[start] + forward), []
+    for n_added in range(1, units.margin + 1):
+        added = np.where(forward, start + width - 1 + n_added, start - n_added)
+        inside = (added >= words.bounds[text]) & (added < words.bounds[text + 1])
+        digest = mix(digest * GOLDEN + hashes.take(added, mode="clip"))
+        found.append((digest[inside], np.minimum(start, added)[inside], np.full(inside.sum(), width + n_added)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _without_repeats(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     words, repeats = split_words(batch["text"], lower=False), batch["repeats"].flatten()
     owner = batch["repeats"].value_parent_indices().to_numpy()

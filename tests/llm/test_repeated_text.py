@@ -44,11 +44,28 @@ def test_passages_of_fifty_words_are_found_in_the_middle_of_lines(spark):
     assert all(found[n]["text"] == texts[n].removesuffix("\nRead more") for n in range(1, 40))
     for n in range(40, 80):
         span, footer = found[n]["removed"]
-        assert texts[n][span["start"] : span["end"]].strip() in texts[n - 40] and found[n]["n_removed_words"] >= 42
+        assert texts[n][span["start"] : span["end"]].strip() in texts[n - 40] and found[n]["n_removed_words"] >= 52
         assert texts[n][footer["start"] : footer["end"]] == "\nRead more"
         assert found[n]["text"] == cut_out(texts[n], [span, footer])
 
 
+def test_passages_go_to_their_ends_whichever_earlier_text_has_them(spark):
+    random, seen, texts, expected = Random(2), set(), [], []
+    for n in range(200):
+        # All excerpts of a story share its fifty middle words, and reach unequally far on either side.
+        story = [f"s{n % 20}w{at}" for at in range(random.randint(0, 25), random.randint(75, 100))]
+        split = [f"before{n}"] * random.randint(0, 3) + story + [f"after{n}"] * random.randint(0, 3)
+        passages = [tuple(split[at : at + 50]) for at in range(len(split) - 49)]
+        gone = {at + step for at, passage in enumerate(passages) if passage in seen for step in range(50)}
+        texts.append(" ".join(split))
+        expected.append((" ".join(word for at, word in enumerate(split) if at not in gone), len(gone)))
+        seen.update(passages)
+    for layout in (documents(spark, texts).coalesce(1), documents(spark, texts).repartition(7)):
+        found = by_id(remove_repeats(layout))
+        assert [(found[n]["text"], found[n]["n_removed_words"]) for n in range(200)] == expected
+        assert all(cut_out(text, found[n]["removed"]) == found[n]["text"] for n, text in enumerate(texts))
+
+
 def test_rank_comes_before_id_and_nulls_come_last(spark):
     docs = documents(spark, [(None, "a\nb\nc\nd"), (1, "a\nb\nc"), (2, "a\nb"), (3, "a"), (4, "a")])
     rank = F.when(F.col("doc_id") >= 3, 0).when(F.col("doc_id") == 2, 0.5)
