@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from glucolake.settings import CELLS
+from glucolake.sizing import size_tasks_for
 
 _CELL_COLUMNS = ", ".join(f"{name} string" for name in CELLS)
 
@@ -30,7 +31,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema."""
+    """Read one of the input tables with its declared schema, in tasks that suit its size."""
+    size_tasks_for(spark, table_path(folder, name))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
