@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from glucolake.errors import ConcurrentWriteError, JobError, NoInputError, SchemaMismatchError
 from glucolake.operators.relational import broadcast_if_small
+from glucolake.sizing import size_tasks_for
 from glucolake.storage.filesystem import Location
 
 VERSION = "version"
@@ -154,7 +155,10 @@ class VersionedTable(VersionedFolder):
     def read(self, after: int = 0, with_version: bool = False, touching: DataFrame | None = None) -> DataFrame:
         """The rows as they are now: all, or those written since version ``after``, or of the owners in ``touching``."""
         head = self._required_head()
-        rows = self._scan(head, [version for version in head.live if version > after] or head.live[-1:])
+        versions = [version for version in head.live if version > after] or head.live[-1:]
+        if self.owner:
+            size_tasks_for(self.spark, *map(self._folder, versions))
+        rows = self._scan(head, versions)
         if after:
             rows = rows.where(F.col(_WRITTEN) > after)
         if touching is not None:

@@ -8,10 +8,12 @@ import pytest
 from glucolake import sizing
 from glucolake.queries import merges, merges_sql
 from glucolake.sources.tables import read_table, table_path
+from glucolake.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, final_plan, sql_result
 
 JOBS = [
     (merges.accumulate_new, merges_sql.NEW_ROWS, "history_rows"),
+    (merges.upsert_monthly_summary, merges_sql.UPSERTED_SUMMARY, "history_rows"),
 ]
 
 
@@ -38,3 +40,11 @@ def test_small_tables_and_finer_settings_are_left_alone(spark, monkeypatch, smal
     monkeypatch.setattr(sizing, "SPLIT_BYTES", 4096)
     read_table(session, small_dir, "history_rows")
     assert (session.conf.get("spark.sql.files.maxPartitionBytes"), shuffle_width(session)) == ("1k", 900)
+
+
+def test_a_stored_table_sizes_the_tasks_of_a_session_that_opens_it(spark, monkeypatch, tmp_path):
+    VersionedTable(spark, str(tmp_path), key=["id"]).add(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", 20_000)
+    session = spark.newSession()
+    assert VersionedTable(session, str(tmp_path), key=["id"]).read().rdd.getNumPartitions() >= 8
+    assert shuffle_width(session) >= 16
