@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from glucolake.operators import numbering, profiles, relational, typed
+from glucolake.operators import merging, numbering, profiles, relational, typed
 from glucolake.operators.components import connected_components
 from glucolake.operators.history import unseen_rows
 from glucolake.plans.history import import_history
 from glucolake.queries import analyses, merges, merges_sql, reports, reports_sql
+from glucolake.sources.large_exports import read_large_exports
 from tests.support import assert_same_rows, final_plan, plan_metrics, record, settings, sql_result, table, tuples
 
 
@@ -122,3 +123,14 @@ def test_a_bin_with_very_many_distinct_values_is_exact_and_never_held_as_a_list(
     first_bins = [[curve[0] for curve in row] for row in tuples(found, *profiles.PERCENTILES)]
     assert first_bins == [pytest.approx(list(expected))] * 2
     assert "collect_list(sg" not in final_plan(found)
+
+
+def test_records_are_not_shuffled_to_learn_their_place_in_a_file(spark, tmp_path):
+    (tmp_path / "history.csv").write_text("Index;Note\n0;a\n1;b\n")
+    merged = spark.range(9).selectExpr("id % 3 AS subject_id", "id AS idx", "'0' AS index_text", "array('a') AS cells")
+    headers = spark.range(3).selectExpr("id AS subject_id", "array('Index') AS header", "array('Account') AS preamble")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        files, records = read_large_exports(spark, str(tmp_path), 1)
+        assert tuples(files, "n_rows") == [(2,)]
+        for rows in (records, merging.merged_lines(merged, headers)):
+            assert not plan_metrics(rows, "shuffleRecordsWritten")
