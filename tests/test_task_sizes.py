@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, final_plan, sql_result
 JOBS = [
     (merges.accumulate_new, merges_sql.NEW_ROWS, "history_rows"),
     (merges.upsert_monthly_summary, merges_sql.UPSERTED_SUMMARY, "history_rows"),
+    (merges.history_quality, merges_sql.HISTORY_QUALITY, "history_rows"),
 ]
 
 
