@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from glucolake import sizing
-from glucolake.queries import merges, merges_sql
+from glucolake.queries import merges, merges_sql, reports, reports_sql
+from glucolake.sources.folders import read_export_files
 from glucolake.sources.tables import read_table, table_path
 from glucolake.storage.versioned import VersionedTable
 from tests.support import assert_same_rows, final_plan, sql_result
@@ -15,6 +16,7 @@ JOBS = [
     (merges.accumulate_new, merges_sql.NEW_ROWS, "history_rows"),
     (merges.upsert_monthly_summary, merges_sql.UPSERTED_SUMMARY, "history_rows"),
     (merges.history_quality, merges_sql.HISTORY_QUALITY, "history_rows"),
+    (reports.refresh_and_report, reports_sql.REFRESHED_SUMMARY, "history_rows"),
 ]
 
 
@@ -49,3 +51,10 @@ def test_a_stored_table_sizes_the_tasks_of_a_session_that_opens_it(spark, monkey
     session = spark.newSession()
     assert VersionedTable(session, str(tmp_path), key=["id"]).read().rdd.getNumPartitions() >= 8
     assert shuffle_width(session) >= 16
+
+
+def test_a_table_of_landed_files_sizes_the_tasks_that_parse_it(spark, monkeypatch, small_dir):
+    session, path = spark.newSession(), table_path(small_dir, "export_files")
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", Path(path).stat().st_size // 5)
+    assert read_export_files(session, path).rdd.getNumPartitions() >= 5
+    assert shuffle_width(session) >= 10
