@@ -1,5 +1,6 @@
 """The paths that only large or skewed data takes, forced on small data, and the plans that make it cheap."""
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -134,3 +135,9 @@ def test_records_are_not_shuffled_to_learn_their_place_in_a_file(spark, tmp_path
         assert tuples(files, "n_rows") == [(2,)]
         for rows in (records, merging.merged_lines(merged, headers)):
             assert not plan_metrics(rows, "shuffleRecordsWritten")
+
+
+def test_a_stored_history_takes_little_more_room_than_its_source(spark, sample_dir, tmp_path):
+    source = Path(sample_dir, "history_rows.parquet")
+    import_history(spark.read.parquet(str(source)), str(tmp_path))
+    assert sum(part.stat().st_size for part in tmp_path.rglob("*.parquet")) < 2 * source.stat().st_size

@@ -17,6 +17,7 @@ JOBS = [
     (merges.upsert_monthly_summary, merges_sql.UPSERTED_SUMMARY, "history_rows"),
     (merges.history_quality, merges_sql.HISTORY_QUALITY, "history_rows"),
     (reports.refresh_and_report, reports_sql.REFRESHED_SUMMARY, "history_rows"),
+    (merges.append_history, merges_sql.REWRITTEN_HISTORY, "history_rows"),
 ]
 
 
