@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from glucolake import sizing
-from glucolake.queries import merges, merges_sql, reports, reports_sql
+from glucolake.queries import merges, merges_sql, reports, reports_sql, streams, streams_sql
 from glucolake.sources.folders import read_export_files
 from glucolake.sources.tables import read_table, table_path
 from glucolake.storage.versioned import VersionedTable
@@ -18,6 +18,7 @@ JOBS = [
     (merges.history_quality, merges_sql.HISTORY_QUALITY, "history_rows"),
     (reports.refresh_and_report, reports_sql.REFRESHED_SUMMARY, "history_rows"),
     (merges.append_history, merges_sql.REWRITTEN_HISTORY, "history_rows"),
+    (streams.stream_append_history, streams_sql.HISTORY_GROWTH, "history_rows"),
 ]
 
 
