@@ -19,6 +19,7 @@ JOBS = [
     (reports.refresh_and_report, reports_sql.REFRESHED_SUMMARY, "history_rows"),
     (merges.append_history, merges_sql.REWRITTEN_HISTORY, "history_rows"),
     (streams.stream_append_history, streams_sql.HISTORY_GROWTH, "history_rows"),
+    (merges.merge_across_headers, merges_sql.MERGED_BY_HEADING, "export_files"),
 ]
 
 
