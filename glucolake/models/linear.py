@@ -8,10 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucolake.storage.versioned import VersionedTable
@@ -20,6 +19,10 @@ from glucolake.storage.versioned import VersionedTable
 _PENALTY = 1e-5
 _TOLERANCE = 1e-4
 MAX_PASSES = 100
+# A pass does little work per example, so it is made in few tasks.
+_TASKS_PER_CORE = 4
+# Probabilities are ranked in so many ranges per unit of log odds: some thousands in all, and 200,000 at most.
+_RANGES_PER_LOGIT = 256
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +68,8 @@ def fit_logistic(
     if not (n_true and n_false):
         return LinearModel(math.log((n_true + 1) / (n_false + 1)))
     regression = LogisticRegression(maxIter=max_passes, regParam=_PENALTY, tol=_TOLERANCE)
-    fitted = regression.fit(_assembled(examples, features, outcome))
+    n_tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    fitted = regression.fit(_assembled(examples, features, outcome).coalesce(n_tasks))
     converged = fitted.summary.totalIterations < max_passes
     if not converged:
         log.warning("the logistic regression had not converged after %d passes", max_passes)
@@ -73,13 +77,27 @@ def fit_logistic(
     return LinearModel(fitted.intercept, weights, converged=converged)
 
 
-def area_under_roc(scored: DataFrame, score: Column, outcome: Column) -> float | None:
-    """The area under the ROC curve; none unless both outcomes occur."""
-    if not all(_outcome_counts(scored, outcome)):
-        return None
-    return BinaryClassificationEvaluator(numBins=0).evaluate(
-        scored.select(score.alias("rawPrediction"), outcome.cast("double").alias("label"))
+def area_under_roc(scored: DataFrame, probability: Column, outcome: Column) -> float | None:
+    """The exact area under the ROC curve; none unless both outcomes occur.
+
+    It is the share of pairs of a true and a false example in which the true one has the higher
+    probability, ties counting half. Pairs are counted within narrow ranges first, then between them.
+    """
+    value, n_true, n_false = F.col("value"), F.col("n_true"), F.col("n_false")
+    log_odds = F.log(F.greatest(value, F.lit(1e-300)) / F.greatest(1 - value, F.lit(1e-17)))
+    within, across = Window.partitionBy("range").orderBy(value), Window.orderBy("range")
+    n_won, n_pairs = (
+        scored.groupBy(probability.alias("value"))
+        .agg(F.count_if(outcome).cast("double").alias("n_true"), F.count_if(~outcome).alias("n_false"))
+        .withColumn("range", F.floor(_RANGES_PER_LOGIT * log_odds))
+        .withColumn("n_won", n_true * (F.sum(n_false).over(within) - n_false / 2))
+        .groupBy("range")
+        .agg(*(F.sum(name).alias(name) for name in ("n_true", "n_false", "n_won")))
+        .withColumn("n_won", F.col("n_won") + n_true * (F.sum(n_false).over(across) - n_false))
+        .agg(F.sum("n_won"), F.sum(n_true) * F.sum(n_false))
+        .first()
     )
+    return n_won / n_pairs if n_pairs else None
 
 
 def _outcome_counts(examples: DataFrame, outcome: Column) -> tuple[int, int]:
@@ -87,8 +105,8 @@ def _outcome_counts(examples: DataFrame, outcome: Column) -> tuple[int, int]:
 
 
 def _assembled(examples: DataFrame, features: Mapping[str, Column], label: Column) -> DataFrame:
-    columns = examples.select(label.cast("double").alias("label"), *(v.alias(name) for name, v in features.items()))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(columns)
+    vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
+    return examples.select(label.cast("double").alias("label"), vector.alias("features"))
 
 
 def _map(values: Mapping[str, float | None], name: str) -> Column:

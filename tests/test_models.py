@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from glucolake.errors import NoInputError
 from glucolake.models import day_clusters, forecast, hypo_risk, meals
-from glucolake.models.linear import LinearModel
+from glucolake.models.linear import LinearModel, area_under_roc
 from glucolake.operators import neighbours, typed
 from glucolake.queries import learning, learning_sql
 from glucolake.queries.inputs import history_in, readings_in
 from glucolake.queries.learning import CUTOFF
 from glucolake.storage.versioned import VersionedTable
-from tests.support import assert_same_rows, record, sql_result, table, tuples
+from tests.support import assert_same_rows, final_plan, record, sql_result, table, tuples
 
 EVENT = ("subject_id", "device", "dt")
 
@@ -183,3 +183,17 @@ def test_flags_are_the_meals_that_truly_had_no_bolus(spark, tmp_path):
     flags, missed = tuples(flagged, *EVENT), [(1, "", time) for time in times[::5]]
     assert share_near(flags, missed) >= 0.9 and share_near(missed, flags) >= 0.55
     assert LinearModel.load(spark, str(tmp_path)).metrics["area_under_roc"] >= 0.9
+
+
+def test_risk_examples_sort_each_series_once(spark, small_dir):
+    assert final_plan(hypo_risk.examples(readings_in(spark, small_dir))).count(" Sort [") == 1
+
+
+def test_the_area_under_the_curve_counts_every_pair_and_halves_ties(spark):
+    random = np.random.default_rng(1)
+    scores = np.concatenate([random.random(300).round(1), 0.5 + random.random(300) / 1000])
+    outcomes = random.random(600) < scores
+    rows = spark.createDataFrame(pa.table({"score": scores, "outcome": outcomes}))
+    expected = (np.sign(scores[outcomes, None] - scores[~outcomes]).mean() + 1) / 2
+    assert area_under_roc(rows, F.col("score"), F.col("outcome")) == pytest.approx(expected, abs=1e-12)
+    assert area_under_roc(rows.where("outcome"), F.col("score"), F.col("outcome")) is None
