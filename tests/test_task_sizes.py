@@ -20,6 +20,7 @@ JOBS = [
     (merges.append_history, merges_sql.REWRITTEN_HISTORY, "history_rows"),
     (streams.stream_append_history, streams_sql.HISTORY_GROWTH, "history_rows"),
     (merges.merge_across_headers, merges_sql.MERGED_BY_HEADING, "export_files"),
+    (streams.stream_agp, streams_sql.FEED_PROFILES, "export_rows"),
 ]
 
 
