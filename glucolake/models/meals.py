@@ -44,10 +44,23 @@ def quarter_hours(observations: DataFrame) -> DataFrame:
             (F.count_if((F.col("bolus") > 0) & (F.col("carb") > 0)) > 0).alias("announced"),
         )
     )
-    context = {name: _glucose_at(offset) for name, offset in (_SHAPE | {"sg": 0}).items()}
-    context["covered"] = F.max("dosed").over(_steps(-_NEARBY_STEPS, _NEARBY_STEPS))
-    has_curve = sum(map(F.col, ["sg", *_SHAPE])).isNotNull()
-    return with_context(steps, _NEARBY_SECONDS, _SHAPE_SECONDS, context).withColumn("has_curve", has_curve)
+    # The step so many quarter hours away is at most so many rows away, and rows are cheap to look at.
+    ordered, reach = in_block().orderBy("second"), range(min(_SHAPE.values()) - 1, max(_SHAPE.values()) + 2)
+    second, dosed_at = F.col("second"), "if(dosed, second, null)"
+    context = {
+        _beside(name, rows): F.lead(name, rows).over(ordered) for rows in reach if rows for name in ("second", "sg")
+    }
+    context |= {f"_{side}_dose": F.expr(f"{side}({dosed_at}) ignore nulls").over(ordered) for side in ("lag", "lead")}
+    to_dose = F.least(second - F.col("_lag_dose"), F.col("_lead_dose") - second)
+    measured = {_beside("step", offset): _measured_at(offset) for offset in reach}
+    shape = {name: _glucose_at(offset) for name, offset in (_SHAPE | {"sg": 0}).items()}
+    return (
+        with_context(steps, _NEARBY_SECONDS, _SHAPE_SECONDS, context)
+        .withColumns(measured)
+        .withColumns(shape | {"covered": F.col("dosed") | F.coalesce(to_dose <= _NEARBY_SECONDS, F.lit(False))})
+        .withColumn("has_curve", sum(map(F.col, ["sg", *_SHAPE])).isNotNull())
+        .drop(*context, *measured)
+    )
 
 
 def train_and_flag(observations: DataFrame, cutoff: date | None, location: str, sensitivity: float = 0.7) -> DataFrame:
@@ -99,7 +112,21 @@ def _cutoff_among(meals: DataFrame) -> date:
 
 def _glucose_at(offset: int) -> Column:
     """Glucose so many steps away. A step that the sensor missed is filled in from those beside it."""
-    return F.coalesce(F.avg("sg").over(_steps(offset, offset)), F.avg("sg").over(_steps(offset - 1, offset + 1)))
+    before, at, after = (F.col(_beside("step", step)) for step in range(offset - 1, offset + 2))
+    return F.coalesce(at, (before + after) / 2, before, after)
+
+
+def _measured_at(offset: int) -> Column:
+    if not offset:
+        return F.col("sg")
+    wanted, candidates = F.col("second") + offset * STEP_SECONDS, range(offset, 0, -1 if offset > 0 else 1)
+    return F.coalesce(
+        *(F.when(F.col(_beside("second", rows)) == wanted, F.col(_beside("sg", rows))) for rows in candidates)
+    )
+
+
+def _beside(name: str, offset: int) -> str:
+    return f"_{name}_{'ahead' if offset > 0 else 'back'}_{abs(offset)}"
 
 
 def _features() -> dict[str, Column]:

@@ -197,3 +197,14 @@ def test_the_area_under_the_curve_counts_every_pair_and_halves_ties(spark):
     expected = (np.sign(scores[outcomes, None] - scores[~outcomes]).mean() + 1) / 2
     assert area_under_roc(rows, F.col("score"), F.col("outcome")) == pytest.approx(expected, abs=1e-12)
     assert area_under_roc(rows.where("outcome"), F.col("score"), F.col("outcome")) is None
+
+
+def test_meal_curves_fill_gaps_from_neighbouring_rows_without_sliding_frames(spark):
+    readings = {"05 23:30": 100, "06 00:00": 120, "06 00:15": 130, "06 01:15": 170}
+    rows = [record(f"2026/01/{when}:00", value) for when, value in readings.items()]
+    rows.append(record("2026/01/05 23:00:00", bolus=2))
+    steps = meals.quarter_hours(typed.observations(table(spark, "history_rows", rows)))
+    shape = ("before_2", "before_1", "after_1", "after_2", "after_3", "after_4", "after_6")
+    assert tuples(steps.where("sg = 120"), *shape) == [(100, 110, 130, 130, None, 170, 170)]
+    assert tuples(steps.where("sg > 0"), "sg", "covered") == [(100, True), (120, True), (130, False), (170, False)]
+    assert "RangeFrame" not in final_plan(steps)
