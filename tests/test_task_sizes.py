@@ -21,6 +21,7 @@ JOBS = [
     (streams.stream_append_history, streams_sql.HISTORY_GROWTH, "history_rows"),
     (merges.merge_across_headers, merges_sql.MERGED_BY_HEADING, "export_files"),
     (streams.stream_agp, streams_sql.FEED_PROFILES, "export_rows"),
+    (merges.merge_audit, merges_sql.MERGE_AUDIT, "export_files"),
 ]
 
 
