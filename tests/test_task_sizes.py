@@ -22,6 +22,7 @@ JOBS = [
     (merges.merge_across_headers, merges_sql.MERGED_BY_HEADING, "export_files"),
     (streams.stream_agp, streams_sql.FEED_PROFILES, "export_rows"),
     (merges.merge_audit, merges_sql.MERGE_AUDIT, "export_files"),
+    (merges.merge_inputs_keep_index, merges_sql.MERGED_INPUTS, "export_files"),
 ]
 
 
