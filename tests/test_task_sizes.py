@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from glucolake import sizing
-from glucolake.queries import merges, merges_sql, reports, reports_sql, streams, streams_sql
+from glucolake.queries import analyses, analyses_sql, merges, merges_sql, reports, reports_sql, streams, streams_sql
 from glucolake.sources.folders import read_export_files
 from glucolake.sources.tables import read_table, table_path
 from glucolake.storage.versioned import VersionedTable
@@ -23,6 +23,7 @@ JOBS = [
     (streams.stream_agp, streams_sql.FEED_PROFILES, "export_rows"),
     (merges.merge_audit, merges_sql.MERGE_AUDIT, "export_files"),
     (merges.merge_inputs_keep_index, merges_sql.MERGED_INPUTS, "export_files"),
+    (analyses.cohort_agp, analyses_sql.COHORT_PROFILES, "history_rows"),
 ]
 
 
