@@ -24,6 +24,7 @@ JOBS = [
     (merges.merge_audit, merges_sql.MERGE_AUDIT, "export_files"),
     (merges.merge_inputs_keep_index, merges_sql.MERGED_INPUTS, "export_files"),
     (analyses.cohort_agp, analyses_sql.COHORT_PROFILES, "history_rows"),
+    (merges.merge_exports_append, merges_sql.APPENDED_MERGE, "export_files"),
 ]
 
 
