@@ -40,11 +40,17 @@ def with_context(timed: DataFrame, back: int, ahead: int, columns: Mapping[str,
     return widened.where(F.col("block") == F.floor(second / SECONDS_PER_DAY)).drop("block")
 
 
-def points_with_past(readings: DataFrame, ahead: int = 0, outcomes: Mapping[str, Column] | None = None) -> DataFrame:
-    """The series' points with what :func:`trend_features` needs, and ``outcomes`` that look ``ahead``."""
-    ordered = in_block().orderBy("second")
+def points_with_past(
+    readings: DataFrame, ahead: int = 0, outcomes: Mapping[str, Column] | None = None, newest_first: bool = False
+) -> DataFrame:
+    """The series' points with what :func:`trend_features` needs, and ``outcomes`` that look ``ahead``.
+
+    If the outcomes read a series ``newest_first``, say so: the past then shares their sort.
+    """
+    ordered = in_block().orderBy(F.desc("second") if newest_first else "second")
+    earlier = F.lead if newest_first else F.lag
     past = {
-        f"{name}_{lag}": F.col(column) - F.lag(column, lag).over(ordered)
+        f"{name}_{lag}": F.col(column) - earlier(column, lag).over(ordered)
         for lag in _LAGS
         for name, column in (("change", "sg"), ("age", "second"))
     }

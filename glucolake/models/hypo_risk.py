@@ -6,7 +6,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucolake.models.features import in_block, points_with_past, split_at, trend_features
@@ -23,15 +23,14 @@ log = logging.getLogger(__name__)
 def examples(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The points that are not low and are followed by others within the hour; ``goes_low`` if one is low."""
     second, is_low = F.col("second"), F.col("sg") < rules.target_low
-    # Looking ahead in the order that the past is read in needs no second sort.
-    ordered = in_block().orderBy(second)
-    next_point = F.lead(second).over(ordered)
-    next_low = F.expr(f"lead(if(sg < {rules.target_low}, second, null)) ignore nulls").over(ordered)
+    later = in_block().orderBy(second.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    next_point, next_low = F.min(second).over(later), F.min(F.when(is_low, second)).over(later)
     outcomes = {
         "followed": next_point <= second + HORIZON_SECONDS,
         "goes_low": F.coalesce(next_low <= second + HORIZON_SECONDS, F.lit(False)),
     }
-    return points_with_past(readings, HORIZON_SECONDS, outcomes).where(F.col("followed") & ~is_low).drop("followed")
+    points = points_with_past(readings, HORIZON_SECONDS, outcomes, newest_first=True)
+    return points.where(F.col("followed") & ~is_low).drop("followed")
 
 
 def train_and_score(readings: DataFrame, cutoff: date, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
