@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glucolake.operators import typed
 from glucolake.plans.history import import_history
-from glucolake.sources.tables import read_table, spread_files
+from glucolake.sources.tables import read_records, read_table, spread_files
 from glucolake.storage.scratch import scratch_path
 
 
 def history_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the history, as text."""
-    return read_table(spark, data_dir, "history_rows")
+    return read_records(spark, data_dir, "history_rows", ["row_id"])
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> str:

@@ -2,13 +2,17 @@
 
 A record takes about 5 bytes in Parquet, 30 in a shuffle and 200 in a sort or a hash table. Spark sizes
 its tasks by the first two, so with its defaults a task gets gigabytes to hold, and spills them.
+Small splits cure that only as far as the files allow: a Parquet row group always goes to one task whole.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glucolake.storage.filesystem import Location
 
@@ -16,6 +20,8 @@ from glucolake.storage.filesystem import Location
 SPLIT_BYTES = 4 << 20
 # Beyond so many splits, tasks grow instead of their number.
 MAX_SPLITS = 50_000
+# A scan that gives one task more records is dealt out anew, in shares of half as many.
+MAX_SCAN_RECORDS = 1_200_000
 
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -26,15 +32,47 @@ def size_tasks_for(spark: SparkSession, *paths: str) -> None:
     Settings are only ever made finer, and not at all for a small table. Adaptive execution merges the
     partitions of shuffles that turn out small.
     """
-    places = (Location(spark, path) for path in paths)
-    n_bytes = sum(place.size() for place in places if place.exists())
+    n_bytes = _size(spark, *paths)
     if n_bytes <= 2 * SPLIT_BYTES:
         return
     split = max(SPLIT_BYTES, n_bytes // MAX_SPLITS)
     _lower(spark, "spark.sql.files.maxPartitionBytes", split)
     _lower(spark, "spark.sql.files.openCostInBytes", split // 32)
     _lower(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 4 * split)
-    n_partitions = 2 * n_bytes // split
+    _widen_shuffles(spark, 2 * n_bytes // split)
+
+
+def is_small(spark: SparkSession, path: str) -> bool:
+    """Whether one task could take all the Parquet records at ``path``."""
+    return _size(spark, path) <= 2 * SPLIT_BYTES
+
+
+def spread_records(scanned: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Freshly scanned records in tasks of bounded size, however large their row groups are.
+
+    They are shuffled only if some task has too many, in runs of 256 by the numbers that give their ``order``,
+    because neighbours compress well. The session's later shuffles get as many partitions as the records need.
+    """
+    counts = rows_per_task(scanned)
+    n_shares = math.ceil(2 * sum(counts) / MAX_SCAN_RECORDS)
+    _widen_shuffles(scanned.sparkSession, n_shares)
+    if max(counts, default=0) <= MAX_SCAN_RECORDS:
+        return scanned
+    return scanned.repartition(n_shares, *order[:-1], F.shiftright(order[-1], 8))
+
+
+def rows_per_task(scanned: DataFrame) -> list[int]:
+    """The number of rows in each task of a scan that has any."""
+    tasks = scanned.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return [n_rows for _, n_rows in tasks.collect()]
+
+
+def _size(spark: SparkSession, *paths: str) -> int:
+    places = (Location(spark, path) for path in paths)
+    return sum(place.size() for place in places if place.exists())
+
+
+def _widen_shuffles(spark: SparkSession, n_partitions: int) -> None:
     if n_partitions > int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(_FIRST_PARTITIONS, n_partitions)
 

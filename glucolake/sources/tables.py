@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from glucolake.settings import CELLS
-from glucolake.sizing import size_tasks_for
+from glucolake.sizing import is_small, size_tasks_for, spread_records
 
 _CELL_COLUMNS = ", ".join(f"{name} string" for name in CELLS)
 
@@ -36,6 +37,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_records(spark: SparkSession, folder: str, name: str, order: Sequence[str]) -> DataFrame:
+    """Read a table with a row per record. Row groups too large for a task are dealt out by ``order``."""
+    rows = read_table(spark, folder, name)
+    return rows if is_small(spark, table_path(folder, name)) else spread_records(rows, order)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read one of the input tables as a stream of its Parquet files, a bounded number per batch."""
     size_tasks_for(spark, table_path(folder, name))
