@@ -30,6 +30,13 @@ def record_time(date_text: Column, time_text: Column) -> Column:
     return F.when(date_text.rlike(_RECORD_DATE) & time_text.rlike(_RECORD_TIME), text.try_cast("timestamp_ntz"))
 
 
+def usual_cells(moment: Column) -> dict[str, Column]:
+    """The ``date_text`` and ``time_text`` that name a time with all leading zeros."""
+    text = moment.cast("string")
+    date_text = F.replace(F.substring(text, 1, 10), F.lit("-"), F.lit("/"))
+    return {"date_text": date_text, "time_text": F.substring(text, 12, 8)}
+
+
 def hyphenated_date(text: Column) -> Column:
     """The date written like ``2026-01-05`` or ``2026-1-5``; null unless it is a real one."""
     return F.when(text.rlike(_HYPHENATED_DATE), text.try_cast("date"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glucolake.functions.dates import epoch_second, month_key, month_or_undated
+from glucolake.functions.dates import epoch_second, month_key, month_or_undated, usual_cells
 from glucolake.operators import relational
 from glucolake.operators.numbering import number_rows
 from glucolake.operators.relational import keep_first
@@ -64,9 +64,13 @@ def rewritten_history(export_rows: DataFrame, history: DataFrame | None, stored_
     """
     # The time follows from the content. In the identity it is not parsed again for stored rows.
     identity, line_up = ["subject_id", "dt", *CONTENT], ["_turn", "_major", "_minor"]
+    # Cells that only spell out the time are shuffled as null, which no other cell is, and spelled out again after.
+    usual = usual_cells(F.col("dt"))
+    omitted = {name: F.nullif(name, text) for name, text in usual.items()}
+    restored = {name: F.coalesce(name, text) for name, text in usual.items()}
 
     def lined_up(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-        return with_time(blank_nulls(rows)).select(*identity, *order).toDF(*identity, *line_up)
+        return with_time(blank_nulls(rows)).withColumns(omitted).select(*identity, *order).toDF(*identity, *line_up)
 
     rows, subjects = lined_up(export_rows, [F.lit(0), *map(F.col, FEED_ORDER)]), export_rows.select("subject_id")
     if history is not None:
@@ -79,7 +83,7 @@ def rewritten_history(export_rows: DataFrame, history: DataFrame | None, stored_
         sizes=subjects.groupBy("subject_id").count(),
     )
     origin = F.when(F.col("_turn") == 0, FROM_EXPORT).otherwise(FROM_HISTORY)
-    return numbered.select("subject_id", "idx", origin.alias("origin"), "dt", *CONTENT)
+    return numbered.withColumns(restored).select("subject_id", "idx", origin.alias("origin"), "dt", *CONTENT)
 
 
 def late_rows(export_rows: DataFrame, history: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucolake.operators.relational import broadcast_if_small
-from glucolake.storage.scratch import materialize
+from glucolake.storage.scratch import COMPACT, materialize
 
 # One task takes a subject of up to a core's fair share of the rows, copies included, within these bounds.
 MIN_SUBJECT_ROWS = 20_000
@@ -63,7 +63,7 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+        ranged.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}), **COMPACT
     )
     sizes = placed.groupBy(*keys, "_range").agg(F.count("*").alias("_size"), F.min("_slot").alias("_first_slot"))
     rows_before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_size")

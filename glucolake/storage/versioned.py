@@ -28,6 +28,8 @@ VERSION = "version"
 MAX_LIVE_VERSIONS = 32
 # A new table gets one bucket for so many of the session's shuffle partitions, which tell the scale of its data.
 PARTITIONS_PER_BUCKET = 128
+# Each task writes its own file into so many buckets. For more the rows are shuffled, or the files would be tiny.
+MAX_UNSHUFFLED_BUCKETS = 8
 # Up to so many owners are named in a filter, which reaches the Parquet statistics.
 _MAX_NAMED_OWNERS = 50
 _BUCKET, _WRITTEN, _REPLACES = "_bucket", "_written", "_replaces"
@@ -281,7 +283,7 @@ class VersionedTable(VersionedFolder):
         folders = self.partition_by
         if n_buckets > 1:
             rows, folders = rows.withColumn(_BUCKET, self._bucket(n_buckets)), [_BUCKET, *folders]
-        if regroup or n_buckets > 1:
+        if regroup or n_buckets > MAX_UNSHUFFLED_BUCKETS:
             rows = rows.hint("rebalance", *folders)
         if self.owner:
             rows = rows.sortWithinPartitions(*folders, self.owner, *self.sort_by)

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucolake import sizing
+from glucolake.operators.history import rewritten_history
 from glucolake.queries import inputs, merges, merges_sql
 from glucolake.sources.tables import SCHEMAS, table_path
-from tests.support import assert_same_rows, plan_metrics, sql_result
+from glucolake.storage import versioned
+from tests.support import assert_same_rows, plan_metrics, record, sql_result, table, tuples
 
 TASK_RECORDS = 4000
 
@@ -46,3 +48,27 @@ def test_a_history_in_small_row_groups_is_not_shuffled_to_be_read(session, coars
     rows = pq.read_table(table_path(coarse_dir, "history_rows"))
     pq.write_table(rows, table_path(tmp_path, "history_rows"), row_group_size=TASK_RECORDS // 4)
     assert not plan_metrics(inputs.history_in(session, str(tmp_path)), "shuffleRecordsWritten")
+
+
+@pytest.mark.parametrize(("n_buckets", "tasks_per_file"), [(4, 1), (16, 3)])
+def test_rows_are_shuffled_into_their_buckets_only_if_those_are_many(spark, tmp_path, n_buckets, tasks_per_file):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_buckets * versioned.PARTITIONS_PER_BUCKET)
+    stored = versioned.VersionedTable(session, str(tmp_path), owner="id")
+    rows = stored.add(session.range(900, numPartitions=3).withColumn("task", F.spark_partition_id()))
+    files = rows.groupBy(F.input_file_name()).agg(F.size(F.collect_set("task")).alias("n_tasks"))
+    assert set(tuples(files, "n_tasks")) == {(tasks_per_file,)}
+    assert stored.head().n_buckets == n_buckets
+    assert tuples(stored.read(touching=session.range(7, 9)), "id") == [(7,), (8,)]
+
+
+def test_a_rewrite_shuffles_only_unusual_spellings_of_a_time_and_keeps_all(spark):
+    def rewritten(*times: str):
+        return rewritten_history(table(spark, "export_rows", [record(time, 100) for time in times]), None, [])
+
+    usual, short = "2026/01/05 07:08:09", "2026/1/5 7:8:9"
+    assert sum(plan_metrics(rewritten(usual), "dataSize")) < sum(plan_metrics(rewritten(short), "dataSize"))
+    times = ["0999/01/05 00:00:00", usual, short, "2026/01/05 7:08:09", "2026/03/29 02:30:00"]
+    times += ["2026/02/30 07:08:09", " "]
+    kept = tuples(rewritten(*times, *times), "idx", "date_text", "time_text")
+    assert [f"{date_text} {time_text}" for _, date_text, time_text in kept] == times
