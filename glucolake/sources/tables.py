@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from glucolake.settings import CELLS
-from glucolake.sizing import is_small, size_tasks_for, spread_records
+from glucolake.sizing import is_small, rows_per_task, size_tasks_for, spread_records
 
 _CELL_COLUMNS = ", ".join(f"{name} string" for name in CELLS)
 
@@ -53,10 +53,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Share a freshly scanned table of file texts among all cores, unless the scan has more splits than that.
+    """Share a freshly scanned table of file texts among all cores, or among its splits if those are more.
 
-    A megabyte of compressed text holds 100,000 records to parse. A large table already has enough
-    splits and is not shuffled.
+    A megabyte of compressed text holds 100,000 records to parse. A large table is not shuffled if each
+    split has files of its own. An empty one means that another may have got a row group of many splits.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() <= cores else files
+    cores, n_splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if n_splits > cores and len(rows_per_task(files)) == n_splits:
+        return files
+    return files.repartition(max(cores, n_splits), "file_id")

@@ -72,3 +72,10 @@ def test_a_rewrite_shuffles_only_unusual_spellings_of_a_time_and_keeps_all(spark
     times += ["2026/02/30 07:08:09", " "]
     kept = tuples(rewritten(*times, *times), "idx", "date_text", "time_text")
     assert [f"{date_text} {time_text}" for _, date_text, time_text in kept] == times
+
+
+def test_files_in_one_row_group_are_parsed_by_many_tasks(session, coarse_dir):
+    files = inputs.files_in(session, coarse_dir)
+    assert fullest_task(files) <= files.count() / 2
+    merged = merges.merge_across_headers(session, coarse_dir)
+    assert_same_rows(merged, sql_result(coarse_dir, merges_sql.MERGED_BY_HEADING))
