@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from glucolake.operators import typed
+from glucolake.operators.history import FEED_ORDER
 from glucolake.plans.history import import_history
 from glucolake.sources.tables import read_records, read_table, spread_files
 from glucolake.storage.scratch import scratch_path
@@ -39,7 +40,7 @@ def subjects_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_rows_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of exports that come already split into cells."""
-    return read_table(spark, data_dir, "export_rows")
+    return read_records(spark, data_dir, "export_rows", FEED_ORDER)
 
 
 def files_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from glucolake.operators.history import FEED_ORDER
 from glucolake.plans.history import accumulate_exports
 from glucolake.plans.landings import apply_files, apply_new_files
+from glucolake.sizing import spread_records
 from glucolake.sources.folders import read_export_files
 from glucolake.sources.tables import spread_files
 from glucolake.storage.scratch import scratch_path
@@ -15,7 +17,11 @@ from glucolake.streaming.batches import start
 
 def ingest_rows(export_rows: DataFrame, history: str, every: str | None = None) -> StreamingQuery:
     """Add the records of a stream of export rows that the history lacks, however late they come."""
-    return start(export_rows, f"{history}/_row_stream", lambda batch: accumulate_exports(batch, history), every)
+
+    def apply_batch(batch: DataFrame) -> None:
+        accumulate_exports(spread_records(batch, FEED_ORDER), history)
+
+    return start(export_rows, f"{history}/_row_stream", apply_batch, every)
 
 
 def ingest_files(export_files: DataFrame, history: str, every: str | None = None) -> StreamingQuery:

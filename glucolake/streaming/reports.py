@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from glucolake.operators.history import FEED_ORDER
 from glucolake.plans.history import accumulate_exports, history_table
 from glucolake.plans.incremental import FollowingTable
+from glucolake.sizing import spread_records
 from glucolake.streaming.batches import start
 
 
@@ -17,7 +19,7 @@ def keep_current(export_rows: DataFrame, table: FollowingTable, seen: str, every
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        accumulate_exports(table.relevant(batch).select(*batch.columns), seen)
+        accumulate_exports(table.relevant(spread_records(batch, FEED_ORDER)).select(*batch.columns), seen)
         table.follow(history_table(export_rows.sparkSession, seen))
 
     return start(export_rows, f"{seen}/_stream", apply_batch, every)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from glucolake import sizing
 from glucolake.operators.history import rewritten_history
-from glucolake.queries import inputs, merges, merges_sql
+from glucolake.queries import inputs, merges, merges_sql, streams, streams_sql
 from glucolake.sources.tables import SCHEMAS, table_path
 from glucolake.storage import versioned
+from glucolake.streaming import reports
 from tests.support import assert_same_rows, plan_metrics, record, sql_result, table, tuples
 
 TASK_RECORDS = 4000
@@ -79,3 +80,16 @@ def test_files_in_one_row_group_are_parsed_by_many_tasks(session, coarse_dir):
     assert fullest_task(files) <= files.count() / 2
     merged = merges.merge_across_headers(session, coarse_dir)
     assert_same_rows(merged, sql_result(coarse_dir, merges_sql.MERGED_BY_HEADING))
+
+
+def test_a_batch_in_one_row_group_is_applied_by_many_tasks(session, monkeypatch, coarse_dir):
+    accumulate, shares = reports.accumulate_exports, []
+
+    def watched(rows, location):
+        shares.append(fullest_task(rows) / rows.count())
+        return accumulate(rows, location)
+
+    monkeypatch.setattr(reports, "accumulate_exports", watched)
+    assert_same_rows(streams.stream_agp(session, coarse_dir), sql_result(coarse_dir, streams_sql.FEED_PROFILES))
+    assert max(shares) < 0.6
+    assert fullest_task(inputs.export_rows_in(session, coarse_dir)) <= TASK_RECORDS
