@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucolake import sizing
+from glucolake.operators import exports
 from glucolake.operators.history import rewritten_history
 from glucolake.queries import inputs, merges, merges_sql, streams, streams_sql
 from glucolake.sources.tables import SCHEMAS, table_path
 from glucolake.storage import versioned
 from glucolake.streaming import reports
-from tests.support import assert_same_rows, plan_metrics, record, sql_result, table, tuples
+from tests.support import assert_same_rows, export_text, plan_metrics, reading_line, record, sql_result, table, tuples
 
 TASK_RECORDS = 4000
 
@@ -93,3 +94,9 @@ def test_a_batch_in_one_row_group_is_applied_by_many_tasks(session, monkeypatch,
     assert_same_rows(streams.stream_agp(session, coarse_dir), sql_result(coarse_dir, streams_sql.FEED_PROFILES))
     assert max(shares) < 0.6
     assert fullest_task(inputs.export_rows_in(session, coarse_dir)) <= TASK_RECORDS
+
+
+def test_files_that_one_task_has_split_are_audited_by_many(session, coarse_dir):
+    assert_same_rows(merges.merge_audit(session, coarse_dir), sql_result(coarse_dir, merges_sql.MERGE_AUDIT))
+    files = [{"file_text": export_text(reading_line(n, "07:00", n))} for n in range(3000)]
+    assert fullest_task(exports.split_files(table(session, "export_files", files).coalesce(1))) <= 1500
