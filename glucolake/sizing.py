@@ -30,7 +30,7 @@ def size_tasks_for(spark: SparkSession, *paths: str) -> None:
     """Have the session cut its scans and shuffles finely enough for the Parquet records at ``paths``.
 
     Settings are only ever made finer, and not at all for a small table. Adaptive execution merges the
-    partitions of shuffles that turn out small.
+    partitions of shuffles that turn out small, and splits those of a join that one subject overfills.
     """
     n_bytes = _size(spark, *paths)
     if n_bytes <= 2 * SPLIT_BYTES:
@@ -39,6 +39,7 @@ def size_tasks_for(spark: SparkSession, *paths: str) -> None:
     _lower(spark, "spark.sql.files.maxPartitionBytes", split)
     _lower(spark, "spark.sql.files.openCostInBytes", split // 32)
     _lower(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 4 * split)
+    _lower(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 4 * split)
     _widen_shuffles(spark, 2 * n_bytes // split)
 
 

@@ -100,3 +100,14 @@ def test_files_that_one_task_has_split_are_audited_by_many(session, coarse_dir):
     assert_same_rows(merges.merge_audit(session, coarse_dir), sql_result(coarse_dir, merges_sql.MERGE_AUDIT))
     files = [{"file_text": export_text(reading_line(n, "07:00", n))} for n in range(3000)]
     assert fullest_task(exports.split_files(table(session, "export_files", files).coalesce(1))) <= 1500
+
+
+def test_the_listed_files_of_one_large_subject_are_gated_by_many_tasks(session, coarse_dir):
+    merged = merges.merge_inputs_keep_index(session, coarse_dir)
+    assert_same_rows(merged, sql_result(coarse_dir, merges_sql.MERGED_INPUTS))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    listed = session.range(40_000, numPartitions=8).selectExpr(
+        "greatest(id - 39000, 0) AS subject_id", "id AS file_id", "id AS file_ord", "array('Index') AS header"
+    )
+    gate = exports.header_gate(listed, ["file_ord"]).withColumn("task", F.spark_partition_id())
+    assert gate.toPandas()["task"].value_counts().max() <= 20_000
