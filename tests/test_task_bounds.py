@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from glucolake import sizing
 from glucolake.operators import exports
 from glucolake.operators.history import rewritten_history
-from glucolake.queries import inputs, merges, merges_sql, streams, streams_sql
+from glucolake.queries import analyses, analyses_sql, inputs, merges, merges_sql, streams, streams_sql
 from glucolake.sources.tables import SCHEMAS, table_path
 from glucolake.storage import versioned
 from glucolake.streaming import reports
@@ -111,3 +111,9 @@ def test_the_listed_files_of_one_large_subject_are_gated_by_many_tasks(session,
     )
     gate = exports.header_gate(listed, ["file_ord"]).withColumn("task", F.spark_partition_id())
     assert gate.toPandas()["task"].value_counts().max() <= 20_000
+
+
+def test_readings_in_one_row_group_are_counted_by_many_tasks(session, coarse_dir):
+    readings = inputs.readings_in(session, coarse_dir)
+    assert fullest_task(readings) <= TASK_RECORDS < readings.count()
+    assert_same_rows(analyses.cohort_agp(session, coarse_dir), sql_result(coarse_dir, analyses_sql.COHORT_PROFILES))
