@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from glucolake.errors import ConcurrentWriteError, JobError, NoInputError, SchemaMismatchError
 from glucolake.operators.relational import broadcast_if_small
-from glucolake.sizing import size_tasks_for
+from glucolake.sizing import size_tasks_for, splittable
 from glucolake.storage.filesystem import Location
 from glucolake.storage.scratch import COMPACT
 
@@ -287,7 +287,7 @@ class VersionedTable(VersionedFolder):
             rows = rows.hint("rebalance", *folders)
         if self.owner:
             rows = rows.sortWithinPartitions(*folders, self.owner, *self.sort_by)
-        rows.write.options(**COMPACT if self.owner else {}).partitionBy(*folders).parquet(folder)
+        rows.write.options(**COMPACT | splittable() if self.owner else {}).partitionBy(*folders).parquet(folder)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(F.col(self.owner).cast("string")), F.lit(n_buckets)).cast("int")

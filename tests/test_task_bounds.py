@@ -117,3 +117,11 @@ def test_readings_in_one_row_group_are_counted_by_many_tasks(session, coarse_dir
     readings = inputs.readings_in(session, coarse_dir)
     assert fullest_task(readings) <= TASK_RECORDS < readings.count()
     assert_same_rows(analyses.cohort_agp(session, coarse_dir), sql_result(coarse_dir, analyses_sql.COHORT_PROFILES))
+
+
+def test_records_that_one_task_has_stored_are_read_back_by_many(session, coarse_dir, tmp_path):
+    merged = merges.merge_exports_append(session, coarse_dir)
+    assert_same_rows(merged, sql_result(coarse_dir, merges_sql.APPENDED_MERGE))
+    stored = versioned.VersionedTable(session, str(tmp_path), owner="id")
+    stored.add(session.range(12_000, numPartitions=1).withColumn("value", F.xxhash64("id")))
+    assert fullest_task(stored.read()) <= TASK_RECORDS
