@@ -1,6 +1,6 @@
 """The report's figures pooled per clinic and over everyone.
 
-Rows are reduced per subject before they meet the register, so neither a huge account nor a huge
+Totals are reduced per subject before they meet the register, so neither a huge account nor a huge
 clinic skews a join, and the register is joined in whichever way suits its measured size.
 """
 
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glucolake.functions.dates import half_hour_bin
 from glucolake.functions.numbers import amount_value
 from glucolake.operators import doses, glucose, profiles
-from glucolake.operators.relational import with_pooled
+from glucolake.operators.relational import broadcast_if_small, with_pooled
 from glucolake.operators.typed import HYPO
 
 EVERYONE, NO_CLINIC = "ALL", "NONE"
@@ -40,18 +41,26 @@ def cohort_summary(readings: DataFrame, subjects: DataFrame) -> DataFrame:
 
 
 def cohort_profiles(readings: DataFrame, subjects: DataFrame) -> DataFrame:
-    """The exact daily glucose profile of each cohort."""
-    counts = profiles.histogram(readings, ["subject_id"])
-    percentiles = profiles.bin_percentiles(
-        profiles.pooled_histogram(with_cohorts(counts, subjects), ["clinic"]), ["clinic"]
+    """The exact daily glucose profile of each cohort.
+
+    A subject seldom repeats a value within a bin, so counting values per subject would leave nearly a row
+    per reading. They are counted per clinic instead, and the same pass notes each subject once per bin. A
+    register too large to broadcast is joined by a shuffle, in which Spark splits any huge account.
+    """
+    keys = ["clinic", "bin"]
+    register = broadcast_if_small(subjects.select("subject_id", "clinic_id"))
+    # A value's row counts its readings and no subject; a subject's row has no value and counts one subject.
+    tallies = (
+        with_clinic(readings.withColumn("bin", half_hour_bin(F.col("dt"))), register)
+        .groupingSets([[*keys, "sg"], [*keys, "subject_id"]], *keys, "sg", "subject_id")
+        .agg((F.count("*") * F.grouping("subject_id")).alias("n"), F.grouping("sg").alias("n_subjects"))
     )
-    # Using the counts on this side too keeps both plans alike, so they share one scan and shuffle.
-    sizes = (
-        with_cohorts(counts.groupBy("subject_id", "bin").agg(F.sum("n").alias("n")), subjects)
-        .groupBy("clinic", "bin")
-        .agg(F.count("*").alias("n_subjects"), F.sum("n").alias("n_readings"))
+    counts = (
+        with_pooled(tallies, "clinic", EVERYONE)
+        .groupBy(*keys, "sg")
+        .agg(F.sum("n").alias("n"), F.sum("n_subjects").alias("n_subjects"))
     )
-    bins = sizes.join(percentiles.drop("n_readings"), ["clinic", "bin"])
+    bins = profiles.bin_percentiles(counts, ["clinic"], n_subjects=F.sum("n_subjects"))
     return profiles.profile_rows(profiles.curves(bins, ["clinic"]), ["clinic"]).drop("x").fillna({"n_subjects": 0})
 
 

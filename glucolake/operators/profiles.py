@@ -33,8 +33,8 @@ def pooled_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys, "bin", "sg").agg(F.sum("n").alias("n"))
 
 
-def bin_percentiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_readings`` and the percentiles for each key and bin of a histogram."""
+def bin_percentiles(counts: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
+    """``n_readings`` and the percentiles for each key and bin of a histogram, after any aggregated ``extras``."""
     by_value = Window.partitionBy(*keys, "bin").orderBy("sg")
     ranked = counts.withColumns(
         {
@@ -43,6 +43,7 @@ def bin_percentiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         }
     )
     return ranked.groupBy(*keys, "bin").agg(
+        *(value.alias(name) for name, value in extras.items()),
         F.max("total").alias("n_readings"),
         *(_percentile(percent).alias(name) for name, percent in PERCENTILES.items()),
     )

@@ -7,13 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucolake import sizing
-from glucolake.operators import exports
+from glucolake.operators import cohorts, exports, relational
 from glucolake.operators.history import rewritten_history
 from glucolake.queries import analyses, analyses_sql, inputs, merges, merges_sql, streams, streams_sql
 from glucolake.sources.tables import SCHEMAS, table_path
 from glucolake.storage import versioned
 from glucolake.streaming import reports
-from tests.support import assert_same_rows, export_text, plan_metrics, reading_line, record, sql_result, table, tuples
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    export_text,
+    final_plan,
+    plan_metrics,
+    reading_line,
+    record,
+    settings,
+    sql_result,
+    table,
+    tuples,
+)
 
 TASK_RECORDS = 4000
 
@@ -125,3 +137,36 @@ def test_records_that_one_task_has_stored_are_read_back_by_many(session, coarse_
     stored = versioned.VersionedTable(session, str(tmp_path), owner="id")
     stored.add(session.range(12_000, numPartitions=1).withColumn("value", F.xxhash64("id")))
     assert fullest_task(stored.read()) <= TASK_RECORDS
+
+
+def noon_readings(spark, n_readings: int, subject_id):
+    """Readings at one instant that go round the values 100 to 199."""
+    return spark.range(n_readings, numPartitions=4).select(
+        subject_id.alias("subject_id"),
+        F.lit(str(NOON)).cast("timestamp_ntz").alias("dt"),
+        (100.0 + F.col("id") % 100).alias("sg"),
+    )
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_cohort_profiles_keep_no_row_per_subject_and_value(spark, broadcast_bytes):
+    readings = noon_readings(spark, 30_000, F.floor(F.col("id") / 100))
+    subjects = table(spark, "subjects", [{"subject_id": subject, "clinic_id": 7} for subject in range(200)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        profiles = cohorts.cohort_profiles(readings, subjects)
+        assert max(plan_metrics(profiles, "shuffleRecordsWritten")) <= 1000
+        filled = tuples(profiles.where("n_readings > 0"), "clinic", "n_subjects", "n_readings", "med")
+    assert filled == [("7", 200, 20_000, 149.5), ("ALL", 300, 30_000, 149.5), ("NONE", 100, 10_000, 149.5)]
+
+
+def test_cohort_profiles_split_a_huge_account_if_the_register_cannot_be_broadcast(spark, monkeypatch, awkward_dir):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    readings = noon_readings(spark, 40_000, F.greatest(F.col("id") - 39_900, F.lit(0)))
+    subjects = table(spark, "subjects", [{"subject_id": 0, "clinic_id": 7}])
+    eager_to_split = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, eager_to_split):
+        assert "skew=true" in final_plan(cohorts.cohort_profiles(readings, subjects))
+        assert_same_rows(analyses.cohort_agp(spark, awkward_dir), sql_result(awkward_dir, analyses_sql.COHORT_PROFILES))
